@@ -1,4 +1,4 @@
-"""Read-only questions about paths, answered by whichever Hadoop file system holds them."""
+"""Paths and folders, on whichever Hadoop file system holds them."""
 
 import re
 
@@ -27,6 +27,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there already."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme and host."""
     file_system, location = _locate(spark, path)

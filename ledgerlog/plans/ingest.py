@@ -1,4 +1,4 @@
-"""One-off ingest of a whole logs folder. For a growing folder, see ``streaming.log_ingest``."""
+"""One-off ingest of a whole logs folder. For a growing folder, see ``log_store``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

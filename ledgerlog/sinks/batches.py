@@ -29,13 +29,16 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a batch. Returns false, without computing ``rows``, if it is there already."""
-        folder = f"{self.path}/batch={batch_id}"
-        if filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
+        if filesystem.exists(self.spark, f"{self.path}/batch={batch_id}/_SUCCESS"):
             return False
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, mode="overwrite")
+        self.overwrite(rows, batch_id)
         return True
 
+    def overwrite(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch in place of whatever an earlier attempt at it left."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all completed ones."""
         return self.read_numbered(self.batch_ids() if batch_ids is None else batch_ids).drop("batch")

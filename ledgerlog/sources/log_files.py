@@ -1,6 +1,6 @@
 """Log files, from a folder tree or an archive table, read into records.
 
-``folder_files``, ``watch_folder`` and ``archived_files`` give a table of files. ``scan`` reads such
+``folder_files``, ``new_files`` and ``archived_files`` give a table of files. ``scan`` reads such
 a table once, and both the records and the account of every file are views of that one scan.
 """
 
@@ -14,9 +14,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgerlog import filesystem
 from ledgerlog.functions.log_format import STANDARD_HEADER
 from ledgerlog.operators.records import RECORD_COLUMNS, parse_headers, split_records
+from ledgerlog.session import shuffle_partitions, using_settings
 from ledgerlog.sources.unpacking import PIECES, Unpacker
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIB = 1024 * 1024
 
 
@@ -43,27 +44,6 @@ GZIP_ONLY = ReadOptions()
 EVERY_FILE = ReadOptions(name_filter="*", accept_plain=True)
 
 
-def _load_folder(spark: SparkSession, reader, logs_dir: str) -> DataFrame:
-    if not filesystem.is_folder(spark, logs_dir):
-        raise FileNotFoundError(f"The logs folder does not exist: {logs_dir}")
-    root = filesystem.absolute_path(spark, logs_dir).rstrip("/")
-    # Name and size come from the listing, so a filter on them passes over files without opening any.
-    uri = F.col("_metadata.file_path")
-    path = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-    relative = F.regexp_replace(path, rf"\A(?:/[^/]+){{{root.count('/')}}}/", "")
-    return (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILES)
-        .load(filesystem.literal_path(logs_dir), recursiveFileLookup=True)
-        .select(
-            F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("source_file"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            "content",
-            uri.alias("uri"),
-        )
-    )
-
-
 def folder_files(spark: SparkSession, logs_dir: str) -> DataFrame:
     """The files at any depth below ``logs_dir``, with ``source_file`` relative to it.
 
@@ -72,15 +52,28 @@ def folder_files(spark: SparkSession, logs_dir: str) -> DataFrame:
     Raises:
         FileNotFoundError: If the folder does not exist.
     """
-    return _load_folder(spark, spark.read, logs_dir)
+    if not filesystem.is_folder(spark, logs_dir):
+        raise FileNotFoundError(f"The logs folder does not exist: {logs_dir}")
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    with using_settings(spark, {_LISTING_TASKS_SETTING: listing_tasks}):
+        files = spark.read.load(
+            filesystem.literal_path(logs_dir), "binaryFile", recursiveFileLookup=True
+        )
+    # Name and size come from the listing, so a filter on them passes over files without opening any.
+    uri = F.col("_metadata.file_path")
+    depth = filesystem.absolute_path(spark, logs_dir).rstrip("/").count("/")
+    relative = F.regexp_replace(uri, rf"\A[^:/]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
+    return files.select(
+        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("source_file"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        "content",
+        uri.alias("uri"),
+    )
 
 
-def watch_folder(spark: SparkSession, logs_dir: str, batch_bytes: int | None = None) -> DataFrame:
-    """``folder_files`` as a stream that gives each path once, however old its file is."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return _load_folder(spark, reader, logs_dir)
+def new_files(spark: SparkSession, logs_dir: str, known: DataFrame) -> DataFrame:
+    """The ``folder_files`` whose ``source_file`` is not in ``known``, listed but not yet fetched."""
+    return folder_files(spark, logs_dir).drop("content").join(known, "source_file", "anti")
 
 
 def archived_files(archives: DataFrame) -> DataFrame:
@@ -98,8 +91,11 @@ def _read(files: DataFrame, options: ReadOptions, salvage: bool) -> DataFrame:
     unpack = Unpacker(options.piece_chars, options.accept_plain, salvage)
     schema = from_arrow_schema(PIECES)
     wanted = files.where(_is_wanted(options))
+    if "content" not in files.columns:
+        # A bare list of files is small, and says nothing of the work that its rows stand for.
+        wanted = wanted.repartition(shuffle_partitions(files.sparkSession), "source_file")
     is_large = F.col("size_bytes") > options.large_file_bytes
-    small, large = wanted.where(~is_large).drop("uri"), wanted.where(is_large)
+    small, large = wanted.where(~is_large), wanted.where(is_large)
     if "uri" in files.columns:
         large = large.drop("content")
     # One task has to inflate a gzip file, but the far costlier parsing can be shared out.

@@ -11,9 +11,11 @@ import io
 import re
 import sys
 import zlib
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
+from functools import partial
 from typing import BinaryIO
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -44,18 +46,11 @@ _BOUNDARY = re.compile(RECORD_BOUNDARY)
 
 @dataclass(frozen=True)
 class LogFile:
-    """A file whose bytes are either at hand as ``content`` or fetched from ``uri``."""
+    """A file, with a function that opens it at its start as often as needed."""
 
     source_file: str
     size_bytes: int
-    content: bytes | None = None
-    uri: str | None = None
-
-    def open(self) -> BinaryIO:
-        if self.content is not None:
-            return io.BytesIO(self.content)
-        file_system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.uri))
-        return file_system.open_input_stream(path, compression=None)
+    open: Callable[[], BinaryIO]
 
     def is_gzip(self) -> bool:
         with self.open() as raw:
@@ -142,12 +137,13 @@ class Unpacker:
     piece_chars: int
     accept_plain: bool = False
     salvage: bool = False
+    _file_systems: dict = field(default_factory=dict, init=False)
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, length = [], 0
         for batch in batches:
             for file in batch.to_pylist():
-                for row in self._rows(LogFile(**file)):
+                for row in self._rows(self._locate(**file)):
                     rows.append(row)
                     length += len(row[0]) + len(row[-1] or "")
                     if length > self.piece_chars:
@@ -156,6 +152,23 @@ class Unpacker:
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=PIECES)
 
+    def _locate(
+        self, source_file: str, size_bytes: int, content: bytes | None = None, uri: str = ""
+    ) -> LogFile:
+        """A file from its ``content`` or else from its ``uri``, where a large one is left lying."""
+        if content is None:
+            scheme, host, path, *_ = urlsplit(uri)
+            root = f"{'s3' if scheme == 's3a' else scheme}://{host}/"
+            if root not in self._file_systems:
+                self._file_systems[root] = fs.FileSystem.from_uri(root)
+            file_system, prefix = self._file_systems[root]
+            stream = partial(file_system.open_input_stream, prefix.rstrip("/") + unquote(path), None)
+            if size_bytes > self.piece_chars:
+                return LogFile(source_file, size_bytes, stream)
+            with stream() as raw:
+                content = raw.read()
+        return LogFile(source_file, size_bytes, partial(io.BytesIO, content))
+
     def _rows(self, file: LogFile) -> Iterator[tuple]:
         is_gzip = file.is_gzip()
         if is_gzip or self.accept_plain or file.size_bytes == 0:

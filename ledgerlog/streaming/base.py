@@ -44,7 +44,7 @@ class StreamJob:
     def __init__(self, spark: SparkSession, store_dir: str, interval: str | None = None):
         self.spark = spark
         self.store_dir = store_dir
-        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self.interval = interval
 
     def _append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.store_dir}/{name}", schema)
@@ -56,9 +56,10 @@ class StreamJob:
         self, writer: DataStreamWriter, name: str, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.store_dir}/checkpoints/{name}")
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # No output here waits for the watermark, so a batch without data has nothing to add.
         with using_settings(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            return writer.foreachBatch(handle).trigger(**self._trigger).start()
+            return writer.foreachBatch(handle).trigger(**trigger).start()
 
     def _write_to(
         self, table: AppendTable | UpsertTable, rows: DataFrame, name: str, mode: str = "append"

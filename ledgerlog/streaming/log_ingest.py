@@ -1,91 +1,57 @@
-"""Incremental ingest of a logs folder, on a schedule or without pause."""
+"""A watched logs folder, streamed into record, transaction and error tables.
 
-from collections.abc import Sequence
-from functools import partial
+Spark's own file stream cannot watch these folders: for every new file with a bracket in its path,
+as in ``[$LATEST]``, it lists all files of the batch again, so a batch costs the square of its size.
+Here new files are announced in a table of arrivals, and the stream reads the files named there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlog import schemas
-from ledgerlog.operators import extraction
-from ledgerlog.session import run_together
+from ledgerlog import filesystem
+from ledgerlog.plans.log_store import LogStore
 from ledgerlog.sources import log_files
 from ledgerlog.streaming.base import StreamJob
 
-# The tables that an ingest can fill: each one's schema, and how it is made from records.
-_TABLES = {
-    "records": (schemas.LOG_RECORDS, lambda records: records),
-    "transactions": (
-        f"{schemas.TRANSACTIONS}, source_file string",
-        partial(extraction.transactions, signed=True, keep=["source_file"]),
-    ),
-    "errors": (
-        f"{schemas.ERRORS}, source_file string",
-        partial(extraction.errors, keep=["source_file"]),
-    ),
-}
+_ARRIVALS = "source_file string, size_bytes bigint, uri string"
 
 
 class LogIngest(StreamJob):
-    """Adds the files that no earlier run has handled to record, transaction and error tables.
+    """Keeps the ``LogStore`` in ``store_dir`` filled as files land. Files must land whole."""
 
-    Files are told apart by path. The list of handled files is written last, and readers see a batch
-    in the other tables only once it is on that list, so the tables always agree.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        store_dir: str,
-        interval: str | None = None,
-        tables: Sequence[str] = tuple(_TABLES),
-    ):
+    def __init__(self, spark: SparkSession, store_dir: str, interval: str | None = None):
         super().__init__(spark, store_dir, interval)
-        self._tables = {name: self._append_table(name, _TABLES[name][0]) for name in tables}
-        self._files = self._append_table("files", f"{schemas.FILE_STATUS}, run_no int")
+        self.store = LogStore(spark, store_dir)
+        self._arrivals_dir = f"{store_dir}/arrivals"
 
     def start(
-        self,
-        files: DataFrame,
-        reading: log_files.ReadOptions = log_files.GZIP_ONLY,
-        run_no: int | None = None,
+        self, logs_dir: str, reading: log_files.ReadOptions = log_files.GZIP_ONLY
     ) -> list[StreamingQuery]:
-        """Ingest the stream of ``log_files.watch_folder``, noting ``run_no`` beside each file."""
-
-        def add(scanned: DataFrame, batch_id: int) -> None:
-            scanned.persist()
-            try:
-                self.write_tables(log_files.records_of(scanned), batch_id)
-                handled = log_files.file_status(scanned)
-                self._files.write(handled.withColumn("run_no", F.lit(run_no).cast("int")), batch_id)
-            finally:
-                scanned.unpersist()
-
-        return [self._for_each_batch(log_files.scan(files, reading).writeStream, "ingest", add)]
+        """Watch a folder tree.
 
-    def write_tables(self, records: DataFrame, batch_id: int) -> None:
-        """Write a batch's rows to every table, without making them visible yet."""
-        writes = (
-            partial(table.write, _TABLES[name][1](records), batch_id)
-            for name, table in self._tables.items()
-        )
-        run_together(records.sparkSession, *writes)
+        Raises:
+            FileNotFoundError: If the logs folder does not exist.
+        """
 
-    def read(self, table: str) -> DataFrame:
-        """The table ``records``, ``transactions`` or ``errors``."""
-        return self._tables[table].read(self._files.batch_ids())
-
-    def handled_files(self) -> DataFrame:
-        """Every file seen so far, readable or not, with its status and the run that handled it."""
-        return self._files.read()
-
-    def rows_per_file(self) -> DataFrame:
-        """For each file with records, its rows in every table and its latest record's time."""
-        counts = self.read("records").groupBy("source_file").agg(
-            F.count("*").alias("record_count"), F.max("time").alias("last_time")
-        )
-        for name in self._tables.keys() - {"records"}:
-            rows = F.count("*").alias(f"{name.removesuffix('s')}_count")
-            counts = counts.join(self.read(name).groupBy("source_file").agg(rows), "source_file", "left")
-        return counts.fillna(0).join(self.handled_files().select("source_file", "run_no"), "source_file")
+        def add(scanned: DataFrame, batch_id: int) -> None:
+            self.store.add(scanned, run_no=batch_id + 1)
+
+        self._announce_new_files(logs_dir)
+        arrivals = self._arrivals(self.spark.readStream)
+        queries = [self._for_each_batch(log_files.scan(arrivals, reading).writeStream, "ingest", add)]
+        if self.interval is not None:
+            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1).writeStream
+            queries.append(
+                self._for_each_batch(ticks, "watch", lambda *_: self._announce_new_files(logs_dir))
+            )
+        return queries
+
+    def _arrivals(self, reader) -> DataFrame:
+        return reader.schema(_ARRIVALS).parquet(filesystem.literal_path(self._arrivals_dir))
+
+    def _announce_new_files(self, logs_dir: str) -> None:
+        """Append the files not yet announced. After a stop, the next call announces the rest."""
+        filesystem.make_folder(self.spark, self._arrivals_dir)
+        new_files = log_files.new_files(self.spark, logs_dir, known=self._arrivals(self.spark.read))
+        if not new_files.isEmpty():
+            new_files.write.parquet(self._arrivals_dir, mode="append")

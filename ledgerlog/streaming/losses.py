@@ -10,6 +10,7 @@ from ledgerlog.operators.records import parse_records
 from ledgerlog.plans.running_report import RunningReport
 from ledgerlog.schemas import MONEY_TOTAL
 from ledgerlog.streaming.base import StreamJob
+from ledgerlog.workspace import cached
 
 _LOSSES = f"currency string, total_debit_loss {MONEY_TOTAL}, total_credit_loss {MONEY_TOTAL}"
 
@@ -30,12 +31,9 @@ class LiveLosses(StreamJob):
         """Follow a stream of ``source_file`` and ``text``."""
 
         def refresh(found: DataFrame, batch_id: int) -> None:
-            found.persist()
-            try:
+            with cached(found):
                 sync_errors = extraction.sync_errors(errors_in(found), signed=signed)
                 self.report.apply(transactions_in(found), sync_errors, batch_id)
-            finally:
-                found.unpersist()
             self._losses.write(loss_by_currency(self.report.read()), batch_id)
 
         found = findings(parse_records(texts), signed=signed)
