@@ -4,9 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerlog.functions import log_format
-from ledgerlog.functions.text import first_capture
-
-_TRANSACTION_ID = f"id: {log_format.QUOTED_TEXT}"
 
 # The character before the word is consumed, because a look-behind would see only half of a letter
 # from beyond the Basic Multilingual Plane.
@@ -15,12 +12,18 @@ _ERROR_WORD = r"(?:^|[^\p{L}\p{N}_])(?i:error)(?![\p{L}\p{N}_])"
 
 def is_transaction() -> Column:
     """Whether the message carries a transaction id."""
-    return F.col("message").rlike(_TRANSACTION_ID)
+    return F.col("message").rlike(f"id: {log_format.QUOTED_TEXT}")
+
+
+def payload_value(key: str, value_pattern: str) -> Column:
+    """The first unquoted value of the given form that follows ``key``; null if there is none."""
+    return F.substring_index(F.regexp_substr("message", F.lit(f"{key}: {value_pattern}")), " ", -1)
 
 
-def transaction_id() -> Column:
-    """The message's transaction id, null if it has none."""
-    return first_capture(F.col("message"), _TRANSACTION_ID)
+def payload_text(key: str) -> Column:
+    """The first quoted text that follows ``key``, which may be empty; null if there is none."""
+    entry = F.regexp_substr("message", F.lit(f"{key}: {log_format.QUOTED_TEXT}"))
+    return F.substring_index(F.substring_index(entry, "'", 2), "'", -1)
 
 
 def is_error() -> Column:

@@ -10,25 +10,22 @@ _STANDARD_JSON = {
 }
 
 
-def parse_object(text: Column) -> Column:
-    """The top-level members of a JSON object as a map of variants; null for any other text.
+def parse_object(text: Column, *keys: str) -> Column:
+    """The top-level members of a JSON object, as variants; null for any other text.
+
+    The result is a struct of the given ``keys`` or, if there are none, a map of all members.
 
     Spark stops reading at the end of the first value and overlooks whatever follows. So the text
     is put in an envelope that closes with the text's own hash: the parser reaches that seal only
     if exactly one value stands before it.
     """
+    fields = ", ".join(f"`{key}` variant" for key in keys)
+    body = f"struct<{fields}>" if keys else "map<string, variant>"
     seal = F.xxhash64(text)
     envelope = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    schema = "body map<string,variant>, seal bigint, malformed string"
-    parsed = F.array(F.from_json(envelope, schema, _STANDARD_JSON))
-    whole = F.filter(parsed, lambda read: read["malformed"].isNull() & (read["seal"] == seal))
-    return F.get(whole, 0)["body"]
-
-
-def member(members: Column, key: Column | str) -> Column:
-    """The value under ``key``, null if there is none. Of repeated keys the last one counts."""
-    matching = F.filter(F.map_entries(members), lambda entry: entry["key"] == key)
-    return F.try_element_at(matching, F.lit(-1))["value"]
+    parsed = F.from_json(envelope, f"body {body}, seal bigint, malformed string", _STANDARD_JSON)
+    sealed = F.filter(F.array(parsed), lambda read: read.malformed.isNull() & (read.seal == seal))
+    return F.get(sealed, 0)["body"]
 
 
 def is_given(value: Column) -> Column:
@@ -36,21 +33,21 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def _if_type(value: Column, json_type: str, target: str) -> Column:
-    fits = F.schema_of_variant(value).rlike(f"^(?:{json_type})")
+def _if_type(value: Column, target: str, *variant_types: str) -> Column:
+    fits = F.substring_index(F.schema_of_variant(value), "(", 1).isin(*variant_types)
     return F.when(fits, F.try_variant_get(value, "$", target))
 
 
 def as_string(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
-    return _if_type(value, "STRING", "string")
+    return _if_type(value, "string", "STRING")
 
 
 def as_boolean(value: Column) -> Column:
     """The value if it is JSON true or false, else null."""
-    return _if_type(value, "BOOLEAN", "boolean")
+    return _if_type(value, "boolean", "BOOLEAN")
 
 
 def as_number(value: Column, target: str = "double") -> Column:
     """The value if it is a JSON number that fits the ``target`` type, else null."""
-    return _if_type(value, "BIGINT|DECIMAL|DOUBLE", target)
+    return _if_type(value, target, "BIGINT", "DECIMAL", "DOUBLE")

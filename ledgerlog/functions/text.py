@@ -1,12 +1,21 @@
 """String helpers."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def first_capture(text: Column, pattern: str) -> Column:
-    """Group 1 of the first match: null without a match, and empty if the group is empty."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+    """Group 1 of the first match, or null if there is no match or the group is empty."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
+def contains_any(text: Column, needles: Iterable[str]) -> Column:
+    """Whether any needle occurs. For a few needles this is much faster than a character class."""
+    return reduce(or_, map(text.contains, needles))
 
 
 def first_line(text: Column) -> Column:

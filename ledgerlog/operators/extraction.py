@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerlog.functions import log_format, messages
 from ledgerlog.functions.money import parse_signed_money
-from ledgerlog.functions.text import first_capture
 from ledgerlog.schemas import MONEY
 
 PAYLOAD_COLUMNS = tuple(column for _, column, _ in log_format.PAYLOAD_FIELDS)
@@ -27,18 +26,17 @@ def _money(name: str, signed: bool) -> Column:
 def with_payload(records: DataFrame, *, signed: bool = False) -> DataFrame:
     """Add a typed column per payload key, from the first place where a fitting value follows it."""
     values = {
-        "text": log_format.QUOTED_TEXT,
         "flag": log_format.FLAG,
         "balance": log_format.SIGNED_NUMBER if signed else log_format.WHOLE_NUMBER,
         "amount": log_format.SIGNED_NUMBER if signed else log_format.UNSIGNED_NUMBER,
     }
     captured, typed = {}, {}
     for key, column, kind in log_format.PAYLOAD_FIELDS:
-        captured[column] = first_capture(F.col("message"), f"{key}: {values[kind]}")
-        if kind == "flag":
-            typed[column] = F.col(column) == "true"
-        elif kind != "text":
-            typed[column] = _money(column, signed)
+        if kind == "text":
+            captured[column] = messages.payload_text(key)
+        else:
+            captured[column] = messages.payload_value(key, values[kind])
+            typed[column] = F.col(column) == "true" if kind == "flag" else _money(column, signed)
     return records.withColumns(captured).withColumns(typed)
 
 

@@ -1,6 +1,6 @@
 """The ledger: one row per transaction, and the checks that run over a user's history in it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.functions import money, strict_json
@@ -111,11 +111,11 @@ def open_gaps(ledger: DataFrame) -> DataFrame:
 
 def double_charges(ledger: DataFrame) -> DataFrame:
     """Orders that were debited under several transaction ids, and the amount charged in excess."""
-    metadata = strict_json.parse_object(F.col("metadata"))
-    order_ref = strict_json.as_string(strict_json.member(metadata, "orderRef"))
+    order_ref = strict_json.parse_object(F.col("metadata"), "orderRef")["orderRef"]
     return (
         ledger.where((F.col("type") == money.DEBIT) & (F.col("action") == "ORDER_CHARGE"))
         .withColumn("order_ref", computed_once(order_ref))
+        .withColumn("order_ref", strict_json.as_string(F.col("order_ref")))
         .where(is_filled("order_ref"))
         .groupBy("user_id", "order_ref")
         .agg(

@@ -21,10 +21,7 @@ _BEYOND_ANY_BALANCE = 1e16
 def _parse(rules: DataFrame) -> DataFrame:
     """Each rule's settings as typed columns, and its ``faults``, empty for a valid rule."""
     members = F.col("members")
-    given = {
-        key: strict_json.member(members, key)
-        for key in ("field", "below", "currency", "type", "enabled")
-    }
+    given = {key: members[key] for key in ("field", "below", "currency", "type", "enabled")}
     out_of_range = F.signum(strict_json.as_number(given["below"])) * _BEYOND_ANY_BALANCE
     read = {
         "field": strict_json.as_string(given["field"]),
@@ -42,7 +39,7 @@ def _parse(rules: DataFrame) -> DataFrame:
         F.when(members.isNull(), "not_a_json_object").otherwise(bad_keys).alias("faults"),
     )
     return (
-        rules.withColumn("members", strict_json.parse_object(F.col("rule_json")))
+        rules.withColumn("members", strict_json.parse_object(F.col("rule_json"), *given))
         .withColumn("rule", computed_once(rule))
         .select("rule_id", "rule_name", "rule_json", "rule.*")
     )

@@ -18,7 +18,7 @@ from ledgerlog.functions.log_format import (
     STANDARD_HEADER,
     WHITE_SPACE,
 )
-from ledgerlog.functions.text import computed_once, first_line
+from ledgerlog.functions.text import computed_once, contains_any, first_line
 from ledgerlog.operators.running import with_position
 
 RECORD_CONTENT = (*HEADER_FIELDS, "message")
@@ -31,7 +31,7 @@ _GROUP_NAME = re.compile(r"\(\?P<\w+>")
 
 def unify_line_ends(text: Column) -> Column:
     """Turn CRLF and a lone CR into LF."""
-    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
 
 
 def cut_at_record_starts(text: Column) -> Column:
@@ -41,7 +41,8 @@ def cut_at_record_starts(text: Column) -> Column:
 
 def unify_inner_breaks(record: Column) -> Column:
     """Turn the rarer line breaks into LF. This comes after cutting, as they start no record."""
-    return F.regexp_replace(record, f"[{OTHER_LINE_BREAKS}]", "\n")
+    unified = F.regexp_replace(record, f"[{OTHER_LINE_BREAKS}]", "\n")
+    return F.when(contains_any(record, OTHER_LINE_BREAKS), unified).otherwise(record)
 
 
 def split_records(texts: DataFrame, *, keep_empty: bool = False) -> DataFrame:
@@ -51,23 +52,27 @@ def split_records(texts: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     before the first timestamp is a record too, unless it is blank. With ``keep_empty``, a text
     without records leaves one row whose new columns are null.
     """
-    blank_lead = rf"(?U)\A\s*{RECORD_BOUNDARY}"
-    final_break = rf"[\n{OTHER_LINE_BREAKS}]\z"
     text = F.col("text")
-    trimmed = F.regexp_replace(F.regexp_replace(unify_line_ends(text), blank_lead, ""), final_break, "")
-    records = F.when(text.rlike(r"(?U)\S"), cut_at_record_starts(trimmed))
+    without_blank_lead = F.regexp_replace(text, rf"(?U)\A\s*{RECORD_BOUNDARY}", "")
+    ends_in_break = F.right(text, F.lit(1)).isin("\n", *OTHER_LINE_BREAKS)
+    records = cut_at_record_starts(F.left(text, F.length(text) - ends_in_break.cast("int")))
     explode = F.posexplode_outer if keep_empty else F.posexplode
     others = [name for name in texts.columns if name != "text"]
-    return texts.select(*others, explode(records).alias("_index", "_record")).select(
-        *others,
-        (F.col("_index").cast("bigint") + 1).alias("record_no"),
-        unify_inner_breaks(F.col("_record")).alias("record_text"),
+    return (
+        texts.withColumn("text", unify_line_ends(text))
+        .withColumn("text", F.when(text.rlike(r"(?U)\S"), without_blank_lead))
+        .select(*others, explode(records).alias("_index", "_record"))
+        .select(
+            *others,
+            (F.col("_index").cast("bigint") + 1).alias("record_no"),
+            unify_inner_breaks(F.col("_record")).alias("record_text"),
+        )
     )
 
 
 def line_count() -> Column:
     """The number of lines in ``record_text``."""
-    return F.regexp_count("record_text", F.lit("\n")).cast("bigint") + 1
+    return F.size(F.split("record_text", "\n")).cast("bigint")
 
 
 def _header_groups(spark: SparkSession, pattern: str) -> tuple[str, list[int]]:

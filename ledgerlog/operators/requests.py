@@ -64,7 +64,7 @@ def queue_item_outcomes(records: DataFrame) -> DataFrame:
             *RECORD_KEY,
             F.col("secondary_req_id").alias("request_id"),
             F.when(opens, item_id).alias("item_id"),
-            messages.transaction_id().alias("transaction_id"),
+            messages.payload_text("id").alias("transaction_id"),
             messages.is_error().alias("is_error"),
             (messages.is_error() & messages.is_sync_error(signed=True)).alias("is_sync_error"),
         )

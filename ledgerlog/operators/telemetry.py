@@ -71,7 +71,7 @@ def runtime_profile(records: DataFrame, percentiles: Sequence[int] = (50, 95, 99
 
 def _metric_readings(document: Column) -> Column:
     """The metrics that a document declares under ``meta.metrics`` and gives a number for."""
-    declared = F.try_variant_get(strict_json.member(document, "meta"), "$.metrics", "array<variant>")
+    declared = F.try_variant_get(document["meta"], "$.metrics", "array<variant>")
     names = F.transform(
         declared, lambda entry: strict_json.as_string(F.try_variant_get(entry, "$.name", "variant"))
     )
@@ -79,7 +79,7 @@ def _metric_readings(document: Column) -> Column:
         F.array_distinct(names),
         lambda name: F.struct(
             name.alias("metric"),
-            strict_json.as_number(strict_json.member(document, name)).alias("value"),
+            strict_json.as_number(document[name]).alias("value"),
         ),
     )
     return F.filter(readings, lambda reading: reading["value"].isNotNull())
@@ -97,7 +97,7 @@ def metric_documents(records: DataFrame) -> DataFrame:
             *RECORD_KEY,
             utc.day("time").alias("day"),
             document.isNotNull().alias("is_valid"),
-            strict_json.as_string(strict_json.member(document, "service")).alias("service"),
+            strict_json.as_string(document["service"]).alias("service"),
             _metric_readings(document).alias("readings"),
         )
         .distinct()
