@@ -37,6 +37,11 @@ def times(amount: Column, count: Column) -> Column:
     return (amount * count).cast(MONEY_TOTAL)
 
 
+def signed_log(amount: Column) -> Column:
+    """An amount on a logarithmic scale that keeps its sign and passes through zero."""
+    return F.signum(amount) * F.log1p(F.abs(amount))
+
+
 def amount_of(*types: str) -> Column:
     """A transaction's amount if its type is exactly one of ``types``, else null."""
     return F.when(F.col("type").isin(*types), F.col("amount"))

@@ -16,16 +16,20 @@ def parse_object(text: Column, *keys: str) -> Column:
     The result is a struct of the given ``keys`` or, if there are none, a map of all members.
 
     Spark stops reading at the end of the first value and overlooks whatever follows. So the text
-    is put in an envelope that closes with the text's own hash: the parser reaches that seal only
-    if exactly one value stands before it.
+    is put in a list with its own hash behind it: that seal is the list's second item only if the
+    text is exactly one value.
     """
-    fields = ", ".join(f"`{key}` variant" for key in keys)
-    body = f"struct<{fields}>" if keys else "map<string, variant>"
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, f"body {body}, seal bigint, malformed string", _STANDARD_JSON)
-    sealed = F.filter(F.array(parsed), lambda read: read.malformed.isNull() & (read.seal == seal))
-    return F.get(sealed, 0)["body"]
+    fields = ", ".join(f"`{key}` variant" for key in (*keys, "_seal"))
+    item = f"struct<{fields}>" if keys else "map<string, variant>"
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(envelope, f"items array<{item}>, malformed string", _STANDARD_JSON)
+
+    def is_sealed(read: Column) -> Column:
+        second = F.get(read["items"], 1)
+        return read["malformed"].isNull() & (second["_seal"].cast("string") == seal)
+
+    return F.get(F.filter(F.array(parsed), is_sealed), 0)["items"][0]
 
 
 def is_given(value: Column) -> Column:

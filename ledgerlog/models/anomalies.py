@@ -75,7 +75,7 @@ def score_unusual_transactions(ledger: DataFrame) -> DataFrame:
             money.booked_currency().alias("currency"),
             "amount",
             F.floor(utc.hour_of_day("timestamp") * _DAY_PARTS / 24).cast("int").alias("day_part"),
-            *(F.asinh(values[name].cast("double")).alias(f"log_{name}") for name in _MEASURES),
+            *(money.signed_log(values[name]).alias(f"log_{name}") for name in _MEASURES),
         )
     )
     parts = [f"part_{part}" for part in range(_DAY_PARTS)]

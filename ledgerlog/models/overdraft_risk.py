@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlog.functions import money, utc
@@ -50,8 +50,8 @@ def overdraft_cases(history: DataFrame) -> DataFrame:
     past = {name: F.sum(name).over(so_far) for name in ("transactions", "failed", "overdrawn")}
     usual_amount = F.sum("turnover").over(so_far).cast("double") / past["transactions"]
 
-    def in_usual_amounts(name: str):
-        return F.asinh(F.try_divide(F.col(name).cast("double"), usual_amount))
+    def in_usual_amounts(name: str) -> Column:
+        return money.signed_log(F.try_divide(F.col(name).cast("double"), usual_amount))
 
     next_overdrawn_month = F.lead(F.when(F.col("overdrawn") > 0, F.col("month"))).over(so_far)
     described = months.withColumns(
