@@ -8,9 +8,11 @@ from pyspark.sql import SparkSession
 
 from ledgerlog.functions.log_format import STANDARD_HEADER
 from ledgerlog.plans.audit import run_audit
+from ledgerlog.plans.ledger_reports import run_ledger_reports
 from ledgerlog.plans.log_store import LogStore
 from ledgerlog.plans.parsed_logs import ParsedLogs
 from ledgerlog.queries.catalog import all_queries
+from ledgerlog.queries.inputs import Inputs
 from ledgerlog.session import build_session
 from ledgerlog.sinks.reports import FILE_FORMATS, write_report
 from ledgerlog.sources import log_files
@@ -57,6 +59,12 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     wait_for(job.start(arguments.logs_dir, _reading(arguments)))
 
 
+def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Build the payment history once and write the overdraft, failure and subscriber reports."""
+    inputs = Inputs(spark, arguments.data_dir)
+    run_ledger_reports(inputs.transactions, inputs.errors, arguments.output_dir, arguments.format)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run named queries over a folder of tables and write each result as a report."""
     for name in arguments.names:
@@ -70,6 +78,8 @@ def _parser() -> argparse.ArgumentParser:
     logs.add_argument("--name-filter", default="*.gz", help="glob for log file names (*.gz)")
     logs.add_argument("--accept-plain", action="store_true", help="also read uncompressed files")
     logs.add_argument("--header-pattern", default=STANDARD_HEADER, help="regex with seven groups")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--data-dir", required=True, help="folder that holds the input tables")
     reports = argparse.ArgumentParser(add_help=False)
     reports.add_argument("--format", choices=FILE_FORMATS, default="csv", help="report files (csv)")
 
@@ -89,8 +99,8 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, logs)
     watch = command("watch", _watch, logs)
     watch.add_argument("--interval", default="1 minute", help="time between looks (1 minute)")
-    query = command("query", _query, reports)
-    query.add_argument("--data-dir", required=True, help="folder that holds the input tables")
+    command("analyse", _analyse, tables, reports)
+    query = command("query", _query, tables, reports)
     query.add_argument("names", nargs="+", choices=all_queries(), metavar="NAME", help="%(choices)s")
     return parser
 

@@ -2,7 +2,10 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ledgerlog.session import using_settings
 
 
 def _locate(spark: SparkSession, path: str):
@@ -44,3 +47,12 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     file_system, pattern = _locate(spark, f"{literal_path(parent)}/*/{file_name}")
     matches = file_system.globStatus(pattern) or []
     return [match.getPath().getParent().getName() for match in matches]
+
+
+def read_tree(
+    spark: SparkSession, path: str, file_format: str, schema: StructType | str | None, **options
+) -> DataFrame:
+    """Read a folder with many subfolders, listing them in two tasks per core and not one each."""
+    tasks = str(2 * spark.sparkContext.defaultParallelism)
+    with using_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return spark.read.load(literal_path(path), file_format, schema, **options)

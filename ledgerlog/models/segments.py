@@ -1,11 +1,14 @@
 """Subscribers grouped by payment behaviour, with k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.functions import money
+from ledgerlog.session import run_together
 from ledgerlog.workspace import checkpoint
 
 _SHARES = ("credit_share", "failed_share", "overdrawn_share")
@@ -20,11 +23,12 @@ def behaviour(history: DataFrame) -> DataFrame:
     )
 
 
-def segment_subscribers(history: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
+def segment_subscribers(history: DataFrame, segments: int = 5, attempts: int = 3) -> DataFrame:
     """Add a ``segment``, numbered from 0, to every user's ``behaviour``.
 
     Users are compared on the logarithm of their transactions and on the three shares, each scaled
-    to mean 0 and variance 1.
+    to mean 0 and variance 1. K-means can settle on a poor split, so it is started ``attempts``
+    times and the tightest result is kept.
     """
     users = checkpoint(behaviour(history))
     axes = [F.log("transactions"), *map(F.col, _SHARES)]
@@ -33,8 +37,13 @@ def segment_subscribers(history: DataFrame, segments: int = 5, seed: int = 7) ->
         return users.withColumn("segment", F.lit(0))
     scaled = [(axis - mean) / (deviation or 1.0) for axis, (mean, deviation) in zip(axes, moments)]
     points = users.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    starts = (
+        KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment")
+        for seed in range(attempts)
+    )
+    models = run_together(users.sparkSession, *(partial(start.fit, points) for start in starts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

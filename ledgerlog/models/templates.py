@@ -1,8 +1,12 @@
 """Message templates, learned from the records without a pattern for any particular message.
 
-A word is taken for a variable if it holds a digit, or if several different words turn up in the
-same slot: the same place in a line of the same length, between the same neighbours. The first rule
-folds the records into few shapes before anything is shuffled; the second is learned from those.
+Three rules tell variables from fixed wording:
+
+* A word that holds a digit is a variable. This folds the records into few shapes before anything
+  is shuffled, and the other two rules are learned from those shapes.
+* A word is a variable if several different ones turn up in its slot: the same place in a line of
+  the same length, between the same neighbours.
+* The rest of a record is free text if its opening words go on in many ways and to many lengths.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +18,7 @@ from ledgerlog.operators.records import RECORD_KEY
 from ledgerlog.workspace import checkpoint
 
 WILDCARD = "<*>"
+FREE_TEXT = "<...>"
 
 # A word is quoted text, or letters and digits that dots, hyphens and the like may join.
 _WORD = r"'[^'\n]*'|<\*>|\w(?:[\w.+/@-]*\w)?"
@@ -23,50 +28,86 @@ _LEAD_AND_WORD = rf"(?sU)(?!\z)(.*?)({_WORD}|\z)"
 
 def _without_repeated_lines(text: Column) -> Column:
     """Fold runs of equal lines into one, so that stack traces of any depth look alike."""
-    return F.regexp_replace(text, r"(?md)^(.*)(?:\n\1$)++", "$1")
+    return F.regexp_replace(text, r"(?md)^(.*+)(?:\n\1$)++", "$1")
+
+
+def _volumes() -> list[Column]:
+    return [
+        F.sum("records").alias("records"),
+        F.sum("error_records").alias("error_records"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    ]
 
 
 def _shapes(records: DataFrame) -> DataFrame:
     text = F.rtrim(F.concat_ws(" ", "category", "message"), F.lit(" \n"))
     shape = _without_repeated_lines(F.regexp_replace(text, _WORD_WITH_DIGIT, WILDCARD))
     return (
-        records.select(*RECORD_KEY, "time", shape.alias("shape"), messages.is_error().alias("is_error"))
+        records.select(
+            *RECORD_KEY,
+            shape.alias("shape"),
+            F.lit(1).alias("records"),
+            messages.is_error().cast("int").alias("error_records"),
+            F.col("time").alias("first_time"),
+            F.col("time").alias("last_time"),
+        )
         .distinct()
         .groupBy("shape")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if("is_error").alias("error_records"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-        )
+        .agg(*_volumes())
         .withColumn("shape_id", F.md5("shape"))
     )
 
 
 def _words(shapes: DataFrame) -> DataFrame:
-    """Every word of every shape, with the text that leads up to it and its ``slot``."""
-    leads, words = (F.regexp_extract_all("line", F.lit(_LEAD_AND_WORD), group) for group in (1, 2))
+    """Every word of every shape, with the text that leads up to it, its slot and its opening."""
+    leads, words = (F.regexp_extract_all("line", F.lit(_LEAD_AND_WORD), n) for n in (1, 2))
     line = F.col("words")
 
     def describe(word: Column, place: Column) -> Column:
-        lead, left, right = F.get("leads", place), F.get(line, place - 1), F.get(line, place + 1)
-        # Between variables, any word could stand; only a fixed neighbour makes a slot.
-        is_anchored = ~left.isin(WILDCARD, "") | ~right.isin(WILDCARD, "")
-        slot = F.xxhash64(F.size(line), place, lead, left, right, F.when(place > 0, line[0]))
+        far_left, left, right = (F.get(line, place + step) for step in (-2, -1, 1))
+        lead = F.get("leads", place)
+        # A line's first word names it, and between variables any word could stand.
+        has_slot = (place > 0) & (word != "") & ((left != WILDCARD) | ~right.isin(WILDCARD, ""))
+        has_opening = (F.col("line_no") == 0) & (far_left != WILDCARD) & (left != WILDCARD)
+        slot = F.xxhash64(line[0], F.size(line), place, left, lead, right)
         return F.struct(
             place.alias("place"),
             lead.alias("lead"),
             word.alias("word"),
-            F.when(is_anchored & (word != ""), slot).alias("slot"),
+            F.size(line).alias("line_length"),
+            F.when(has_slot, slot).alias("slot"),
+            F.when(has_opening, F.xxhash64(line[0], place, far_left, left)).alias("opening"),
         )
 
+    lines = F.posexplode(F.split("shape", r"(?=\n)")).alias("line_no", "line")
     return (
-        shapes.select("shape_id", F.posexplode(F.split("shape", r"(?=\n)")).alias("line_no", "line"))
+        shapes.select("shape_id", lines)
         .withColumns({"leads": leads, "words": words})
         .select("shape_id", "line_no", F.inline_outer(F.transform(line, describe)))
     )
 
 
+def _flag(words: DataFrame, context: str, test: Column, name: str) -> DataFrame:
+    """The values of ``context`` whose words pass an aggregate test, with a true column ``name``."""
+    return words.where(F.isnotnull(context)).groupBy(context).agg(test.alias(name)).where(name)
+
+
+def _templates_of(shapes: DataFrame, min_variants: int) -> DataFrame:
+    words = _words(shapes)
+    variants, lengths = F.count_distinct("word"), F.count_distinct("line_length")
+    goes_on_freely = (variants >= 3 * min_variants) & (lengths >= min_variants)
+    marked = lookup(words, _flag(words, "slot", variants >= min_variants, "varies"), ["slot"])
+    marked = lookup(marked, _flag(words, "opening", goes_on_freely, "is_free"), ["opening"])
+
+    word = F.when(F.col("is_free"), FREE_TEXT).when(F.col("varies"), WILDCARD)
+    text = F.concat("lead", word.otherwise(F.col("word"))).alias("text")
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "place", text)))["text"]
+    kept = F.coalesce(F.min(F.when(F.col("is_free"), F.col("place") + 1)), F.count("*"))
+    template = _without_repeated_lines(F.array_join(F.slice(texts, 1, kept), ""))
+    return marked.groupBy("shape_id").agg(template.alias("template"))
+
+
 def learn_templates(
     records: DataFrame, min_variants: int = 3, rare_share: float = 0.001, new_days: int = 14
 ) -> DataFrame:
@@ -78,31 +119,14 @@ def learn_templates(
         new_days: A template is new if it first appears within this many days of the logs' end.
     """
     shapes = checkpoint(_shapes(records))
-    words = _words(shapes)
-    variables = (
-        words.groupBy("slot")
-        .agg((F.count_distinct("word") >= min_variants).alias("is_variable"))
-        .where("is_variable")
-    )
-    shown = F.concat("lead", F.when(F.col("is_variable"), WILDCARD).otherwise(F.col("word")))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "place", shown.alias("text"))))
     templates = checkpoint(
-        lookup(words, variables, ["slot"])
-        .groupBy("shape_id")
-        .agg(_without_repeated_lines(F.array_join(in_order["text"], "")).alias("template"))
-        .join(shapes, "shape_id")
+        shapes.join(_templates_of(shapes, min_variants), "shape_id")
         .groupBy("template")
-        .agg(
-            F.sum("records").alias("records"),
-            F.sum("error_records").alias("error_records"),
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-        )
+        .agg(*_volumes())
     )
-    whole = templates.agg(F.struct(F.sum("records").alias("records"), F.max("last_time").alias("end")))
     share = F.col("records") / F.col("whole.records")
-    age_in_days = F.date_diff(utc.day("whole.end"), utc.day("first_time"))
-    return templates.withColumn("whole", whole.scalar()).select(
+    age_in_days = F.date_diff(utc.day("whole.last_time"), utc.day("first_time"))
+    return templates.withColumn("whole", templates.agg(F.struct(*_volumes())).scalar()).select(
         F.md5("template").alias("template_id"),
         *templates.columns,
         share.alias("share"),

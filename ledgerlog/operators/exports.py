@@ -1,27 +1,40 @@
 """Records that overlapping exports of one log delivered more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlog.operators.lookup import broadcast_if_small
 from ledgerlog.operators.records import RECORD_CONTENT
 
 COPIES_PER_ROW = 10_000
 
 
+def log_name() -> Column:
+    """The log that a file is an export of: its path without the export folder at the top."""
+    return F.substr("source_file", F.instr("source_file", "/") + 1).alias("log_name")
+
+
+def split_by_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files that are their log's only export, and all the others."""
+    repeated = broadcast_if_small(files.groupBy(log_name()).count().where("count > 1"))
+    named = files.withColumn("log_name", log_name())
+    only, others = (named.join(repeated, "log_name", how) for how in ("anti", "semi"))
+    return only.drop("log_name"), others.drop("log_name")
+
+
 def drop_repeated_exports(records: DataFrame, copies_per_row: int = COPIES_PER_ROW) -> DataFrame:
     """Keep each record of a log as often as the export with the most copies of it has it.
 
-    A log is named by its path without the export folder at the top. A line that the service really
-    logged twice stays twice, and equal records of different logs all stay.
+    A line that the service really logged twice stays twice, and equal records of different logs
+    all stay.
     """
-    log_name = F.substr("source_file", F.instr("source_file", "/") + 1)
     alike = ("log_name", *RECORD_CONTENT)
     # A large count is cut into portions that are shuffled apart, so that no task writes out a
     # flood of equal records alone.
     portion_starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(copies_per_row))
     portion = F.least(F.col("copies") - F.col("start"), F.lit(copies_per_row))
     return (
-        records.withColumn("log_name", log_name)
+        records.withColumn("log_name", log_name())
         .groupBy(*alike, "source_file")
         .agg(F.count("*").alias("copies"))
         .withColumn("start", F.explode(portion_starts))

@@ -63,6 +63,24 @@ def unmatched_sync_errors(transactions: DataFrame, sync_errors: DataFrame) -> Da
     )
 
 
+def sync_error_coverage(history: DataFrame) -> DataFrame:
+    """Per month, how many of the transactions with disagreeing balances a sync error reported.
+
+    The loss reports see only what was logged as an error. ``unreported`` is what they miss, and
+    ``false_alarms`` are failed transactions whose two balances agree.
+    """
+    disagrees, failed = money.balance_gap() != 0, F.col("failed")
+    return (
+        history.groupBy(utc.month("timestamp").alias("month"))
+        .agg(
+            F.count_if(disagrees).alias("mismatches"),
+            F.count_if(disagrees & ~failed).alias("unreported"),
+            F.count_if(~disagrees & failed).alias("false_alarms"),
+        )
+        .withColumn("coverage", 1 - F.try_divide("unreported", "mismatches"))
+    )
+
+
 def failure_timeline(failed: DataFrame) -> DataFrame:
     """Each user's ``failed_transactions`` in order, with the pauses and the losses so far."""
     timeline = with_running(

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlog.functions import utc
-from ledgerlog.operators.lookup import lookup
 from ledgerlog.workspace import checkpoint
 
 # A day is bad if its failure rate is at least this many times the overall rate.

@@ -45,6 +45,28 @@ def ledger_with_counts(transactions: DataFrame) -> DataFrame:
     return first_deliveries(transactions).join(counts, "id")
 
 
+def conflicting_redeliveries(transactions: DataFrame) -> DataFrame:
+    """Transactions whose deliveries disagree, which the ledger hides by keeping only the first.
+
+    ``conflicts`` names the columns that hold more than one value. A payment balance that moved
+    between deliveries suggests that the transaction was applied twice.
+    """
+    compared = ("user_id", "type", "currency", "amount", "payment_balance", "new_balance")
+    conflicts = (F.when(F.min(name) != F.max(name), name) for name in compared)
+    return (
+        _usable(transactions)
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("timestamp").alias("first_time"),
+            F.max("timestamp").alias("last_time"),
+            F.concat_ws(",", *conflicts).alias("conflicts"),
+            (F.max("payment_balance") - F.min("payment_balance")).alias("payment_balance_spread"),
+        )
+        .where("conflicts != ''")
+    )
+
+
 def chain_breaks(ledger: DataFrame) -> DataFrame:
     """Transactions that did not start from the balance the user's previous one left.
 
@@ -76,6 +98,34 @@ def chain_breaks(ledger: DataFrame) -> DataFrame:
     )
 
 
+def gap_changes(ledger: DataFrame) -> DataFrame:
+    """The transactions at which the gap between a user's two balances moved, and by how much.
+
+    Once the balances disagree, every later transaction fails its sync too. These rows tell the
+    transactions that caused or repaired a gap from those that only inherited it. A user's history
+    is taken to start without a gap.
+    """
+    gap, before = F.col("gap"), F.col("gap_before")
+    gaps = with_running(
+        ledger.select("id", "user_id", "timestamp", "currency", money.balance_gap().alias("gap"))
+        .where(gap.isNotNull()),
+        ["user_id"],
+        HISTORY_ORDER,
+        previous={"gap_before": gap},
+    )
+    kind = (
+        F.when(before == 0, "opened")
+        .when(gap == 0, "closed")
+        .when(F.abs(gap) < F.abs(before), "narrowed")
+        .otherwise("widened")
+    )
+    return (
+        gaps.withColumn("gap_before", F.zeroifnull(before))
+        .where(gap != before)
+        .withColumns({"change": gap - before, "kind": kind})
+    )
+
+
 def open_gaps(ledger: DataFrame) -> DataFrame:
     """Users whose two balances still disagree, with the run of rows since they last agreed."""
     gaps = checkpoint(

@@ -1,10 +1,14 @@
-"""A many-to-few equi-join whose hot keys Spark can split."""
+"""Joining many rows to few, without letting a hot key or a large broadcast hold up the job."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlog.workspace import checkpoint
+
+MAX_BROADCAST_ROWS = 200_000
+
 _KEY_HASH = "_key_hash"
 
 
@@ -22,3 +26,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         .join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
         .drop(_KEY_HASH)
     )
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a table of short rows, and mark it for broadcast only if it has few enough.
+
+    This is for joins where Spark would learn the size too late: after it has begun to shuffle the
+    other side, or never, as in a stateful stream.
+    """
+    table = checkpoint(table)
+    return F.broadcast(table) if table.count() <= max_rows else table

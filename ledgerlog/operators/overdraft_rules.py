@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlog.functions import strict_json
 from ledgerlog.functions.text import computed_once
-from ledgerlog.operators.lookup import lookup
+from ledgerlog.operators.lookup import broadcast_if_small, lookup
 
 BALANCE_FIELDS = ("payment_balance", "old_balance", "new_balance")
 
@@ -52,7 +52,7 @@ def invalid_rules(rules: DataFrame) -> DataFrame:
 
 def active_rules(rules: DataFrame) -> DataFrame:
     """The valid rules that are switched on, ready for ``rule_hits``."""
-    return (
+    return broadcast_if_small(
         _parse(rules)
         .where("faults = '' AND enabled IS NOT FALSE")
         .select(

@@ -11,9 +11,10 @@ from ledgerlog.operators.error_reasons import top_error_reasons
 from ledgerlog.operators.error_trends import errors_over_time
 from ledgerlog.operators.findings import errors_in, findings, transactions_in
 from ledgerlog.schemas import MONEY_TOTAL
-from ledgerlog.session import run_together
+from ledgerlog.session import run_together, using_settings
 from ledgerlog.sinks.reports import write_report
 from ledgerlog.sources import log_files
+from ledgerlog.sources.tables import empty_table
 from ledgerlog.workspace import scratch_table
 
 logger = logging.getLogger(__name__)
@@ -53,9 +54,10 @@ def run_audit(
     scanned = log_files.scan(log_files.folder_files(spark, logs_dir), reading)
     stands_for_file = F.isnotnull("fault") | (F.col("record_no") == 1)
     about_file = ("source_file", "record_no", "fault", "detail")
-    found = scratch_table(
-        findings(scanned, *about_file, signed=signed_numbers, also=stands_for_file), "findings"
-    )
+    with using_settings(spark, log_files.SCAN_SETTINGS):
+        found = scratch_table(
+            findings(scanned, *about_file, signed=signed_numbers, also=stands_for_file), "findings"
+        )
     transactions, errors = transactions_in(found), errors_in(found)
     write = partial(write_report, output_dir=output_dir, file_format=file_format)
     reports = {}
@@ -100,4 +102,4 @@ def stack_reports(spark: SparkSession, reports: dict[str, DataFrame]) -> DataFra
         for name, report in reports.items()
     )
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(stack, labelled, spark.createDataFrame([], _STACKED).limit(0))
+    return reduce(stack, labelled, empty_table(spark, _STACKED))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlog import schemas
-from ledgerlog.filesystem import literal_path
+from ledgerlog.filesystem import read_tree
 from ledgerlog.functions import utc
 from ledgerlog.operators import extraction
-from ledgerlog.session import run_together
+from ledgerlog.session import run_together, using_settings
 
 TABLES = {
     "records": schemas.LOG_RECORDS,
@@ -17,6 +17,10 @@ TABLES = {
     "errors": schemas.ERRORS,
 }
 
+# A quiet day costs a writer a folder and a file however few bytes it has, so writing tasks should
+# not be merged for being small.
+_KEEP_WRITERS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 @dataclass(frozen=True)
 class ParsedLogs:
@@ -30,8 +34,8 @@ class ParsedLogs:
 
     def read(self, table: str) -> DataFrame:
         """One of the three tables. A filter on ``day`` opens only those days' files."""
-        reader = self.spark.read.schema(f"{TABLES[table]}, day date")
-        return reader.parquet(literal_path(f"{self.store_dir}/{table}"))
+        schema = f"{TABLES[table]}, day date"
+        return read_tree(self.spark, f"{self.store_dir}/{table}", "parquet", schema)
 
     def _write(self, table: str, rows: DataFrame) -> None:
         writer = rows.write.option("partitionOverwriteMode", "static")
@@ -40,7 +44,9 @@ class ParsedLogs:
     def replace(self, records: DataFrame) -> None:
         """Store ``records`` and what is extracted from them, in place of the earlier contents."""
         # Rebalancing gathers each day into few files, and still splits a day that is too large.
-        self._write("records", records.withColumn("day", utc.day("time")).hint("rebalance", "day"))
+        by_day = records.withColumn("day", utc.day("time")).hint("rebalance", "day")
+        with using_settings(self.spark, _KEEP_WRITERS_APART):
+            self._write("records", by_day)
         # The stored records are already grouped by day, so the other two tables need no shuffle.
         stored = self.read("records")
         transactions = extraction.transactions(stored, signed=True, keep=["day"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlog.operators import failures, ledger, lineage
+from ledgerlog.operators import failures, ledger, lineage, sessions
 from ledgerlog.queries.inputs import Inputs
 
 
@@ -51,3 +51,23 @@ def redelivery_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each balance traced back to its origin, with the failed syncs that it stands on."""
     return lineage.balance_lineage(Inputs(spark, data_dir).history)
+
+
+def balance_gap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that opened, widened, narrowed or closed a gap between the two balances."""
+    return ledger.gap_changes(Inputs(spark, data_dir).ledger)
+
+
+def sync_error_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many balance mismatches each month were logged as sync errors, and how many were not."""
+    return failures.sync_error_coverage(Inputs(spark, data_dir).history)
+
+
+def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that were delivered again with other values, and may have been applied twice."""
+    return ledger.conflicting_redeliveries(Inputs(spark, data_dir).transactions)
+
+
+def failure_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's runs of sync errors at most two days apart, however late they were loaded."""
+    return sessions.merge_sessions(sessions.as_sessions(Inputs(spark, data_dir).signed_sync_errors))

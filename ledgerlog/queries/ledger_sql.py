@@ -113,3 +113,59 @@ WITH RECURSIVE history AS MATERIALIZED (
 )
 SELECT * FROM lineage
 """
+
+GAP_CHANGES = f"""
+SELECT *, lag(gap, 1, 0) OVER (PARTITION BY user_id ORDER BY timestamp, id) AS gap_before,
+    gap - gap_before AS change,
+    CASE WHEN gap_before = 0 THEN 'opened' WHEN gap = 0 THEN 'closed'
+        WHEN abs(gap) < abs(gap_before) THEN 'narrowed' ELSE 'widened' END AS kind
+FROM (
+    SELECT id, user_id, timestamp, currency,
+        CAST(CAST(payment_balance AS DECIMAL(19, 3)) - new_balance AS DECIMAL(19, 3)) AS gap
+    FROM ({LEDGER}) WHERE gap IS NOT NULL
+)
+QUALIFY gap <> gap_before
+"""
+
+SYNC_ERROR_COVERAGE = f"""
+SELECT month, count(*) FILTER (payment_balance <> new_balance) AS mismatches,
+    count(*) FILTER (payment_balance <> new_balance AND NOT has_failed) AS unreported,
+    count(*) FILTER (payment_balance = new_balance AND has_failed) AS false_alarms,
+    avg(has_failed::INT) FILTER (payment_balance <> new_balance) AS coverage
+FROM ({HISTORY}) GROUP BY month
+"""
+
+CONFLICTING_REDELIVERIES = """
+SELECT id, count(*) AS copies, min(timestamp) AS first_time, max(timestamp) AS last_time,
+    concat_ws(',',
+        CASE WHEN count(DISTINCT user_id) > 1 THEN 'user_id' END,
+        CASE WHEN count(DISTINCT type) > 1 THEN 'type' END,
+        CASE WHEN count(DISTINCT currency) > 1 THEN 'currency' END,
+        CASE WHEN count(DISTINCT amount) > 1 THEN 'amount' END,
+        CASE WHEN count(DISTINCT payment_balance) > 1 THEN 'payment_balance' END,
+        CASE WHEN count(DISTINCT new_balance) > 1 THEN 'new_balance' END
+    ) AS conflicts,
+    CAST(CAST(max(payment_balance) AS DECIMAL(19, 3)) - min(payment_balance) AS DECIMAL(19, 3))
+        AS payment_balance_spread
+FROM payment_transactions WHERE id <> '' AND user_id <> '' AND timestamp IS NOT NULL
+GROUP BY id HAVING conflicts <> ''
+"""
+
+
+def sessions_of(sync_errors: str) -> str:
+    """The failure sessions in a query for sync errors."""
+    return f"""
+WITH marked AS (
+    SELECT *, epoch_us(time) - lag(epoch_us(time)) OVER (PARTITION BY user_id ORDER BY time) AS gap
+    FROM ({sync_errors}) WHERE time IS NOT NULL
+), numbered AS (
+    SELECT *, count(*) FILTER (gap > 172800000000) OVER (PARTITION BY user_id ORDER BY time) AS n
+    FROM marked
+)
+SELECT user_id, min(time) AS first_time, max(time) AS last_time, count(*) AS error_count,
+    coalesce(bool_or(subscription_balance < 0 OR payment_balance < 0), false) AS went_negative
+FROM numbered GROUP BY user_id, n
+"""
+
+
+FAILURE_SESSIONS = sessions_of(SIGNED_SYNC_ERRORS)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlog.functions.log_format import KEYWORD_HEADER
-from ledgerlog.operators import exports, extraction, line_assembly, records
+from ledgerlog.operators import extraction, line_assembly, records
+from ledgerlog.plans import ingest
 from ledgerlog.queries.inputs import Inputs
 from ledgerlog.sources import log_files
 
@@ -20,8 +21,7 @@ def salvage_damaged_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records without those that another export of the same log repeats."""
-    scanned = log_files.scan(Inputs(spark, data_dir).archived_files)
-    return exports.drop_repeated_exports(log_files.records_of(scanned))
+    return ingest.records_without_overlap(Inputs(spark, data_dir).archived_files)
 
 
 def split_log_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,3 +48,8 @@ def daily_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and kinds of values that payloads carry each month, to catch format changes."""
     return telemetry.payload_key_drift(Inputs(spark, data_dir).records)
+
+
+def metric_document_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's metric documents, and how many of them are too broken to be totalled."""
+    return telemetry.metric_coverage(telemetry.metric_documents(Inputs(spark, data_dir).records))

@@ -99,6 +99,11 @@ SELECT source_file, record_no, {day("time")} AS day,
 FROM {_RECORDS} WHERE time IS NOT NULL AND starts_with(category, '{{')
 """
 
+METRIC_COVERAGE = f"""
+SELECT day, count(*) AS documents, count(*) - count(document) AS invalid_documents
+FROM ({METRIC_DOCUMENTS}) GROUP BY day
+"""
+
 METRIC_TOTALS = f"""
 WITH names AS (
     SELECT DISTINCT *, unnest(json_extract(document, '$.meta.metrics[*].name')) AS name

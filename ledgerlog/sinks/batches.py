@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlog import filesystem
+from ledgerlog.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class AppendTable:
         """The rows of the given batches, each with its ``batch``."""
         schema = f"{self.schema}, batch bigint"
         if not batch_ids:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_table(self.spark, schema)
         folders = [filesystem.literal_path(f"{self.path}/batch={number}") for number in batch_ids]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 

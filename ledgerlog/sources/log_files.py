@@ -14,12 +14,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgerlog import filesystem
 from ledgerlog.functions.log_format import STANDARD_HEADER
 from ledgerlog.operators.records import RECORD_COLUMNS, parse_headers, split_records
-from ledgerlog.session import shuffle_partitions, using_settings
+from ledgerlog.session import shuffle_partitions
 from ledgerlog.sources.unpacking import PIECES, Unpacker
 
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIB = 1024 * 1024
 
+# Settings for a job that scans a logs folder. Spark's defaults would give a task only 32 small
+# files, or else an amount of gzip that inflates to more than a gigabyte.
+SCAN_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
+
 
 @dataclass(frozen=True)
 class ReadOptions:
@@ -37,7 +43,7 @@ class ReadOptions:
     accept_plain: bool = False
     header_pattern: str = STANDARD_HEADER
     large_file_bytes: int = 64 * _MIB
-    piece_chars: int = 8 * _MIB
+    piece_chars: int = 4 * _MIB
 
 
 GZIP_ONLY = ReadOptions()
@@ -54,11 +60,7 @@ def folder_files(spark: SparkSession, logs_dir: str) -> DataFrame:
     """
     if not filesystem.is_folder(spark, logs_dir):
         raise FileNotFoundError(f"The logs folder does not exist: {logs_dir}")
-    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-    with using_settings(spark, {_LISTING_TASKS_SETTING: listing_tasks}):
-        files = spark.read.load(
-            filesystem.literal_path(logs_dir), "binaryFile", recursiveFileLookup=True
-        )
+    files = filesystem.read_tree(spark, logs_dir, "binaryFile", None, recursiveFileLookup=True)
     # Name and size come from the listing, so a filter on them passes over files without opening any.
     uri = F.col("_metadata.file_path")
     depth = filesystem.absolute_path(spark, logs_dir).rstrip("/").count("/")

@@ -1,6 +1,7 @@
 """The stored input tables: one Parquet file or folder each, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlog.filesystem import literal_path
 from ledgerlog.schemas import INPUT_TABLES
@@ -20,3 +21,8 @@ def watch_table(
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(literal_path(folder))
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows. The filter lets the optimizer see that, and drop it from any plan."""
+    return spark.createDataFrame([], schema).where(F.lit(False))

@@ -9,7 +9,7 @@ from ledgerlog.functions.text import is_filled
 from ledgerlog.operators import overdraft_rules
 from ledgerlog.schemas import MONEY
 from ledgerlog.sinks.reports import write_report
-from ledgerlog.streaming.base import WATERMARK_DELAY, StreamJob, is_on_time
+from ledgerlog.streaming.base import StreamJob, first_sightings, is_on_time
 
 _BALANCES = f"""
     user_id string, id string, timestamp timestamp, currency string, new_balance {MONEY},
@@ -71,24 +71,14 @@ class OverdraftAlerts(StreamJob):
             transactions.where(is_filled("user_id") & is_on_time("timestamp")),
             overdraft_rules.active_rules(rules),
         )
-        # An aggregation, unlike dropDuplicates, thins out a busy user's hits before the shuffle. It
-        # gives a group again whenever it is hit; the alert is new if all hits are of one batch.
-        alerts = (
-            hits.withWatermark("timestamp", WATERMARK_DELAY)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("rule_id", "user_id", F.window("timestamp", "1 day"))
-            .agg(
-                F.min(F.struct("timestamp", "id", "rule_name")).alias("first"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-            .where("is_new")
-            .select(
-                "rule_id",
-                "user_id",
-                utc.day("window.start").alias("day"),
-                "first.rule_name",
-                F.col("first.id").alias("trigger_id"),
-            )
+        once_per = ["rule_id", "user_id", F.window("timestamp", "1 day")]
+        first_hit = F.min(F.struct("timestamp", "id", "rule_name")).alias("first")
+        alerts = first_sightings(hits, "timestamp", once_per, first_hit).select(
+            "rule_id",
+            "user_id",
+            utc.day("window.start").alias("day"),
+            "first.rule_name",
+            F.col("first.id").alias("trigger_id"),
         )
         return [self._write_to(self._alerts, alerts, "alerts", "update")]
 

@@ -24,6 +24,26 @@ def is_on_time(time: str) -> Column:
     return F.coalesce(delay.between(0, ALLOWED_DELAY_SECONDS * utc.MICROS_PER_SECOND), F.lit(False))
 
 
+def first_sightings(
+    rows: DataFrame, time: str, keys: Sequence[Column | str], *values: Column
+) -> DataFrame:
+    """One row per key, in the batch where it first occurs, with aggregate ``values`` of that batch.
+
+    The keys must include ``time`` or a window over it, by which Spark forgets them, and the query
+    must run in update mode. ``dropDuplicates`` would send all rows of a hot key to one task, whereas
+    an aggregation thins them out before the shuffle. It gives a key again whenever that recurs, but
+    then the key's rows are no longer all from one batch.
+    """
+    return (
+        rows.withWatermark(time, WATERMARK_DELAY)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *values)
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
@@ -62,10 +82,15 @@ class StreamJob:
             return writer.foreachBatch(handle).trigger(**trigger).start()
 
     def _write_to(
-        self, table: AppendTable | UpsertTable, rows: DataFrame, name: str, mode: str = "append"
+        self,
+        table: AppendTable | UpsertTable,
+        rows: DataFrame,
+        name: str,
+        mode: str = "append",
+        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> StreamingQuery:
         def write(batch: DataFrame, batch_id: int) -> None:
-            if not table.write(batch, batch_id):
+            if not table.write(prepare(batch), batch_id):
                 # The table has this batch from before a stop, but Spark's state may not.
                 batch.write.save(format="noop", mode="append")
 

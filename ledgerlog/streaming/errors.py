@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlog.functions import messages
 from ledgerlog.operators.error_trends import errors_over_time
 from ledgerlog.schemas import INPUT_TABLES
-from ledgerlog.streaming.base import WATERMARK_DELAY, StreamJob, is_on_time
+from ledgerlog.streaming.base import StreamJob, first_sightings, is_on_time
 
 _WINDOWS = """
     window_start timestamp, window_end timestamp, error_count bigint, sync_error_count bigint
@@ -33,7 +33,8 @@ class MonthlyErrors(StreamJob):
 class ErrorWindows(StreamJob):
     """Distinct errors per sliding window. Late and undated rows go to the table ``set_aside``.
 
-    Windows are upserted while they are still filling, so the newest ones show at once.
+    Windows are upserted while they are still filling, so the newest ones show at once. They live in
+    the table alone; the state holds only the errors that a timely repeat could still arrive for.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str, interval: str | None = None):
@@ -45,25 +46,24 @@ class ErrorWindows(StreamJob):
         self, errors: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
     ) -> list[StreamingQuery]:
         """Follow a stream of errors that arrives in the order of ``loaded_at``."""
-        windows = (
-            errors.where(is_on_time("time"))
-            .select(
-                "time",
-                "request_id",
-                # A digest stands in for the message, which keeps stack traces out of the state.
-                F.sha2("message", 256).alias("digest"),
-                messages.is_sync_error(signed=True).alias("is_sync_error"),
+        # A digest stands in for the message, which keeps stack traces out of the state.
+        identity = ["time", "request_id", F.sha2("message", 256).alias("digest")]
+        is_sync_error = F.bool_or(messages.is_sync_error(signed=True)).alias("is_sync_error")
+        new_errors = first_sightings(errors.where(is_on_time("time")), "time", identity, is_sync_error)
+
+        def add_to_windows(batch: DataFrame) -> DataFrame:
+            added = batch.groupBy(F.window("time", length, slide)).agg(
+                F.count("*").alias("errors"), F.count_if("is_sync_error").alias("sync_errors")
+            )
+            return added.join(self.read(), F.col("window.start") == F.col("window_start"), "left").select(
+                F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"),
+                (F.zeroifnull("error_count") + F.col("errors")).alias("error_count"),
+                (F.zeroifnull("sync_error_count") + F.col("sync_errors")).alias("sync_error_count"),
             )
-            .withWatermark("time", WATERMARK_DELAY)
-            .dropDuplicates()
-            .groupBy(F.window("time", length, slide))
-            .agg(F.count("*"), F.count_if("is_sync_error"))
-            .select("window.*", "*")
-            .drop("window")
-            .toDF("window_start", "window_end", "error_count", "sync_error_count")
-        )
+
         return [
-            self._write_to(self._windows, windows, "windows", "update"),
+            self._write_to(self._windows, new_errors, "windows", "update", add_to_windows),
             self._write_to(self.set_aside, errors.where(~is_on_time("time")), "set_aside"),
         ]
 

@@ -204,6 +204,8 @@ def test_templates_recover_the_messages_that_made_the_records(spark):
     old = [f"Greeted {names[n % 4]} after {n}.5 ms" for n in range(200)]
     old += [f"Card '{name} x' refused" for name in names] + ["Cache warmed", "Cache emptied"] * 3
     old += ["Crash with error" + "".join(map(frame.format, range(depth))) for depth in (1, 5, 900)]
+    words = "ring the bell at noon and leave it by our gate".split()
+    old += [f"Holder wrote {' '.join(words[start:])}" for start in range(len(words))]
     dated = [("01-01", message) for message in old] + [("06-01", "Disk on fire")]
     rows = [{"source_file": "f", "record_no": n, "time": time, "message": f"{message}\n"} for n, (time, message) in enumerate(dated)]
     found = templates.learn_templates(table(spark, "log_records", *rows, *rows[:9]), rare_share=0.01)
@@ -215,6 +217,7 @@ def test_templates_recover_the_messages_that_made_the_records(spark):
             ("Cache warmed", 3, 0, False, False),
             ("Cache emptied", 3, 0, False, False),
             ("Crash with error\n  at run (app.js:<*>)", 3, 3, False, False),
+            ("Holder wrote <...>", 11, 0, False, False),
             ("Disk on fire", 1, 0, True, True),
         ],
     )

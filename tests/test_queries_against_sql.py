@@ -1,7 +1,10 @@
 """Every query whose result SQL can state gives what DuckDB gives."""
 
+from datetime import datetime
+
 import pytest
 
+from ledgerlog.plans.ledger_reports import run_ledger_reports
 from ledgerlog.queries import (
     errors,
     errors_sql,
@@ -21,7 +24,8 @@ from ledgerlog.queries import (
     subscribers,
     subscribers_sql,
 )
-from tests.support.compare import assert_matches_sql
+from ledgerlog.queries.inputs import Inputs
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 STATEMENTS = {
     logs.split_log_records: logs_sql.SPLIT_RECORDS,
@@ -43,6 +47,10 @@ STATEMENTS = {
     ledger.double_charged_orders: ledger_sql.DOUBLE_CHARGES,
     ledger.redelivery_groups: ledger_sql.REDELIVERY_GROUPS,
     ledger.balance_lineage: ledger_sql.BALANCE_LINEAGE,
+    ledger.balance_gap_changes: ledger_sql.GAP_CHANGES,
+    ledger.sync_error_coverage: ledger_sql.SYNC_ERROR_COVERAGE,
+    ledger.conflicting_redeliveries: ledger_sql.CONFLICTING_REDELIVERIES,
+    ledger.failure_sessions: ledger_sql.FAILURE_SESSIONS,
     losses.balance_sync_report: losses_sql.BALANCE_SYNC_REPORT,
     losses.loss_by_currency: losses_sql.LOSS_BY_CURRENCY,
     losses.top_loss_users: losses_sql.TOP_LOSS_USERS,
@@ -76,6 +84,7 @@ STATEMENTS = {
     service.error_rate_by_version: service_sql.ERROR_RATE_BY_VERSION,
     service.daily_runtime_profile: service_sql.RUNTIME_PROFILE,
     service.daily_metric_totals: service_sql.METRIC_TOTALS,
+    service.metric_document_coverage: service_sql.METRIC_COVERAGE,
     service.payload_key_drift: service_sql.PAYLOAD_KEY_DRIFT,
     stores.export_balance_sync_report: stores_sql.EXPORTED_REPORT,
     stores.export_user_case_files: stores_sql.CASE_LINES,
@@ -100,3 +109,15 @@ def test_on_odd_tables(spark, odd_dir, query):
 @every_query
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+
+
+def test_reports_written_together_equal_the_single_queries(spark, odd_dir, tmp_path):
+    def as_written(value):
+        return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+
+    inputs = Inputs(spark, odd_dir)
+    statements = {query.__name__: sql for query, sql in STATEMENTS.items()}
+    written = run_ledger_reports(inputs.transactions, inputs.errors, str(tmp_path), "csv")
+    for name, report in written.items():
+        expected = run_sql(statements[name], odd_dir).to_pylist()
+        assert_same_rows(rows_of(report), (tuple(map(as_written, row.values())) for row in expected))

@@ -90,7 +90,7 @@ def test_error_windows_keep_rows_at_the_limit_and_forget_old_ones(spark, store,
     late = [error("01-01", "01-02 00:00:00.000001"), error(None, "01-02"), error("01-03", "01-02")]
     at_the_limit = [error("01-01", "01-02"), error("01-01", "01-02", message="other")]
     wait_for(job.start(arrive("error_records", *at_the_limit, *late, error("03-01"))))
-    assert rows_in_state(job.start(arrive("error_records", error("03-01")))) == 1 + 4
+    assert rows_in_state(job.start(arrive("error_records", error("03-01")))) == 1
     counts = {"01-01": (2, 1), "01-02": (1, 1), "03-01": (1, 1)}
     assert_same_rows(
         rows_of(job.read(), "window_start", "error_count", "sync_error_count"),
