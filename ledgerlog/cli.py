@@ -87,21 +87,27 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(
+            name, parents=parents, help=run.__doc__, description=run.__doc__
+        )
         added.add_argument("--output-dir", required=True, help="folder to write to")
         added.set_defaults(run=run)
         return added
 
     audit = command("audit", _audit, logs, reports)
     audit.add_argument("--signed-numbers", action="store_true", help="keep overdrawn users in")
-    audit.add_argument("--same-user", action="store_true", help="blame only the user an error names")
+    audit.add_argument(
+        "--same-user", action="store_true", help="blame only the user an error names"
+    )
     command("store", _store, logs)
     command("ingest", _ingest, logs)
     watch = command("watch", _watch, logs)
     watch.add_argument("--interval", default="1 minute", help="time between looks (1 minute)")
     command("analyse", _analyse, tables, reports)
     query = command("query", _query, tables, reports)
-    query.add_argument("names", nargs="+", choices=all_queries(), metavar="NAME", help="%(choices)s")
+    query.add_argument(
+        "names", nargs="+", choices=all_queries(), metavar="NAME", help="%(choices)s"
+    )
     return parser
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.functions import money, utc
-from ledgerlog.operators.lookup import lookup
+from ledgerlog.operators.lookup import broadcast_if_small, lookup
 from ledgerlog.workspace import checkpoint
 
 # The currency's behaviour weighs as much as this many of the user's own transactions.
@@ -51,7 +51,7 @@ def _money_score(measure: str) -> Column:
 
 
 def _timing_score() -> Column:
-    """How much rarer than chance this part of the day is for the user, on a normal curve's scale."""
+    """How much rarer than chance this part of the day is for the user, as normal deviations."""
     user, currency, part = F.col("user"), F.col("market"), F.col("day_part")
     currency_share = currency["day_parts"][part] / currency["transactions"]
     share = (user["day_parts"][part] - 1 + currency_share * CURRENCY_WEIGHT) / (
@@ -60,51 +60,56 @@ def _timing_score() -> Column:
     return F.sqrt(F.greatest(-2 * F.log(share * _DAY_PARTS), F.lit(0.0)))
 
 
-def score_unusual_transactions(ledger: DataFrame) -> DataFrame:
-    """Score every transaction's amount, timing, balance and balance gap, roughly in deviations.
-
-    ``score`` is the length of the vector of these four, and ``main_factor`` names the largest. A
-    missing value scores 0.
-    """
-    values = {"amount": F.col("amount"), "balance": money.lowest_balance(), "gap": money.balance_gap()}
-    rows = checkpoint(
-        ledger.select(
-            "id",
-            "user_id",
-            "timestamp",
-            money.booked_currency().alias("currency"),
-            "amount",
-            F.floor(utc.hour_of_day("timestamp") * _DAY_PARTS / 24).cast("int").alias("day_part"),
-            *(money.signed_log(values[name]).alias(f"log_{name}") for name in _MEASURES),
-        )
+def _measured(ledger: DataFrame) -> DataFrame:
+    values = (F.col("amount"), money.lowest_balance(), money.balance_gap())
+    return ledger.select(
+        "id",
+        "user_id",
+        "timestamp",
+        money.booked_currency().alias("currency"),
+        "amount",
+        F.floor(utc.hour_of_day("timestamp") * _DAY_PARTS / 24).cast("int").alias("day_part"),
+        *(money.signed_log(value).alias(f"log_{name}") for name, value in zip(_MEASURES, values)),
     )
-    parts = [f"part_{part}" for part in range(_DAY_PARTS)]
-    users = rows.groupBy("user_id", "currency").agg(
+
+
+def _with_profiles(rows: DataFrame) -> DataFrame:
+    """Add the sums that describe the row's ``user`` in its currency, and that whole ``market``."""
+    keys, parts = ["user_id", "currency"], [f"part_{part}" for part in range(_DAY_PARTS)]
+    sums = (
         F.count("*").alias("transactions"),
         *(moment for measure in _MEASURES for moment in _moments(measure)),
         *(F.count_if(F.col("day_part") == part).alias(name) for part, name in enumerate(parts)),
     )
-    sums = users.columns[2:]
-    currencies = users.groupBy("currency").agg(*(F.sum(name).alias(name) for name in sums))
-    profile = F.struct(*(name for name in sums if name not in parts), F.array(*parts).alias("day_parts"))
-    rows = lookup(rows, users.select("user_id", "currency", profile.alias("user")), ["user_id", "currency"])
-    rows = lookup(rows, currencies.select("currency", profile.alias("market")), ["currency"])
+    users, markets = rows.groupBy(*keys).agg(*sums), rows.groupBy("currency").agg(*sums)
+    profile = F.struct(*users.drop(*keys, *parts).columns, F.array(*parts).alias("day_parts"))
+    with_user = lookup(rows, users.select(*keys, profile.alias("user")), keys)
+    market_profiles = broadcast_if_small(markets.select("currency", profile.alias("market")))
+    return lookup(with_user, market_profiles, ["currency"])
 
+
+def score_unusual_transactions(ledger: DataFrame) -> DataFrame:
+    """Score every transaction's amount, timing, balance and balance gap, roughly in deviations.
+
+    ``score`` is the length of the vector of these four, and ``main_factor`` names the largest. A
+    missing value scores 0.
+    """
     factors = {name: _money_score(name) for name in _MEASURES} | {"timing": _timing_score()}
-    scores = {name: F.col(f"{name}_score") for name in factors}
-    largest = F.greatest(
-        *(F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items())
-    )
-    return rows.select(
+    scored = _with_profiles(checkpoint(_measured(ledger))).select(
         "id",
         "user_id",
         "timestamp",
         "currency",
         "amount",
         *(F.round(factor, 3).alias(f"{name}_score") for name, factor in factors.items()),
-    ).withColumns(
+    )
+    scores = {name: F.col(f"{name}_score") for name in factors}
+    named = (
+        F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()
+    )
+    return scored.withColumns(
         {
             "score": F.round(F.sqrt(sum(score * score for score in scores.values())), 3),
-            "main_factor": largest["name"],
+            "main_factor": F.greatest(*named)["name"],
         }
     )

@@ -19,59 +19,68 @@ LEVEL_DAYS = 28
 # The shares of yesterday's departure from the level that training chooses between.
 CARRY_OVER_CHOICES = [step / 10 for step in range(11)]
 
+# Figures are cut to this many places, so that the order of a sum cannot change a forecast.
+_PLACES = 6
+
 
 def _daily_counts(errors: DataFrame, first_forecast: date) -> DataFrame:
-    """The errors of every date up to the last one with any, from ``first_forecast`` at the latest."""
-    counts = (
+    """The errors of every date up to the last with any, starting no later than the forecasts."""
+    counted_day = F.col("counted_day")
+    after_previous = F.date_add(F.lag(counted_day).over(Window.orderBy(counted_day)), 1)
+    calendar_start = F.least(counted_day, F.lit(first_forecast))
+    error_count = F.when(F.col("day") == counted_day, F.col("errors")).otherwise(0)
+    return (
         errors.where(F.isnotnull("time"))
         .groupBy(utc.day("time").alias("counted_day"))
         .agg(F.count("*").alias("errors"))
-    )
-    after_previous = F.date_add(F.lag("counted_day").over(Window.orderBy("counted_day")), 1)
-    error_count = F.when(F.col("day") == F.col("counted_day"), F.col("errors")).otherwise(0)
-    return (
-        counts.withColumn("since", F.coalesce(after_previous, F.least("counted_day", F.lit(first_forecast))))
-        .withColumn("day", F.explode(F.sequence("since", "counted_day")))
+        .withColumn("since", F.coalesce(after_previous, calendar_start))
+        .withColumn("day", F.explode(F.sequence("since", counted_day)))
         .select("day", error_count.alias("error_count"))
+        .withColumn("is_training", F.col("day") < first_forecast)
     )
 
 
-def forecast_daily_errors(errors: DataFrame, first_forecast: date) -> DataFrame:
-    """Fit on the dates before ``first_forecast``, and forecast each later date a day ahead.
-
-    Beside ``forecast`` and ``residual`` stands ``week_before``, the count seven days earlier.
-    """
-    count, is_training = F.col("error_count"), F.col("day") < first_forecast
-    by_day, all_days = Window.orderBy("day"), Window.partitionBy()
-
+def _with_predictors(days: DataFrame) -> DataFrame:
+    """Add the weekday's fitted ``factor`` and what is known on the eve of each day."""
+    count, level = F.col("error_count"), F.col("level")
+    by_day = Window.orderBy("day")
+    same_weekday, all_days = Window.partitionBy(F.weekday("day")), Window.partitionBy()
     # Averaging square roots keeps a single bad Tuesday from raising all Tuesdays.
-    damped = F.when(is_training, F.sqrt(count + 0.25))
-    ratio = F.avg(damped).over(Window.partitionBy(F.weekday("day"))) / F.avg(damped).over(all_days)
+    damped = F.when(F.col("is_training"), F.sqrt(count + 0.25))
+    factor = (F.avg(damped).over(same_weekday) / F.avg(damped).over(all_days)) ** 2
     adjusted = count / F.col("factor")
-    level, departure = F.col("level"), F.col("departure")
-    days = checkpoint(
-        _daily_counts(errors, first_forecast)
-        .withColumn("factor", F.coalesce(ratio**2, F.lit(1.0)))
-        .withColumn("level", F.zeroifnull(F.percentile(adjusted, 0.5).over(by_day.rowsBetween(-LEVEL_DAYS, -1))))
+    recent_median = F.percentile(adjusted, 0.5).over(by_day.rowsBetween(-LEVEL_DAYS, -1))
+    return (
+        days.withColumn("factor", F.round(F.coalesce(factor, F.lit(1.0)), _PLACES))
+        .withColumn("level", F.zeroifnull(recent_median))
         .withColumn("departure", F.zeroifnull(F.lag(adjusted).over(by_day)) - level)
-        .withColumn("after_surge", departure > level + 2 * F.sqrt(level + 1))
+        .withColumn("after_surge", F.col("departure") > level + 2 * F.sqrt(level + 1))
         .withColumn("week_before", F.lag(count, 7, 0).over(by_day))
     )
 
-    forecast = F.col("factor") * (level + F.zeroifnull("carry_over") * departure)
-    best = (
-        days.where(is_training)
+
+def forecast_daily_errors(errors: DataFrame, first_forecast: date) -> DataFrame:
+    """Fit on the dates before ``first_forecast``, and forecast each later date a day ahead.
+
+    Beside ``forecast`` and ``residual`` stands ``week_before``, the count seven days earlier.
+    """
+    days = checkpoint(_with_predictors(_daily_counts(errors, first_forecast)))
+    shifted_level = F.col("level") + F.zeroifnull("carry_over") * F.col("departure")
+    forecast = F.round(F.col("factor") * F.greatest(shifted_level, F.lit(0.0)), _PLACES)
+    residual = F.col("error_count") - forecast
+    fitted = (
+        days.where("is_training")
         .withColumn("carry_over", F.explode(F.lit(CARRY_OVER_CHOICES)))
         .groupBy("after_surge", "carry_over")
-        .agg(F.round(F.sum(F.abs(count - forecast)), 6).alias("miss"))
+        .agg(F.round(F.sum(F.abs(residual)), _PLACES).alias("miss"))
         .groupBy("after_surge")
         .agg(F.min(F.struct("miss", "carry_over"))["carry_over"].alias("carry_over"))
     )
     return (
-        days.where(~is_training)
-        .join(best, "after_surge", "left")
-        .withColumn("forecast", F.round(F.greatest(forecast, F.lit(0.0)), 6))
-        .select("day", count, "forecast", (count - F.col("forecast")).alias("residual"), "week_before")
+        days.where("NOT is_training")
+        .join(fitted, "after_surge", "left")
+        .withColumns({"forecast": forecast, "residual": residual})
+        .select("day", "error_count", "forecast", "residual", "week_before")
     )
 
 

@@ -33,6 +33,7 @@ def overdraft_cases(history: DataFrame) -> DataFrame:
     makes currencies comparable.
     """
     gap = money.balance_gap()
+    dated_gap = F.when(gap.isNotNull(), F.struct(*HISTORY_ORDER, gap.alias("gap")))
     months = checkpoint(
         history.groupBy("user_id", utc.month_start("timestamp").alias("month")).agg(
             F.count("*").alias("transactions"),
@@ -41,9 +42,7 @@ def overdraft_cases(history: DataFrame) -> DataFrame:
             F.sum(F.abs("amount")).alias("turnover"),
             F.min(money.lowest_balance()).alias("lowest"),
             F.max(F.struct(*HISTORY_ORDER, money.lowest_balance().alias("balance"))).alias("last"),
-            F.max(F.when(gap.isNotNull(), F.struct(*HISTORY_ORDER, gap.alias("gap"))))["gap"].alias(
-                "gap"
-            ),
+            F.max(dated_gap)["gap"].alias("gap"),
         )
     )
     so_far = Window.partitionBy("user_id").orderBy("month")

@@ -36,7 +36,8 @@ def _log_odds(failed: Column, transactions: Column) -> Column:
 
 def _service_health(history: DataFrame) -> DataFrame:
     """For each hour with transactions, the odds of failure in the hours before it."""
-    hourly = history.groupBy(utc.period_number("timestamp", utc.SECONDS_PER_HOUR).alias("hour")).agg(
+    hour = utc.period_number("timestamp", utc.SECONDS_PER_HOUR)
+    hourly = history.groupBy(hour.alias("hour")).agg(
         F.count("*").alias("transactions"), F.count_if("failed").alias("failed")
     )
     odds = []
@@ -80,7 +81,10 @@ def failure_cases(history: DataFrame) -> DataFrame:
         questions.unionByName(outcomes, allowMissingColumns=True),
         ["user_id"],
         ["moment", "is_outcome", "id"],
-        totals={"seen": F.col("is_outcome").cast("int"), "seen_failed": F.col("failed").cast("int")},
+        totals={
+            "seen": F.col("is_outcome").cast("int"),
+            "seen_failed": F.col("failed").cast("int"),
+        },
         previous={"last_failed": F.col("failed"), "gap_is_open": F.col("left_gap")},
     )
     cases = answered.where("NOT is_outcome").select(

@@ -20,7 +20,9 @@ SYNC_KEY = ("request_id", "user_id")
 
 def tally_requests(transactions: DataFrame, sync_errors: DataFrame) -> DataFrame:
     """Count and sum both inputs per request and user, in one shuffle and without a join."""
-    dated_currency = F.when(F.col("currency").isNotNull(), nulls_last("timestamp", "id", "currency"))
+    dated_currency = F.when(
+        F.col("currency").isNotNull(), nulls_last("timestamp", "id", "currency")
+    )
     from_transactions = transactions.where(F.col("user_id").isNotNull()).select(
         *SYNC_KEY,
         F.lit(1).alias("transactions"),

@@ -30,7 +30,9 @@ def case_lines(history: DataFrame, sync_errors: DataFrame) -> DataFrame:
         )
     )
     mismatches = (
-        sync_errors.select(*SYNC_ERROR_COLUMNS).distinct().withColumn("kind", F.lit("sync_mismatch"))
+        sync_errors.select(*SYNC_ERROR_COLUMNS)
+        .distinct()
+        .withColumn("kind", F.lit("sync_mismatch"))
     )
     affected = from_ledger.where("kind = 'failed_transaction'").select("user_id").distinct()
     lines = from_ledger.unionByName(mismatches, allowMissingColumns=True)

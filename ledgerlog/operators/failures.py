@@ -16,7 +16,7 @@ from ledgerlog.operators.running import with_running
 
 
 def flag_failures(ledger: DataFrame, sync_errors: DataFrame) -> DataFrame:
-    """The history: the ledger with a column ``failed``, which the user-level analyses start from."""
+    """The history: the ledger with a column ``failed``. The user-level analyses start from it."""
     hit = sync_errors.select(*SYNC_KEY).distinct().withColumn("failed", F.lit(True))
     return lookup(ledger, hit, SYNC_KEY).select(
         *ledger.columns, F.isnotnull("failed").alias("failed")

@@ -25,7 +25,9 @@ def loss_bridge(transactions: DataFrame, errors: DataFrame) -> DataFrame:
     def as_reported(sync_errors: DataFrame, measure: str) -> DataFrame:
         report = balance_sync_report(transactions, sync_errors)
         losses = {"total_debit_loss": DEBIT, "total_credit_loss": CREDIT}
-        return report.withColumnsRenamed(losses).unpivot("currency", [DEBIT, CREDIT], "type", measure)
+        return report.withColumnsRenamed(losses).unpivot(
+            "currency", [DEBIT, CREDIT], "type", measure
+        )
 
     signed_errors = extraction.sync_errors(errors, signed=True)
     counted_once = (

@@ -25,7 +25,9 @@ def _parse(rules: DataFrame) -> DataFrame:
     out_of_range = F.signum(strict_json.as_number(given["below"])) * _BEYOND_ANY_BALANCE
     read = {
         "field": strict_json.as_string(given["field"]),
-        "below": F.coalesce(strict_json.as_number(given["below"], _LIMIT), out_of_range.cast(_LIMIT)),
+        "below": F.coalesce(
+            strict_json.as_number(given["below"], _LIMIT), out_of_range.cast(_LIMIT)
+        ),
         "currency": strict_json.as_string(given["currency"]),
         "type": strict_json.as_string(given["type"]),
         "enabled": strict_json.as_boolean(given["enabled"]),

@@ -53,7 +53,7 @@ def request_summaries(records: DataFrame) -> DataFrame:
 
 
 def queue_item_outcomes(records: DataFrame) -> DataFrame:
-    """One row per delivery of a queue item, with the transaction and the errors that followed it."""
+    """One row per delivery of a queue item, with the transaction and errors that followed it."""
     message = F.col("message")
     opens = message.startswith(QUEUE_ITEM_OPENING)
     item_id = F.substr(first_line(message), F.lit(len(QUEUE_ITEM_OPENING) + 1))

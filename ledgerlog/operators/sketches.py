@@ -59,13 +59,14 @@ def gap_quantiles(ledger: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)
         thousandths = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
         return (thousandths.cast("decimal(19,0)") / 1_000).cast(MONEY_DIFFERENCE)
 
+    in_thousandths = (F.col("gap") * 1_000).cast("bigint")
     return (
         ledger.withColumn("gap", F.abs(money.balance_gap()))
         .where("gap > 0")
         .groupBy(money.booked_currency().alias("currency"), utc.month("timestamp").alias("month"))
         .agg(
             F.count("*").alias("gap_count"),
-            F.kll_sketch_agg_bigint((F.col("gap") * 1_000).cast("bigint"), KLL_SIZE).alias("sketch"),
+            F.kll_sketch_agg_bigint(in_thousandths, KLL_SIZE).alias("sketch"),
             F.max("gap").alias("max_gap"),
         )
         .select(

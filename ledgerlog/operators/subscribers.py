@@ -16,7 +16,7 @@ def _dated(balance: str) -> Column:
 
 
 def monthly_statements(history: DataFrame) -> DataFrame:
-    """Opening and closing balance, turnover, failures and overdrafts per user, month and currency."""
+    """Balances, turnover, failures and overdrafts per user, month and currency."""
     return history.groupBy(
         "user_id", utc.month("timestamp").alias("month"), money.booked_currency().alias("currency")
     ).agg(
@@ -57,6 +57,7 @@ def state_transitions(history: DataFrame) -> DataFrame:
         .when(last_active == F.add_months("month", -1), F.lag(state).over(by_month))
         .otherwise("inactive")
     )
+    last_month = F.max("month").over(Window.partitionBy())
     # A stay is an active month and the idle months after it. Users with the same stay are counted
     # before the idle months are spelled out.
     stays = (
@@ -69,7 +70,7 @@ def state_transitions(history: DataFrame) -> DataFrame:
         )
         .groupBy("month", "came_from", "state", "idle_until")
         .agg(F.count("*").alias("users"))
-        .withColumn("idle_until", F.coalesce("idle_until", F.max("month").over(Window.partitionBy())))
+        .withColumn("idle_until", F.coalesce("idle_until", last_month))
     )
     idle_for = F.col("idle_for")
     from_state = (
@@ -120,14 +121,14 @@ def executive_summary(history: DataFrame, errors: DataFrame) -> DataFrame:
     """Each month's volume, errors, failure rate and affected users, beside the rate before."""
     activity = (
         _user_months(history)
-        .withColumn("first_failing_month", _first_failing_month())
+        .withColumn("is_newly_affected", F.col("month") == _first_failing_month())
         .groupBy("month")
         .agg(
             F.sum("transactions").alias("transactions"),
             F.count("*").alias("active_users"),
             F.sum("failed").alias("failed"),
             F.count_if(F.col("failed") > 0).alias("affected_users"),
-            F.count_if(F.col("month") == F.col("first_failing_month")).alias("newly_affected_users"),
+            F.count_if("is_newly_affected").alias("newly_affected_users"),
             F.count_if("overdrawn").alias("overdrawn_users"),
         )
     )

@@ -30,7 +30,9 @@ def runtime_profile(records: DataFrame, percentiles: Sequence[int] = (50, 95, 99
     """Requests, cold starts, exact duration percentiles, billed time and peak memory per day."""
     message = F.col("message")
     histogram = (
-        records.where((F.col("category") == "REPORT") & F.isnotnull("time") & message.rlike(DURATION))
+        records.where(
+            (F.col("category") == "REPORT") & F.isnotnull("time") & message.rlike(DURATION)
+        )
         .select(
             *RECORD_KEY,
             utc.day("time").alias("day"),
@@ -139,7 +141,9 @@ def _describe_entry(key: Column, value: Column) -> Column:
 
 def payload_key_drift(records: DataFrame) -> DataFrame:
     """Per month, the share of transaction payloads with each key and kind of value."""
-    keys, values = (F.regexp_extract_all("message", F.lit(PAYLOAD_ENTRY), group) for group in (1, 2))
+    keys, values = (
+        F.regexp_extract_all("message", F.lit(PAYLOAD_ENTRY), group) for group in (1, 2)
+    )
     shapes = checkpoint(
         records.where(F.isnotnull("time") & F.col("message").contains(PAYLOAD_OPENING))
         .select(

@@ -38,7 +38,7 @@ def _faults() -> dict[str, Column]:
 
 
 def with_reasons(transactions: DataFrame) -> DataFrame:
-    """Add ``reasons``: the names of all of a row's faults, joined by commas; empty if it is sound."""
+    """Add ``reasons``: the names of all a row's faults, joined by commas; empty if it has none."""
     require_transaction_columns(transactions)
     found = (F.when(applies, name) for name, applies in _faults().items())
     return transactions.withColumn("reasons", F.concat_ws(",", *found))

@@ -25,7 +25,7 @@ from ledgerlog.workspace import scratch_table
 def run_ledger_reports(
     transactions: DataFrame, errors: DataFrame, output_dir: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Write the overdraft, failure and subscriber reports to ``output_dir``; return them by name."""
+    """Write the overdraft, failure and subscriber reports, and return them by name."""
     sync_errors = scratch_table(extraction.sync_errors(errors, signed=True), "sync-errors")
     history = scratch_table(
         failures.flag_failures(ledger.first_deliveries(transactions), sync_errors), "history"

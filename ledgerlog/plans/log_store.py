@@ -28,13 +28,16 @@ class LogStore:
     stopped leaves no trace once it has been started again.
     """
 
-    def __init__(self, spark: SparkSession, store_dir: str, extracts: Sequence[str] = (*_EXTRACTS,)):
+    def __init__(
+        self, spark: SparkSession, store_dir: str, extracts: Sequence[str] = (*_EXTRACTS,)
+    ):
         self._spark = spark
         self._extracts = extracts
         columns = {"files": schemas.FILE_STATUS, "records": schemas.LOG_RECORDS}
         columns |= {name: f"{_EXTRACTS[name][0]}, source_file string" for name in extracts}
         self._tables = {
-            name: AppendTable(spark, f"{store_dir}/{name}", schema) for name, schema in columns.items()
+            name: AppendTable(spark, f"{store_dir}/{name}", schema)
+            for name, schema in columns.items()
         }
 
     def ingest_new_files(
@@ -78,11 +81,15 @@ class LogStore:
 
     def rows_per_file(self) -> DataFrame:
         """For each file with records: its run, its rows in every table and its latest time."""
-        stored = self.read("records").groupBy("source_file").agg(
-            F.count("*").alias("record_count"), F.max("time").alias("last_time")
+        stored = (
+            self.read("records")
+            .groupBy("source_file")
+            .agg(F.count("*").alias("record_count"), F.max("time").alias("last_time"))
         )
         for name in self._extracts:
             count = F.count("*").alias(f"{name.removesuffix('s')}_count")
-            stored = stored.join(self.read(name).groupBy("source_file").agg(count), "source_file", "left")
+            stored = stored.join(
+                self.read(name).groupBy("source_file").agg(count), "source_file", "left"
+            )
         runs = self.handled_files().select("source_file", "run_no")
         return runs.join(stored.fillna(0), "source_file")

@@ -14,7 +14,8 @@ WITH counts AS ({ERRORS_OVER_TIME}), calendar AS (
     )), '%Y-%m') AS month
     FROM counts
 ), months AS (
-    SELECT month, coalesce(error_count, 0) AS error_count FROM calendar LEFT JOIN counts USING (month)
+    SELECT month, coalesce(error_count, 0) AS error_count
+    FROM calendar LEFT JOIN counts USING (month)
 )
 SELECT month, error_count,
     CASE WHEN count(*) OVER w >= 3 THEN avg(error_count) OVER w END AS baseline_mean,
@@ -51,7 +52,8 @@ GROUP BY action
 """
 
 ERRORS_BY_TYPE_AND_REASON = """
-SELECT CASE grouping(type, action) WHEN 0 THEN 'action' WHEN 1 THEN 'type' ELSE 'total' END AS grain,
+SELECT
+    CASE grouping(type, action) WHEN 0 THEN 'action' WHEN 1 THEN 'type' ELSE 'total' END AS grain,
     type, action, count(*) AS pair_count, count(DISTINCT error_no) AS error_count
 FROM (SELECT request_id, row_number() OVER () AS error_no FROM error_records)
 LEFT JOIN payment_transactions USING (request_id)

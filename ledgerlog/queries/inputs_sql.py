@@ -32,6 +32,11 @@ def total(amount: str, condition: str = "true") -> str:
     return f"CAST(coalesce(sum({amount}) FILTER ({condition}), 0) AS DECIMAL(38, 3))"
 
 
+def difference(amount: str, subtracted: str) -> str:
+    """One amount minus another, in a type wide enough for any two."""
+    return f"CAST(CAST({amount} AS DECIMAL(19, 3)) - {subtracted} AS DECIMAL(19, 3))"
+
+
 def sync_pattern(number: str) -> str:
     """The sync-error pattern as a string literal."""
     return (

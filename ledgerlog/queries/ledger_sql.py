@@ -1,11 +1,11 @@
 """DuckDB SQL for the queries in ``ledger``."""
 
-from ledgerlog.queries.inputs_sql import HISTORY, LEDGER, SIGNED_SYNC_ERRORS, total
+from ledgerlog.queries.inputs_sql import HISTORY, LEDGER, SIGNED_SYNC_ERRORS, difference, total
 
 FAILED_TRANSACTIONS = f"""
 SELECT id, user_id, request_id, timestamp, type, action, currency, amount,
     count(*) OVER (PARTITION BY id) AS error_count, e.time AS error_time,
-    CAST(CAST(e.payment_balance AS DECIMAL(19, 3)) - e.subscription_balance AS DECIMAL(19, 3)) AS gap
+    {difference("e.payment_balance", "e.subscription_balance")} AS gap
 FROM ({LEDGER}) l JOIN (SELECT DISTINCT * FROM ({SIGNED_SYNC_ERRORS})) e USING (request_id, user_id)
 QUALIFY row_number() OVER (
     PARTITION BY id ORDER BY e.time, e.subscription_balance, e.payment_balance
@@ -35,7 +35,7 @@ WINDOW w AS (PARTITION BY user_id ORDER BY error_time, id)
 CHAIN_BREAKS = f"""
 SELECT id, user_id, timestamp, old_balance, lag(id) OVER w AS previous_id,
     lag(new_balance) OVER w AS expected_balance,
-    CAST(CAST(old_balance AS DECIMAL(19, 3)) - lag(new_balance) OVER w AS DECIMAL(19, 3)) AS jump,
+    {difference("old_balance", "lag(new_balance) OVER w")} AS jump,
     CASE WHEN currency <> lag(currency) OVER w THEN 'currency_change'
         WHEN old_balance = lag(old_balance) OVER w THEN 'stale_read'
         ELSE 'unexplained' END AS kind
@@ -47,7 +47,7 @@ QUALIFY old_balance <> expected_balance
 OPEN_GAPS = f"""
 WITH gaps AS (
     SELECT user_id, currency, timestamp,
-        CAST(CAST(payment_balance AS DECIMAL(19, 3)) - new_balance AS DECIMAL(19, 3)) AS gap,
+        {difference("payment_balance", "new_balance")} AS gap,
         row_number() OVER newest_first AS age,
         bool_and(payment_balance <> new_balance) OVER newest_first AS is_open
     FROM ({LEDGER})
@@ -121,7 +121,7 @@ SELECT *, lag(gap, 1, 0) OVER (PARTITION BY user_id ORDER BY timestamp, id) AS g
         WHEN abs(gap) < abs(gap_before) THEN 'narrowed' ELSE 'widened' END AS kind
 FROM (
     SELECT id, user_id, timestamp, currency,
-        CAST(CAST(payment_balance AS DECIMAL(19, 3)) - new_balance AS DECIMAL(19, 3)) AS gap
+        {difference("payment_balance", "new_balance")} AS gap
     FROM ({LEDGER}) WHERE gap IS NOT NULL
 )
 QUALIFY gap <> gap_before
@@ -135,7 +135,7 @@ SELECT month, count(*) FILTER (payment_balance <> new_balance) AS mismatches,
 FROM ({HISTORY}) GROUP BY month
 """
 
-CONFLICTING_REDELIVERIES = """
+CONFLICTING_REDELIVERIES = f"""
 SELECT id, count(*) AS copies, min(timestamp) AS first_time, max(timestamp) AS last_time,
     concat_ws(',',
         CASE WHEN count(DISTINCT user_id) > 1 THEN 'user_id' END,
@@ -145,8 +145,7 @@ SELECT id, count(*) AS copies, min(timestamp) AS first_time, max(timestamp) AS l
         CASE WHEN count(DISTINCT payment_balance) > 1 THEN 'payment_balance' END,
         CASE WHEN count(DISTINCT new_balance) > 1 THEN 'new_balance' END
     ) AS conflicts,
-    CAST(CAST(max(payment_balance) AS DECIMAL(19, 3)) - min(payment_balance) AS DECIMAL(19, 3))
-        AS payment_balance_spread
+    {difference("max(payment_balance)", "min(payment_balance)")} AS payment_balance_spread
 FROM payment_transactions WHERE id <> '' AND user_id <> '' AND timestamp IS NOT NULL
 GROUP BY id HAVING conflicts <> ''
 """

@@ -32,7 +32,8 @@ WITH files AS (
 ), numbered AS (
     SELECT copy, source_file, unnest(lines) AS line, unnest(range(len(lines))) AS n FROM files
 ), marked AS (
-    SELECT *, count_if(regexp_matches(line, '^{_TIME}')) OVER (PARTITION BY copy ORDER BY n) AS starts
+    SELECT *, count_if(regexp_matches(line, '^{_TIME}'))
+        OVER (PARTITION BY copy ORDER BY n) AS starts
     FROM numbered
 ), chunks AS (
     SELECT copy, source_file, starts, string_agg(line, '' ORDER BY n) AS chunk
@@ -68,7 +69,9 @@ FROM (SELECT *, split_part(record_text, chr(10), 1) AS head FROM ({_split(files)
 """
 
 
-def transactions_of(records: str, balance: str = "([0-9]+)", amount: str = r"([0-9]+\.?[0-9]*)") -> str:
+def transactions_of(
+    records: str, balance: str = "([0-9]+)", amount: str = r"([0-9]+\.?[0-9]*)"
+) -> str:
     """The transactions of a record table, with balances and amounts of the given forms."""
 
     def field(key: str, value: str = "''([^'']*)''") -> str:

@@ -1,6 +1,13 @@
 """DuckDB SQL for the queries in ``overdrafts``."""
 
-from ledgerlog.queries.inputs_sql import HISTORY, IS_OVERDRAWN, LEDGER, SIGNED_SYNC_ERRORS, day
+from ledgerlog.queries.inputs_sql import (
+    HISTORY,
+    IS_OVERDRAWN,
+    LEDGER,
+    SIGNED_SYNC_ERRORS,
+    day,
+    difference,
+)
 
 OVERDRAFT_EVENTS = f"""
 SELECT id, user_id, timestamp, type, currency, amount,
@@ -34,7 +41,8 @@ WITH marked AS (
     FROM ({LEDGER}) WHERE coalesce(payment_balance, new_balance) IS NOT NULL
     WINDOW w AS (PARTITION BY user_id ORDER BY timestamp, id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY timestamp, id) AS episode_no
+    SELECT *,
+        count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY timestamp, id) AS episode_no
     FROM marked WHERE is_overdrawn
 )
 SELECT user_id, episode_no, min(timestamp) AS start_time, max(timestamp) AS last_time,
@@ -45,8 +53,7 @@ FROM numbered GROUP BY ALL
 
 PRECEDING_SYNC_ERRORS = f"""
 SELECT id, o.user_id, timestamp, depth, e.time AS error_time, request_id AS error_request_id,
-    CAST(CAST(payment_balance AS DECIMAL(19, 3)) - subscription_balance AS DECIMAL(19, 3))
-        AS error_gap,
+    {difference("payment_balance", "subscription_balance")} AS error_gap,
     (epoch_us(timestamp) - epoch_us(e.time)) // 1000 AS lag_ms
 FROM ({OVERDRAFT_EVENTS}) o
 LEFT JOIN ({SIGNED_SYNC_ERRORS}) e ON e.user_id = o.user_id AND e.time < o.timestamp

@@ -42,7 +42,8 @@ class AppendTable:
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all completed ones."""
-        return self.read_numbered(self.batch_ids() if batch_ids is None else batch_ids).drop("batch")
+        chosen = self.batch_ids() if batch_ids is None else batch_ids
+        return self.read_numbered(chosen).drop("batch")
 
     def read_numbered(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch``."""

@@ -21,7 +21,7 @@ _SCHEMA = f"""
 
 @dataclass(frozen=True)
 class CaseFiles:
-    """The folder ``case_files`` of ``output_dir``. Read it with the ``shards`` it was written with."""
+    """The folder ``case_files`` of ``output_dir``. Readers must use the writer's ``shards``."""
 
     spark: SparkSession
     output_dir: str

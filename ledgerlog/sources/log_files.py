@@ -61,7 +61,7 @@ def folder_files(spark: SparkSession, logs_dir: str) -> DataFrame:
     if not filesystem.is_folder(spark, logs_dir):
         raise FileNotFoundError(f"The logs folder does not exist: {logs_dir}")
     files = filesystem.read_tree(spark, logs_dir, "binaryFile", None, recursiveFileLookup=True)
-    # Name and size come from the listing, so a filter on them passes over files without opening any.
+    # Name and size come from the listing, so a filter on them skips files without opening them.
     uri = F.col("_metadata.file_path")
     depth = filesystem.absolute_path(spark, logs_dir).rstrip("/").count("/")
     relative = F.regexp_replace(uri, rf"\A[^:/]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
@@ -74,7 +74,7 @@ def folder_files(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 
 def new_files(spark: SparkSession, logs_dir: str, known: DataFrame) -> DataFrame:
-    """The ``folder_files`` whose ``source_file`` is not in ``known``, listed but not yet fetched."""
+    """The ``folder_files`` whose ``source_file`` is not in ``known``, without their content."""
     return folder_files(spark, logs_dir).drop("content").join(known, "source_file", "anti")
 
 

@@ -7,7 +7,9 @@ from ledgerlog.filesystem import literal_path
 from ledgerlog.schemas import INPUT_TABLES
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, as_stored: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, as_stored: bool = False
+) -> DataFrame:
     """Read a table with its declared schema or, with ``as_stored``, with the one its files have."""
     reader = spark.read if as_stored else spark.read.schema(INPUT_TABLES[name])
     return reader.parquet(literal_path(f"{data_dir}/{name}.parquet"))

@@ -162,7 +162,9 @@ class Unpacker:
             if root not in self._file_systems:
                 self._file_systems[root] = fs.FileSystem.from_uri(root)
             file_system, prefix = self._file_systems[root]
-            stream = partial(file_system.open_input_stream, prefix.rstrip("/") + unquote(path), None)
+            stream = partial(
+                file_system.open_input_stream, prefix.rstrip("/") + unquote(path), None
+            )
             if size_bytes > self.piece_chars:
                 return LogFile(source_file, size_bytes, stream)
             with stream() as raw:

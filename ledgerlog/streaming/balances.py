@@ -29,7 +29,9 @@ def latest_balances(transactions: DataFrame) -> DataFrame:
         .otherwise("in_sync")
     )
     return (
-        transactions.where(is_filled("user_id") & F.isnotnull("timestamp") & F.isnotnull("new_balance"))
+        transactions.where(
+            is_filled("user_id") & F.isnotnull("timestamp") & F.isnotnull("new_balance")
+        )
         .groupBy("user_id")
         .agg(F.max(recency).alias("latest"))
         .select("user_id", "latest.*")

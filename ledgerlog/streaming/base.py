@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlog.functions import utc
 from ledgerlog.session import using_settings
@@ -17,6 +17,9 @@ ALLOWED_DELAY_SECONDS = 24 * utc.SECONDS_PER_HOUR
 # With rows arriving in the order of ``loaded_at``, it then never drops one that is on time.
 WATERMARK_DELAY = f"{ALLOWED_DELAY_SECONDS + 1} seconds"
 
+# No output here waits for the watermark, so a batch without data would have nothing to add.
+_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def is_on_time(time: str) -> Column:
     """Whether a row has a time and its ``loaded_at`` is within the allowed delay. Never null."""
@@ -30,8 +33,8 @@ def first_sightings(
     """One row per key, in the batch where it first occurs, with aggregate ``values`` of that batch.
 
     The keys must include ``time`` or a window over it, by which Spark forgets them, and the query
-    must run in update mode. ``dropDuplicates`` would send all rows of a hot key to one task, whereas
-    an aggregation thins them out before the shuffle. It gives a key again whenever that recurs, but
+    must run in update mode. ``dropDuplicates`` would send all rows of a hot key to one task; an
+    aggregation thins them out before the shuffle. It gives a key again whenever that recurs, but
     then the key's rows are no longer all from one batch.
     """
     return (
@@ -73,13 +76,17 @@ class StreamJob:
         return UpsertTable(self.spark, f"{self.store_dir}/{name}", schema, keys)
 
     def _for_each_batch(
-        self, writer: DataStreamWriter, name: str, handle: Callable[[DataFrame, int], None]
+        self,
+        rows: DataFrame,
+        name: str,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
     ) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", f"{self.store_dir}/checkpoints/{name}")
+        """Start a query that gives each batch to ``handle``, which must tolerate a repeated one."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # No output here waits for the watermark, so a batch without data has nothing to add.
-        with using_settings(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            return writer.foreachBatch(handle).trigger(**trigger).start()
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        with using_settings(self.spark, _ONLY_BATCHES_WITH_DATA):
+            return writer.start(checkpointLocation=f"{self.store_dir}/checkpoints/{name}")
 
     def _write_to(
         self,
@@ -89,9 +96,11 @@ class StreamJob:
         mode: str = "append",
         prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> StreamingQuery:
+        """Start a query that writes each batch to ``table`` once, as ``prepare`` shapes it."""
+
         def write(batch: DataFrame, batch_id: int) -> None:
             if not table.write(prepare(batch), batch_id):
                 # The table has this batch from before a stop, but Spark's state may not.
                 batch.write.save(format="noop", mode="append")
 
-        return self._for_each_batch(rows.writeStream.outputMode(mode), name, write)
+        return self._for_each_batch(rows, name, write, mode)

@@ -49,13 +49,16 @@ class ErrorWindows(StreamJob):
         # A digest stands in for the message, which keeps stack traces out of the state.
         identity = ["time", "request_id", F.sha2("message", 256).alias("digest")]
         is_sync_error = F.bool_or(messages.is_sync_error(signed=True)).alias("is_sync_error")
-        new_errors = first_sightings(errors.where(is_on_time("time")), "time", identity, is_sync_error)
+        new_errors = first_sightings(
+            errors.where(is_on_time("time")), "time", identity, is_sync_error
+        )
 
         def add_to_windows(batch: DataFrame) -> DataFrame:
             added = batch.groupBy(F.window("time", length, slide)).agg(
                 F.count("*").alias("errors"), F.count_if("is_sync_error").alias("sync_errors")
             )
-            return added.join(self.read(), F.col("window.start") == F.col("window_start"), "left").select(
+            same_window = F.col("window.start") == F.col("window_start")
+            return added.join(self.read(), same_window, "left").select(
                 F.col("window.start").alias("window_start"),
                 F.col("window.end").alias("window_end"),
                 (F.zeroifnull("error_count") + F.col("errors")).alias("error_count"),

@@ -62,7 +62,7 @@ def match_failures(
         "currency",
         "amount",
         "timestamp",
-        F.timestamp_micros(F.unix_micros("time")).alias("error_time"),
+        F.col("time").alias("error_time"),
         "subscription_balance",
         "error.payment_balance",
     )
@@ -130,11 +130,12 @@ class FailureSessions(StreamJob):
         def extend(arrived: DataFrame, batch_id: int) -> None:
             merged = sessions.merge_sessions(self.open_sessions().unionByName(arrived), gap_seconds)
             newest = arrived.agg(F.max("last_time")).scalar()
-            is_open = F.coalesce(utc.micros_between("last_time", newest) <= out_of_reach, F.lit(True))
+            is_open = F.zeroifnull(utc.micros_between("last_time", newest)) <= out_of_reach
             self._sessions.write(merged.withColumn("is_open", is_open), batch_id)
 
         sync_errors = extraction.sync_errors(errors.where(is_on_time("time")), signed=True)
-        return [self._for_each_batch(sessions.as_sessions(sync_errors).writeStream, "sessions", extend)]
+        arrivals = sessions.as_sessions(sync_errors)
+        return [self._for_each_batch(arrivals, "sessions", extend)]
 
     def open_sessions(self) -> DataFrame:
         """The sessions that a timely error could still extend."""

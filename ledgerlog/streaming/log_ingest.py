@@ -5,8 +5,8 @@ as in ``[$LATEST]``, it lists all files of the batch again, so a batch costs the
 Here new files are announced in a table of arrivals, and the stream reads the files named there.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ledgerlog import filesystem
 from ledgerlog.plans.log_store import LogStore
@@ -33,20 +33,21 @@ class LogIngest(StreamJob):
             FileNotFoundError: If the logs folder does not exist.
         """
 
-        def add(scanned: DataFrame, batch_id: int) -> None:
-            self.store.add(scanned, run_no=batch_id + 1)
+        def add(batch: DataFrame, batch_id: int) -> None:
+            self.store.add(batch, run_no=batch_id + 1)
+
+        def look_again(*_) -> None:
+            self._announce_new_files(logs_dir)
 
         self._announce_new_files(logs_dir)
-        arrivals = self._arrivals(self.spark.readStream)
-        queries = [self._for_each_batch(log_files.scan(arrivals, reading).writeStream, "ingest", add)]
+        scanned = log_files.scan(self._arrivals(self.spark.readStream), reading)
+        queries = [self._for_each_batch(scanned, "ingest", add)]
         if self.interval is not None:
-            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1).writeStream
-            queries.append(
-                self._for_each_batch(ticks, "watch", lambda *_: self._announce_new_files(logs_dir))
-            )
+            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            queries.append(self._for_each_batch(ticks, "watch", look_again))
         return queries
 
-    def _arrivals(self, reader) -> DataFrame:
+    def _arrivals(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.schema(_ARRIVALS).parquet(filesystem.literal_path(self._arrivals_dir))
 
     def _announce_new_files(self, logs_dir: str) -> None:

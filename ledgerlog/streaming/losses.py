@@ -37,7 +37,7 @@ class LiveLosses(StreamJob):
             self._losses.write(loss_by_currency(self.report.read()), batch_id)
 
         found = findings(parse_records(texts), signed=signed)
-        return [self._for_each_batch(found.writeStream, "losses", refresh)]
+        return [self._for_each_batch(found, "losses", refresh)]
 
     def read(self) -> DataFrame:
         """The current losses per currency."""

@@ -34,7 +34,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         return str([hash(value) for value in row if not isinstance(value, float)])
 
     tolerant = [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        tuple(
+            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row
+        )
         for row in sorted(missing.elements(), key=exact_part)
     ]
     is_same = sorted(surplus.elements(), key=exact_part) == tolerant

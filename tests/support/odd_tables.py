@@ -22,13 +22,17 @@ SALAD = "\N{GREEN SALAD}"
 WIDE_A = "\N{FULLWIDTH LATIN CAPITAL LETTER A}"
 BOLD_A = "\N{MATHEMATICAL BOLD CAPITAL A}"
 
-USERS = ["hot"] * 8 + [f"u{n}" for n in range(9)] + ["U1", " u1", 'a,"b"\nc', SALAD, WIDE_A, "", None]
+USERS = ["hot"] * 8 + [f"u{n}" for n in range(9)] + [
+    "U1", " u1", 'a,"b"\nc', SALAD, WIDE_A, "", None
+]
 TYPES = ["DEBIT"] * 4 + ["CREDIT", "CREDIT", "debit", "HOLD", "", None]
 ACTIONS = ["ORDER_CHARGE"] * 4 + ["REFUND", "ORDER_CHARGE ", SALAD, WIDE_A, "", None]
 CURRENCIES = ["AED"] * 3 + ["OMR", "aed", "AED\n", "0", "", None]
 LARGEST = "999999999999999.999"
 AMOUNTS = ["0", "5", "5", "10", "10", "12.345", "-5", "-0.001", LARGEST, f"-{LARGEST}", None]
-NUMBERS = ["0", "5", "10", "12.75", "-5", "12.299999999999997", "6.1235", "-6.1235", "1.25e+3", "7."]
+NUMBERS = [
+    "0", "5", "10", "12.75", "-5", "12.299999999999997", "6.1235", "-6.1235", "1.25e+3", "7."
+]
 NUMBERS += ["-3.5e-15", "1e+21", "1234567890123456789012", "007", "undefined", "null", ""]
 METADATA = [
     *(f'{{"orderRef": "o{n}"}}' for n in (1, 1, 1, 2, 3)),
@@ -94,7 +98,9 @@ class OddTables:
 
     def moment(self) -> datetime:
         """Times that crowd around the ends of days and months, with February left out."""
-        year, month = self.pick([(2023, 10), (2023, 12), (2024, 1), (2024, 4), (2024, 5), (2024, 6)])
+        year, month = self.pick(
+            [(2023, 10), (2023, 12), (2024, 1), (2024, 4), (2024, 5), (2024, 6)]
+        )
         days = self.pick([0, 0, 1, 2, 4, 30 * (month == 6)])
         micros = self.pick([0, 0, -1, 1, 1_500, 900_000_000, 900_000_001, 43_200_000_000])
         return datetime(year, month, 1, tzinfo=UTC) + timedelta(days=days, microseconds=micros)
@@ -137,12 +143,16 @@ class OddTables:
             f"subscriptionBalance:{space}{self.pick(NUMBERS)}",
             f"paymentBalance:{space}{self.pick(NUMBERS)}",
         ]
-        fields = self.pick([fields] * 8 + [fields[::-1], [*fields, "userId: 'u1', paymentBalance: 1"]])
+        fields = self.pick(
+            [fields] * 8 + [fields[::-1], [*fields, "userId: 'u1', paymentBalance: 1"]]
+        )
         return "Balances differ {\n  " + ",\n  ".join(fields) + "\n}"
 
     def error(self) -> tuple:
         time, loaded_at = self.times()
-        return time, self.request(), self.pick([self.sync_message()] * 3 + [self.pick(CHATTER)]), loaded_at
+        return time, self.request(), self.pick(
+            [self.sync_message()] * 3 + [self.pick(CHATTER)]
+        ), loaded_at
 
     def payload(self) -> str:
         texts = {"id": ["t1", "t2", "t3", ""], "type": TYPES, "action": ACTIONS, "userId": USERS}
@@ -162,7 +172,9 @@ class OddTables:
         said = [self.payload(), self.sync_message(), self.pick(CHATTER), "Handling queue item q 1"]
         application = f"{time}\t{request}\t{self.pick(['INFO', 'INFO', 'ERROR', 'error'])}\t"
         report = f"Duration: {self.pick(['1', '2.5', '2.50', '80.01', 'x'])} ms"
-        report += self.pick(["", "\tBilled Duration: 3 ms\tMax Memory Used: 70 MB\tInit Duration: 1"])
+        report += self.pick(
+            ["", "\tBilled Duration: 3 ms\tMax Memory Used: 70 MB\tInit Duration: 1"]
+        )
         lines = [application + self.pick(said)] * 7 + [
             f"APP\t{application}{self.pick(said)}",
             f"START RequestId: {request}{self.pick(['', ' Version: $LATEST', ' Version: 7'])}",
@@ -220,7 +232,9 @@ class OddTables:
             "log_records": self.with_copies(records),
             "payment_transactions": self.with_copies([self.transaction() for _ in range(700)]),
             "error_records": self.with_copies([self.error() for _ in range(300)]),
-            "overdraft_rules": [(n, self.pick(["low", None]), rule) for n, rule in enumerate(RULES)],
+            "overdraft_rules": [
+                (n, self.pick(["low", None]), rule) for n, rule in enumerate(RULES)
+            ],
         }
 
 

@@ -50,7 +50,9 @@ def log_record(time: str, request: str, level: str, text: str) -> str:
 
 def logged_transaction(time: str, request: str, **payload) -> str:
     entries = ",\n".join(f"    {key}: {value!r}" for key, value in payload.items())
-    return log_record(time, request, "INFO", f"Sync started {{\n  transaction: {{\n{entries}\n  }}\n}}")
+    return log_record(
+        time, request, "INFO", f"Sync started {{\n  transaction: {{\n{entries}\n  }}\n}}"
+    )
 
 
 def sync_message(user: str, subscription: float = 1, payment: float = 2) -> str:

@@ -103,9 +103,15 @@ def test_records_without_findings_give_four_empty_reports(spark, tmp_path):
 
 def test_command_line_writes_ordered_csv(spark, logs, tmp_path):
     output = tmp_path / "output"
-    assert cli.main(["audit", "--logs-dir", str(logs), "--output-dir", str(output), "--same-user"]) == 0
-    assert csv_rows(output / "top_error_reasons") == [["DELIVERY", "3"], ["TOP_UP", "2"], ["REFUND", "1"]]
-    assert csv_rows(output / "loss_by_currency") == [["BHD", "0.000", "8.125"], ["SAR", "80.000", "20.000"]]
+    assert cli.main(
+        ["audit", "--logs-dir", str(logs), "--output-dir", str(output), "--same-user"]
+    ) == 0
+    assert csv_rows(output / "top_error_reasons") == [
+        ["DELIVERY", "3"], ["TOP_UP", "2"], ["REFUND", "1"]
+    ]
+    assert csv_rows(output / "loss_by_currency") == [
+        ["BHD", "0.000", "8.125"], ["SAR", "80.000", "20.000"]
+    ]
     assert csv_rows(output / "balance_sync_report")[0][-1] == "2024-01-31 23:59:59.999000"
 
 
@@ -113,12 +119,17 @@ def test_command_line_writes_ordered_csv(spark, logs, tmp_path):
 def test_command_line_stores_tables(spark, logs, tmp_path, command):
     output = tmp_path / "output"
     assert cli.main([command, "--logs-dir", str(logs), "--output-dir", str(output)]) == 0
-    counts = [spark.read.parquet(str(output / name)).count() for name in ("records", "transactions", "errors")]
+    counts = [
+        spark.read.parquet(str(output / name)).count()
+        for name in ("records", "transactions", "errors")
+    ]
     assert counts == [14, 6, 8]
 
 
 def test_command_line_runs_named_queries(spark, data_dir, tmp_path):
-    assert cli.main(["query", "errors_over_time", "--data-dir", data_dir, "--output-dir", str(tmp_path)]) == 0
+    assert cli.main(
+        ["query", "errors_over_time", "--data-dir", data_dir, "--output-dir", str(tmp_path)]
+    ) == 0
     assert csv_rows(tmp_path / "errors_over_time")
 
 

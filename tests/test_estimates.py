@@ -34,7 +34,9 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
 
 
 @pytest.mark.parametrize(
-    "name", [name for name, query in all_queries().items() if query.__module__ == estimates.__name__]
+    "name", [
+        name for name, query in all_queries().items() if query.__module__ == estimates.__name__
+    ]
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert rows_of(all_queries()[name](spark, empty_dir)) == []
@@ -51,7 +53,9 @@ def test_distinct_counts_are_close(spark, filled_dir):
         """,
         filled_dir,
     ).to_pylist()
-    estimated = {row[1]: row[2:] for row in rows_of(estimates.approx_affected_users(spark, filled_dir))}
+    estimated = {
+        row[1]: row[2:] for row in rows_of(estimates.approx_affected_users(spark, filled_dir))
+    }
     assert len(estimated) == len(exact)
     for row in exact:
         errors, *distinct = estimated[row["period"]]
@@ -61,7 +65,9 @@ def test_distinct_counts_are_close(spark, filled_dir):
 
 def test_gap_quantiles_are_real_gaps_near_their_rank(spark, filled_dir):
     groups = defaultdict(list)
-    for row in run_sql(f"FROM ({inputs_sql.HISTORY}) WHERE payment_balance <> new_balance", filled_dir).to_pylist():
+    for row in run_sql(
+        f"FROM ({inputs_sql.HISTORY}) WHERE payment_balance <> new_balance", filled_dir
+    ).to_pylist():
         currency = "0" if row["currency"] is None else row["currency"]
         groups[currency, row["month"]].append(abs(row["payment_balance"] - row["new_balance"]))
     estimated = rows_of(estimates.approx_gap_quantiles(spark, filled_dir))
@@ -70,7 +76,11 @@ def test_gap_quantiles_are_real_gaps_near_their_rank(spark, filled_dir):
         gaps = sorted(groups[currency, month])
         assert (count, widest) == (len(gaps), gaps[-1])
         for share, gap in zip((0.5, 0.9, 0.99), quantiles):
-            assert gap in [each for rank, each in enumerate(gaps, 1) if abs(rank - share * count) <= 0.005 * count + 1]
+            assert gap in [
+                each
+                for rank, each in enumerate(gaps, 1)
+                if abs(rank - share * count) <= 0.005 * count + 1
+            ]
 
 
 def assert_frequent_users(found: list[tuple], counts: Counter) -> None:
@@ -98,13 +108,17 @@ def test_frequent_users_among_far_more_users_than_counters(spark):
 
 def test_sync_failures_are_predicted_well_and_repeatably(spark, large_dir):
     scored = estimates.predict_sync_failure(spark, large_dir)
-    held_out = f"SELECT id, has_failed AS failed FROM ({inputs_sql.HISTORY}) WHERE day >= '2024-06-01'"
+    held_out = f"""
+    SELECT id, has_failed AS failed FROM ({inputs_sql.HISTORY}) WHERE day >= '2024-06-01'
+    """
     assert_matches_sql(scored.drop("score"), held_out, large_dir)
     rows = scored.toArrow().to_pandas()
     reached = area_under_roc(rows.failed, rows.score)
     assert rows.score.between(0, 1).all() and reached >= 0.68
     assert rows_of(quality(scored, "failed"), "area_under_roc") == [(pytest.approx(reached),)]
-    assert sorted(rows_of(estimates.predict_sync_failure(spark, large_dir))) == sorted(rows_of(scored))
+    assert sorted(
+        rows_of(estimates.predict_sync_failure(spark, large_dir))
+    ) == sorted(rows_of(scored))
 
 
 def test_failure_features_see_nothing_of_their_own_request_or_the_future(spark, odd_dir):
@@ -115,7 +129,9 @@ def test_failure_features_see_nothing_of_their_own_request_or_the_future(spark,
         tampered = history.withColumns(
             {
                 "failed": F.col("failed") != changed,
-                "payment_balance": F.when(changed, F.col("new_balance")).otherwise(F.col("payment_balance")),
+                "payment_balance": F.when(
+                    changed, F.col("new_balance")
+                ).otherwise(F.col("payment_balance")),
             }
         )
         cases = sync_failure.failure_cases(tampered).join(history.where(shown), "id", "semi")
@@ -178,11 +194,17 @@ def test_segments_are_tight_and_stable(spark, data_dir):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecast_beats_the_week_before(spark, data_root, scale):
     folder = str(data_root / scale)
-    counts = Counter(run_sql("SELECT time::DATE AS day FROM error_records", folder)["day"].drop_null().to_pylist())
+    counts = Counter(
+        run_sql(
+            "SELECT time::DATE AS day FROM error_records", folder
+        )["day"].drop_null().to_pylist()
+    )
     rows = sorted(rows_of(estimates.forecast_daily_errors(spark, folder)))
     days = [day.date() for day in pd.date_range("2024-06-01", max(counts))]
     assert [row[:2] for row in rows] == [(day, counts[day]) for day in days]
-    assert all(expected >= 0 and count - expected == residual for _, count, expected, residual in rows)
+    assert all(
+        expected >= 0 and count - expected == residual for _, count, expected, residual in rows
+    )
     baseline = sum(abs(counts[day] - counts[day - timedelta(days=7)]) for day in days)
     assert sum(abs(row[3]) for row in rows) <= baseline
 
@@ -207,8 +229,13 @@ def test_templates_recover_the_messages_that_made_the_records(spark):
     words = "ring the bell at noon and leave it by our gate".split()
     old += [f"Holder wrote {' '.join(words[start:])}" for start in range(len(words))]
     dated = [("01-01", message) for message in old] + [("06-01", "Disk on fire")]
-    rows = [{"source_file": "f", "record_no": n, "time": time, "message": f"{message}\n"} for n, (time, message) in enumerate(dated)]
-    found = templates.learn_templates(table(spark, "log_records", *rows, *rows[:9]), rare_share=0.01)
+    rows = [
+        {"source_file": "f", "record_no": n, "time": time, "message": f"{message}\n"}
+        for n, (time, message) in enumerate(dated)
+    ]
+    found = templates.learn_templates(
+        table(spark, "log_records", *rows, *rows[:9]), rare_share=0.01
+    )
     assert_same_rows(
         rows_of(found, "template", "records", "error_records", "is_rare", "is_new"),
         [
@@ -248,7 +275,9 @@ def test_planted_oddities_get_the_highest_scores(spark):
         "gap": {"payment_balance": 900},
     }
     rows = [usual(user, n) for user in range(8) for n in range(25)]
-    rows += [usual(user, 0) | {"id": name} | odd for user, (name, odd) in enumerate(planted.items())]
+    rows += [
+        usual(user, 0) | {"id": name} | odd for user, (name, odd) in enumerate(planted.items())
+    ]
     scored = anomalies.score_unusual_transactions(table(spark, "payment_transactions", *rows))
     top = sorted(dicts_of(scored), key=lambda row: -row["score"])[: len(planted)]
     assert {row["id"]: row["main_factor"] for row in top} == {name: name for name in planted}

@@ -15,7 +15,12 @@ def plan(frame) -> str:
 
 @pytest.mark.parametrize(
     "query",
-    [logs.parse_log_records, logs.extract_transactions, logs.extract_errors, logs.extract_sync_errors],
+    [
+        logs.parse_log_records,
+        logs.extract_transactions,
+        logs.extract_errors,
+        logs.extract_sync_errors,
+    ],
 )
 def test_parsing_stays_in_the_jvm_and_shuffles_nothing(spark, data_dir, query):
     assert not re.search("Exchange|Python|Arrow", plan(query(spark, data_dir)))

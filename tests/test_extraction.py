@@ -63,7 +63,9 @@ def test_errors_by_level_never_borrow_the_platform_request_id(spark):
 
 def test_default_rules_miss_the_sync_errors_of_overdrawn_users(spark):
     reordered = "userId: 'u3', paymentBalance: 1, subscriptionBalance: 2"
-    messages = (sync_message("u1", 8.625, 9), sync_message("u2", 1, -3), sync_message(""), reordered)
+    messages = (
+        sync_message("u1", 8.625, 9), sync_message("u2", 1, -3), sync_message(""), reordered
+    )
     errors = saying(spark, *messages, name="error_records")
     columns = ("user_id", "subscription_balance", "payment_balance")
     assert rows_of(extraction.sync_errors(errors), *columns) == [("u1", 8, 9)]
@@ -96,7 +98,7 @@ def test_invalid_rules_name_all_their_faults(spark):
     faults = {
         '{"field": "new_balance", "below": 0, "enabled": false, "type": null}': None,
         '{"field": "amount"}': "bad_field,bad_below",
-        '{"field": "new_balance", "below": 0, "currency": 1, "enabled": 1}': "bad_currency,bad_enabled",
+        '{"field": "new_balance", "below": 0, "type": 1, "enabled": 1}': "bad_type,bad_enabled",
         '{"field": "new_': "not_a_json_object",
         None: "not_a_json_object",
     }

@@ -83,7 +83,9 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
     for one, other in links:
         merged = groups[one] | groups[other]
         groups.update(dict.fromkeys(merged, merged))
-    edges = spark.createDataFrame([(max(link), min(link)) for link in links], "high string, low string")
+    edges = spark.createDataFrame(
+        [(max(link), min(link)) for link in links], "high string, low string"
+    )
     assert_same_rows(
         rows_of(connected_components(edges)), ((name, min(group)) for name, group in groups.items())
     )

@@ -34,7 +34,9 @@ def test_a_folder_with_awkward_names_reads_like_brute_force(spark, odd_dir, tmp_
         put_file(folder, file["source_file"], file["content"])
     records = ingest_folder(spark, f"{folder}/", str(tmp_path / "out [1]"), options)
     assert_same_rows(
-        rows_of(records, *RECORD_COLUMNS), brute_force.archived_records(odd_dir, options.accept_plain)
+        rows_of(records, *RECORD_COLUMNS), brute_force.archived_records(
+            odd_dir, options.accept_plain
+        )
     )
 
 
@@ -54,7 +56,14 @@ def test_every_file_is_accounted_for(spark, any_dir):
         status, records = brute_force.read_file(file["source_file"], file["content"])
         times = [record.time for record in records if record.time] or [None]
         expected.append(
-            (file["source_file"], status, len(file["content"]), len(records), min(times), max(times))
+            (
+                file["source_file"],
+                status,
+                len(file["content"]),
+                len(records),
+                min(times),
+                max(times),
+            )
         )
     assert_same_rows(rows_of(logs.log_file_status(spark, any_dir).drop("detail")), expected)
 
@@ -72,7 +81,11 @@ def test_overlapping_exports_count_once(spark, any_dir):
 
 def test_a_flood_of_equal_records_keeps_its_size(spark):
     copies = {"export-1/log": 7, "export-2/log": 11, "export-3/log": 9}
-    rows = [{"source_file": path, "message": "x"} for path, count in copies.items() for _ in range(count)]
+    rows = [
+        {"source_file": path, "message": "x"}
+        for path, count in copies.items()
+        for _ in range(count)
+    ]
     assert drop_repeated_exports(table(spark, "log_records", *rows), copies_per_row=3).count() == 11
 
 
@@ -103,7 +116,9 @@ class TestSalvage:
 
     def test_bad_bytes_cost_only_their_record(self, spark, options):
         damaged = gzip.compress(TEXT.encode().replace(b"'u7919'", b"'u79\xff9'"))
-        assert salvaged(spark, damaged, options) == (self.intact[:1] + self.intact[2:], {("bad_text", True)})
+        assert salvaged(spark, damaged, options) == (
+            self.intact[:1] + self.intact[2:], {("bad_text", True)}
+        )
 
     def test_plain_text_under_a_gzip_name_is_read(self, spark, options):
         assert salvaged(spark, TEXT.encode(), options) == (self.intact, {("not_gzip", False)})

@@ -120,4 +120,6 @@ def test_reports_written_together_equal_the_single_queries(spark, odd_dir, tmp_p
     written = run_ledger_reports(inputs.transactions, inputs.errors, str(tmp_path), "csv")
     for name, report in written.items():
         expected = run_sql(statements[name], odd_dir).to_pylist()
-        assert_same_rows(rows_of(report), (tuple(map(as_written, row.values())) for row in expected))
+        assert_same_rows(
+            rows_of(report), (tuple(map(as_written, row.values())) for row in expected)
+        )

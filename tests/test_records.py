@@ -44,8 +44,16 @@ def test_cutting(spark, text, records):
     ("line", "fields", "message"),
     [
         ("INIT_START Runtime Version: 9", {"category": "INIT_START"}, "Runtime Version: 9"),
-        ("START RequestId: r1 Version: $LATEST", {"category": "START", "req_id": "r1", "ver": "$LATEST"}, ""),
-        (f"{T}\tr1\tINFO\t hello ", {"category": T, "secondary_req_id": "r1", "level": "INFO"}, "hello"),
+        (
+            "START RequestId: r1 Version: $LATEST",
+            {"category": "START", "req_id": "r1", "ver": "$LATEST"},
+            "",
+        ),
+        (
+            f"{T}\tr1\tINFO\t hello ",
+            {"category": T, "secondary_req_id": "r1", "level": "INFO"},
+            "hello",
+        ),
         (
             f"APP\t{T}\tr1\terror\thello",
             {"category": "APP", "secondary_time": TIME, "secondary_req_id": "r1", "level": "error"},
@@ -62,7 +70,9 @@ def test_cutting(spark, text, records):
 def test_each_kind_of_header(spark, line, fields, message):
     (record,) = parse_records(one_file(spark, f"{T} {line}\n\n")).toArrow().to_pylist()
     present = {name: value for name, value in record.items() if value is not None}
-    assert present == {"time": TIME, **fields, "message": f"{message}\n", "source_file": "f", "record_no": 1}
+    assert present == {
+        "time": TIME, **fields, "message": f"{message}\n", "source_file": "f", "record_no": 1
+    }
 
 
 def test_each_time_is_read_on_its_own(spark):
@@ -119,5 +129,7 @@ def test_parsing_matches_brute_force(spark):
 
 @pytest.mark.parametrize("lines_per_block", [1, 2, 25])
 def test_assembled_lines_do_not_depend_on_the_block_size(spark, odd_dir, lines_per_block):
-    records = assemble_records(read_table(spark, odd_dir, "log_lines"), lines_per_block=lines_per_block)
+    records = assemble_records(
+        read_table(spark, odd_dir, "log_lines"), lines_per_block=lines_per_block
+    )
     assert_matches_sql(records, logs_sql.ASSEMBLED_RECORDS, odd_dir)

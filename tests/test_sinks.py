@@ -25,7 +25,9 @@ def pairs(spark, **values: int):
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_reports_come_back_exactly(spark, tmp_path, file_format):
-    texts = [None, "", " ", "0", "#x", '"', 'a,"b"', "a\\", "a\nb", "a\r\nb", "a\rb", "\N{GREEN SALAD}"]
+    texts = [
+        None, "", " ", "0", "#x", '"', 'a,"b"', "a\\", "a\nb", "a\r\nb", "a\rb", "\N{GREEN SALAD}"
+    ]
     row = {"amount": "-0.001", "timestamp": "03-10 05:30:00.000001"}
     report = table(spark, "payment_transactions", *({"id": text, **row} for text in texts))
     written = write_report(
@@ -50,7 +52,11 @@ def test_case_files_are_in_order_and_can_be_fetched_alone(spark, odd_dir, tmp_pa
     assert_same_rows(rows_of(files.read()), rows_of(lines))
     assert_same_rows(rows_of(files.read("hot")), rows_of(lines.where("user_id = 'hot'")))
     for shard in (tmp_path / "case_files").glob("shard=*"):
-        stored = [line for part in sorted(shard.glob("*.parquet")) for line in pq.read_table(part).to_pylist()]
+        stored = [
+            line
+            for part in sorted(shard.glob("*.parquet"))
+            for line in pq.read_table(part).to_pylist()
+        ]
         order = [(line["user_id"], line["time"] is None, str(line["time"])) for line in stored]
         assert order == sorted(order)
 

@@ -15,7 +15,14 @@ from ledgerlog.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.odd_tables import write_tables
-from tests.support.rows import at, logged_sync_error, logged_transaction, put_file, sync_message, table
+from tests.support.rows import (
+    at,
+    logged_sync_error,
+    logged_transaction,
+    put_file,
+    sync_message,
+    table,
+)
 
 
 def stop(*_):
@@ -52,7 +59,9 @@ def test_parsed_logs_are_replaced_and_open_to_sql(spark, tmp_path):
         text = "an undated error\n" + logged_sync_error(day, "r1", "u1")
         store.replace(parse_records(table(spark, "log_files", {"source_file": "f", "text": text})))
     assert store.register("kept_") == ["kept_records", "kept_transactions", "kept_errors"]
-    assert_same_rows(rows_of(spark.sql("SELECT day FROM kept_errors")), [(None,), (at("02-01").date(),)])
+    assert_same_rows(
+        rows_of(spark.sql("SELECT day FROM kept_errors")), [(None,), (at("02-01").date(),)]
+    )
 
 
 def test_merged_deliveries_match_sql_over_brute_force_records(spark, data_dir, tmp_path):
@@ -74,7 +83,9 @@ def test_merged_deliveries_match_sql_over_brute_force_records(spark, data_dir, t
             payment_balance, new_balance
     ) = 1
     """
-    assert_matches_sql(stores.merge_new_transactions(spark, data_dir), sql, write_tables(tmp_path, tables))
+    assert_matches_sql(
+        stores.merge_new_transactions(spark, data_dir), sql, write_tables(tmp_path, tables)
+    )
 
 
 def test_a_merge_takes_only_strictly_later_rows_and_takes_them_whole(spark, tmp_path):
@@ -85,7 +96,9 @@ def test_a_merge_takes_only_strictly_later_rows_and_takes_them_whole(spark, tmp_
     stored = LatestDeliveries(spark, str(tmp_path))
     stored.merge(deliveries(("a", "01-02", "OMR"), ("a", "01-02", None), ("b", "01-02", "OMR")), 0)
     batch = deliveries(
-        ("a", "01-02", "AED"), ("b", "01-03", None), ("c", "01-01", "AED"), ("", "01-01", None), ("d", None, None)
+        (
+            "a", "01-02", "AED"
+        ), ("b", "01-03", None), ("c", "01-01", "AED"), ("", "01-01", None), ("d", None, None)
     )
     stored.merge(batch, 1)
     expected = [("a", "OMR", "kept"), ("b", None, "updated"), ("c", "AED", "inserted")]
@@ -93,7 +106,9 @@ def test_a_merge_takes_only_strictly_later_rows_and_takes_them_whole(spark, tmp_
     assert_same_rows(rows_of(stored.quarantine.read(), "id"), [("",), ("d",)])
     stored.merge(batch, 2)
     assert_same_rows(
-        rows_of(stored.read(), "id", "currency", "outcome"), (row[:2] + ("kept",) for row in expected)
+        rows_of(
+            stored.read(), "id", "currency", "outcome"
+        ), (row[:2] + ("kept",) for row in expected)
     )
 
 

@@ -74,7 +74,9 @@ def rows_in_state(queries) -> int:
     return sum(state.numRowsTotal for state in queries[0].lastProgress.stateOperators)
 
 
-def test_monthly_errors_take_late_rows_and_survive_a_crash(spark, store, arrive, crash_after_writing):
+def test_monthly_errors_take_late_rows_and_survive_a_crash(
+    spark, store, arrive, crash_after_writing
+):
     job = MonthlyErrors(spark, store)
     wait_for(job.start(arrive("error_records", error("01-31 23:59:59"), error(None, "02-01"))))
     errors = arrive("error_records", error("06-01"), error("01-05", "06-01"))
@@ -94,7 +96,11 @@ def test_error_windows_keep_rows_at_the_limit_and_forget_old_ones(spark, store,
     counts = {"01-01": (2, 1), "01-02": (1, 1), "03-01": (1, 1)}
     assert_same_rows(
         rows_of(job.read(), "window_start", "error_count", "sync_error_count"),
-        ((at(day) - timedelta(minutes=back), *counts[day]) for day in counts for back in (0, 15, 30, 45)),
+        (
+            (at(day) - timedelta(minutes=back), *counts[day])
+            for day in counts
+            for back in (0, 15, 30, 45)
+        ),
     )
     assert job.set_aside.read().count() == len(late)
 
@@ -110,7 +116,10 @@ def test_failures_pair_up_in_either_order_and_old_rows_are_forgotten(spark, stor
     near = transaction("near", "01-01 12:15", "01-02 12:15")
     far = transaction("far", "01-01 12:15:00.000001", "01-02")
     late = transaction("late", "01-01 12:00", "01-02 12:01")
-    run([near, far, late, transaction("t", "03-01")], [error("01-01 11:30", "01-02"), error("03-02")])
+    run(
+        [near, far, late, transaction("t", "03-01")],
+        [error("01-01 11:30", "01-02"), error("03-02")],
+    )
     assert run([], [error(None, "03-02")]) == 1 + 2 * 4
     assert_same_rows(
         rows_of(job.read(), "id", "error_time"),
@@ -135,14 +144,18 @@ def test_an_error_out_of_order_joins_two_sessions(spark, store, arrive, crash_af
 def test_a_late_transaction_does_not_roll_a_balance_back(spark, store, arrive):
     job = UserBalances(spark, store)
     newest = transaction("t2", "02-01", new_balance=5, payment_balance=4)
-    for row in (newest, transaction("t1", "01-01", "03-01", new_balance=-1), transaction("t3", "04-01")):
+    for row in (
+        newest, transaction("t1", "01-01", "03-01", new_balance=-1), transaction("t3", "04-01")
+    ):
         wait_for(job.start(arrive("payment_transactions", row)))
         assert rows_of(job.read(), "id", "standing") == [("t2", "out_of_sync")]
 
 
 def test_an_alert_is_raised_at_once_and_only_once(spark, store, arrive, crash_after_writing):
     rule = {"rule_id": 1, "rule_json": '{"field": "new_balance", "below": 0}'}
-    job, rules = OverdraftAlerts(spark, store), table(spark, "overdraft_rules", rule, {"rule_id": 2})
+    job, rules = OverdraftAlerts(spark, store), table(
+        spark, "overdraft_rules", rule, {"rule_id": 2}
+    )
 
     def overdrafts(*rows):
         return arrive("payment_transactions", *(transaction(*row, new_balance=-1) for row in rows))
@@ -150,10 +163,16 @@ def test_an_alert_is_raised_at_once_and_only_once(spark, store, arrive, crash_af
     first = overdrafts(("t1", "01-01 00:00"), ("t2", "01-01 05:00"))
     crash_after_writing(lambda: job.start(first, rules))
     assert rows_of(job.read(), "trigger_id") == [("t1",)]
-    wait_for(job.start(overdrafts(("t3", "01-01 23:59"), ("late", "01-02", "02-01"), ("t4", "02-01")), rules))
+    wait_for(
+        job.start(
+            overdrafts(("t3", "01-01 23:59"), ("late", "01-02", "02-01"), ("t4", "02-01")), rules
+        )
+    )
     assert rows_in_state(job.start(overdrafts(("t5", "02-01")), rules)) == 1
     assert_same_rows(
-        rows_of(job.read(), "day", "trigger_id"), [(at("01-01").date(), "t1"), (at("02-01").date(), "t4")]
+        rows_of(job.read(), "day", "trigger_id"), [
+            (at("01-01").date(), "t1"), (at("02-01").date(), "t4")
+        ]
     )
     assert rows_of(spark.read.parquet(f"{store}/invalid_rules"), "rule_id") == [(2,)]
 
