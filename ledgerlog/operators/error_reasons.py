@@ -52,7 +52,7 @@ def errors_by_type_and_reason(errors: DataFrame, transactions: DataFrame) -> Dat
         .otherwise("action")
     )
     per_request = (
-        lookup(error_counts, kinds, ["request_id"])
+        error_counts.join(kinds, "request_id", "left")
         .groupingSets(grains, *grains[0])
         .agg(
             grain.alias("grain"),

@@ -50,16 +50,25 @@ def failed_transactions(ledger: DataFrame, sync_errors: DataFrame) -> DataFrame:
 
 def unmatched_sync_errors(transactions: DataFrame, sync_errors: DataFrame) -> DataFrame:
     """The distinct sync errors that no transaction explains, each with the reason why."""
-    distinct_errors = sync_errors.groupBy(*SYNC_ERROR_COLUMNS).agg(F.count("*").alias("copies"))
-    unmatched = lookup(distinct_errors, transactions.select(*SYNC_KEY).distinct(), SYNC_KEY, "anti")
-    requests = transactions.select("request_id").distinct().withColumn("is_known", F.lit(True))
+
+    def without_transaction(keys: list[str], flag: str) -> DataFrame:
+        reported, seen = (rows.select(*keys).distinct() for rows in (sync_errors, transactions))
+        return reported.join(seen, keys, "anti").withColumn(flag, F.lit(True))
+
+    unmatched = (
+        lookup(sync_errors, without_transaction([*SYNC_KEY], "is_unmatched"), SYNC_KEY)
+        .where("is_unmatched OR request_id IS NULL")
+        .groupBy(*SYNC_ERROR_COLUMNS)
+        .agg(F.count("*").alias("copies"))
+    )
+    unknown_requests = without_transaction(["request_id"], "is_unknown")
     reason = (
         F.when(F.isnull("request_id"), "no_request_id")
-        .when(F.col("is_known"), "user_not_in_request")
-        .otherwise("unknown_request")
+        .when(F.col("is_unknown"), "unknown_request")
+        .otherwise("user_not_in_request")
     )
-    return lookup(unmatched, requests, ["request_id"]).select(
-        *SYNC_ERROR_COLUMNS, "copies", reason.alias("reason")
+    return lookup(unmatched, unknown_requests, ["request_id"]).select(
+        *unmatched.columns, reason.alias("reason")
     )
 
 

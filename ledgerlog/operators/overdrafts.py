@@ -141,7 +141,7 @@ def daily_exposure(ledger: DataFrame) -> DataFrame:
 
     A user's standing carries forward until their next transaction. It is not copied to each day in
     between: each new standing adds itself and takes the old one back, and these changes are summed
-    up over the calendar.
+    up over the calendar. No window sees more than one row per day.
     """
     closing = F.struct(*HISTORY_ORDER, "currency", money.overdraft_depth().alias("depth"))
     standings = (

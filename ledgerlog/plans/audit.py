@@ -19,6 +19,14 @@ from ledgerlog.workspace import scratch_table
 
 logger = logging.getLogger(__name__)
 
+# The audit's reports, and the order of their rows. A minus sign means descending.
+REPORT_ORDER = {
+    "balance_sync_report": ("user_id",),
+    "errors_over_time": ("month",),
+    "top_error_reasons": ("-error_count", "action"),
+    "loss_by_currency": ("currency",),
+}
+
 _STACKED = f"""
     report string, group_key string, total_transactions bigint, currency string,
     total_error_transactions bigint, total_debit_loss {MONEY_TOTAL},
@@ -51,44 +59,54 @@ def run_audit(
     Raises:
         FileNotFoundError: If the logs folder does not exist.
     """
-    scanned = log_files.scan(log_files.folder_files(spark, logs_dir), reading)
-    stands_for_file = F.isnotnull("fault") | (F.col("record_no") == 1)
-    about_file = ("source_file", "record_no", "fault", "detail")
-    with using_settings(spark, log_files.SCAN_SETTINGS):
-        found = scratch_table(
-            findings(scanned, *about_file, signed=signed_numbers, also=stands_for_file), "findings"
-        )
+    found = _read_findings(spark, logs_dir, reading, signed_numbers)
     transactions, errors = transactions_in(found), errors_in(found)
     write = partial(write_report, output_dir=output_dir, file_format=file_format)
-    reports = {}
+    written = {}
 
-    def publish(name: str, report: DataFrame, *order_by) -> DataFrame:
-        reports[name] = write(report, name=name, order_by=order_by)
-        return reports[name]
+    def publish(name: str, report: DataFrame) -> None:
+        written[name] = write(in_report_order(name, report), name=name)
+
+    def publish_losses() -> None:
+        sync_errors = extraction.sync_errors(errors, signed=signed_numbers)
+        publish("balance_sync_report", balance_sync.balance_sync_report(transactions, sync_errors))
+        publish("loss_by_currency", balance_sync.loss_by_currency(written["balance_sync_report"]))
 
     def list_unreadable() -> None:
         if skipped := write(log_files.unreadable_files(found), name="unreadable_files").count():
             logger.warning("Skipped %d files; see %s/unreadable_files", skipped, output_dir)
 
-    def report_losses() -> None:
-        sync_errors = extraction.sync_errors(errors, signed=signed_numbers)
-        per_user = balance_sync.balance_sync_report(transactions, sync_errors)
-        written = publish("balance_sync_report", per_user, "user_id")
-        publish("loss_by_currency", balance_sync.loss_by_currency(written), "currency")
-
-    def report_months() -> None:
-        publish("errors_over_time", errors_over_time(errors), "month")
-
-    def report_reasons() -> None:
-        reasons = top_error_reasons(errors, transactions, same_user=same_user)
-        publish("top_error_reasons", reasons, F.desc("error_count"), "action")
-
     if found.where(F.isnotnull("record_no")).isEmpty():
         logger.warning("No log records in %s; no reports were written", logs_dir)
         list_unreadable()
-    else:
-        run_together(spark, report_losses, report_reasons, report_months, list_unreadable)
-    return dict(sorted(reports.items()))
+        return {}
+
+    reasons = top_error_reasons(errors, transactions, same_user=same_user)
+    run_together(
+        spark,
+        publish_losses,
+        partial(publish, "top_error_reasons", reasons),
+        partial(publish, "errors_over_time", errors_over_time(errors)),
+        list_unreadable,
+    )
+    return {name: written[name] for name in REPORT_ORDER}
+
+
+def _read_findings(
+    spark: SparkSession, logs_dir: str, reading: log_files.ReadOptions, signed: bool
+) -> DataFrame:
+    """The one pass over the logs. Besides the findings it keeps a row for each file read or not."""
+    scanned = log_files.scan(log_files.folder_files(spark, logs_dir), reading)
+    stands_for_file = F.isnotnull("fault") | (F.col("record_no") == 1)
+    about_file = ("source_file", "record_no", "fault", "detail")
+    found = findings(scanned, *about_file, signed=signed, also=stands_for_file)
+    with using_settings(spark, log_files.SCAN_SETTINGS):
+        return scratch_table(found, "findings")
+
+
+def in_report_order(name: str, report: DataFrame) -> DataFrame:
+    """Sort one of the audit's reports as it is published."""
+    return report.orderBy(*map(F.expr, REPORT_ORDER[name]))
 
 
 def stack_reports(spark: SparkSession, reports: dict[str, DataFrame]) -> DataFrame:

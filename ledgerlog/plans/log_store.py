@@ -11,7 +11,7 @@ from ledgerlog.operators import extraction
 from ledgerlog.session import run_together
 from ledgerlog.sinks.batches import AppendTable
 from ledgerlog.sources import log_files
-from ledgerlog.workspace import cached
+from ledgerlog.workspace import checkpoint
 
 # The tables that can be drawn from the records: each one's schema and its extraction.
 _EXTRACTS = {
@@ -48,26 +48,29 @@ class LogStore:
         Raises:
             FileNotFoundError: If the logs folder does not exist.
         """
+        return self.add(log_files.folder_listing(self._spark, logs_dir), reading)
+
+    def add(self, listing: DataFrame, reading: log_files.ReadOptions = log_files.GZIP_ONLY) -> int:
+        """Read and store the files of a ``folder_listing`` that have not been handled before."""
         run_no = max(self._tables["files"].batch_ids(), default=0) + 1
-        new_files = log_files.new_files(self._spark, logs_dir, known=self.handled_files())
-        self.add(log_files.scan(new_files, reading), run_no)
+        files = checkpoint(listing.join(self.handled_files(), "source_file", "anti"))
+        records = self.write_records(files, run_no, reading)
+        extracts = (partial(self._write_extract, name, records, run_no) for name in self._extracts)
+        run_together(self._spark, *extracts)
+        self._tables["files"].write(log_files.file_status_after(files, records, reading), run_no)
         return run_no
 
-    def add(self, scanned: DataFrame, run_no: int) -> None:
-        """Add the result of ``log_files.scan``, unless that run has been completed before."""
-        if run_no not in self._tables["files"].batch_ids():
-            with cached(scanned):
-                self.write_rows(log_files.records_of(scanned), run_no)
-                self._tables["files"].write(log_files.file_status(scanned), run_no)
-
-    def write_rows(self, records: DataFrame, run_no: int) -> None:
-        """The first half of ``add``: write a run's rows, over any that a stopped attempt left."""
-        rows = {name: _EXTRACTS[name][1](records, keep=["source_file"]) for name in self._extracts}
-        writes = (
-            partial(self._tables[name].overwrite, table_rows, run_no)
-            for name, table_rows in {"records": records, **rows}.items()
-        )
-        run_together(records.sparkSession, *writes)
+    def write_records(
+        self, files: DataFrame, run_no: int, reading: log_files.ReadOptions
+    ) -> DataFrame:
+        """The first step of ``add``: store the records, over any that a stopped attempt left."""
+        table = self._tables["records"]
+        table.overwrite(log_files.records_of(log_files.scan(files, reading)), run_no)
+        return table.read([run_no])
+
+    def _write_extract(self, name: str, records: DataFrame, run_no: int) -> None:
+        _, extract = _EXTRACTS[name]
+        self._tables[name].overwrite(extract(records, keep=["source_file"]), run_no)
 
     def read(self, table: str) -> DataFrame:
         """The table ``records``, ``transactions`` or ``errors``."""

@@ -43,10 +43,17 @@ class RunningReport:
 
         Load numbers must ascend. A load that was stopped is finished by applying it again, and one
         that was finished is not applied twice.
+
+        Raises:
+            ValueError: If a later load has been applied, or another one is still unfinished.
         """
-        applied = self._users.batch_ids()
+        last_applied = max(self._users.batch_ids(), default=-1)
+        tallied = self._tallies.batch_ids()
+        applied = [number for number in tallied if number <= last_applied]
         if load_no in applied:
             return
+        if load_no < last_applied or set(tallied) - {*applied, load_no}:
+            raise ValueError(f"Load {load_no} is out of turn; the last one begun is {tallied[-1]}")
         self._tallies.write(balance_sync.tally_requests(transactions, sync_errors), load_no)
         added = self._tallies.read([load_no])
         earlier = balance_sync.merge_tallies(

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlog.operators import error_reasons, error_trends, incidents
+from ledgerlog.plans.audit import in_report_order
 from ledgerlog.queries.inputs import Inputs
 
 
 def errors_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors per calendar month."""
-    return error_trends.errors_over_time(Inputs(spark, data_dir).errors)
+    counts = error_trends.errors_over_time(Inputs(spark, data_dir).errors)
+    return in_report_order("errors_over_time", counts)
 
 
 def monthly_error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,15 +24,17 @@ def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_error_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction actions with the number of errors logged in the same request."""
+    """Transaction actions, ranked by the number of errors logged in the same request."""
     inputs = Inputs(spark, data_dir)
-    return error_reasons.top_error_reasons(inputs.errors, inputs.transactions)
+    reasons = error_reasons.top_error_reasons(inputs.errors, inputs.transactions)
+    return in_report_order("top_error_reasons", reasons)
 
 
 def top_error_reasons_same_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error reasons that do not blame the other users' transactions in a batched request."""
     inputs = Inputs(spark, data_dir)
-    return error_reasons.top_error_reasons(inputs.errors, inputs.transactions, same_user=True)
+    reasons = error_reasons.top_error_reasons(inputs.errors, inputs.transactions, same_user=True)
+    return in_report_order("top_error_reasons", reasons)
 
 
 def errors_by_type_and_reason(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlog.operators import balance_sync, losses
+from ledgerlog.plans.audit import in_report_order
 from ledgerlog.queries.inputs import Inputs
 
 MARKET_CURRENCIES = ("AED", "EGP", "JOD", "OMR", "TND")
@@ -10,12 +11,13 @@ MARKET_CURRENCIES = ("AED", "EGP", "JOD", "OMR", "TND")
 
 def balance_sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user hit by a sync failure: transactions, failures, losses and the first error."""
-    return Inputs(spark, data_dir).report
+    return in_report_order("balance_sync_report", Inputs(spark, data_dir).report)
 
 
 def loss_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debit and credit losses of the per-user report, per currency."""
-    return balance_sync.loss_by_currency(Inputs(spark, data_dir).report)
+    totals = balance_sync.loss_by_currency(Inputs(spark, data_dir).report)
+    return in_report_order("loss_by_currency", totals)
 
 
 def top_loss_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings; they make runs cheaper and printed times readable.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,9 +32,21 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ledgerlog").config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to give a shuffle that adaptive execution will not resize.
+
+    This is the session's setting if it has one. Spark's default of 200 is too many for one machine
+    and too few for a large cluster, so otherwise the number of cores has a say.
+    """
+    if (configured := spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None)) is not None:
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(2 * cores, 200)
 
 
 @contextmanager
@@ -53,6 +67,6 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, to keep the cluster busy, and list their results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [outcome.result() for outcome in outcomes]

@@ -59,7 +59,8 @@ class UpsertTable:
 
     A batch holds only the rows that changed, so writing costs what the batch costs. After
     ``compact_after`` such batches the whole table is written as a snapshot, which bounds the work
-    of reading. Earlier folders are left in place for readers that are still using them.
+    of reading. Folders from before the latest snapshot are left for readers that are still using
+    them, and may be expired at any time after that.
     """
 
     def __init__(

@@ -1,7 +1,7 @@
 """Log files, from a folder tree or an archive table, read into records.
 
-``folder_files``, ``new_files`` and ``archived_files`` give a table of files. ``scan`` reads such
-a table once, and both the records and the account of every file are views of that one scan.
+``folder_files``, ``folder_listing`` and ``archived_files`` give a table of files. ``scan`` reads
+such a table once, and both the records and the account of every file are views of that one scan.
 """
 
 import fnmatch
@@ -73,9 +73,9 @@ def folder_files(spark: SparkSession, logs_dir: str) -> DataFrame:
     )
 
 
-def new_files(spark: SparkSession, logs_dir: str, known: DataFrame) -> DataFrame:
-    """The ``folder_files`` whose ``source_file`` is not in ``known``, without their content."""
-    return folder_files(spark, logs_dir).drop("content").join(known, "source_file", "anti")
+def folder_listing(spark: SparkSession, logs_dir: str) -> DataFrame:
+    """The ``folder_files`` without their content, which ``scan`` fetches for the rows it gets."""
+    return folder_files(spark, logs_dir).drop("content")
 
 
 def archived_files(archives: DataFrame) -> DataFrame:
@@ -125,6 +125,14 @@ def records_of(scanned: DataFrame, *further: str) -> DataFrame:
     return scanned.where(F.isnotnull("record_no")).select(*RECORD_COLUMNS, *further)
 
 
+def _record_span() -> list[Column]:
+    return [
+        F.count("record_no").alias("record_count"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+    ]
+
+
 def file_status(scanned: DataFrame) -> DataFrame:
     """One row per file of a ``scan``: read, ignored, empty, bad_gzip or bad_text."""
     status = (
@@ -134,25 +142,22 @@ def file_status(scanned: DataFrame) -> DataFrame:
         .when(F.col("record_count") == 0, "empty")
         .otherwise("read")
     )
+    figures = ("size_bytes", "record_count", "first_time", "last_time")
     return (
         scanned.groupBy("source_file", "size_bytes", "packing", "fault", "detail")
-        .agg(
-            F.count("record_no").alias("record_count"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-        )
-        .select(
-            "source_file",
-            status.alias("status"),
-            "size_bytes",
-            "record_count",
-            "first_time",
-            "last_time",
-            "detail",
-        )
+        .agg(*_record_span())
+        .select("source_file", status.alias("status"), *figures, "detail")
     )
 
 
+def file_status_after(files: DataFrame, records: DataFrame, options: ReadOptions) -> DataFrame:
+    """``file_status`` once the files' records are stored: only those without any are reopened."""
+    spans = records.groupBy("source_file").agg(*_record_span(), F.lit("read").alias("status"))
+    were_read = files.select("source_file", "size_bytes").join(spans, "source_file")
+    others = file_status(scan(files.join(spans, "source_file", "anti"), options))
+    return others.unionByName(were_read, allowMissingColumns=True)
+
+
 def unreadable_files(scanned: DataFrame) -> DataFrame:
     """The files that a ``scan`` had to skip, with their faults."""
     return scanned.where(F.isnotnull("fault")).select("source_file", "fault", "detail")

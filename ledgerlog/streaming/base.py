@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlog.functions import utc
-from ledgerlog.session import using_settings
+from ledgerlog.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions, using_settings
 from ledgerlog.sinks.batches import AppendTable, UpsertTable
 
 # A row is on time if it arrives within this many seconds of its own time.
@@ -17,9 +17,6 @@ ALLOWED_DELAY_SECONDS = 24 * utc.SECONDS_PER_HOUR
 # With rows arriving in the order of ``loaded_at``, it then never drops one that is on time.
 WATERMARK_DELAY = f"{ALLOWED_DELAY_SECONDS + 1} seconds"
 
-# No output here waits for the watermark, so a batch without data would have nothing to add.
-_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def is_on_time(time: str) -> Column:
     """Whether a row has a time and its ``loaded_at`` is within the allowed delay. Never null."""
@@ -85,7 +82,12 @@ class StreamJob:
         """Start a query that gives each batch to ``handle``, which must tolerate a repeated one."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        with using_settings(self.spark, _ONLY_BATCHES_WITH_DATA):
+        settings = {
+            SHUFFLE_PARTITIONS_SETTING: str(shuffle_partitions(self.spark)),
+            # No output here waits for the watermark, so a batch without data has nothing to add.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        with using_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.store_dir}/checkpoints/{name}")
 
     def _write_to(

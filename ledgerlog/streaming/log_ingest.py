@@ -33,17 +33,16 @@ class LogIngest(StreamJob):
             FileNotFoundError: If the logs folder does not exist.
         """
 
-        def add(batch: DataFrame, batch_id: int) -> None:
-            self.store.add(batch, run_no=batch_id + 1)
+        def add(files: DataFrame, _batch_id: int) -> None:
+            self.store.add(files, reading)
 
         def look_again(*_) -> None:
             self._announce_new_files(logs_dir)
 
         self._announce_new_files(logs_dir)
-        scanned = log_files.scan(self._arrivals(self.spark.readStream), reading)
-        queries = [self._for_each_batch(scanned, "ingest", add)]
+        queries = [self._for_each_batch(self._arrivals(self.spark.readStream), "ingest", add)]
         if self.interval is not None:
-            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            ticks = self.spark.readStream.load(format="rate")
             queries.append(self._for_each_batch(ticks, "watch", look_again))
         return queries
 
@@ -52,7 +51,8 @@ class LogIngest(StreamJob):
 
     def _announce_new_files(self, logs_dir: str) -> None:
         """Append the files not yet announced. After a stop, the next call announces the rest."""
+        listing = log_files.folder_listing(self.spark, logs_dir)
         filesystem.make_folder(self.spark, self._arrivals_dir)
-        new_files = log_files.new_files(self.spark, logs_dir, known=self._arrivals(self.spark.read))
+        new_files = listing.join(self._arrivals(self.spark.read), "source_file", "anti")
         if not new_files.isEmpty():
             new_files.write.parquet(self._arrivals_dir, mode="append")

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlog.session import is_local
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerlog-"))
     return context.getCheckpointDir()

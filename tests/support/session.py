@@ -8,11 +8,15 @@ from ledgerlog.session import build_session
 
 
 def start_session(folder: Path) -> SparkSession:
-    """A local session in a zone far from UTC, so that any reliance on the session's zone shows."""
+    """A local session in a zone far from UTC, so that any reliance on the session's zone shows.
+
+    The tests run many short jobs, which finish sooner without the JVM's optimising compiler.
+    """
     spark = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(folder / "checkpoints"),

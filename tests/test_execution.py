@@ -7,6 +7,7 @@ import pytest
 
 from ledgerlog import workspace
 from ledgerlog.queries import errors, logs, losses
+from ledgerlog.queries.inputs import Inputs
 
 
 def plan(frame) -> str:
@@ -27,7 +28,7 @@ def test_parsing_stays_in_the_jvm_and_shuffles_nothing(spark, data_dir, query):
 
 
 def test_the_report_takes_two_shuffles_and_no_join(spark, data_dir):
-    report = plan(losses.balance_sync_report(spark, data_dir))
+    report = plan(Inputs(spark, data_dir).report)
     assert report.count("Exchange") == 2
     assert "Join" not in report and "metadata" not in report
 

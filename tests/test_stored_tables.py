@@ -128,6 +128,8 @@ def test_running_report_pairs_across_loads_and_applies_each_once(spark, tmp_path
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(UpsertTable, "write", stop)
         report.apply(*load(errors=[error, error]), 2)
+    with pytest.raises(ValueError, match="out of turn"):
+        report.apply(*load(), 3)
     for _ in range(2):
         report.apply(*load(errors=[error, error]), 2)
     assert rows_of(report.read()) == [("u1", 1, "AED", 2, 10, 0, at("03-01"), 2, 2)]
