@@ -51,7 +51,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings for the length of a block, then put the earlier ones back."""
+    """Apply runtime settings for the length of a block, then put the earlier ones back.
+
+    Other threads of the session see them too, so use this only for settings that affect speed.
+    """
     earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

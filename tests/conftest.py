@@ -33,3 +33,9 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """The sample tables, the tables of edge cases and the empty tables, in turn."""
+    return request.getfixturevalue(request.param)

@@ -22,11 +22,6 @@ PACKED = gzip.compress(TEXT.encode())
 IN_PIECES = replace(log_files.GZIP_ONLY, large_file_bytes=1_000, piece_chars=500)
 
 
-@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
-def any_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.mark.parametrize("options", [log_files.GZIP_ONLY, log_files.EVERY_FILE, IN_PIECES])
 def test_a_folder_with_awkward_names_reads_like_brute_force(spark, odd_dir, tmp_path, options):
     folder = tmp_path / "logs [2024] {a} 100%+"

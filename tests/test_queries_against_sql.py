@@ -1,5 +1,6 @@
 """Every query whose result SQL can state gives what DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -93,22 +94,23 @@ STATEMENTS = {
     stores.refresh_balance_sync_report: stores_sql.RUNNING_REPORT,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, any_dir):
+    """The selected queries' comparisons, run side by side since small jobs mostly wait."""
 
-@every_query
-def test_on_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+    def compare(query):
+        assert_matches_sql(query(spark, any_dir), STATEMENTS[query], any_dir)
 
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = dict.fromkeys(item.callspec.params["query"] for item in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
 
-@every_query
-def test_on_odd_tables(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
 
-
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def test_reports_written_together_equal_the_single_queries(spark, odd_dir, tmp_path):
