@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerlog.functions import money
 from ledgerlog.functions.money import CREDIT, DEBIT
-from ledgerlog.functions.ordering import nulls_last
 from ledgerlog.operators.lookup import lookup
 from ledgerlog.workspace import checkpoint
 
@@ -18,67 +17,60 @@ from ledgerlog.workspace import checkpoint
 SYNC_KEY = ("request_id", "user_id")
 
 
-def tally_requests(transactions: DataFrame, sync_errors: DataFrame) -> DataFrame:
-    """Count and sum both inputs per request and user, in one shuffle and without a join."""
-    dated_currency = F.when(
-        F.col("currency").isNotNull(), nulls_last("timestamp", "id", "currency")
+def tally_transactions(transactions: DataFrame) -> DataFrame:
+    """The number of transactions, their debits and their credits, per request and user."""
+    return transactions.groupBy(*SYNC_KEY).agg(
+        F.count("*").alias("transactions"),
+        money.total(money.amount_of(DEBIT)).alias("debits"),
+        money.total(money.amount_of(CREDIT)).alias("credits"),
     )
-    from_transactions = transactions.where(F.col("user_id").isNotNull()).select(
-        *SYNC_KEY,
-        F.lit(1).alias("transactions"),
-        money.amount_of(DEBIT).alias("debits"),
-        money.amount_of(CREDIT).alias("credits"),
-        dated_currency.alias("first_currency"),
-    )
-    from_errors = sync_errors.select(
-        *SYNC_KEY, F.lit(1).alias("errors"), F.col("time").alias("first_error_time")
-    )
-    return merge_tallies(from_transactions.unionByName(from_errors, allowMissingColumns=True))
 
 
-def merge_tallies(tallies: DataFrame) -> DataFrame:
-    """Add up tallies of the same request and user."""
-    return tallies.groupBy(*SYNC_KEY).agg(
-        F.zeroifnull(F.sum("transactions")).alias("transactions"),
-        money.total("debits").alias("debits"),
-        money.total("credits").alias("credits"),
-        F.min("first_currency").alias("first_currency"),
-        F.zeroifnull(F.sum("errors")).alias("errors"),
-        F.min("first_error_time").alias("first_error_time"),
+def tally_errors(sync_errors: DataFrame) -> DataFrame:
+    """The number of sync errors and the time of the first, per request and user."""
+    return sync_errors.groupBy(*SYNC_KEY).agg(
+        F.count("*").alias("errors"), F.min("time").alias("first_error_time")
     )
 
 
-def pair_up(tallies: DataFrame, sign: int = 1) -> DataFrame:
-    """What each tally adds to its user's totals. A ``sign`` of -1 takes that back."""
-    is_paired = F.col("request_id").isNotNull() & (F.col("transactions") > 0)
-    partners = F.when(is_paired, F.col("errors") * sign).otherwise(0)
-    return tallies.select(
+def failure_shares(transaction_tallies: DataFrame, error_tallies: DataFrame) -> DataFrame:
+    """What each pair of tallies adds to its user's ``failure_totals``."""
+    errors = F.col("errors")
+    return transaction_tallies.join(error_tallies, [*SYNC_KEY]).select(
         "user_id",
-        (F.col("transactions") * sign).alias("total_transactions"),
-        "first_currency",
-        (F.col("transactions") * partners).alias("total_error_transactions"),
-        money.times(F.col("debits"), partners).alias("total_debit_loss"),
-        money.times(F.col("credits"), partners).alias("total_credit_loss"),
-        F.when(is_paired, F.col("first_error_time")).alias("first_error_time"),
+        (F.col("transactions") * errors).alias("total_error_transactions"),
+        money.times(F.col("debits"), errors).alias("total_debit_loss"),
+        money.times(F.col("credits"), errors).alias("total_credit_loss"),
+        "first_error_time",
     )
 
 
-def total_per_user(shares: DataFrame, *further: Column) -> DataFrame:
-    """Add up the rows of ``pair_up``, or earlier totals, for every user, affected or not."""
-    return shares.groupBy("user_id").agg(
-        F.sum("total_transactions").alias("total_transactions"),
-        F.min("first_currency").alias("first_currency"),
+def failure_totals() -> list[Column]:
+    """Aggregates over ``failure_shares``, or over earlier totals."""
+    return [
         F.sum("total_error_transactions").alias("total_error_transactions"),
         money.total("total_debit_loss").alias("total_debit_loss"),
         money.total("total_credit_loss").alias("total_credit_loss"),
         F.min("first_error_time").alias("first_error_time"),
-        *further,
+    ]
+
+
+def activity_shares(transactions: DataFrame) -> DataFrame:
+    """What each transaction, failed or not, adds to its user's ``activity_totals``."""
+    dated = F.struct(F.isnull("timestamp").alias("is_undated"), "timestamp", "id", "currency")
+    return transactions.where(F.isnotnull("user_id")).select(
+        "user_id",
+        F.lit(1).alias("total_transactions"),
+        F.when(F.isnotnull("currency"), dated).alias("first_currency"),
     )
 
 
-def is_affected() -> Column:
-    """Whether a user's totals earn a row in the report."""
-    return F.col("total_error_transactions") > 0
+def activity_totals() -> list[Column]:
+    """Aggregates over ``activity_shares``, or over earlier totals."""
+    return [
+        F.sum("total_transactions").alias("total_transactions"),
+        F.min("first_currency").alias("first_currency"),
+    ]
 
 
 def report_columns() -> list[Column | str]:
@@ -100,8 +92,10 @@ def balance_sync_report(transactions: DataFrame, sync_errors: DataFrame) -> Data
     A loss is the amount of a failed transaction. Each user is reported under one currency, the
     first that their transactions name.
     """
-    totals = total_per_user(pair_up(tally_requests(transactions, sync_errors)))
-    return totals.where(is_affected()).select(*report_columns())
+    failures = failure_shares(tally_transactions(transactions), tally_errors(sync_errors))
+    affected = failures.groupBy("user_id").agg(*failure_totals())
+    everyone = activity_shares(transactions).groupBy("user_id").agg(*activity_totals())
+    return everyone.join(affected, "user_id").select(*report_columns())
 
 
 def loss_by_currency(report: DataFrame) -> DataFrame:

@@ -1,85 +1,109 @@
 """The per-user report, kept current load by load without going over earlier rows again.
 
-Two tables are kept. ``tallies`` has each load's counts and sums per request and user, so that a
-late row can still meet its partners. ``users`` has every user's totals, affected or not, so that a
-newly affected user's earlier transactions count. A load rewrites only the users it touches.
+Each load's tallies per request and user are kept, so that a late row can still meet its partners.
+So are every user's totals, affected or not, so that a newly affected user's earlier transactions
+count. A load adds the pairs that it completes, and rewrites only the users it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlog.operators import balance_sync
-from ledgerlog.operators.balance_sync import SYNC_KEY
+from ledgerlog.operators.balance_sync import (
+    activity_shares,
+    activity_totals,
+    failure_shares,
+    failure_totals,
+    report_columns,
+    tally_errors,
+    tally_transactions,
+)
 from ledgerlog.schemas import MONEY_TOTAL
+from ledgerlog.session import run_together
 from ledgerlog.sinks.batches import AppendTable, UpsertTable
 
-_FIRST_CURRENCY = """struct<
-    timestamp_is_null boolean, timestamp timestamp, id_is_null boolean, id string,
-    currency_is_null boolean, currency string
->"""
-
-_TALLIES = f"""
+_TRANSACTION_TALLIES = f"""
     request_id string, user_id string, transactions bigint, debits {MONEY_TOTAL},
-    credits {MONEY_TOTAL}, first_currency {_FIRST_CURRENCY}, errors bigint,
-    first_error_time timestamp
+    credits {MONEY_TOTAL}
 """
 
+_ERROR_TALLIES = "request_id string, user_id string, errors bigint, first_error_time timestamp"
+
 _USERS = f"""
-    user_id string, total_transactions bigint, first_currency {_FIRST_CURRENCY},
+    user_id string, total_transactions bigint,
+    first_currency struct<is_undated boolean, timestamp timestamp, id string, currency string>,
     total_error_transactions bigint, total_debit_loss {MONEY_TOTAL},
     total_credit_loss {MONEY_TOTAL}, first_error_time timestamp, added_in int, changed_in int
 """
 
 
+def _is_affected() -> Column:
+    return F.col("total_error_transactions") > 0
+
+
+def _updated_users(stored: DataFrame, shares: DataFrame, load_no: int) -> DataFrame:
+    """Add a load's shares to the stored totals, noting where that changes the report."""
+    shown = F.when(_is_affected(), F.struct(*report_columns()))
+    is_unchanged = shown.eqNullSafe(F.col("shown_before"))
+    return (
+        stored.withColumn("shown_before", shown)
+        .unionByName(shares, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(
+            *activity_totals(),
+            *failure_totals(),
+            *(F.max(name).alias(name) for name in ("added_in", "changed_in", "shown_before")),
+        )
+        .withColumn("added_in", F.coalesce("added_in", F.when(_is_affected(), load_no)))
+        .withColumn("changed_in", F.when(is_unchanged, F.col("changed_in")).otherwise(load_no))
+        .drop("shown_before")
+    )
+
+
 class RunningReport:
     """A ``balance_sync_report`` in ``store_dir`` that equals the report over all loads so far."""
 
     def __init__(self, spark: SparkSession, store_dir: str):
-        self._tallies = AppendTable(spark, f"{store_dir}/tallies", _TALLIES)
+        self._transactions = AppendTable(spark, f"{store_dir}/transactions", _TRANSACTION_TALLIES)
+        self._errors = AppendTable(spark, f"{store_dir}/errors", _ERROR_TALLIES)
         self._users = UpsertTable(spark, f"{store_dir}/users", _USERS, ["user_id"])
 
     def apply(self, transactions: DataFrame, sync_errors: DataFrame, load_no: int) -> None:
         """Bring the report up to date with a load.
 
-        Load numbers must ascend. A load that was stopped is finished by applying it again, and one
-        that was finished is not applied twice.
+        Load numbers must ascend. A load that was stopped is finished by applying the same rows
+        again, and one that was finished is not applied twice.
 
         Raises:
             ValueError: If a later load has been applied, or another one is still unfinished.
         """
         last_applied = max(self._users.batch_ids(), default=-1)
-        tallied = self._tallies.batch_ids()
-        applied = [number for number in tallied if number <= last_applied]
-        if load_no in applied:
+        begun = {*self._transactions.batch_ids(), *self._errors.batch_ids()}
+        earlier = sorted(number for number in begun if number <= last_applied)
+        if load_no in earlier:
             return
-        if load_no < last_applied or set(tallied) - {*applied, load_no}:
-            raise ValueError(f"Load {load_no} is out of turn; the last one begun is {tallied[-1]}")
-        self._tallies.write(balance_sync.tally_requests(transactions, sync_errors), load_no)
-        added = self._tallies.read([load_no])
-        earlier = balance_sync.merge_tallies(
-            self._tallies.read(applied).join(added, list(SYNC_KEY), "semi")
+        if load_no < last_applied or begun - {*earlier, load_no}:
+            raise ValueError(f"Load {load_no} is out of turn; the last one begun is {max(begun)}")
+
+        run_together(
+            transactions.sparkSession,
+            lambda: self._transactions.write(tally_transactions(transactions), load_no),
+            lambda: self._errors.write(tally_errors(sync_errors), load_no),
         )
-        # A request that gains rows gives back what it had contributed, and contributes anew.
-        shares = balance_sync.pair_up(balance_sync.merge_tallies(earlier.unionByName(added)))
-        shares = shares.unionByName(balance_sync.pair_up(earlier, sign=-1))
-
-        shown = F.when(balance_sync.is_affected(), F.struct(*balance_sync.report_columns()))
-        touched = self._users.read().join(added.select("user_id").distinct(), "user_id", "semi")
-        totals = balance_sync.total_per_user(
-            shares.unionByName(touched.withColumn("shown_before", shown), allowMissingColumns=True),
-            *(F.max(name).alias(name) for name in ("added_in", "changed_in", "shown_before")),
+        new_transactions = self._transactions.read([load_no])
+        new_errors = self._errors.read([load_no])
+        shares = (
+            failure_shares(new_transactions, self._errors.read([*earlier, load_no]))
+            .unionByName(failure_shares(self._transactions.read(earlier), new_errors))
+            .unionByName(activity_shares(transactions), allowMissingColumns=True)
         )
-        is_unchanged = shown.eqNullSafe(F.col("shown_before"))
-        stamps = {
-            "added_in": F.coalesce("added_in", F.when(balance_sync.is_affected(), load_no)),
-            "changed_in": F.when(is_unchanged, F.col("changed_in")).otherwise(load_no),
-        }
-        self._users.write(totals.withColumns(stamps).drop("shown_before"), load_no)
+        touched = new_transactions.select("user_id").union(new_errors.select("user_id")).distinct()
+        stored = self._users.read().join(touched, "user_id", "semi")
+        self._users.write(_updated_users(stored, shares, load_no), load_no)
 
     def read(self) -> DataFrame:
         """The report, with the loads that added each user's row and that last changed it."""
         return (
             self._users.read()
-            .where(balance_sync.is_affected())
-            .select(*balance_sync.report_columns(), "added_in", "changed_in")
+            .where(_is_affected())
+            .select(*report_columns(), "added_in", "changed_in")
         )

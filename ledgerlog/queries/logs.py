@@ -7,6 +7,7 @@ from ledgerlog.operators import extraction, line_assembly, records
 from ledgerlog.plans import ingest
 from ledgerlog.queries.inputs import Inputs
 from ledgerlog.sources import log_files
+from ledgerlog.workspace import scratch_table
 
 
 def log_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def assemble_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def combine_and_sort_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly parsed and stored records as one log, numbered in time order."""
     inputs = Inputs(spark, data_dir)
-    parsed = records.parse_records(inputs.table("log_files"))
+    # Sorting reads its input twice, first for a sample, and parsing costs more than storing.
+    parsed = scratch_table(records.parse_records(inputs.table("log_files")), "parsed")
     return records.in_time_order(log_files=parsed, log_records=inputs.records)
 
 

@@ -75,7 +75,7 @@ def folder_files(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def folder_listing(spark: SparkSession, logs_dir: str) -> DataFrame:
     """The ``folder_files`` without their content, which ``scan`` fetches for the rows it gets."""
-    return folder_files(spark, logs_dir).drop("content")
+    return folder_files(spark, logs_dir).drop("content").coalesce(shuffle_partitions(spark))
 
 
 def archived_files(archives: DataFrame) -> DataFrame:

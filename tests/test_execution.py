@@ -1,6 +1,7 @@
 """What the physical plans must and must not contain, and where intermediate results go."""
 
 import re
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -27,10 +28,11 @@ def test_parsing_stays_in_the_jvm_and_shuffles_nothing(spark, data_dir, query):
     assert not re.search("Exchange|Python|Arrow", plan(query(spark, data_dir)))
 
 
-def test_the_report_takes_two_shuffles_and_no_join(spark, data_dir):
-    report = plan(Inputs(spark, data_dir).report)
-    assert report.count("Exchange") == 2
-    assert "Join" not in report and "metadata" not in report
+def test_the_report_aggregates_before_every_shuffle(spark, data_dir):
+    steps = plan(Inputs(spark, data_dir).report).splitlines()
+    shuffled = [below for step, below in pairwise(steps) if "Exchange hashpartitioning" in step]
+    assert shuffled and all("partial_" in step for step in shuffled)
+    assert not any("metadata" in step for step in steps)
 
 
 def test_monthly_counts_read_only_the_time(spark, data_dir):
