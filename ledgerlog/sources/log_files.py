@@ -89,21 +89,27 @@ def _is_wanted(options: ReadOptions) -> Column:
     return name.rlike(rf"\A{fnmatch.translate(options.name_filter)}\z")
 
 
-def _read(files: DataFrame, options: ReadOptions, salvage: bool) -> DataFrame:
-    unpack = Unpacker(options.piece_chars, options.accept_plain, salvage)
-    schema = from_arrow_schema(PIECES)
-    wanted = files.where(_is_wanted(options))
+def _text_pieces(files: DataFrame, unpack: Unpacker, large_file_bytes: int) -> DataFrame:
+    """Unpack the files: small ones where they were read, large ones as a stream of pieces."""
+    is_streamed = F.col("size_bytes") > large_file_bytes
+    to_stream = files
     if "content" not in files.columns:
         # A bare list of files is small, and says nothing of the work that its rows stand for.
-        wanted = wanted.repartition(shuffle_partitions(files.sparkSession), "source_file")
-    is_large = F.col("size_bytes") > options.large_file_bytes
-    small, large = wanted.where(~is_large), wanted.where(is_large)
-    if "uri" in files.columns:
-        large = large.drop("content")
-    # One task has to inflate a gzip file, but the far costlier parsing can be shared out.
-    pieces = small.mapInArrow(unpack, schema).unionByName(
-        large.mapInArrow(unpack, schema).repartition("source_file", "records_before")
-    )
+        files = to_stream = files.repartition(shuffle_partitions(files.sparkSession), "source_file")
+    elif "uri" in files.columns:
+        # Hadoop cannot open a local file with a colon in its name, so that is streamed too.
+        is_streamed |= F.col("uri").rlike(r"\Afile:.*:[^/]*\z")
+        to_stream = files.drop("content")
+    schema = from_arrow_schema(PIECES)
+    whole = files.where(~is_streamed).mapInArrow(unpack, schema)
+    streamed = to_stream.where(is_streamed).mapInArrow(unpack, schema)
+    # One task has to inflate a gzip file, but the costlier parsing can be shared out.
+    return whole.unionByName(streamed.repartition("source_file", "records_before"))
+
+
+def _read(files: DataFrame, options: ReadOptions, salvage: bool) -> DataFrame:
+    unpack = Unpacker(options.piece_chars, options.accept_plain, salvage)
+    pieces = _text_pieces(files.where(_is_wanted(options)), unpack, options.large_file_bytes)
     return (
         parse_headers(split_records(pieces, keep_empty=True), options.header_pattern)
         .withColumn("record_no", F.col("records_before") + F.col("record_no"))
@@ -159,8 +165,9 @@ def file_status_after(files: DataFrame, records: DataFrame, options: ReadOptions
 
 
 def unreadable_files(scanned: DataFrame) -> DataFrame:
-    """The files that a ``scan`` had to skip, with their faults."""
-    return scanned.where(F.isnotnull("fault")).select("source_file", "fault", "detail")
+    """The files that a ``scan`` had to skip, in the order of their paths, with their faults."""
+    skipped = scanned.where(F.isnotnull("fault"))
+    return skipped.select("source_file", "fault", "detail").orderBy("source_file")
 
 
 def salvage_records(files: DataFrame, options: ReadOptions = GZIP_ONLY) -> DataFrame:

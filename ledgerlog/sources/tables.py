@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlog.filesystem import literal_path
+from ledgerlog.filesystem import exists, literal_path
 from ledgerlog.schemas import INPUT_TABLES
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, *, as_stored: bool = False
 ) -> DataFrame:
-    """Read a table with its declared schema or, with ``as_stored``, with the one its files have."""
+    """Read a table with its declared schema or, with ``as_stored``, with the one its files have.
+
+    Raises:
+        FileNotFoundError: If the data folder does not have the table.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    if not exists(spark, path):
+        raise FileNotFoundError(f"The table {name} does not exist: {path}")
     reader = spark.read if as_stored else spark.read.schema(INPUT_TABLES[name])
-    return reader.parquet(literal_path(f"{data_dir}/{name}.parquet"))
+    return reader.parquet(literal_path(path))
 
 
 def watch_table(

@@ -199,6 +199,7 @@ class OddTables:
             "export-3/day [$LATEST]1/0.gz": packed[1] * 2,
             f"export-3/a+b %20{{c}}#?{SALAD}/*.gz": packed[2],
             "top.gz": packed[3],
+            "export-4/T10:00/10:05.gz": packed[4],
             "bad/truncated.gz": packed[0][:-400],
             "bad/checksum.gz": packed[1][:-8] + bytes(4) + packed[1][-4:],
             "bad/plain.gz": texts[1].encode(),
