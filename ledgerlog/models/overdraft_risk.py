@@ -11,73 +11,79 @@ from ledgerlog.operators.ledger import HISTORY_ORDER
 from ledgerlog.workspace import checkpoint
 
 LABEL = "overdrawn_next_month"
-FEATURES = (
-    "activity",
-    "failed_share",
-    "overdrawn_share",
-    "past_failed_share",
-    "past_overdrawn_share",
-    "ever_overdrawn",
-    "closing_cushion",
-    "lowest_cushion",
-    "closing_gap",
-    "idle_days",
-)
 
+# Shares count this many uneventful transactions extra, so that one event is not taken for a habit.
+_PRIOR_TRANSACTIONS = 3
 
-def overdraft_cases(history: DataFrame) -> DataFrame:
-    """A row per user and month that the user ended not overdrawn, with label and ``FEATURES``.
 
-    The ledger's last month has no cases, since nothing is known of the month after. Features use
-    only rows up to the month's end. Balances are measured in the user's average amounts, which
-    makes currencies comparable.
-    """
-    gap = money.balance_gap()
+def _user_months(history: DataFrame) -> DataFrame:
+    gap, balance = money.balance_gap(), money.lowest_balance()
     dated_gap = F.when(gap.isNotNull(), F.struct(*HISTORY_ORDER, gap.alias("gap")))
-    months = checkpoint(
-        history.groupBy("user_id", utc.month_start("timestamp").alias("month")).agg(
-            F.count("*").alias("transactions"),
-            F.count_if("failed").alias("failed"),
-            F.count_if(money.is_overdrawn()).alias("overdrawn"),
-            F.sum(F.abs("amount")).alias("turnover"),
-            F.min(money.lowest_balance()).alias("lowest"),
-            F.max(F.struct(*HISTORY_ORDER, money.lowest_balance().alias("balance"))).alias("last"),
-            F.max(dated_gap)["gap"].alias("gap"),
-        )
+    return history.groupBy("user_id", utc.month_start("timestamp").alias("month")).agg(
+        F.count("*").alias("transactions"),
+        F.count_if("failed").alias("failed"),
+        F.count_if(money.is_overdrawn()).alias("overdrawn"),
+        F.count_if(F.col("type") == money.CREDIT).alias("credits"),
+        F.sum(F.abs("amount")).alias("turnover"),
+        F.min(balance).alias("lowest"),
+        F.max(F.struct(*HISTORY_ORDER, balance.alias("balance"))).alias("last"),
+        F.max(dated_gap)["gap"].alias("gap"),
     )
+
+
+def _features() -> dict[str, Column]:
+    """What is known of a user at a month's end, from that month and the ones before.
+
+    Balances are measured in the user's average amounts, which makes currencies comparable.
+    """
     so_far = Window.partitionBy("user_id").orderBy("month")
-    past = {name: F.sum(name).over(so_far) for name in ("transactions", "failed", "overdrawn")}
-    usual_amount = F.sum("turnover").over(so_far).cast("double") / past["transactions"]
-
-    def in_usual_amounts(name: str) -> Column:
-        return money.signed_log(F.try_divide(F.col(name).cast("double"), usual_amount))
-
-    next_overdrawn_month = F.lead(F.when(F.col("overdrawn") > 0, F.col("month"))).over(so_far)
-    described = months.withColumns(
-        {
-            LABEL: next_overdrawn_month.eqNullSafe(F.add_months("month", 1)),
-            "activity": F.log("transactions"),
-            "failed_share": F.col("failed") / F.col("transactions"),
-            "overdrawn_share": F.col("overdrawn") / F.col("transactions"),
-            "past_failed_share": past["failed"] / (past["transactions"] + 3),
-            "past_overdrawn_share": past["overdrawn"] / (past["transactions"] + 3),
-            "ever_overdrawn": past["overdrawn"] > 0,
-            "closing_cushion": in_usual_amounts("last.balance"),
-            "lowest_cushion": in_usual_amounts("lowest"),
-            "closing_gap": in_usual_amounts("gap"),
-            "idle_days": F.date_diff(F.last_day("month"), utc.day("last.timestamp")),
-        }
-    )
+    transactions_so_far = F.sum("transactions").over(so_far)
+    turnover_so_far = F.sum("turnover").over(so_far).cast("double")
+    usual_amount = turnover_so_far / transactions_so_far
+    usual_turnover = turnover_so_far / F.count("*").over(so_far)
+
+    def share_so_far(name: str) -> Column:
+        return F.sum(name).over(so_far) / (transactions_so_far + _PRIOR_TRANSACTIONS)
+
+    def scaled(amount: Column, unit: Column = usual_amount) -> Column:
+        return money.signed_log(F.try_divide(amount.cast("double"), unit))
+
+    return {
+        "activity": F.log("transactions"),
+        "idle_days": F.date_diff(F.last_day("month"), utc.day("last.timestamp")),
+        "failed_share": F.col("failed") / F.col("transactions"),
+        "overdrawn_share": F.col("overdrawn") / F.col("transactions"),
+        "failed_share_so_far": share_so_far("failed"),
+        "overdrawn_share_so_far": share_so_far("overdrawn"),
+        "credit_share_so_far": share_so_far("credits"),
+        "ever_overdrawn": share_so_far("overdrawn") > 0,
+        "closing_cushion": scaled(F.col("last.balance")),
+        "lowest_cushion": scaled(F.col("lowest")),
+        "months_covered": scaled(F.col("last.balance"), usual_turnover),
+        "closing_gap": scaled(F.col("gap")),
+        "payment_side_shortfall": scaled(F.greatest(-F.col("gap"), F.lit(0))),
+    }
+
+
+def overdraft_cases(history: DataFrame) -> DataFrame:
+    """A row per user and month that the user ended not overdrawn, with its label and features.
+
+    The ledger's last month has no cases, since nothing is known of the month after.
+    """
+    months, features = checkpoint(_user_months(history)), _features()
+    overdrawn_month = F.when(F.col("overdrawn") > 0, F.col("month"))
+    following = F.lead(overdrawn_month).over(Window.partitionBy("user_id").orderBy("month"))
     return (
-        described.where(F.zeroifnull("last.balance") >= 0)
+        months.withColumns({LABEL: following.eqNullSafe(F.add_months("month", 1)), **features})
+        .where(F.zeroifnull("last.balance") >= 0)
         .where(F.col("month") < months.agg(F.max("month")).scalar())
-        .select("user_id", "month", LABEL, *FEATURES)
+        .select("user_id", "month", LABEL, *features)
     )
 
 
 def predict_overdraft_risk(history: DataFrame, train_before: date, model_dir: str) -> DataFrame:
     """Learn from the months that start before a date, and give the risk for the later cases."""
-    classifier = Classifier(FEATURES, LABEL, model_dir)
+    classifier = Classifier([*_features()], LABEL, model_dir)
     scored = classifier.train_and_test(overdraft_cases(history), F.col("month") < train_before)
     return scored.select(
         "user_id", utc.month_label("month").alias("month"), LABEL, F.col("score").alias("risk")
