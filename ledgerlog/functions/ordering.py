@@ -10,7 +10,5 @@ from pyspark.sql import functions as F
 
 def nulls_last(*names: str) -> Column:
     """A struct that sorts by the named columns, nulls last, and holds each under its name."""
-    fields = []
-    for name in names:
-        fields += [F.isnull(name).alias(f"{name}_is_null"), F.col(name)]
-    return F.struct(*fields)
+    fields = (f"`{name}` IS NULL AS `{name}_is_null`, `{name}`" for name in names)
+    return F.expr(f"struct({', '.join(fields)})")

@@ -16,6 +16,7 @@ from ledgerlog.functions.log_format import STANDARD_HEADER
 from ledgerlog.operators.records import RECORD_COLUMNS, parse_headers, split_records
 from ledgerlog.session import shuffle_partitions
 from ledgerlog.sources.unpacking import PIECES, Unpacker
+from ledgerlog.workspace import checkpoint
 
 _MIB = 1024 * 1024
 
@@ -159,9 +160,10 @@ def file_status(scanned: DataFrame) -> DataFrame:
 def file_status_after(files: DataFrame, records: DataFrame, options: ReadOptions) -> DataFrame:
     """``file_status`` once the files' records are stored: only those without any are reopened."""
     spans = records.groupBy("source_file").agg(*_record_span(), F.lit("read").alias("status"))
-    were_read = files.select("source_file", "size_bytes").join(spans, "source_file")
-    others = file_status(scan(files.join(spans, "source_file", "anti"), options))
-    return others.unionByName(were_read, allowMissingColumns=True)
+    counted = checkpoint(files.join(spans, "source_file", "left"))
+    were_read = counted.where(F.isnotnull("status")).select("size_bytes", *spans.columns)
+    others = counted.where(F.isnull("status")).select(*files.columns)
+    return file_status(scan(others, options)).unionByName(were_read, allowMissingColumns=True)
 
 
 def unreadable_files(scanned: DataFrame) -> DataFrame:

@@ -25,6 +25,10 @@ def dicts_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets; floats may differ in their last digits."""
     surplus, missing = Counter(actual), Counter(expected)
@@ -56,9 +60,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Same column names, types and rows as DuckDB's answer."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """Same column names, types and rows as DuckDB's answer. Returns the number of rows."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(_tuples(actual), _tuples(expected))
+    return actual.num_rows

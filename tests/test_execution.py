@@ -9,10 +9,7 @@ import pytest
 from ledgerlog import workspace
 from ledgerlog.queries import errors, logs, losses
 from ledgerlog.queries.inputs import Inputs
-
-
-def plan(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.support.compare import physical_plan
 
 
 @pytest.mark.parametrize(
@@ -25,23 +22,25 @@ def plan(frame) -> str:
     ],
 )
 def test_parsing_stays_in_the_jvm_and_shuffles_nothing(spark, data_dir, query):
-    assert not re.search("Exchange|Python|Arrow", plan(query(spark, data_dir)))
+    assert not re.search("Exchange|Python|Arrow", physical_plan(query(spark, data_dir)))
 
 
 def test_the_report_aggregates_before_every_shuffle(spark, data_dir):
-    steps = plan(Inputs(spark, data_dir).report).splitlines()
+    steps = physical_plan(Inputs(spark, data_dir).report).splitlines()
     shuffled = [below for step, below in pairwise(steps) if "Exchange hashpartitioning" in step]
     assert shuffled and all("partial_" in step for step in shuffled)
     assert not any("metadata" in step for step in steps)
 
 
 def test_monthly_counts_read_only_the_time(spark, data_dir):
-    counts = plan(errors.errors_over_time(spark, data_dir))
+    counts = physical_plan(errors.errors_over_time(spark, data_dir))
     assert "PushedFilters: [IsNotNull(time)], ReadSchema: struct<time:timestamp>" in counts
 
 
 def test_top_users_are_cut_before_the_shuffle(spark, data_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan(losses.top_loss_users(spark, data_dir)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", physical_plan(losses.top_loss_users(spark, data_dir))
+    )
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

@@ -10,7 +10,7 @@ from ledgerlog.operators.graphs import connected_components, trace_to_roots
 from ledgerlog.operators.lookup import lookup
 from ledgerlog.operators.running import with_position, with_running
 from ledgerlog.session import using_settings
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -52,8 +52,10 @@ def test_running_columns_equal_plain_windows(spark, skewed, slices):
     assert largest_share(result) < 2 / slices
 
 
-def test_positions_spread_a_flood_of_equal_rows(skewed):
-    numbered = with_position(skewed.select("key"), ["key"], "position")
+def test_positions_spread_a_flood_of_equal_rows(spark, skewed):
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_position(skewed.select("key"), ["key"], "position")
+    assert largest_share(numbered) < 0.25
     positions, keys = zip(*sorted(rows_of(numbered)))
     assert positions == tuple(range(1, 40_001))
     assert list(keys) == sorted(keys, key=lambda key: key or "")
@@ -70,7 +72,7 @@ def test_lookup_lets_spark_split_the_hot_key(spark, skewed):
         sizes = skewed.groupBy("key").agg(F.count("*").alias("size"))
         joined = lookup(skewed, sizes, ["key"]).groupBy("key").agg(F.max("size"), F.sum("id"))
         assert ("hot", 20_000) in [row[:2] for row in joined.collect()]
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in physical_plan(joined)
 
 
 def test_components_of_long_chains_hubs_and_cycles(spark):

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state gives what DuckDB gives."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -26,7 +27,13 @@ from ledgerlog.queries import (
     subscribers_sql,
 )
 from ledgerlog.queries.inputs import Inputs
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    run_sql,
+)
 
 STATEMENTS = {
     logs.split_log_records: logs_sql.SPLIT_RECORDS,
@@ -96,11 +103,14 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, any_dir):
+def comparisons(request, spark, any_dir, empty_dir):
     """The selected queries' comparisons, run side by side since small jobs mostly wait."""
 
     def compare(query):
-        assert_matches_sql(query(spark, any_dir), STATEMENTS[query], any_dir)
+        result = query(spark, any_dir)
+        compared = assert_matches_sql(result, STATEMENTS[query], any_dir)
+        assert (compared == 0) == (any_dir == empty_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
     tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
     selected = dict.fromkeys(item.callspec.params["query"] for item in tests)
