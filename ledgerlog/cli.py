@@ -45,6 +45,7 @@ def _store(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Parse a logs folder into record, transaction and error tables that are split by date."""
     scanned = log_files.scan(log_files.folder_files(spark, arguments.logs_dir), _reading(arguments))
     ParsedLogs(spark, arguments.output_dir).replace(log_files.records_of(scanned))
+    write_report(log_files.unreadable_files(scanned), arguments.output_dir, "unreadable_files")
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -95,7 +95,7 @@ def run_audit(
 def _read_findings(
     spark: SparkSession, logs_dir: str, reading: log_files.ReadOptions, signed: bool
 ) -> DataFrame:
-    """The one pass over the logs. Besides the findings it keeps a row for each file read or not."""
+    """The one pass over the logs. It also keeps one row for each file that it read or skipped."""
     scanned = log_files.scan(log_files.folder_files(spark, logs_dir), reading)
     stands_for_file = F.isnotnull("fault") | (F.col("record_no") == 1)
     about_file = ("source_file", "record_no", "fault", "detail")

@@ -8,7 +8,7 @@ from ledgerlog.queries.inputs_sql import (
     SYNC_ERRORS,
     day,
 )
-from ledgerlog.queries.logs_sql import PARSED_RECORDS
+from ledgerlog.queries.logs_sql import PARSED_RECORDS, SIGNED_TRANSACTIONS
 from ledgerlog.queries.losses_sql import BALANCE_SYNC_REPORT, report_of
 
 EXPORTED_REPORT = f"""
@@ -54,6 +54,22 @@ SELECT {day("time")} AS day, count(*) AS record_count,
 FROM ({PARSED_RECORDS}) GROUP BY ALL
 """
 
+# SQL cannot open the archives, so this expects ``log_records`` to hold their records.
+MERGED_DELIVERIES = f"""
+SELECT id, timestamp, request_id, user_id, currency, amount, payment_balance, new_balance,
+    CASE WHEN batch = 0 THEN 'kept' WHEN min(batch) OVER (PARTITION BY id) = 0 THEN 'updated'
+        ELSE 'inserted' END AS outcome
+FROM (
+    SELECT *, 0 AS batch FROM payment_transactions
+    UNION ALL BY NAME SELECT *, 1 AS batch FROM ({SIGNED_TRANSACTIONS})
+)
+WHERE id <> '' AND timestamp IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY timestamp DESC, batch, request_id, user_id, currency, amount,
+        payment_balance, new_balance
+) = 1
+"""
+
 
 def _report_before(time: str) -> str:
     loaded = f"loaded_at < TIMESTAMPTZ '{time}'"

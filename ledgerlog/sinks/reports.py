@@ -64,7 +64,8 @@ def export_report(
 ) -> DataFrame:
     """Write a report once per format, as ``name.csv`` and so on, replacing an earlier export.
 
-    Returns what the files hold, each row with its ``file_format``.
+    Returns what the files hold, each row with its ``file_format``. The report is computed for
+    each format, so checkpoint a costly one first.
     """
 
     def export(file_format: str) -> DataFrame:

@@ -36,14 +36,14 @@ class ReadOptions:
         name_filter: A case-sensitive glob for the file's name. Other files are ignored.
         accept_plain: Read files that are not gzipped as plain text, instead of skipping them.
         header_pattern: The pattern for a record's first line; see ``parse_headers``.
-        large_file_bytes: A file above this size is streamed, and parsed by many tasks.
+        large_file_bytes: A file above this size is streamed from storage, not loaded whole.
         piece_chars: The length of the pieces in which long texts are passed on.
     """
 
     name_filter: str = "*.gz"
     accept_plain: bool = False
     header_pattern: str = STANDARD_HEADER
-    large_file_bytes: int = 64 * _MIB
+    large_file_bytes: int = 32 * _MIB
     piece_chars: int = 4 * _MIB
 
 
@@ -90,22 +90,29 @@ def _is_wanted(options: ReadOptions) -> Column:
     return name.rlike(rf"\A{fnmatch.translate(options.name_filter)}\z")
 
 
-def _text_pieces(files: DataFrame, unpack: Unpacker, large_file_bytes: int) -> DataFrame:
-    """Unpack the files: small ones where they were read, large ones as a stream of pieces."""
-    is_streamed = F.col("size_bytes") > large_file_bytes
-    to_stream = files
-    if "content" not in files.columns:
-        # A bare list of files is small, and says nothing of the work that its rows stand for.
-        files = to_stream = files.repartition(shuffle_partitions(files.sparkSession), "source_file")
-    elif "uri" in files.columns:
+def _text_pieces(files: DataFrame, unpacker: Unpacker, large_file_bytes: int) -> DataFrame:
+    """Unpack the files. Text is shuffled only for a file that would otherwise hold up the job."""
+
+    def unpack(some_files: DataFrame) -> DataFrame:
+        if "content" not in files.columns:
+            # A bare list of files is small, and says nothing of the work that its rows stand for.
+            some_files = some_files.repartition(shuffle_partitions(spark), "source_file")
+        return some_files.mapInArrow(unpacker, from_arrow_schema(PIECES))
+
+    spark, size = files.sparkSession, F.col("size_bytes")
+    is_streamed, unread = size > large_file_bytes, files
+    if "uri" in files.columns:
         # Hadoop cannot open a local file with a colon in its name, so that is streamed too.
         is_streamed |= F.col("uri").rlike(r"\Afile:.*:[^/]*\z")
-        to_stream = files.drop("content")
-    schema = from_arrow_schema(PIECES)
-    whole = files.where(~is_streamed).mapInArrow(unpack, schema)
-    streamed = to_stream.where(is_streamed).mapInArrow(unpack, schema)
+        unread = files.drop("content")
+    pieces, streamed = unpack(files.where(~is_streamed)), unread.where(is_streamed)
+    (streamed_bytes,) = streamed.agg(F.sum(size)).first()
+    if streamed_bytes is None:
+        return pieces
     # One task has to inflate a gzip file, but the costlier parsing can be shared out.
-    return whole.unionByName(streamed.repartition("source_file", "records_before"))
+    is_outsized = size > streamed_bytes / spark.sparkContext.defaultParallelism
+    shared_out = unpack(streamed.where(is_outsized)).repartition("source_file", "records_before")
+    return pieces.unionByName(unpack(streamed.where(~is_outsized))).unionByName(shared_out)
 
 
 def _read(files: DataFrame, options: ReadOptions, salvage: bool) -> DataFrame:
@@ -167,9 +174,9 @@ def file_status_after(files: DataFrame, records: DataFrame, options: ReadOptions
 
 
 def unreadable_files(scanned: DataFrame) -> DataFrame:
-    """The files that a ``scan`` had to skip, in the order of their paths, with their faults."""
+    """The files that a ``scan`` had to skip, with their faults, gathered into few partitions."""
     skipped = scanned.where(F.isnotnull("fault"))
-    return skipped.select("source_file", "fault", "detail").orderBy("source_file")
+    return skipped.select("source_file", "fault", "detail").hint("rebalance", "source_file")
 
 
 def salvage_records(files: DataFrame, options: ReadOptions = GZIP_ONLY) -> DataFrame:

@@ -60,6 +60,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return _tuples(run_sql(sql, data_dir))
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
     """Same column names, types and rows as DuckDB's answer. Returns the number of rows."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)

@@ -22,9 +22,8 @@ SALAD = "\N{GREEN SALAD}"
 WIDE_A = "\N{FULLWIDTH LATIN CAPITAL LETTER A}"
 BOLD_A = "\N{MATHEMATICAL BOLD CAPITAL A}"
 
-USERS = ["hot"] * 8 + [f"u{n}" for n in range(9)] + [
-    "U1", " u1", 'a,"b"\nc', SALAD, WIDE_A, "", None
-]
+USERS = ["hot"] * 8 + [f"u{n}" for n in range(9)]
+USERS += ["U1", " u1", 'a,"b"\nc', SALAD, WIDE_A, "", None]
 TYPES = ["DEBIT"] * 4 + ["CREDIT", "CREDIT", "debit", "HOLD", "", None]
 ACTIONS = ["ORDER_CHARGE"] * 4 + ["REFUND", "ORDER_CHARGE ", SALAD, WIDE_A, "", None]
 CURRENCIES = ["AED"] * 3 + ["OMR", "aed", "AED\n", "0", "", None]
@@ -150,9 +149,8 @@ class OddTables:
 
     def error(self) -> tuple:
         time, loaded_at = self.times()
-        return time, self.request(), self.pick(
-            [self.sync_message()] * 3 + [self.pick(CHATTER)]
-        ), loaded_at
+        message = self.pick([self.sync_message()] * 3 + [self.pick(CHATTER)])
+        return time, self.request(), message, loaded_at
 
     def payload(self) -> str:
         texts = {"id": ["t1", "t2", "t3", ""], "type": TYPES, "action": ACTIONS, "userId": USERS}

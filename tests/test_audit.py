@@ -52,6 +52,10 @@ def audit(spark, logs, **options) -> dict[str, list[tuple]]:
     return {name: sorted(rows_of(report)) for name, report in reports.items()}
 
 
+def run(*arguments) -> int:
+    return cli.main([*map(str, arguments)])
+
+
 def csv_rows(folder) -> list[list[str]]:
     """The data rows of a report's files, in the order a reader would meet them."""
     parts = sorted(folder.glob("part-*.csv"))
@@ -103,9 +107,7 @@ def test_records_without_findings_give_four_empty_reports(spark, tmp_path):
 
 def test_command_line_writes_ordered_csv(spark, logs, tmp_path):
     output = tmp_path / "output"
-    assert cli.main(
-        ["audit", "--logs-dir", str(logs), "--output-dir", str(output), "--same-user"]
-    ) == 0
+    assert run("audit", "--logs-dir", logs, "--output-dir", output, "--same-user") == 0
     assert csv_rows(output / "top_error_reasons") == [
         ["DELIVERY", "3"], ["TOP_UP", "2"], ["REFUND", "1"]
     ]
@@ -118,7 +120,7 @@ def test_command_line_writes_ordered_csv(spark, logs, tmp_path):
 @pytest.mark.parametrize("command", ["store", "ingest"])
 def test_command_line_stores_tables(spark, logs, tmp_path, command):
     output = tmp_path / "output"
-    assert cli.main([command, "--logs-dir", str(logs), "--output-dir", str(output)]) == 0
+    assert run(command, "--logs-dir", logs, "--output-dir", output) == 0
     counts = [
         spark.read.parquet(str(output / name)).count()
         for name in ("records", "transactions", "errors")
@@ -127,13 +129,11 @@ def test_command_line_stores_tables(spark, logs, tmp_path, command):
 
 
 def test_command_line_runs_named_queries(spark, data_dir, tmp_path):
-    assert cli.main(
-        ["query", "errors_over_time", "--data-dir", data_dir, "--output-dir", str(tmp_path)]
-    ) == 0
+    assert run("query", "errors_over_time", "--data-dir", data_dir, "--output-dir", tmp_path) == 0
     assert csv_rows(tmp_path / "errors_over_time")
 
 
 def test_command_line_reports_a_missing_folder(spark, tmp_path, caplog):
     missing = str(tmp_path / "missing")
-    assert cli.main(["audit", "--logs-dir", missing, "--output-dir", str(tmp_path)]) == 1
+    assert run("audit", "--logs-dir", missing, "--output-dir", tmp_path) == 1
     assert f"The logs folder does not exist: {missing}" in caplog.text

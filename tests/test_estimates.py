@@ -1,6 +1,6 @@
 """Sketches against exact counts, and models against held-out rows."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from ledgerlog.models import anomalies, forecast, overdraft_risk, sync_failure, templates
 from ledgerlog.models.classifier import quality
 from ledgerlog.operators import sketches
-from ledgerlog.queries import estimates, inputs_sql
+from ledgerlog.queries import estimates, estimates_sql, inputs_sql
 from ledgerlog.queries.catalog import all_queries
 from ledgerlog.queries.inputs import Inputs
-from tests.support.compare import assert_matches_sql, assert_same_rows, dicts_of, rows_of, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, dicts_of, rows_of, sql_rows
 from tests.support.rows import at, table
 
 
@@ -43,44 +43,25 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
 
 
 def test_distinct_counts_are_close(spark, filled_dir):
-    exact = run_sql(
-        f"""
-        SELECT coalesce(day::VARCHAR, month, 'all') AS period, count(*) AS errors,
-            count(DISTINCT user_id) AS users, count(DISTINCT request_id) AS requests
-        FROM (SELECT *, time::DATE AS day, strftime(time, '%Y-%m') AS month
-            FROM ({inputs_sql.SIGNED_SYNC_ERRORS}) WHERE time IS NOT NULL)
-        GROUP BY ROLLUP (month, day)
-        """,
-        filled_dir,
-    ).to_pylist()
-    estimated = {
-        row[1]: row[2:] for row in rows_of(estimates.approx_affected_users(spark, filled_dir))
-    }
+    exact = {period: rest for period, *rest in sql_rows(estimates_sql.AFFECTED_USERS, filled_dir)}
+    estimated = rows_of(estimates.approx_affected_users(spark, filled_dir))
     assert len(estimated) == len(exact)
-    for row in exact:
-        errors, *distinct = estimated[row["period"]]
-        assert errors == row["errors"]
-        assert distinct == pytest.approx([row["users"], row["requests"]], rel=0.05, abs=2)
+    for grain, period, errors, *distinct in estimated:
+        assert grain == {10: "day", 7: "month", 3: "all"}[len(period)]
+        assert errors == exact[period][0]
+        assert distinct == pytest.approx(exact[period][1:], rel=0.05, abs=2)
 
 
 def test_gap_quantiles_are_real_gaps_near_their_rank(spark, filled_dir):
-    groups = defaultdict(list)
-    for row in run_sql(
-        f"FROM ({inputs_sql.HISTORY}) WHERE payment_balance <> new_balance", filled_dir
-    ).to_pylist():
-        currency = "0" if row["currency"] is None else row["currency"]
-        groups[currency, row["month"]].append(abs(row["payment_balance"] - row["new_balance"]))
+    groups = {row[:2]: row[2] for row in sql_rows(estimates_sql.SORTED_GAPS, filled_dir)}
     estimated = rows_of(estimates.approx_gap_quantiles(spark, filled_dir))
     assert len(estimated) == len(groups)
     for currency, month, count, *quantiles, widest in estimated:
-        gaps = sorted(groups[currency, month])
+        gaps = groups[currency, month]
         assert (count, widest) == (len(gaps), gaps[-1])
-        for share, gap in zip((0.5, 0.9, 0.99), quantiles):
-            assert gap in [
-                each
-                for rank, each in enumerate(gaps, 1)
-                if abs(rank - share * count) <= 0.005 * count + 1
-            ]
+        for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
+            ranks = [rank for rank, gap in enumerate(gaps, start=1) if gap == estimate]
+            assert any(abs(rank - share * count) <= 0.005 * count + 1 for rank in ranks)
 
 
 def assert_frequent_users(found: list[tuple], counts: Counter) -> None:
@@ -93,7 +74,7 @@ def assert_frequent_users(found: list[tuple], counts: Counter) -> None:
 
 
 def test_frequent_users(spark, filled_dir):
-    counts = Counter(run_sql(inputs_sql.SIGNED_SYNC_ERRORS, filled_dir)["user_id"].to_pylist())
+    counts = Counter(user for _, user, *_ in sql_rows(inputs_sql.SIGNED_SYNC_ERRORS, filled_dir))
     assert_frequent_users(rows_of(estimates.approx_frequent_error_users(spark, filled_dir)), counts)
 
 
@@ -108,17 +89,13 @@ def test_frequent_users_among_far_more_users_than_counters(spark):
 
 def test_sync_failures_are_predicted_well_and_repeatably(spark, large_dir):
     scored = estimates.predict_sync_failure(spark, large_dir)
-    held_out = f"""
-    SELECT id, has_failed AS failed FROM ({inputs_sql.HISTORY}) WHERE day >= '2024-06-01'
-    """
-    assert_matches_sql(scored.drop("score"), held_out, large_dir)
+    assert_matches_sql(scored.drop("score"), estimates_sql.HELD_OUT_TRANSACTIONS, large_dir)
     rows = scored.toArrow().to_pandas()
     reached = area_under_roc(rows.failed, rows.score)
     assert rows.score.between(0, 1).all() and reached >= 0.68
     assert rows_of(quality(scored, "failed"), "area_under_roc") == [(pytest.approx(reached),)]
-    assert sorted(
-        rows_of(estimates.predict_sync_failure(spark, large_dir))
-    ) == sorted(rows_of(scored))
+    again = estimates.predict_sync_failure(spark, large_dir)
+    assert sorted(rows_of(again)) == sorted(rows_of(scored))
 
 
 def test_failure_features_see_nothing_of_their_own_request_or_the_future(spark, odd_dir):
@@ -126,13 +103,9 @@ def test_failure_features_see_nothing_of_their_own_request_or_the_future(spark,
     cutoff = at("05-01")
 
     def features(changed, shown):
+        balance = F.when(changed, F.col("new_balance")).otherwise(F.col("payment_balance"))
         tampered = history.withColumns(
-            {
-                "failed": F.col("failed") != changed,
-                "payment_balance": F.when(
-                    changed, F.col("new_balance")
-                ).otherwise(F.col("payment_balance")),
-            }
+            {"failed": F.col("failed") != changed, "payment_balance": balance}
         )
         cases = sync_failure.failure_cases(tampered).join(history.where(shown), "id", "semi")
         return rows_of(cases, "id", *sync_failure.FEATURES)
@@ -145,17 +118,7 @@ def test_failure_features_see_nothing_of_their_own_request_or_the_future(spark,
 
 def test_overdraft_risk_cases_and_labels(spark, filled_dir, large_dir):
     scored = estimates.predict_overdraft_risk(spark, filled_dir)
-    cases = f"""
-    WITH history AS ({inputs_sql.HISTORY})
-    SELECT user_id, month, EXISTS (
-        SELECT 1 FROM history later WHERE later.user_id = h.user_id AND later.is_overdrawn
-            AND date_diff('month', h.day, later.day) = 1
-    ) AS overdrawn_next_month
-    FROM history h WHERE month >= '2024-05' AND month < (SELECT max(month) FROM history)
-    QUALIFY row_number() OVER (PARTITION BY user_id, month ORDER BY timestamp DESC, id DESC) = 1
-        AND NOT is_overdrawn
-    """
-    assert_matches_sql(scored.drop("risk"), cases, filled_dir)
+    assert_matches_sql(scored.drop("risk"), estimates_sql.HELD_OUT_RISK_CASES, filled_dir)
     rows = scored.toArrow().to_pandas()
     assert rows.risk.between(0, 1).all()
     if filled_dir == large_dir:
@@ -174,13 +137,7 @@ def test_risk_features_see_nothing_after_their_month(spark, data_dir):
 
 def test_segments_are_tight_and_stable(spark, data_dir):
     users = estimates.segment_subscribers(spark, data_dir)
-    behaviour = f"""
-    SELECT user_id, count(*) AS transactions,
-        count(*) FILTER (type = 'CREDIT') / count(*) AS credit_share,
-        avg(has_failed::INT) AS failed_share, avg(is_overdrawn::INT) AS overdrawn_share
-    FROM ({inputs_sql.HISTORY}) GROUP BY user_id
-    """
-    assert_matches_sql(users.drop("segment"), behaviour, data_dir)
+    assert_matches_sql(users.drop("segment"), estimates_sql.SUBSCRIBER_BEHAVIOUR, data_dir)
     rows = users.toArrow().to_pandas()
     points = rows.filter(like="_share").assign(size=np.log(rows.transactions))
     points = (points - points.mean()) / points.std(ddof=0)
@@ -194,11 +151,7 @@ def test_segments_are_tight_and_stable(spark, data_dir):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecast_beats_the_week_before(spark, data_root, scale):
     folder = str(data_root / scale)
-    counts = Counter(
-        run_sql(
-            "SELECT time::DATE AS day FROM error_records", folder
-        )["day"].drop_null().to_pylist()
-    )
+    counts = Counter(dict(sql_rows(estimates_sql.DAILY_ERRORS, folder)))
     rows = sorted(rows_of(estimates.forecast_daily_errors(spark, folder)))
     days = [day.date() for day in pd.date_range("2024-06-01", max(counts))]
     assert [row[:2] for row in rows] == [(day, counts[day]) for day in days]

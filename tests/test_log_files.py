@@ -5,11 +5,13 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlog.operators.exports import drop_repeated_exports
 from ledgerlog.operators.records import RECORD_COLUMNS
 from ledgerlog.plans.ingest import ingest_folder
 from ledgerlog.queries import logs
+from ledgerlog.session import using_settings
 from ledgerlog.sources import log_files
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
@@ -35,6 +37,15 @@ def test_a_folder_with_awkward_names_reads_like_brute_force(spark, odd_dir, tmp_
     )
 
 
+def test_an_outsized_file_is_parsed_by_many_tasks(spark, tmp_path):
+    put_file(tmp_path, "huge.gz", TEXT * 20)
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scanned = log_files.scan(log_files.folder_files(spark, str(tmp_path)), IN_PIECES)
+        numbers, tasks = zip(*rows_of(scanned.select("record_no", F.spark_partition_id())))
+    assert sorted(numbers) == list(range(1, 8_001))
+    assert max(Counter(tasks).values()) < 8_000 / 3
+
+
 def test_an_empty_folder_keeps_the_schema(spark, tmp_path):
     records = log_files.records_of(log_files.scan(log_files.folder_files(spark, str(tmp_path))))
     assert (records.columns, records.count()) == (list(RECORD_COLUMNS), 0)

@@ -32,7 +32,7 @@ from tests.support.compare import (
     assert_same_rows,
     physical_plan,
     rows_of,
-    run_sql,
+    sql_rows,
 )
 
 STATEMENTS = {
@@ -131,7 +131,5 @@ def test_reports_written_together_equal_the_single_queries(spark, odd_dir, tmp_p
     statements = {query.__name__: sql for query, sql in STATEMENTS.items()}
     written = run_ledger_reports(inputs.transactions, inputs.errors, str(tmp_path), "csv")
     for name, report in written.items():
-        expected = run_sql(statements[name], odd_dir).to_pylist()
-        assert_same_rows(
-            rows_of(report), (tuple(map(as_written, row.values())) for row in expected)
-        )
+        expected = sql_rows(statements[name], odd_dir)
+        assert_same_rows(rows_of(report), (tuple(map(as_written, row)) for row in expected))

@@ -9,7 +9,7 @@ from ledgerlog.plans.log_store import LogStore
 from ledgerlog.plans.parsed_logs import ParsedLogs
 from ledgerlog.plans.quarantine import validate_and_quarantine
 from ledgerlog.plans.running_report import RunningReport
-from ledgerlog.queries import logs_sql, stores
+from ledgerlog.queries import stores, stores_sql
 from ledgerlog.sinks.batches import AppendTable, UpsertTable
 from ledgerlog.sources.tables import read_table
 from tests.support import brute_force
@@ -64,28 +64,13 @@ def test_parsed_logs_are_replaced_and_open_to_sql(spark, tmp_path):
     )
 
 
-def test_merged_deliveries_match_sql_over_brute_force_records(spark, data_dir, tmp_path):
+def test_merged_deliveries_match_sql_over_brute_force_records(spark, any_dir, tmp_path):
     tables = {
-        "log_records": brute_force.archived_records(data_dir),
-        "payment_transactions": rows_of(read_table(spark, data_dir, "payment_transactions")),
+        "log_records": brute_force.archived_records(any_dir),
+        "payment_transactions": rows_of(read_table(spark, any_dir, "payment_transactions")),
     }
-    sql = f"""
-    SELECT id, timestamp, request_id, user_id, currency, amount, payment_balance, new_balance,
-        CASE WHEN batch = 0 THEN 'kept' WHEN min(batch) OVER (PARTITION BY id) = 0 THEN 'updated'
-            ELSE 'inserted' END AS outcome
-    FROM (
-        SELECT *, 0 AS batch FROM payment_transactions
-        UNION ALL BY NAME SELECT *, 1 AS batch FROM ({logs_sql.SIGNED_TRANSACTIONS})
-    )
-    WHERE id <> '' AND timestamp IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY id ORDER BY timestamp DESC, batch, request_id, user_id, currency, amount,
-            payment_balance, new_balance
-    ) = 1
-    """
-    assert_matches_sql(
-        stores.merge_new_transactions(spark, data_dir), sql, write_tables(tmp_path, tables)
-    )
+    merged = stores.merge_new_transactions(spark, any_dir)
+    assert_matches_sql(merged, stores_sql.MERGED_DELIVERIES, write_tables(tmp_path, tables))
 
 
 def test_a_merge_takes_only_strictly_later_rows_and_takes_them_whole(spark, tmp_path):
