@@ -1,8 +1,10 @@
 """The command line."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -69,7 +71,10 @@ def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run named queries over a folder of tables and write each result as a report."""
     for name in arguments.names:
-        result = all_queries()[name](spark, arguments.data_dir)
+        query = all_queries()[name]
+        if "output_dir" in inspect.signature(query).parameters:
+            query = partial(query, output_dir=f"{arguments.output_dir}/{name}_files")
+        result = query(spark, arguments.data_dir)
         write_report(result, arguments.output_dir, name, file_format=arguments.format)
 
 

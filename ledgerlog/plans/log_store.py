@@ -56,8 +56,9 @@ class LogStore:
         files = checkpoint(listing.join(self.handled_files(), "source_file", "anti"))
         records = self.write_records(files, run_no, reading)
         extracts = (partial(self._write_extract, name, records, run_no) for name in self._extracts)
-        run_together(self._spark, *extracts)
-        self._tables["files"].write(log_files.file_status_after(files, records, reading), run_no)
+        account = partial(log_files.file_status_after, files, records, reading)
+        status, *_ = run_together(self._spark, account, *extracts)
+        self._tables["files"].write(status, run_no)
         return run_no
 
     def write_records(

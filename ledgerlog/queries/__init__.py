@@ -1,5 +1,8 @@
 """Ready-made queries. Each takes a session and a data folder and returns a DataFrame.
 
+Those that also write files, such as a model or a list of rejects, take an optional ``output_dir``.
+Without it they write to a new folder below ``spark.checkpoint.dir``.
+
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL, written without
 regard for scale. The tests hold the queries to it.
 """

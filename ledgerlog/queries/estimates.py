@@ -1,7 +1,4 @@
-"""Answers that are estimated or learned.
-
-Summaries, models and quality reports are written to a new folder below ``spark.checkpoint.dir``.
-"""
+"""Answers that are estimated or learned."""
 
 from datetime import date
 
@@ -20,10 +17,11 @@ HELD_OUT_FROM = date(2024, 6, 1)
 RISK_HELD_OUT_FROM = date(2024, 5, 1)
 
 
-def approx_affected_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_affected_users(spark: SparkSession, data_dir: str, *, output_dir: str = "") -> DataFrame:
     """Distinct users and requests with sync errors, from stored daily sketches."""
+    output_dir = output_dir or scratch_dir(spark, "sketches")
     summaries = sketches.daily_summaries(Inputs(spark, data_dir).signed_sync_errors)
-    stored = write_report(summaries, scratch_dir(spark, "sketches"), "daily_summaries")
+    stored = write_report(summaries, output_dir, "daily_summaries")
     return sketches.affected_users(stored)
 
 
@@ -37,29 +35,35 @@ def approx_frequent_error_users(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.frequent_error_users(Inputs(spark, data_dir).signed_sync_errors)
 
 
-def predict_sync_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_sync_failure(spark: SparkSession, data_dir: str, *, output_dir: str = "") -> DataFrame:
     """The probability of a sync failure for each held-out transaction."""
-    history, model_dir = Inputs(spark, data_dir).history, scratch_dir(spark, "sync-failure")
-    return sync_failure.predict_sync_failure(history, HELD_OUT_FROM, model_dir)
+    output_dir = output_dir or scratch_dir(spark, "sync-failure")
+    history = Inputs(spark, data_dir).history
+    return sync_failure.predict_sync_failure(history, HELD_OUT_FROM, output_dir)
 
 
-def predict_overdraft_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_overdraft_risk(
+    spark: SparkSession, data_dir: str, *, output_dir: str = ""
+) -> DataFrame:
     """The probability of an overdraft next month for each held-out user and month."""
-    history, model_dir = Inputs(spark, data_dir).history, scratch_dir(spark, "overdraft-risk")
-    return overdraft_risk.predict_overdraft_risk(history, RISK_HELD_OUT_FROM, model_dir)
+    output_dir = output_dir or scratch_dir(spark, "overdraft-risk")
+    history = Inputs(spark, data_dir).history
+    return overdraft_risk.predict_overdraft_risk(history, RISK_HELD_OUT_FROM, output_dir)
 
 
-def segment_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_subscribers(spark: SparkSession, data_dir: str, *, output_dir: str = "") -> DataFrame:
     """Subscribers in five groups of like behaviour. Each group's profile goes to a report."""
+    output_dir = output_dir or scratch_dir(spark, "segments")
     segmented = segments.segment_subscribers(Inputs(spark, data_dir).history)
-    write_report(segments.segment_profiles(segmented), scratch_dir(spark, "segments"), "profiles")
+    write_report(segments.segment_profiles(segmented), output_dir, "profiles")
     return segmented
 
 
-def forecast_daily_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_daily_errors(spark: SparkSession, data_dir: str, *, output_dir: str = "") -> DataFrame:
     """Each held-out day's errors beside their forecast. The forecast's error goes to a report."""
+    output_dir = output_dir or scratch_dir(spark, "forecast")
     forecasts = forecast.forecast_daily_errors(Inputs(spark, data_dir).errors, HELD_OUT_FROM)
-    write_report(forecast.forecast_quality(forecasts), scratch_dir(spark, "forecast"), "quality")
+    write_report(forecast.forecast_quality(forecasts), output_dir, "quality")
     return forecasts.drop("week_before")
 
 

@@ -6,13 +6,19 @@ from ledgerlog.functions.log_format import KEYWORD_HEADER
 from ledgerlog.operators import extraction, line_assembly, records
 from ledgerlog.plans import ingest
 from ledgerlog.queries.inputs import Inputs
+from ledgerlog.sinks.reports import write_report
 from ledgerlog.sources import log_files
-from ledgerlog.workspace import scratch_table
+from ledgerlog.workspace import checkpoint, scratch_dir, scratch_table
 
 
-def log_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every exported file, so that auditors know what the reports leave out."""
-    return log_files.file_status(log_files.scan(Inputs(spark, data_dir).archived_files))
+def log_file_status(spark: SparkSession, data_dir: str, *, output_dir: str = "") -> DataFrame:
+    """Account for every exported file, and list the unreadable ones with their faults."""
+    output_dir = output_dir or scratch_dir(spark, "file-status")
+    scanned = log_files.scan(Inputs(spark, data_dir).archived_files)
+    files = checkpoint(log_files.file_status(scanned))
+    unreadable = files.where("status IN ('bad_gzip', 'bad_text')")
+    write_report(unreadable, output_dir, "unreadable_files")
+    return files
 
 
 def salvage_damaged_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,9 +34,10 @@ def daily_overdraft_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return overdrafts.daily_exposure(Inputs(spark, data_dir).ledger)
 
 
-def overdraft_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdraft_rule_hits(spark: SparkSession, data_dir: str, *, output_dir: str = "") -> DataFrame:
     """The transactions that the configured rules hit. Invalid rules are listed in a report."""
+    output_dir = output_dir or scratch_dir(spark, "rules")
     inputs = Inputs(spark, data_dir)
     rules = inputs.table("overdraft_rules")
-    write_report(overdraft_rules.invalid_rules(rules), scratch_dir(spark, "rules"), "invalid_rules")
+    write_report(overdraft_rules.invalid_rules(rules), output_dir, "invalid_rules")
     return overdraft_rules.rule_hits(inputs.ledger, overdraft_rules.active_rules(rules))

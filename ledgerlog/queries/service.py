@@ -38,10 +38,11 @@ def daily_runtime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.runtime_profile(Inputs(spark, data_dir).records)
 
 
-def daily_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_metric_totals(spark: SparkSession, data_dir: str, *, output_dir: str = "") -> DataFrame:
     """Daily totals of the JSON metrics in the logs. Invalid documents are counted in a report."""
+    output_dir = output_dir or scratch_dir(spark, "metrics")
     documents = checkpoint(telemetry.metric_documents(Inputs(spark, data_dir).records))
-    write_report(telemetry.metric_coverage(documents), scratch_dir(spark, "metrics"), "coverage")
+    write_report(telemetry.metric_coverage(documents), output_dir, "coverage")
     return telemetry.metric_totals(documents)
 
 

@@ -1,7 +1,7 @@
 """Queries that write tables or reports and answer from what they wrote.
 
-Each writes to a new folder below ``spark.checkpoint.dir``. To keep the output somewhere of your own
-choosing, call the job in ``plans`` or ``sinks`` that the query wraps.
+The merge and the refresh always start from a new, empty store. To keep one from run to run, use
+``LatestDeliveries`` or ``RunningReport`` directly.
 """
 
 from datetime import UTC, datetime
@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlog.functions.ranges import ranges
 from ledgerlog.operators import case_files, extraction, records
 from ledgerlog.plans import parsed_logs, quarantine
 from ledgerlog.plans.latest_deliveries import LatestDeliveries
@@ -23,32 +24,39 @@ from ledgerlog.workspace import checkpoint, scratch_dir
 LOAD_BOUNDARIES = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 5, 1, tzinfo=UTC))
 
 
-def export_balance_sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_balance_sync_report(
+    spark: SparkSession, data_dir: str, *, output_dir: str = ""
+) -> DataFrame:
     """The per-user report as read back from CSV and Parquet, after one export replaced another."""
+    output_dir = output_dir or scratch_dir(spark, "export")
     report = checkpoint(Inputs(spark, data_dir).report)
-    output_dir = scratch_dir(spark, "export")
     reports.export_report(report, output_dir, "balance_sync_report", order_by=["user_id"])
     return reports.export_report(report, output_dir, "balance_sync_report", order_by=["user_id"])
 
 
-def export_user_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_user_case_files(
+    spark: SparkSession, data_dir: str, *, output_dir: str = ""
+) -> DataFrame:
     """The lines of every affected user's written case file."""
+    output_dir = output_dir or scratch_dir(spark, "cases")
     inputs = Inputs(spark, data_dir)
-    files = CaseFiles(spark, scratch_dir(spark, "cases"))
+    files = CaseFiles(spark, output_dir)
     files.write(case_files.case_lines(inputs.history, inputs.signed_sync_errors))
     return files.read()
 
 
-def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_transactions(spark: SparkSession, data_dir: str, *, output_dir: str = "") -> DataFrame:
     """The transactions that were quarantined as faulty, with all their reasons."""
+    output_dir = output_dir or scratch_dir(spark, "validation")
     transactions = tables.read_table(spark, data_dir, "payment_transactions", as_stored=True)
-    faulty = quarantine.validate_and_quarantine(transactions, scratch_dir(spark, "validation"))
+    faulty = quarantine.validate_and_quarantine(transactions, output_dir)
     return faulty.select("id", "request_id", "user_id", "timestamp", "reasons")
 
 
-def store_parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_parsed_logs(spark: SparkSession, data_dir: str, *, output_dir: str = "") -> DataFrame:
     """The daily volumes of the date-partitioned tables that the log text was parsed into."""
-    store = parsed_logs.ParsedLogs(spark, scratch_dir(spark, "parsed-logs"))
+    output_dir = output_dir or scratch_dir(spark, "parsed-logs")
+    store = parsed_logs.ParsedLogs(spark, output_dir)
     store.replace(records.parse_records(Inputs(spark, data_dir).table("log_files")))
     return parsed_logs.daily_volumes(*map(spark.table, store.register()))
 
@@ -66,9 +74,8 @@ def merge_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_balance_sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-user report kept current over three loads, with the loads that shaped each row."""
     inputs = Inputs(spark, data_dir)
-    arrived_in = 1 + sum((F.col("loaded_at") >= time).cast("int") for time in LOAD_BOUNDARIES)
     report = RunningReport(spark, scratch_dir(spark, "running-report"))
-    for load_no in range(1, len(LOAD_BOUNDARIES) + 2):
-        sync_errors = extraction.sync_errors(inputs.errors.where(arrived_in == load_no))
-        report.apply(inputs.transactions.where(arrived_in == load_no), sync_errors, load_no)
+    for load_no, in_load in enumerate(ranges(F.col("loaded_at"), LOAD_BOUNDARIES), start=1):
+        sync_errors = extraction.sync_errors(inputs.errors.where(in_load))
+        report.apply(inputs.transactions.where(in_load), sync_errors, load_no)
     return report.read()

@@ -12,6 +12,7 @@ from ledgerlog import filesystem
 from ledgerlog.plans.log_store import LogStore
 from ledgerlog.sources import log_files
 from ledgerlog.streaming.base import StreamJob
+from ledgerlog.workspace import checkpoint
 
 _ARRIVALS = "source_file string, size_bytes bigint, uri string"
 
@@ -53,6 +54,6 @@ class LogIngest(StreamJob):
         """Append the files not yet announced. After a stop, the next call announces the rest."""
         listing = log_files.folder_listing(self.spark, logs_dir)
         filesystem.make_folder(self.spark, self._arrivals_dir)
-        new_files = listing.join(self._arrivals(self.spark.read), "source_file", "anti")
+        new_files = checkpoint(listing.join(self._arrivals(self.spark.read), "source_file", "anti"))
         if not new_files.isEmpty():
             new_files.write.parquet(self._arrivals_dir, mode="append")

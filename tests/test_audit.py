@@ -128,9 +128,12 @@ def test_command_line_stores_tables(spark, logs, tmp_path, command):
     assert counts == [14, 6, 8]
 
 
-def test_command_line_runs_named_queries(spark, data_dir, tmp_path):
-    assert run("query", "errors_over_time", "--data-dir", data_dir, "--output-dir", tmp_path) == 0
-    assert csv_rows(tmp_path / "errors_over_time")
+def test_command_line_runs_named_queries_and_keeps_their_files(spark, odd_dir, tmp_path):
+    names = ("errors_over_time", "log_file_status")
+    assert run("query", *names, "--data-dir", odd_dir, "--output-dir", tmp_path) == 0
+    assert all(csv_rows(tmp_path / name) for name in names)
+    unreadable = spark.read.parquet(str(tmp_path / "log_file_status_files" / "unreadable_files"))
+    assert sorted(rows_of(unreadable, "status")) == [("bad_gzip",)] * 4 + [("bad_text",)]
 
 
 def test_command_line_reports_a_missing_folder(spark, tmp_path, caplog):
