@@ -51,6 +51,10 @@ GZIP_ONLY = ReadOptions()
 EVERY_FILE = ReadOptions(name_filter="*", accept_plain=True)
 
 
+def _unescaped(part_of_uri: Column) -> Column:
+    return F.url_decode(F.replace(part_of_uri, F.lit("+"), F.lit("%2B")))
+
+
 def folder_files(spark: SparkSession, logs_dir: str) -> DataFrame:
     """The files at any depth below ``logs_dir``, with ``source_file`` relative to it.
 
@@ -67,7 +71,8 @@ def folder_files(spark: SparkSession, logs_dir: str) -> DataFrame:
     depth = filesystem.absolute_path(spark, logs_dir).rstrip("/").count("/")
     relative = F.regexp_replace(uri, rf"\A[^:/]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
     return files.select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("source_file"),
+        _unescaped(relative).alias("source_file"),
+        _unescaped(F.col("_metadata.file_name")).alias("name"),
         F.col("_metadata.file_size").alias("size_bytes"),
         "content",
         uri.alias("uri"),
@@ -82,12 +87,12 @@ def folder_listing(spark: SparkSession, logs_dir: str) -> DataFrame:
 def archived_files(archives: DataFrame) -> DataFrame:
     """The files of a table that holds each one's ``source_file`` and ``content``."""
     size = F.octet_length("content").cast("bigint")
-    return archives.select("source_file", size.alias("size_bytes"), "content")
+    name = F.substring_index("source_file", "/", -1)
+    return archives.select("source_file", name.alias("name"), size.alias("size_bytes"), "content")
 
 
 def _is_wanted(options: ReadOptions) -> Column:
-    name = F.substring_index("source_file", "/", -1)
-    return name.rlike(rf"\A{fnmatch.translate(options.name_filter)}\z")
+    return F.col("name").rlike(rf"\A{fnmatch.translate(options.name_filter)}\z")
 
 
 def _text_pieces(files: DataFrame, unpacker: Unpacker, large_file_bytes: int) -> DataFrame:
@@ -97,13 +102,13 @@ def _text_pieces(files: DataFrame, unpacker: Unpacker, large_file_bytes: int) ->
         if "content" not in files.columns:
             # A bare list of files is small, and says nothing of the work that its rows stand for.
             some_files = some_files.repartition(shuffle_partitions(spark), "source_file")
-        return some_files.mapInArrow(unpacker, from_arrow_schema(PIECES))
+        return some_files.drop("name").mapInArrow(unpacker, from_arrow_schema(PIECES))
 
     spark, size = files.sparkSession, F.col("size_bytes")
     is_streamed, unread = size > large_file_bytes, files
     if "uri" in files.columns:
-        # Hadoop cannot open a local file with a colon in its name, so that is streamed too.
-        is_streamed |= F.col("uri").rlike(r"\Afile:.*:[^/]*\z")
+        # Hadoop takes a colon in a file's name for the end of a scheme, so those are streamed too.
+        is_streamed |= F.col("name").contains(":")
         unread = files.drop("content")
     pieces, streamed = unpack(files.where(~is_streamed)), unread.where(is_streamed)
     (streamed_bytes,) = streamed.agg(F.sum(size)).first()

@@ -14,7 +14,7 @@ from ledgerlog.sources import log_files
 from ledgerlog.streaming.base import StreamJob
 from ledgerlog.workspace import checkpoint
 
-_ARRIVALS = "source_file string, size_bytes bigint, uri string"
+_ARRIVALS = "source_file string, name string, size_bytes bigint, uri string"
 
 
 class LogIngest(StreamJob):
