@@ -55,12 +55,9 @@ def unmatched_sync_errors(transactions: DataFrame, sync_errors: DataFrame) -> Da
         reported, seen = (rows.select(*keys).distinct() for rows in (sync_errors, transactions))
         return reported.join(seen, keys, "anti").withColumn(flag, F.lit(True))
 
-    unmatched = (
-        lookup(sync_errors, without_transaction([*SYNC_KEY], "is_unmatched"), SYNC_KEY)
-        .where("is_unmatched OR request_id IS NULL")
-        .groupBy(*SYNC_ERROR_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-    )
+    distinct_errors = sync_errors.groupBy(*SYNC_ERROR_COLUMNS).agg(F.count("*").alias("copies"))
+    marked = lookup(distinct_errors, without_transaction([*SYNC_KEY], "is_unmatched"), SYNC_KEY)
+    unmatched = marked.where("is_unmatched OR request_id IS NULL")
     unknown_requests = without_transaction(["request_id"], "is_unknown")
     reason = (
         F.when(F.isnull("request_id"), "no_request_id")
@@ -68,7 +65,7 @@ def unmatched_sync_errors(transactions: DataFrame, sync_errors: DataFrame) -> Da
         .otherwise("user_not_in_request")
     )
     return lookup(unmatched, unknown_requests, ["request_id"]).select(
-        *unmatched.columns, reason.alias("reason")
+        *distinct_errors.columns, reason.alias("reason")
     )
 
 

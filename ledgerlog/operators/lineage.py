@@ -16,6 +16,7 @@ def redelivery_groups(transactions: DataFrame) -> DataFrame:
     deliveries = (
         transactions.where(is_filled("id") & F.isnotnull("request_id"))
         .select("id", "request_id")
+        .distinct()
     )
     redelivered = (
         deliveries.groupBy("id")
@@ -26,8 +27,7 @@ def redelivery_groups(transactions: DataFrame) -> DataFrame:
     links = scratch_table(
         lookup(deliveries, redelivered, ["id"], "inner")
         .where("request_id != low")
-        .select("id", F.col("request_id").alias("high"), "low")
-        .distinct(),
+        .select("id", F.col("request_id").alias("high"), "low"),
         "redeliveries",
     )
     anchored = links.groupBy(F.col("low").alias("request_id")).agg(
