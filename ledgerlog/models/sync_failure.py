@@ -35,7 +35,10 @@ def _log_odds(failed: Column, transactions: Column) -> Column:
 
 
 def _service_health(history: DataFrame) -> DataFrame:
-    """For each hour with transactions, the odds of failure in the hours before it."""
+    """For each hour with transactions, the odds of failure in the hours before it.
+
+    The windows see one row per calendar hour.
+    """
     hour = utc.period_number("timestamp", utc.SECONDS_PER_HOUR)
     hourly = history.groupBy(hour.alias("hour")).agg(
         F.count("*").alias("transactions"), F.count_if("failed").alias("failed")

@@ -106,12 +106,9 @@ def gap_changes(ledger: DataFrame) -> DataFrame:
     is taken to start without a gap.
     """
     gap, before = F.col("gap"), F.col("gap_before")
+    rows = ledger.select("id", "user_id", "timestamp", "currency", money.balance_gap().alias("gap"))
     gaps = with_running(
-        ledger.select("id", "user_id", "timestamp", "currency", money.balance_gap().alias("gap"))
-        .where(gap.isNotNull()),
-        ["user_id"],
-        HISTORY_ORDER,
-        previous={"gap_before": gap},
+        rows.where(gap.isNotNull()), ["user_id"], HISTORY_ORDER, previous={"gap_before": gap}
     )
     kind = (
         F.when(before == 0, "opened")

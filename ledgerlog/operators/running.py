@@ -90,6 +90,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
             F.monotonically_increasing_id().alias("_serial"),
         )
     )
+    # Serial numbers are consecutive within a slice, so one offset per slice places every row.
     last_position = F.sum("size").over(Window.orderBy(_SLICE))
     offsets = (
         ordered.groupBy(_SLICE)

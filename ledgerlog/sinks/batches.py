@@ -83,7 +83,8 @@ class UpsertTable:
     def _current_parts(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the batches of changes since."""
         snapshot = self._snapshots.batch_ids()[-1:]
-        return snapshot, [number for number in self._changes.batch_ids() if [number] > snapshot]
+        covered = max(snapshot, default=-1)
+        return snapshot, [number for number in self._changes.batch_ids() if number > covered]
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Upsert rows with distinct keys. Returns false if the batch was applied before.
@@ -110,6 +111,7 @@ class UpsertTable:
         if not change_ids:
             return snapshot
         changes = self._changes.read_numbered(change_ids)
+        # A key has at most one row per batch, so compaction also bounds this window.
         last_batch = F.max("batch").over(Window.partitionBy(*self._keys))
         latest = changes.withColumn("last_batch", last_batch).where("batch = last_batch")
         untouched = snapshot.join(changes.select(*self._keys), self._keys, "anti")

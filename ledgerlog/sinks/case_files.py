@@ -28,7 +28,7 @@ class CaseFiles:
     shards: int = 16
 
     @property
-    def path(self) -> str:
+    def _path(self) -> str:
         return f"{self.output_dir}/case_files"
 
     def _shard(self, user_id: Column) -> Column:
@@ -40,12 +40,12 @@ class CaseFiles:
         (
             lines.withColumn("shard", self._shard(F.col("user_id")))
             .orderBy(*order)
-            .write.parquet(self.path, mode="overwrite", partitionBy="shard")
+            .write.parquet(self._path, mode="overwrite", partitionBy="shard")
         )
 
     def read(self, user_id: str | None = None) -> DataFrame:
         """The lines of one user, or of all."""
-        lines = self.spark.read.schema(_SCHEMA).parquet(literal_path(self.path))
+        lines = self.spark.read.schema(_SCHEMA).parquet(literal_path(self._path))
         if user_id is not None:
             lines = lines.where(F.col("shard") == self._shard(F.lit(user_id)))
             lines = lines.where(F.col("user_id") == user_id)

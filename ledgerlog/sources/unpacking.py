@@ -53,6 +53,7 @@ class LogFile:
     open: Callable[[], BinaryIO]
 
     def is_gzip(self) -> bool:
+        """Whether the content starts as gzip does, whatever the file is called."""
         with self.open() as raw:
             return raw.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
 
@@ -178,7 +179,8 @@ class Unpacker:
         else:
             fault, detail, whole_text = "not_gzip", "no gzip header", None
 
-        if (fault is not None) != self.salvage:
+        is_wanted = fault is not None if self.salvage else fault is None
+        if not is_wanted:
             pieces = [(0, None)]
         elif whole_text is not None:
             pieces = [(0, whole_text)]

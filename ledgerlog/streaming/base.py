@@ -46,9 +46,10 @@ def first_sightings(
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = queries
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
