@@ -15,7 +15,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.llm.arrays import list_array, offsets_of, owners, run_offsets, unlist
@@ -27,7 +27,8 @@ from ledgerlog.llm.texts import LETTERS_AND_DIGITS, Texts
 from ledgerlog.workspace import cached
 
 _STEM_BYTES = 4
-_SCALE_PER_EVIDENCE = 4
+_CHANCE_DEVIATIONS = 3
+_SCALE_PER_EVIDENCE = 10
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class Settings:
     factors: int = 4
     max_labelled: int = 50_000
     shard_examples: int = 8192
-    mixings: int = 3
+    mixings: int = 4
     steps: int = 256
     step_examples: int = 32
     learning_rate: float = 0.5
@@ -98,21 +99,27 @@ class _Features:
         return SparseRows(offsets_of(kept)[rows.offsets], numbers, values)
 
 
-def _choose_terms(examples: DataFrame, sizes: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
-    """The terms that get parameters, and their scales.
+def _evidence(sizes: np.ndarray) -> Column:
+    """Aggregate: the log of how much likelier one class is to use a term than the other.
 
-    A term's evidence is the log of how much likelier one class is to use it than the other, less
-    two standard errors.
+    It is shrunk by the term's likelihood-ratio test, to nothing where chance could explain it.
     """
-    clean, toxic = F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)
-    share = float((sizes[1] + 0.5) / (sizes.sum() + 1))
-    # The added counts follow the classes' shares, so a rare term's ratio is near 1.
-    ratio = (toxic / share + 1) / (clean / (1 - share) + 1)
-    evidence = F.abs(F.log(ratio)) - 2 / F.sqrt(F.count("*") * share * (1 - share))
+    uses = [F.count_if(F.col("label") == label) for label in (0, 1)]
+    shares = ((sizes + 0.5) / (sizes.sum() + 1)).tolist()
+    clean, toxic = (used / share + 1 for used, share in zip(uses, shares))
+    deviance = 2 * sum(
+        F.zeroifnull(used * F.log(used / share / F.count("*"))) for used, share in zip(uses, shares)
+    )
+    deviations = F.sqrt(F.greatest(deviance, F.lit(_CHANCE_DEVIATIONS**2)))
+    return F.abs(F.log(toxic / clean)) * (1 - _CHANCE_DEVIATIONS / deviations)
+
+
+def _choose_terms(examples: DataFrame, sizes: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
+    """The terms that get parameters, and their scales."""
     rated = (
         examples.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("uses"), F.greatest(evidence, F.lit(0.0)).alias("evidence"))
+        .agg(F.count("*").alias("uses"), _evidence(sizes).alias("evidence"))
         .where("uses > 1")
     )
     telling = rated.orderBy(F.desc("evidence"), F.desc("uses"), "term").limit(limit)
