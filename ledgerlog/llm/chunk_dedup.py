@@ -137,7 +137,7 @@ def _with_surroundings(edges: DataFrame, texts: DataFrame, margin: int) -> DataF
     )
     surroundings = texts.join(wanted, KEY).select(F.inline(F.transform("origins", beyond)))
     return (
-        lookup(edges, surroundings, ["origin"], "inner")
+        lookup(edges, surroundings.distinct(), ["origin"], "inner")
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list(F.struct("place", "beyond"))).alias("edges"))
     )
