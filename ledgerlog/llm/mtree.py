@@ -69,19 +69,25 @@ class MTree(NamedTuple):
         """Bulk-load at least one integer vector, from the root down."""
         lengths = _squared_lengths(vectors)
         points = np.column_stack([vectors, np.sqrt(lengths.max() - lengths)])
+
+        def distances(centre: int, members) -> np.ndarray:
+            return np.linalg.norm(points[members] - points[centre], axis=1)
+
         entries, pages = [], [(0, np.arange(len(ids)))]
         for parent, members in pages:
             radii, children = np.zeros(len(members)), np.full(len(members), NO_CHILD)
             if len(members) > page_size:
-                fanout = min(page_size, -(-2 * len(members) // page_size))
-                below = [(members[at], members[part]) for at, part in _route(points[members], fanout)]
-                radii = [np.linalg.norm(points[part] - points[at], axis=1).max() for at, part in below]
-                members, children = [at for at, _ in below], len(pages) + np.arange(len(below))
+                # Aim at half-full leaves, and leave room for one group that has to be halved.
+                fanout = min(page_size - 1, 2 * len(members) // page_size)
+                routed = _route(points[members], fanout)
+                below = [(members[pivot], members[group]) for pivot, group in routed]
+                radii = [distances(*child).max() for child in below]
+                members, children = [row for row, _ in below], len(pages) + np.arange(len(below))
                 pages.extend(below)
-            distances = np.linalg.norm(points[members] - points[parent], axis=1)
-            entries.append((members, distances, radii, children))
+            entries.append((members, distances(parent, members), radii, children))
         rows, *fields = map(np.concatenate, zip(*entries))
-        return cls(offsets_of([len(page[0]) for page in entries]), ids[rows], vectors[rows], *fields)
+        sizes = [len(members) for members, *_ in entries]
+        return cls(offsets_of(sizes), ids[rows], vectors[rows], *fields)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Found:
         """Each query's ``k`` greatest products, ties to the smaller id, its own id excepted."""
