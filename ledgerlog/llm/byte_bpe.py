@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlog.llm.arrays import list_array, unlist
 from ledgerlog.llm.corpus import keyed_texts

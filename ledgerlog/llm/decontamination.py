@@ -113,7 +113,8 @@ def _agreeing_words(ours: Column, theirs: Column) -> Column:
 
 def _shared_spans(document_marks: DataFrame, item_marks: DataFrame) -> DataFrame:
     """Join the fingerprints, extend each hit, and keep those that span a window."""
-    hits = document_marks.alias("doc").join(item_marks.alias("item"), ["window_words", "fingerprint"])
+    same_mark = ["window_words", "fingerprint"]
+    hits = document_marks.alias("doc").join(item_marks.alias("item"), same_mark)
     back = _agreeing_words(F.reverse("doc.before"), F.reverse("item.before"))
     forth = _agreeing_words(F.col("doc.onward"), F.col("item.onward"))
     position = F.col("doc.position")

@@ -198,7 +198,8 @@ def _score_blocks(shared: Broadcast, mass: float, batches: Batches) -> Iterator[
             )
         )
         score = chain.log10_likelihoods(symbols[codes], offsets) + within_symbols
-        yield [row["doc_ids"].values, row["held_out"].values, np.diff(offsets), n_known, base, score]
+        documents = row["doc_ids"].values, row["held_out"].values
+        yield [*documents, np.diff(offsets), n_known, base, score]
 
 
 @dataclass(frozen=True)

@@ -79,7 +79,10 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, shard_components: int = SHARD_COMPONENTS, page_size: int = PAGE_SIZE
+        cls,
+        vectors: DataFrame,
+        shard_components: int = SHARD_COMPONENTS,
+        page_size: int = PAGE_SIZE,
     ) -> Self:
         """Index every row of ``quantize``, in trees of about ``shard_components`` numbers.
 
@@ -144,5 +147,6 @@ class VectorIndex:
             )
         )
         found = trees.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")

@@ -1,4 +1,4 @@
-"""What the corpus operators compute, in the plainest Python. Nothing here comes from the library."""
+"""What the corpus operators compute, in plain Python that takes nothing from the library."""
 
 import base64
 import hashlib

@@ -74,7 +74,8 @@ def test_held_out_text_is_likelier_than_in_the_unigram_model(spark, data_dir):
 
 def test_a_score_is_the_forward_probability_of_the_whole_text(spark):
     settings = Settings(states=3, iterations=2, segment_tokens=2)
-    blocks = tokenize(docs_of(spark, {1: "a b A c b", 2: "b zzz a"}), F.expr("doc_id = 2"), settings)
+    docs = docs_of(spark, {1: "a b A c b", 2: "b zzz a"})
+    blocks = tokenize(docs, F.expr("doc_id = 2"), settings)
     model = LanguageModel.train(blocks, settings)
     assert np.column_stack(model.chain[1:]).sum(axis=1) == pytest.approx(2)
     symbol = {token: n for n, token in enumerate(model.alphabet.frequent.to_pylist())}

@@ -34,7 +34,8 @@ def test_rows_are_drawn_in_proportion_to_their_weights(spark):
 
 def test_a_sample_has_its_size_and_does_not_depend_on_partitions(spark):
     rows = [(n, prose(n, 30)) for n in range(30)] * 2 + [(None, "no id")]
-    labels = spark.createDataFrame([(1, 1), (1, 1), (None, 1), (2, None)], "doc_id int, quality int")
+    odd_labels = [(1, 1), (1, 1), (None, 1), (2, None)]
+    labels = spark.createDataFrame(odd_labels, "doc_id int, quality int")
     one, other = (
         quality.resample(docs_of(spark, rows, partitions), labels, quality.Settings(sample_size=7))
         for partitions in (1, 5)

@@ -37,7 +37,8 @@ def test_spans_match_brute_force_however_buckets_are_split(spark, width, max_buc
 
 def test_a_repeat_needs_the_full_width_inside_one_document(spark):
     text = "".join(random.Random(0).choices("abcdefgh", k=300))
-    texts = {1: text[:150], 2: text[150:], 3: f"<{text[:99]}>", 4: f"[{text[:100]}]", 5: text[60:240]}
+    texts = {1: text[:150], 2: text[150:], 3: f"<{text[:99]}>", 4: f"[{text[:100]}]"}
+    texts[5] = text[60:240]
     found = dict(rows_of(remove_repeats(docs_of(spark, texts)), "doc_id", "kept"))
     assert found == {doc_id: text.encode() for doc_id, text in texts.items()} | {4: b"[]"}
 
