@@ -1,14 +1,17 @@
 """Paths and folders, on whichever Hadoop file system holds them."""
 
 import re
+from contextlib import closing, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlog.session import using_settings
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's objects for a path's file system and for the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -20,31 +23,56 @@ def literal_path(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isDirectory(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme and host."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+def real_uri(spark: SparkSession, path: str) -> str:
+    """Where an existing path lies, behind any mount table, as unescaped ``scheme://host/path``."""
+    file_system, location = locate(spark, path)
+    uri = file_system.resolvePath(location).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath().rstrip('/')}"
+
+
+def hadoop_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that the application was given for Hadoop's file systems."""
+    given = spark.sparkContext.getConf().getAll()
+    prefix = "spark.hadoop."
+    return {name.removeprefix(prefix): value for name, value in given if name.startswith(prefix)}
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Put a few bytes in a file, in place of any earlier ones."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.writeUTF(text)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of ``write_note``, or None if the file is missing or was not written to its end."""
+    file_system, location = locate(spark, path)
+    with suppress(Py4JJavaError):
+        if file_system.exists(location):
+            with closing(file_system.open(location)) as stream:
+                return stream.readUTF()
+    return None
 
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """Names of the folders directly below ``parent`` that contain a file called ``file_name``."""
-    file_system, pattern = _locate(spark, f"{literal_path(parent)}/*/{file_name}")
+    file_system, pattern = locate(spark, f"{literal_path(parent)}/*/{file_name}")
     matches = file_system.globStatus(pattern) or []
     return [match.getPath().getParent().getName() for match in matches]
 

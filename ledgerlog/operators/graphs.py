@@ -10,23 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.operators.lookup import lookup
-from ledgerlog.workspace import scratch_table
+from ledgerlog.workspace import Passes
 
 # Tasks receive this module's code along with the job, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _store_pass(rows: DataFrame, unfinished: Column) -> tuple[DataFrame, bool]:
-    """Store a pass, and learn in the same job whether any row needs another."""
-    progress = Observation()
-    stored = scratch_table(rows.observe(progress, F.bool_or(unfinished).alias("any")), "graph")
-    return stored, bool(progress.get.get("any"))
-
-
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
@@ -38,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     small-star method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
     number of edges never grows, and no node's neighbours are gathered in one place.
     """
-    unfinished = True
+    passes, unfinished = Passes("components"), True
     while unfinished:
         # Large star: hang every edge one step lower, from the least neighbour of its low end.
         below = _lowest_neighbours(edges).withColumnRenamed("high", "low")
@@ -54,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.col("lowest").alias("low"),
             (F.col("moved") | is_handed_over).alias("moved"),
         )
-        stored, unfinished = _store_pass(rewired, F.col("moved"))
+        stored, unfinished = passes.store(rewired, F.col("moved"))
         edges = stored.drop("moved")
     centres = edges.select("low").distinct().select("low", "low")
     return edges.union(centres).toDF("node", "component")
@@ -118,12 +111,13 @@ def trace_to_roots(nodes: DataFrame, near: Sequence[str]) -> DataFrame:
         .mapInArrow(_climb_within_batches, schema)
     )
     is_open = ~F.col("at_root")
-    paths, unfinished = _store_pass(climbed, is_open)
+    paths, unfinished = Passes("paths").store(climbed, is_open)
     if unfinished:
         entered = paths.where(is_open).select(F.col("ancestor").alias("node")).distinct()
         links = paths.select("node", "ancestor", "at_root", "steps", "weight")
-        entries, unfinished = _store_pass(lookup(links, entered, ["node"], "semi"), is_open)
+        passes = Passes("entries")
+        entries, unfinished = passes.store(lookup(links, entered, ["node"], "semi"), is_open)
         while unfinished:
-            entries, unfinished = _store_pass(_extend(entries, entries), is_open)
+            entries, unfinished = passes.store(_extend(entries, entries), is_open)
         paths = _extend(paths, entries)
     return paths.drop("at_root").withColumnRenamed("ancestor", "root")

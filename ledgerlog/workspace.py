@@ -5,8 +5,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlog.filesystem import literal_path, locate
 from ledgerlog.session import is_local
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -37,15 +39,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, as Parquet.
 
     Unlike a checkpoint, the result can be read column by column and has a measured size, which
     suits wide tables and loops that join a table to itself.
     """
-    path = scratch_dir(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_dir(rows.sparkSession, purpose))
+
+
+class Passes:
+    """Stores the passes of a loop. Each replaces the one before, which is then removed."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._written = None
+
+    def store(self, rows: DataFrame, unfinished: Column) -> tuple[DataFrame, bool]:
+        """Store a pass, and learn in the same job whether any row needs another."""
+        progress, path = Observation(), scratch_dir(rows.sparkSession, self._purpose)
+        stored = _write_and_read(rows.observe(progress, F.bool_or(unfinished).alias("any")), path)
+        if self._written:
+            file_system, superseded = locate(rows.sparkSession, self._written)
+            file_system.delete(superseded, True)
+        self._written = path
+        return stored, bool(progress.get.get("any"))
 
 
 @contextmanager
