@@ -9,6 +9,7 @@ from ledgerlog.functions.text import is_filled
 from ledgerlog.operators.extraction import TRANSACTION_COLUMNS
 from ledgerlog.schemas import MONEY
 from ledgerlog.sinks.batches import AppendTable, UpsertTable
+from ledgerlog.workspace import checkpoint
 
 # The stored values, in the order in which they break ties between deliveries of the same moment.
 _VALUES = ("request_id", "user_id", "currency", "amount", "payment_balance", "new_balance")
@@ -51,11 +52,11 @@ class LatestDeliveries:
         self.quarantine.write(
             transactions.where(~_is_mergeable()).select(*TRANSACTION_COLUMNS), batch_id
         )
-        stored = self._table.read().select("id", F.col("timestamp").alias("stored_at"))
+        latest = checkpoint(latest_deliveries(transactions))
+        stored = self._table.read(only=latest).select("id", F.col("timestamp").alias("stored_at"))
         outcome = F.when(F.isnull("stored_at"), "inserted").otherwise("updated")
         changes = (
-            latest_deliveries(transactions)
-            .join(stored, "id", "left")
+            latest.join(stored, "id", "left")
             .where("stored_at IS NULL OR timestamp > stored_at")
             .withColumns({"outcome": outcome, "merged_in": F.lit(batch_id).cast("bigint")})
             .drop("stored_at")
@@ -64,6 +65,6 @@ class LatestDeliveries:
 
     def read(self) -> DataFrame:
         """The table, with what the last merge did to each row: inserted, updated or kept."""
-        in_last_merge = F.col("merged_in").isin(self._table.batch_ids()[-1:])
+        in_last_merge = F.col("merged_in") == self._table.last_id()
         outcome = F.when(in_last_merge, F.col("outcome")).otherwise("kept")
         return self._table.read().withColumn("outcome", outcome).drop("merged_in")

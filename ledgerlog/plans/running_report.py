@@ -1,32 +1,39 @@
 """The per-user report, kept current load by load without going over earlier rows again.
 
-Each load's tallies per request and user are kept, so that a late row can still meet its partners.
-So are every user's totals, affected or not, so that a newly affected user's earlier transactions
-count. A load adds the pairs that it completes, and rewrites only the users it touches.
+The tallies per request and user are kept, so that a late row can still meet its partners. So are
+every user's totals, affected or not, so that a newly affected user's earlier transactions count.
+A load fetches and rewrites only the tallies and users that it touches, and moves the totals per
+currency by the difference between those users' old and new rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlog.functions import money
 from ledgerlog.operators.balance_sync import (
+    SYNC_KEY,
     activity_shares,
     activity_totals,
-    failure_shares,
     failure_totals,
     report_columns,
     tally_errors,
     tally_transactions,
 )
 from ledgerlog.schemas import MONEY_TOTAL
-from ledgerlog.session import run_together
 from ledgerlog.sinks.batches import AppendTable, UpsertTable
+from ledgerlog.workspace import checkpoint
 
-_TRANSACTION_TALLIES = f"""
+_SUMS = ("transactions", "debits", "credits", "errors")
+_LOSSES = ("total_debit_loss", "total_credit_loss")
+
+_TALLIES = f"""
     request_id string, user_id string, transactions bigint, debits {MONEY_TOTAL},
-    credits {MONEY_TOTAL}
+    credits {MONEY_TOTAL}, errors bigint, first_error_time timestamp
 """
 
-_ERROR_TALLIES = "request_id string, user_id string, errors bigint, first_error_time timestamp"
+_CURRENCIES = f"""
+    currency string, total_debit_loss {MONEY_TOTAL}, total_credit_loss {MONEY_TOTAL}, users bigint
+"""
 
 _USERS = f"""
     user_id string, total_transactions bigint,
@@ -40,12 +47,46 @@ def _is_affected() -> Column:
     return F.col("total_error_transactions") > 0
 
 
+def _shown() -> Column:
+    """A user's row in the report, or null."""
+    return F.when(_is_affected(), F.struct(*report_columns()))
+
+
+def _updated_tallies(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """Add a load's tallies to the stored ones, which stay beside them as ``before``."""
+    return (
+        stored.withColumn("before", F.struct(*_SUMS))
+        .unionByName(load, allowMissingColumns=True)
+        .dropna(subset=SYNC_KEY)
+        .groupBy(*SYNC_KEY)
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in _SUMS),
+            *(F.min(name).alias(name) for name in ("first_error_time", "before")),
+        )
+    )
+
+
+def _new_failures(tallies: DataFrame) -> DataFrame:
+    """What the pairs that ``_updated_tallies`` completed add to their users' totals."""
+
+    def gained(name: str) -> Column:
+        earlier = F.col("before")[name] * F.col("before.errors")
+        return F.col(name) * F.col("errors") - F.zeroifnull(earlier)
+
+    return tallies.where("transactions > 0 AND errors > 0").select(
+        "user_id",
+        gained("transactions").alias("total_error_transactions"),
+        money.or_zero(gained("debits")).alias("total_debit_loss"),
+        money.or_zero(gained("credits")).alias("total_credit_loss"),
+        "first_error_time",
+    )
+
+
 def _updated_users(stored: DataFrame, shares: DataFrame, load_no: int) -> DataFrame:
     """Add a load's shares to the stored totals, noting where that changes the report."""
-    shown = F.when(_is_affected(), F.struct(*report_columns()))
-    is_unchanged = shown.eqNullSafe(F.col("shown_before"))
+    is_unchanged = _shown().eqNullSafe(F.col("shown_before"))
     return (
-        stored.withColumn("shown_before", shown)
+        stored.withColumn("shown_before", _shown())
         .unionByName(shares, allowMissingColumns=True)
         .groupBy("user_id")
         .agg(
@@ -55,17 +96,26 @@ def _updated_users(stored: DataFrame, shares: DataFrame, load_no: int) -> DataFr
         )
         .withColumn("added_in", F.coalesce("added_in", F.when(_is_affected(), load_no)))
         .withColumn("changed_in", F.when(is_unchanged, F.col("changed_in")).otherwise(load_no))
-        .drop("shown_before")
     )
 
 
+def _updated_currencies(stored: DataFrame, users: DataFrame) -> DataFrame:
+    """Take the ``_updated_users``' old rows out of the stored totals, and put their new ones in."""
+    for row, sign in ((F.col("shown_before"), -1), (_shown(), 1)):
+        losses = (money.times(row[name], F.lit(sign)) for name in _LOSSES)
+        moved = users.where(row.isNotNull()).select(row["currency"], *losses, F.lit(sign))
+        stored = stored.union(moved)
+    totals = (money.total(name).alias(name) for name in _LOSSES)
+    return stored.groupBy("currency").agg(*totals, F.sum("users").alias("users")).where("users > 0")
+
+
 class RunningReport:
     """A ``balance_sync_report`` in ``store_dir`` that equals the report over all loads so far."""
 
     def __init__(self, spark: SparkSession, store_dir: str):
-        self._transactions = AppendTable(spark, f"{store_dir}/transactions", _TRANSACTION_TALLIES)
-        self._errors = AppendTable(spark, f"{store_dir}/errors", _ERROR_TALLIES)
+        self._currencies = AppendTable(spark, f"{store_dir}/currencies", _CURRENCIES)
         self._users = UpsertTable(spark, f"{store_dir}/users", _USERS, ["user_id"])
+        self._tallies = UpsertTable(spark, f"{store_dir}/tallies", _TALLIES, SYNC_KEY)
 
     def apply(self, transactions: DataFrame, sync_errors: DataFrame, load_no: int) -> None:
         """Bring the report up to date with a load.
@@ -76,29 +126,28 @@ class RunningReport:
         Raises:
             ValueError: If a later load has been applied, or another one is still unfinished.
         """
-        last_applied = max(self._users.batch_ids(), default=-1)
-        begun = {*self._transactions.batch_ids(), *self._errors.batch_ids()}
-        earlier = sorted(number for number in begun if number <= last_applied)
-        if load_no in earlier:
+        if self._tallies.has(load_no):
             return
-        if load_no < last_applied or begun - {*earlier, load_no}:
-            raise ValueError(f"Load {load_no} is out of turn; the last one begun is {max(begun)}")
+        begun = max(self._currencies.recent_ids(), default=-1)
+        if load_no < begun or begun not in (load_no, self._tallies.last_id()):
+            raise ValueError(f"Load {load_no} is out of turn; the last one begun is {begun}")
 
-        run_together(
-            transactions.sparkSession,
-            lambda: self._transactions.write(tally_transactions(transactions), load_no),
-            lambda: self._errors.write(tally_errors(sync_errors), load_no),
-        )
-        new_transactions = self._transactions.read([load_no])
-        new_errors = self._errors.read([load_no])
-        shares = (
-            failure_shares(new_transactions, self._errors.read([*earlier, load_no]))
-            .unionByName(failure_shares(self._transactions.read(earlier), new_errors))
-            .unionByName(activity_shares(transactions), allowMissingColumns=True)
+        load = checkpoint(
+            tally_transactions(transactions).unionByName(tally_errors(sync_errors), True)
         )
-        touched = new_transactions.select("user_id").union(new_errors.select("user_id")).distinct()
-        stored = self._users.read().join(touched, "user_id", "semi")
-        self._users.write(_updated_users(stored, shares, load_no), load_no)
+        tallies = checkpoint(_updated_tallies(self._tallies.read(only=load), load))
+        shares = _new_failures(tallies).unionByName(activity_shares(transactions), True)
+        users = checkpoint(_updated_users(self._users.read(only=load), shares, load_no))
+        # Each table is computed from its own and the later ones' old rows, so after a stop the
+        # tables that are still to be written come out as they would have.
+        totals = self._currencies.read(self._currencies.recent_ids())
+        self._currencies.write(_updated_currencies(totals, users), load_no)
+        self._users.write(users.drop("shown_before"), load_no)
+        self._tallies.write(tallies.drop("before"), load_no)
+
+    def loss_by_currency(self) -> DataFrame:
+        """The report's debit and credit losses per currency."""
+        return self._currencies.read(self._currencies.recent_ids()).drop("users")
 
     def read(self) -> DataFrame:
         """The report, with the loads that added each user's row and that last changed it."""

@@ -7,36 +7,53 @@ writer at a time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlog import filesystem
+from ledgerlog.operators.lookup import MAX_BROADCAST_ROWS
 from ledgerlog.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table whose rows are those of all its batches."""
+    """A table whose rows are those of all its batches. It notes the ids of the ``recent`` ones."""
 
     spark: SparkSession
     path: str
     schema: str
+    recent: int = 1
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is completed."""
+        return filesystem.exists(self.spark, f"{self.path}/batch={batch_id}/_SUCCESS")
 
     def batch_ids(self) -> list[int]:
-        """The completed batches, ascending."""
+        """All completed batches, ascending. This lists the whole table."""
         folders = filesystem.folders_holding(self.spark, self.path, "_SUCCESS")
         return sorted(int(name.removeprefix("batch=")) for name in folders)
 
+    def recent_ids(self) -> list[int]:
+        """The last ``recent`` completed batches. The table is listed only if its note is lost."""
+        note = filesystem.read_note(self.spark, f"{self.path}/_recent")
+        ids = self.batch_ids() if note is None else filter(self.has, map(int, note.split()))
+        return sorted(ids)[-self.recent :]
+
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Add a batch. Returns false, without computing ``rows``, if it is there already."""
-        if filesystem.exists(self.spark, f"{self.path}/batch={batch_id}/_SUCCESS"):
+        if self.has(batch_id):
             return False
         self.overwrite(rows, batch_id)
         return True
 
     def overwrite(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch in place of whatever an earlier attempt at it left."""
+        # The note comes first, so it may name a batch that never completes but cannot miss one.
+        note = " ".join(map(str, {*self.recent_ids(), batch_id}))
+        filesystem.write_note(self.spark, f"{self.path}/_recent", note)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
 
@@ -57,10 +74,10 @@ class AppendTable:
 class UpsertTable:
     """A table with one row per key, in which a later batch's row replaces an earlier one's.
 
-    A batch holds only the rows that changed, so writing costs what the batch costs. After
-    ``compact_after`` such batches the whole table is written as a snapshot, which bounds the work
-    of reading. Folders from before the latest snapshot are left for readers that are still using
-    them, and may be expired at any time after that.
+    A batch holds only the rows that changed, sorted by key. Every ``compact_after`` batches are
+    merged into one part of the next level, and so are those parts. Both the number of parts and the
+    times that a row is rewritten therefore grow with the logarithm of the number of batches. Merged
+    folders are left for readers that are still using them, and may be expired after that.
     """
 
     def __init__(
@@ -69,22 +86,31 @@ class UpsertTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = 16,
+        compact_after: int = 8,
     ):
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
+        self._spark, self._path, self._schema = spark, path, schema
         self._keys = list(keys)
         self._compact_after = compact_after
 
-    def batch_ids(self) -> list[int]:
-        """The completed batches, ascending."""
-        return sorted({*self._snapshots.batch_ids(), *self._changes.batch_ids()})
+    def _level(self, number: int) -> AppendTable:
+        path = f"{self._path}/level-{number}"
+        return AppendTable(self._spark, path, self._schema, self._compact_after)
+
+    def _parts(self, level: int = 0) -> list[list[int]]:
+        """From a level upwards, the batches that have not been merged into a higher one."""
+        if not (ids := self._level(level).recent_ids()):
+            return []
+        above = self._parts(level + 1)
+        covered = max(chain(*above), default=-1)
+        return [[number for number in ids if number > covered], *above]
 
-    def _current_parts(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the batches of changes since."""
-        snapshot = self._snapshots.batch_ids()[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [number for number in self._changes.batch_ids() if number > covered]
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch has been applied."""
+        return self._level(0).has(batch_id)
+
+    def last_id(self) -> int:
+        """The last batch applied, or -1 if there is none."""
+        return max(self._level(0).recent_ids(), default=-1)
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Upsert rows with distinct keys. Returns false if the batch was applied before.
@@ -92,27 +118,48 @@ class UpsertTable:
         Raises:
             ValueError: If the batch is new but a later one has been applied.
         """
-        applied = self.batch_ids()
-        if batch_id in applied:
+        if self.has(batch_id):
             return False
-        if not applied:
-            return self._snapshots.write(rows, batch_id)
-        if batch_id < applied[-1]:
-            raise ValueError(f"Batch {batch_id} cannot follow batch {applied[-1]}")
-        self._changes.write(rows, batch_id)
-        if len(self._current_parts()[1]) >= self._compact_after:
-            self._snapshots.write(self.read(), batch_id)
-        return True
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshot_id, change_ids = self._current_parts()
-        snapshot = self._snapshots.read(snapshot_id)
-        if not change_ids:
-            return snapshot
-        changes = self._changes.read_numbered(change_ids)
-        # A key has at most one row per batch, so compaction also bounds this window.
+        parts = self._parts()
+        if batch_id < (last := max(chain(*parts), default=-1)):
+            raise ValueError(f"Batch {batch_id} cannot follow batch {last}")
+        # Making room from the top down keeps every level within its limit, wherever a run stops.
+        for level, ids in reversed(list(enumerate(parts))):
+            if len(ids) == self._compact_after:
+                merged = self._latest(self._level(level).read_numbered(ids))
+                self._level(level + 1).write(merged.orderBy(*self._keys), ids[-1])
+        return self._level(0).write(rows.sortWithinPartitions(*self._keys), batch_id)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        # A key has at most one row per part, which bounds this window.
         last_batch = F.max("batch").over(Window.partitionBy(*self._keys))
-        latest = changes.withColumn("last_batch", last_batch).where("batch = last_batch")
-        untouched = snapshot.join(changes.select(*self._keys), self._keys, "anti")
-        return latest.select(*snapshot.columns).unionByName(untouched)
+        latest = rows.withColumn("last_batch", last_batch).where("batch = last_batch")
+        return latest.drop("batch", "last_batch")
+
+    def _among(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Drop other keys as they are scanned, and skip the files outside the wanted range."""
+        leading = F.col(self._keys[0])
+        size, least, greatest = (
+            column[0].as_py()
+            for column in wanted.agg(F.count("*"), F.min(leading), F.max(leading)).toArrow().columns
+        )
+        keys = wanted.select(*self._keys)
+        keys = F.broadcast(keys) if size <= MAX_BROADCAST_ROWS else keys.distinct()
+        return rows.where(leading.between(least, greatest)).join(keys, self._keys, "semi")
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of the keys in ``only``, which is read twice."""
+        parts = self._parts()
+        stored = [self._level(level).read_numbered(ids) for level, ids in enumerate(parts)]
+        if not stored:
+            return empty_table(self._spark, self._schema)
+        rows = reduce(DataFrame.union, stored)
+        columns, (oldest, *newer) = rows.drop("batch").columns, sorted(chain(*parts))
+        if only is not None:
+            return self._latest(self._among(rows, only)).select(*columns)
+        if not newer:
+            return rows.select(*columns)
+        # The oldest part is the largest, and need not be shuffled while the changes are few.
+        base, changes = rows.where(f"batch = {oldest}"), rows.where(f"batch > {oldest}")
+        untouched = base.join(changes, self._keys, "anti")
+        return self._latest(changes).union(untouched.select(*columns))

@@ -40,7 +40,8 @@ class CaseFiles:
         (
             lines.withColumn("shard", self._shard(F.col("user_id")))
             .orderBy(*order)
-            .write.parquet(self._path, mode="overwrite", partitionBy="shard")
+            .write.option("partitionOverwriteMode", "static")
+            .parquet(self._path, mode="overwrite", partitionBy="shard")
         )
 
     def read(self, user_id: str | None = None) -> DataFrame:

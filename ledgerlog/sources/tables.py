@@ -22,14 +22,13 @@ def read_table(
     return reader.parquet(literal_path(path))
 
 
-def watch_table(
-    spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that land in a folder, oldest first, as rows of the named table."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(literal_path(folder))
+def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream the Parquet files that land in a folder as rows of the named table.
+
+    A batch takes all files that have landed. The files of one delivery need not be in the order
+    of ``loaded_at``, so taking only some could move a watermark past rows that are on time.
+    """
+    return spark.readStream.schema(INPUT_TABLES[name]).parquet(literal_path(folder))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

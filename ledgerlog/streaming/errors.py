@@ -8,6 +8,7 @@ from ledgerlog.functions import messages
 from ledgerlog.operators.error_trends import errors_over_time
 from ledgerlog.schemas import INPUT_TABLES
 from ledgerlog.streaming.base import StreamJob, first_sightings, is_on_time
+from ledgerlog.workspace import checkpoint
 
 _WINDOWS = """
     window_start timestamp, window_end timestamp, error_count bigint, sync_error_count bigint
@@ -54,12 +55,13 @@ class ErrorWindows(StreamJob):
         )
 
         def add_to_windows(batch: DataFrame) -> DataFrame:
-            added = batch.groupBy(F.window("time", length, slide)).agg(
-                F.count("*").alias("errors"), F.count_if("is_sync_error").alias("sync_errors")
+            added = checkpoint(
+                batch.groupBy(F.window("time", length, slide))
+                .agg(F.count("*").alias("errors"), F.count_if("is_sync_error").alias("sync_errors"))
+                .withColumn("window_start", F.col("window.start"))
             )
-            same_window = F.col("window.start") == F.col("window_start")
-            return added.join(self.read(), same_window, "left").select(
-                F.col("window.start").alias("window_start"),
+            return added.join(self._windows.read(only=added), "window_start", "left").select(
+                "window_start",
                 F.col("window.end").alias("window_end"),
                 (F.zeroifnull("error_count") + F.col("errors")).alias("error_count"),
                 (F.zeroifnull("sync_error_count") + F.col("sync_errors")).alias("sync_error_count"),

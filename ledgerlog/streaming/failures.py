@@ -29,7 +29,8 @@ def match_failures(
 
     The time bound lets Spark forget rows that can no longer find a partner. A busy key is spread
     by time slot and by a salt: a transaction has one of each, and an error is copied to every salt
-    and to the one or two slots it can reach.
+    and to the one or two slots it can reach. Any salt gives the same pairs, so it is drawn at
+    random, which spreads even the repeats of one row.
     """
     reach = F.make_dt_interval(secs=F.lit(within_seconds))
     slot_seconds = 8 * within_seconds
@@ -37,7 +38,7 @@ def match_failures(
         transactions.withColumns(
             {
                 "slot": utc.period_number("timestamp", slot_seconds),
-                "salt": F.pmod(F.hash("id", "loaded_at"), F.lit(salts)),
+                "salt": F.floor(F.rand() * salts).cast("int"),
             }
         )
         .withWatermark("timestamp", WATERMARK_DELAY)
@@ -88,6 +89,7 @@ class FailedTransactions(StreamJob):
         """Follow two streams that arrive in the order of ``loaded_at``.
 
         ``within_seconds`` and ``salts`` shape the stored state and must not change on a restart.
+        Raise ``salts`` towards the number of partitions if one request can flood the stream.
         """
         timely_transaction, timely_error = is_on_time("timestamp"), is_on_time("time")
         pairs = match_failures(
@@ -139,7 +141,7 @@ class FailureSessions(StreamJob):
 
     def open_sessions(self) -> DataFrame:
         """The sessions that a timely error could still extend."""
-        return self._sessions.read(self._sessions.batch_ids()[-1:]).where("is_open").drop("is_open")
+        return self._sessions.read(self._sessions.recent_ids()).where("is_open").drop("is_open")
 
     def read(self) -> DataFrame:
         """All sessions, open ones included."""

@@ -4,16 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlog.operators import extraction
-from ledgerlog.operators.balance_sync import loss_by_currency
 from ledgerlog.operators.findings import errors_in, findings, transactions_in
 from ledgerlog.operators.records import parse_records
 from ledgerlog.plans.running_report import RunningReport
-from ledgerlog.schemas import MONEY_TOTAL
 from ledgerlog.streaming.base import StreamJob
 from ledgerlog.workspace import cached
 
-_LOSSES = f"currency string, total_debit_loss {MONEY_TOTAL}, total_credit_loss {MONEY_TOTAL}"
-
 
 class LiveLosses(StreamJob):
     """After each batch, both reports equal those of an audit over all text so far.
@@ -25,7 +21,6 @@ class LiveLosses(StreamJob):
     def __init__(self, spark: SparkSession, store_dir: str, interval: str | None = None):
         super().__init__(spark, store_dir, interval)
         self.report = RunningReport(spark, store_dir)
-        self._losses = self._append_table("losses", _LOSSES)
 
     def start(self, texts: DataFrame, *, signed: bool = False) -> list[StreamingQuery]:
         """Follow a stream of ``source_file`` and ``text``."""
@@ -34,11 +29,10 @@ class LiveLosses(StreamJob):
             with cached(found):
                 sync_errors = extraction.sync_errors(errors_in(found), signed=signed)
                 self.report.apply(transactions_in(found), sync_errors, batch_id)
-            self._losses.write(loss_by_currency(self.report.read()), batch_id)
 
         found = findings(parse_records(texts), signed=signed)
         return [self._for_each_batch(found, "losses", refresh)]
 
     def read(self) -> DataFrame:
         """The current losses per currency."""
-        return self._losses.read(self._losses.batch_ids()[-1:])
+        return self.report.loss_by_currency()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlog.operators.case_files import case_lines
 from ledgerlog.queries.inputs import Inputs
+from ledgerlog.session import using_settings
 from ledgerlog.sinks.batches import AppendTable, UpsertTable
 from ledgerlog.sinks.case_files import CaseFiles
 from ledgerlog.sinks.reports import FILE_FORMATS, write_report
@@ -61,6 +62,15 @@ def test_case_files_are_in_order_and_can_be_fetched_alone(spark, odd_dir, tmp_pa
         assert order == sorted(order)
 
 
+def test_case_files_are_replaced_whatever_the_overwrite_mode(spark, odd_dir, tmp_path):
+    inputs, files = Inputs(spark, odd_dir), CaseFiles(spark, str(tmp_path))
+    lines = case_lines(inputs.history, inputs.signed_sync_errors)
+    with using_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        files.write(lines)
+        files.write(lines.where("user_id = 'hot'"))
+    assert set(rows_of(files.read(), "user_id")) == {("hot",)}
+
+
 def test_a_batch_is_appended_once(spark, tmp_path):
     stored = AppendTable(spark, str(tmp_path / "table [1]"), PAIRS)
     assert rows_of(stored.read()) == []
@@ -78,9 +88,19 @@ def test_upserts_win_by_batch_across_compactions(spark, tmp_path):
         assert not stored.write(pairs(spark, z=0), batch_id)
         expected |= changes
         assert_same_rows(rows_of(stored.read()), expected.items())
+        assert rows_of(stored.read(only=pairs(spark, b=0, x=0))) == [("b", expected["b"])]
     assert len(stored.read().inputFiles()) <= 4
 
 
+def test_a_torn_note_of_recent_batches_costs_only_a_listing(spark, tmp_path):
+    stored = AppendTable(spark, str(tmp_path), PAIRS, recent=2)
+    for batch_id in (1, 5, 7):
+        stored.write(pairs(spark, a=batch_id), batch_id)
+    assert stored.recent_ids() == [5, 7]
+    (tmp_path / "_recent").write_bytes((tmp_path / "_recent").read_bytes()[:3])
+    assert stored.recent_ids() == [5, 7]
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
     stored.write(pairs(spark, a=1), 0)

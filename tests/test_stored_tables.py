@@ -81,20 +81,19 @@ def test_a_merge_takes_only_strictly_later_rows_and_takes_them_whole(spark, tmp_
     stored = LatestDeliveries(spark, str(tmp_path))
     stored.merge(deliveries(("a", "01-02", "OMR"), ("a", "01-02", None), ("b", "01-02", "OMR")), 0)
     batch = deliveries(
-        (
-            "a", "01-02", "AED"
-        ), ("b", "01-03", None), ("c", "01-01", "AED"), ("", "01-01", None), ("d", None, None)
+        ("a", "01-02", "AED"),
+        ("b", "01-03", None),
+        ("c", "01-01", "AED"),
+        ("", "01-01", None),
+        ("d", None, None),
     )
     stored.merge(batch, 1)
     expected = [("a", "OMR", "kept"), ("b", None, "updated"), ("c", "AED", "inserted")]
     assert_same_rows(rows_of(stored.read(), "id", "currency", "outcome"), expected)
     assert_same_rows(rows_of(stored.quarantine.read(), "id"), [("",), ("d",)])
     stored.merge(batch, 2)
-    assert_same_rows(
-        rows_of(
-            stored.read(), "id", "currency", "outcome"
-        ), (row[:2] + ("kept",) for row in expected)
-    )
+    unchanged = [(*row[:2], "kept") for row in expected]
+    assert_same_rows(rows_of(stored.read(), "id", "currency", "outcome"), unchanged)
 
 
 def test_running_report_pairs_across_loads_and_applies_each_once(spark, tmp_path, monkeypatch):
@@ -119,9 +118,14 @@ def test_running_report_pairs_across_loads_and_applies_each_once(spark, tmp_path
         report.apply(*load(errors=[error, error]), 2)
     assert rows_of(report.read()) == [("u1", 1, "AED", 2, 10, 0, at("03-01"), 2, 2)]
 
-    report.apply(*load([{**debit, "timestamp": "01-01", "currency": "OMR"}]), 3)
+    earlier, write = load([{**debit, "timestamp": "01-01", "currency": "OMR"}]), UpsertTable.write
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(UpsertTable, "write", lambda *arguments: write(*arguments) and stop())
+        report.apply(*earlier, 3)
+    report.apply(*earlier, 3)
     report.apply(*load(errors=[{**error, "request_id": "r2"}]), 4)
     assert rows_of(report.read()) == [("u1", 2, "OMR", 4, 20, 0, at("03-01"), 2, 3)]
+    assert rows_of(report.loss_by_currency()) == [("OMR", 20, 0)]
 
 
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, odd_dir, tmp_path):

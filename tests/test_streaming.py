@@ -105,6 +105,14 @@ def test_error_windows_keep_rows_at_the_limit_and_forget_old_ones(spark, store,
     assert job.set_aside.read().count() == len(late)
 
 
+def test_a_delivery_of_unsorted_files_loses_no_error(spark, store, arrive):
+    for row in (error("04-01"), error("03-01"), error("02-01"), error("01-01", "03-01")):
+        errors = arrive("error_records", row)
+    job = ErrorWindows(spark, store)
+    wait_for(job.start(errors))
+    assert (job.read().count(), job.set_aside.read().count()) == (3 * 4, 1)
+
+
 def test_failures_pair_up_in_either_order_and_old_rows_are_forgotten(spark, store, arrive):
     job = FailedTransactions(spark, store)
 
@@ -153,9 +161,8 @@ def test_a_late_transaction_does_not_roll_a_balance_back(spark, store, arrive):
 
 def test_an_alert_is_raised_at_once_and_only_once(spark, store, arrive, crash_after_writing):
     rule = {"rule_id": 1, "rule_json": '{"field": "new_balance", "below": 0}'}
-    job, rules = OverdraftAlerts(spark, store), table(
-        spark, "overdraft_rules", rule, {"rule_id": 2}
-    )
+    job = OverdraftAlerts(spark, store)
+    rules = table(spark, "overdraft_rules", rule, {"rule_id": 2})
 
     def overdrafts(*rows):
         return arrive("payment_transactions", *(transaction(*row, new_balance=-1) for row in rows))
@@ -169,11 +176,8 @@ def test_an_alert_is_raised_at_once_and_only_once(spark, store, arrive, crash_af
         )
     )
     assert rows_in_state(job.start(overdrafts(("t5", "02-01")), rules)) == 1
-    assert_same_rows(
-        rows_of(job.read(), "day", "trigger_id"), [
-            (at("01-01").date(), "t1"), (at("02-01").date(), "t4")
-        ]
-    )
+    alerts = [(at("01-01").date(), "t1"), (at("02-01").date(), "t4")]
+    assert_same_rows(rows_of(job.read(), "day", "trigger_id"), alerts)
     assert rows_of(spark.read.parquet(f"{store}/invalid_rules"), "rule_id") == [(2,)]
 
 
