@@ -14,10 +14,10 @@ def log_name() -> Column:
     return F.substr("source_file", F.instr("source_file", "/") + 1).alias("log_name")
 
 
-def split_by_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The files that are their log's only export, and all the others."""
+def split_by_exports(records: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of the files that are their log's only export, and all the others."""
     repeated = broadcast_if_small(files.groupBy(log_name()).count().where("count > 1"))
-    named = files.withColumn("log_name", log_name())
+    named = records.withColumn("log_name", log_name())
     only, others = (named.join(repeated, "log_name", how) for how in ("anti", "semi"))
     return only.drop("log_name"), others.drop("log_name")
 

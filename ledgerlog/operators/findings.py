@@ -5,22 +5,30 @@ twice, and keeping the parsed records would store all of their text. Findings ar
 instead: one pass gives both, in a small part of the space.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.functions import messages
 from ledgerlog.functions.text import computed_once
-from ledgerlog.operators.extraction import with_payload
+from ledgerlog.operators.extraction import PAYLOAD_COLUMNS, with_payload
 
-_REPORTED_FIELDS = ("id", "type", "action", "user_id", "currency", "amount")
+# The payload fields that the audit's reports use.
+AUDITED_FIELDS = ("id", "type", "action", "user_id", "currency", "amount")
 
 
 def findings(
-    records: DataFrame, *further: str, signed: bool = False, also: Column | None = None
+    records: DataFrame,
+    *further: str,
+    signed: bool = False,
+    fields: Sequence[str] = AUDITED_FIELDS,
+    also: Column | None = None,
 ) -> DataFrame:
     """One row per record that is a transaction, an error or both, with any ``further`` columns.
 
-    Rows that meet the condition ``also`` are kept whatever they say.
+    Only the payload's ``fields`` are extracted. Rows that meet the condition ``also`` are kept
+    whatever they say.
     """
     is_relevant = F.col("is_error") | messages.is_transaction()
     relevant = records.withColumn("is_error", computed_once(messages.is_error())).where(
@@ -29,16 +37,17 @@ def findings(
     return with_payload(relevant, signed=signed).select(
         "time",
         F.col("secondary_req_id").alias("request_id"),
-        *_REPORTED_FIELDS,
+        *fields,
         F.when(F.col("is_error"), F.col("message")).alias("error_message"),
         *further,
     )
 
 
 def transactions_in(found: DataFrame) -> DataFrame:
-    """The transactions among ``findings``, with the columns that the reports use."""
+    """The transactions among ``findings``, with the fields that were extracted."""
+    fields = [name for name in PAYLOAD_COLUMNS if name in found.columns]
     return found.where(F.isnotnull("id")).select(
-        *_REPORTED_FIELDS, "request_id", F.col("time").alias("timestamp")
+        *fields, "request_id", F.col("time").alias("timestamp")
     )
 
 

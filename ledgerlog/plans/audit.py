@@ -1,17 +1,19 @@
 """The audit run: from a folder of logs to four reports, reading and parsing the logs once."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlog.filesystem import exists
 from ledgerlog.operators import balance_sync, extraction
 from ledgerlog.operators.error_reasons import top_error_reasons
 from ledgerlog.operators.error_trends import errors_over_time
-from ledgerlog.operators.findings import errors_in, findings, transactions_in
+from ledgerlog.operators.findings import AUDITED_FIELDS, errors_in, findings, transactions_in
 from ledgerlog.schemas import MONEY_TOTAL
-from ledgerlog.session import run_together, using_settings
+from ledgerlog.session import run_together
 from ledgerlog.sinks.reports import write_report
 from ledgerlog.sources import log_files
 from ledgerlog.sources.tables import empty_table
@@ -48,7 +50,8 @@ def run_audit(
 
     The reports are ``balance_sync_report``, ``errors_over_time``, ``top_error_reasons`` and
     ``loss_by_currency``. Each replaces the folder of its name in ``output_dir``, and the skipped
-    files are listed beside them in ``unreadable_files``. Logs without records give no reports.
+    files are listed beside them in ``unreadable_files``. Logs without records give no reports;
+    ``run_summary``, which is written last, then calls those of an earlier run stale.
 
     Args:
         signed_numbers: Read negative and fractional numbers, which keeps overdrawn users in.
@@ -59,7 +62,7 @@ def run_audit(
     Raises:
         FileNotFoundError: If the logs folder does not exist.
     """
-    found = _read_findings(spark, logs_dir, reading, signed_numbers)
+    found = read_findings(spark, logs_dir, reading, signed_numbers)
     transactions, errors = transactions_in(found), errors_in(found)
     write = partial(write_report, output_dir=output_dir, file_format=file_format)
     written = {}
@@ -72,36 +75,59 @@ def run_audit(
         publish("balance_sync_report", balance_sync.balance_sync_report(transactions, sync_errors))
         publish("loss_by_currency", balance_sync.loss_by_currency(written["balance_sync_report"]))
 
-    def list_unreadable() -> None:
-        if skipped := write(log_files.unreadable_files(found), name="unreadable_files").count():
-            logger.warning("Skipped %d files; see %s/unreadable_files", skipped, output_dir)
-
-    if found.where(F.isnotnull("record_no")).isEmpty():
+    steps = [partial(list_unreadable, found, output_dir, file_format)]
+    has_records = not found.where(F.isnotnull("record_no")).isEmpty()
+    if has_records:
+        reasons = top_error_reasons(errors, transactions, same_user=same_user)
+        steps += [
+            publish_losses,
+            partial(publish, "top_error_reasons", reasons),
+            partial(publish, "errors_over_time", errors_over_time(errors)),
+        ]
+    else:
         logger.warning("No log records in %s; no reports were written", logs_dir)
-        list_unreadable()
-        return {}
-
-    reasons = top_error_reasons(errors, transactions, same_user=same_user)
-    run_together(
-        spark,
-        publish_losses,
-        partial(publish, "top_error_reasons", reasons),
-        partial(publish, "errors_over_time", errors_over_time(errors)),
-        list_unreadable,
-    )
-    return {name: written[name] for name in REPORT_ORDER}
+    run_together(spark, *steps)
+    write(_summary(spark, logs_dir, output_dir, has_records), name="run_summary")
+    return {name: written[name] for name in REPORT_ORDER if has_records}
 
 
-def _read_findings(
-    spark: SparkSession, logs_dir: str, reading: log_files.ReadOptions, signed: bool
+def read_findings(
+    spark: SparkSession,
+    logs_dir: str,
+    reading: log_files.ReadOptions,
+    signed: bool,
+    fields: Sequence[str] = AUDITED_FIELDS,
 ) -> DataFrame:
     """The one pass over the logs. It also keeps one row for each file that it read or skipped."""
     scanned = log_files.scan(log_files.folder_files(spark, logs_dir), reading)
     stands_for_file = F.isnotnull("fault") | (F.col("record_no") == 1)
     about_file = ("source_file", "record_no", "fault", "detail")
-    found = findings(scanned, *about_file, signed=signed, also=stands_for_file)
-    with using_settings(spark, log_files.SCAN_SETTINGS):
-        return scratch_table(found, "findings")
+    found = findings(scanned, *about_file, signed=signed, fields=fields, also=stands_for_file)
+    return scratch_table(found, "findings")
+
+
+def list_unreadable(found: DataFrame, output_dir: str, file_format: str) -> None:
+    """Write ``unreadable_files`` for the result of ``read_findings``, and warn if there are any."""
+    files = log_files.unreadable_files(found)
+    listed = write_report(files, output_dir, "unreadable_files", file_format=file_format)
+    if skipped := listed.count():
+        logger.warning("Skipped %d files; see %s/unreadable_files", skipped, output_dir)
+
+
+def _summary(spark: SparkSession, logs_dir: str, output_dir: str, has_records: bool) -> DataFrame:
+    """Says of each report whether this run wrote it, an earlier one left it, or none did."""
+
+    def state(name: str) -> str:
+        if has_records:
+            return "written"
+        return "stale" if exists(spark, f"{output_dir}/{name}") else "absent"
+
+    states = F.create_map(*(F.lit(text) for name in REPORT_ORDER for text in (name, state(name))))
+    return spark.range(1, numPartitions=1).select(
+        F.explode(states).alias("report", "state"),
+        F.lit(logs_dir).alias("logs_dir"),
+        F.current_timestamp().alias("run_time"),
+    )
 
 
 def in_report_order(name: str, report: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlog.filesystem import literal_path
 from ledgerlog.operators import exports
 from ledgerlog.operators.records import RECORD_CONTENT
-from ledgerlog.session import using_settings
 from ledgerlog.sinks.reports import write_report
 from ledgerlog.sources import log_files
+from ledgerlog.workspace import scratch_table
 
 
 def ingest_folder(
@@ -26,8 +26,7 @@ def ingest_folder(
     """
     scanned = log_files.scan(log_files.folder_files(spark, logs_dir), reading)
     path = f"{output_dir}/scan"
-    with using_settings(spark, log_files.SCAN_SETTINGS):
-        scanned.write.parquet(path, mode="overwrite")
+    scanned.write.parquet(path, mode="overwrite")
     stored = spark.read.schema(scanned.schema).parquet(literal_path(path))
     write_report(log_files.unreadable_files(stored), output_dir, "unreadable_files")
     return log_files.records_of(stored, "packing")
@@ -38,12 +37,10 @@ def records_without_overlap(
 ) -> DataFrame:
     """The files' records by ``log_name``, without those that another export of the log repeats.
 
-    Most logs are exported once. Their records go straight through, and only the rest are shuffled.
+    The files are read once. Most logs have one export, and only the others' records are shuffled.
     """
-    exported_once, exported_again = (
-        log_files.records_of(log_files.scan(part, reading))
-        for part in exports.split_by_exports(files)
-    )
+    records = scratch_table(log_files.records_of(log_files.scan(files, reading)), "records")
+    exported_once, exported_again = exports.split_by_exports(records, files)
     return exported_once.select(exports.log_name(), *RECORD_CONTENT).unionByName(
         exports.drop_repeated_exports(exported_again)
     )

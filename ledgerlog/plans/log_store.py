@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlog import schemas
 from ledgerlog.operators import extraction
 from ledgerlog.session import run_together
-from ledgerlog.sinks.batches import AppendTable
+from ledgerlog.sinks.batches import AppendTable, UpsertTable
 from ledgerlog.sources import log_files
 from ledgerlog.workspace import checkpoint
 
@@ -33,7 +33,9 @@ class LogStore:
     ):
         self._spark = spark
         self._extracts = extracts
-        columns = {"files": schemas.FILE_STATUS, "records": schemas.LOG_RECORDS}
+        listed = f"{schemas.FILE_STATUS}, run_no int"
+        self._files = UpsertTable(spark, f"{store_dir}/files", listed, ["source_file"])
+        columns = {"records": schemas.LOG_RECORDS}
         columns |= {name: f"{_EXTRACTS[name][0]}, source_file string" for name in extracts}
         self._tables = {
             name: AppendTable(spark, f"{store_dir}/{name}", schema)
@@ -48,19 +50,24 @@ class LogStore:
         Raises:
             FileNotFoundError: If the logs folder does not exist.
         """
-        return self.add(log_files.folder_listing(self._spark, logs_dir), reading)
+        return self.add(log_files.folder_files(self._spark, logs_dir), reading)
 
     def add(self, listing: DataFrame, reading: log_files.ReadOptions = log_files.GZIP_ONLY) -> int:
-        """Read and store the files of a ``folder_listing`` that have not been handled before."""
-        run_no = max(self._tables["files"].batch_ids(), default=0) + 1
-        files = checkpoint(listing.join(self.handled_files(), "source_file", "anti"))
+        """Read and store those of the ``folder_files`` that have not been handled before."""
+        run_no = max(self._files.last_id(), 0) + 1
+        files = self.new_files(listing)
         records = self.write_records(files, run_no, reading)
         extracts = (partial(self._write_extract, name, records, run_no) for name in self._extracts)
         account = partial(log_files.file_status_after, files, records, reading)
         status, *_ = run_together(self._spark, account, *extracts)
-        self._tables["files"].write(status, run_no)
+        self._files.write(status.withColumn("run_no", F.lit(run_no)), run_no)
         return run_no
 
+    def new_files(self, listing: DataFrame) -> DataFrame:
+        """The listed files that have not been handled, each once."""
+        unhandled = listing.join(self._files.read(only=listing), "source_file", "anti")
+        return checkpoint(unhandled.dropDuplicates(["source_file"]))
+
     def write_records(
         self, files: DataFrame, run_no: int, reading: log_files.ReadOptions
     ) -> DataFrame:
@@ -75,13 +82,11 @@ class LogStore:
 
     def read(self, table: str) -> DataFrame:
         """The table ``records``, ``transactions`` or ``errors``."""
-        return self._tables[table].read(self._tables["files"].batch_ids())
+        return self._tables[table].read(range(1, self._files.last_id() + 1))
 
     def handled_files(self) -> DataFrame:
         """Every file seen so far, readable or not, with its status and its ``run_no``."""
-        files = self._tables["files"]
-        numbered = files.read_numbered(files.batch_ids())
-        return numbered.withColumn("run_no", F.col("batch").cast("int")).drop("batch")
+        return self._files.read()
 
     def rows_per_file(self) -> DataFrame:
         """For each file with records: its run, its rows in every table and its latest time."""

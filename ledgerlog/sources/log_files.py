@@ -1,11 +1,12 @@
 """Log files, from a folder tree or an archive table, read into records.
 
-``folder_files``, ``folder_listing`` and ``archived_files`` give a table of files. ``scan`` reads
-such a table once, and both the records and the account of every file are views of that one scan.
+``folder_files`` and ``archived_files`` give a table of files. ``scan`` reads such a table once, and
+both the records and the account of every file are views of that one scan.
 """
 
 import fnmatch
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,12 @@ from ledgerlog import filesystem
 from ledgerlog.functions.log_format import STANDARD_HEADER
 from ledgerlog.operators.records import RECORD_COLUMNS, parse_headers, split_records
 from ledgerlog.session import shuffle_partitions
+from ledgerlog.sources.storage import ENTRIES, Storage
 from ledgerlog.sources.unpacking import PIECES, Unpacker
-from ledgerlog.workspace import checkpoint
+from ledgerlog.workspace import Passes, checkpoint
 
 _MIB = 1024 * 1024
 
-# Settings for a job that scans a logs folder. Spark's defaults would give a task only 32 small
-# files, or else an amount of gzip that inflates to more than a gigabyte.
-SCAN_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "128k",
-    "spark.sql.files.maxPartitionBytes": "32m",
-}
-
 
 @dataclass(frozen=True)
 class ReadOptions:
@@ -36,7 +31,7 @@ class ReadOptions:
         name_filter: A case-sensitive glob for the file's name. Other files are ignored.
         accept_plain: Read files that are not gzipped as plain text, instead of skipping them.
         header_pattern: The pattern for a record's first line; see ``parse_headers``.
-        large_file_bytes: A file above this size is streamed from storage, not loaded whole.
+        large_file_bytes: A file above this size may have its text parsed by many tasks.
         piece_chars: The length of the pieces in which long texts are passed on.
     """
 
@@ -51,39 +46,34 @@ GZIP_ONLY = ReadOptions()
 EVERY_FILE = ReadOptions(name_filter="*", accept_plain=True)
 
 
-def _unescaped(part_of_uri: Column) -> Column:
-    return F.url_decode(F.replace(part_of_uri, F.lit("+"), F.lit("%2B")))
-
+def folder_files(spark: SparkSession, logs_dir: str, seconds_per_level: float = 2) -> DataFrame:
+    """The files of any name and at any depth below ``logs_dir``; ``scan`` fetches their content.
 
-def folder_files(spark: SparkSession, logs_dir: str) -> DataFrame:
-    """The files at any depth below ``logs_dir``, with ``source_file`` relative to it.
-
-    Like every Spark source, this passes over names that start with a dot or an underscore.
+    ``source_file`` is relative to the folder. Tasks list the tree level by level. Each goes on
+    downwards for ``seconds_per_level``, and the folders it then has left are dealt out anew.
 
     Raises:
         FileNotFoundError: If the folder does not exist.
     """
     if not filesystem.is_folder(spark, logs_dir):
         raise FileNotFoundError(f"The logs folder does not exist: {logs_dir}")
-    files = filesystem.read_tree(spark, logs_dir, "binaryFile", None, recursiveFileLookup=True)
-    # Name and size come from the listing, so a filter on them skips files without opening them.
-    uri = F.col("_metadata.file_path")
-    depth = filesystem.absolute_path(spark, logs_dir).rstrip("/").count("/")
-    relative = F.regexp_replace(uri, rf"\A[^:/]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
-    return files.select(
-        _unescaped(relative).alias("source_file"),
-        _unescaped(F.col("_metadata.file_name")).alias("name"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        "content",
-        uri.alias("uri"),
+    root, is_folder = filesystem.real_uri(spark, logs_dir), F.isnull("size_bytes")
+    walk = partial(Storage(filesystem.hadoop_settings(spark)).walk, seconds_per_level)
+    folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("uri"))
+    levels, unfinished = [], True
+    while unfinished:
+        found = folders.mapInArrow(walk, from_arrow_schema(ENTRIES))
+        found, unfinished = Passes("listing").store(found, is_folder)
+        levels.append(found.where(~is_folder))
+        folders = found.where(is_folder).repartition(shuffle_partitions(spark), "uri")
+    return reduce(DataFrame.union, levels).select(
+        F.substr("uri", F.lit(len(root) + 2)).alias("source_file"),
+        F.substring_index("uri", "/", -1).alias("name"),
+        "size_bytes",
+        "uri",
     )
 
 
-def folder_listing(spark: SparkSession, logs_dir: str) -> DataFrame:
-    """The ``folder_files`` without their content, which ``scan`` fetches for the rows it gets."""
-    return folder_files(spark, logs_dir).drop("content").coalesce(shuffle_partitions(spark))
-
-
 def archived_files(archives: DataFrame) -> DataFrame:
     """The files of a table that holds each one's ``source_file`` and ``content``."""
     size = F.octet_length("content").cast("bigint")
@@ -91,40 +81,35 @@ def archived_files(archives: DataFrame) -> DataFrame:
     return archives.select("source_file", name.alias("name"), size.alias("size_bytes"), "content")
 
 
-def _is_wanted(options: ReadOptions) -> Column:
-    return F.col("name").rlike(rf"\A{fnmatch.translate(options.name_filter)}\z")
-
-
-def _text_pieces(files: DataFrame, unpacker: Unpacker, large_file_bytes: int) -> DataFrame:
-    """Unpack the files. Text is shuffled only for a file that would otherwise hold up the job."""
+def _text_pieces(files: DataFrame, options: ReadOptions, salvage: bool) -> DataFrame:
+    """Unpack the files in one pass. Text is shuffled only for a file that would hold up the job."""
+    spark, size = files.sparkSession, F.col("size_bytes")
+    storage = Storage(filesystem.hadoop_settings(spark))
+    unpacker = Unpacker(storage, options.piece_chars, options.accept_plain, salvage)
+    is_log = F.col("name").rlike(rf"\A{fnmatch.translate(options.name_filter)}\z")
 
     def unpack(some_files: DataFrame) -> DataFrame:
-        if "content" not in files.columns:
-            # A bare list of files is small, and says nothing of the work that its rows stand for.
-            some_files = some_files.repartition(shuffle_partitions(spark), "source_file")
-        return some_files.drop("name").mapInArrow(unpacker, from_arrow_schema(PIECES))
+        marked = some_files.withColumn("is_log", is_log).drop("name")
+        return marked.mapInArrow(unpacker, from_arrow_schema(PIECES))
+
+    if "content" in files.columns:
+        return unpack(files.withColumn("content", F.when(is_log, F.col("content"))))
 
-    spark, size = files.sparkSession, F.col("size_bytes")
-    is_streamed, unread = size > large_file_bytes, files
-    if "uri" in files.columns:
-        # Hadoop takes a colon in a file's name for the end of a scheme, so those are streamed too.
-        is_streamed |= F.col("name").contains(":")
-        unread = files.drop("content")
-    pieces, streamed = unpack(files.where(~is_streamed)), unread.where(is_streamed)
-    (streamed_bytes,) = streamed.agg(F.sum(size)).first()
-    if streamed_bytes is None:
-        return pieces
     # One task has to inflate a gzip file, but the costlier parsing can be shared out.
-    is_outsized = size > streamed_bytes / spark.sparkContext.defaultParallelism
-    shared_out = unpack(streamed.where(is_outsized)).repartition("source_file", "records_before")
-    return pieces.unionByName(unpack(streamed.where(~is_outsized))).unionByName(shared_out)
+    fair_share = files.agg(F.sum(size)).scalar() / spark.sparkContext.defaultParallelism
+    is_outsized = (size > options.large_file_bytes) & (size > fair_share)
+    # A list of files is small, and says nothing of the work that its rows stand for.
+    ordinary, outsized = (
+        unpack(files.where(chosen).repartition(shuffle_partitions(spark), "source_file"))
+        for chosen in (~is_outsized, is_outsized)
+    )
+    return ordinary.union(outsized.repartition("source_file", "records_before"))
 
 
 def _read(files: DataFrame, options: ReadOptions, salvage: bool) -> DataFrame:
-    unpack = Unpacker(options.piece_chars, options.accept_plain, salvage)
-    pieces = _text_pieces(files.where(_is_wanted(options)), unpack, options.large_file_bytes)
+    records = split_records(_text_pieces(files, options, salvage), keep_empty=True)
     return (
-        parse_headers(split_records(pieces, keep_empty=True), options.header_pattern)
+        parse_headers(records, options.header_pattern)
         .withColumn("record_no", F.col("records_before") + F.col("record_no"))
         .select(*RECORD_COLUMNS, "size_bytes", "packing", "fault", "detail")
     )
@@ -135,8 +120,7 @@ def scan(files: DataFrame, options: ReadOptions = GZIP_ONLY) -> DataFrame:
 
     A file that is damaged anywhere gives no records at all, and names its ``fault``.
     """
-    ignored = files.where(~_is_wanted(options)).select("source_file", "size_bytes")
-    return _read(files, options, salvage=False).unionByName(ignored, allowMissingColumns=True)
+    return _read(files, options, salvage=False)
 
 
 def records_of(scanned: DataFrame, *further: str) -> DataFrame:
@@ -185,14 +169,12 @@ def unreadable_files(scanned: DataFrame) -> DataFrame:
 
 
 def salvage_records(files: DataFrame, options: ReadOptions = GZIP_ONLY) -> DataFrame:
-    """The intact records of the files that ``scan`` skips, under their original numbers.
+    """The intact records of the files that ``scan`` skips, from all their gzip members.
 
-    A record is left out if the file breaks off inside it or if it holds undecodable bytes.
-    ``verified`` says that the archive's checksum vouches for the record, which it can only do when
-    the fault lies in the text's encoding.
+    A record is left out if text is lost at either of its ends or if it holds undecodable bytes.
+    Records keep their numbers up to the first lost text, and are numbered on from there.
+    ``verified`` says that the archive's checksums vouch for the whole file, which they can only do
+    when the fault lies in the text's encoding.
     """
-    return (
-        records_of(_read(files, options, salvage=True), "fault")
-        .where(~F.concat_ws("", "category", "ver", "message").contains("\N{REPLACEMENT CHARACTER}"))
-        .withColumn("verified", F.col("fault") == "bad_text")
-    )
+    records = records_of(_read(files, options, salvage=True), "fault")
+    return records.withColumn("verified", F.col("fault") == "bad_text")

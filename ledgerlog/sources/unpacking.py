@@ -12,16 +12,16 @@ import re
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from typing import BinaryIO
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 
-from ledgerlog.functions.log_format import RECORD_BOUNDARY, WHITE_SPACE
+from ledgerlog.functions.log_format import RECORD_BOUNDARY, TIMESTAMP, WHITE_SPACE
+from ledgerlog.sources.gzip_members import inflate_run, unbroken_runs
+from ledgerlog.sources.storage import Storage
 
 # Tasks receive this module's code along with the job, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,6 +42,10 @@ PIECES = pa.schema(
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLOCK_BYTES = 32 * 1024
 _BOUNDARY = re.compile(RECORD_BOUNDARY)
+_RECORD_START = re.compile(TIMESTAMP)
+
+# Python decodes a byte that is not UTF-8 to one of these, and no valid text holds them.
+_ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
 
 
 @dataclass(frozen=True)
@@ -118,11 +122,24 @@ def _without_unfinished_record(text: str) -> str:
     return text[: max((match.end() for match in _BOUNDARY.finditer(text)), default=0)]
 
 
-def _until_damage(blocks: Iterator[bytes]) -> Iterator[bytes]:
-    try:
-        yield from blocks
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        return
+def _salvaged(file: LogFile, piece_chars: int) -> Iterator[tuple[int, str]]:
+    """Each intact record of a faulty file, with the number of records found before it."""
+    number = 0
+    with file.open() as raw:
+        stretches = [(file.blocks(), False, False)]
+        if file.is_gzip():
+            stretches = [
+                (inflate_run(raw, run), run[0].start > 0, not run[-1].is_complete)
+                for run in unbroken_runs(raw, file.size_bytes)
+            ]
+        for blocks, follows_loss, cut_off in stretches:
+            for _, piece in _pieces(_decoded(blocks, "surrogateescape"), piece_chars, cut_off):
+                *closed, last = _BOUNDARY.split(piece)
+                for record in [*(f"{text}\n" for text in closed), last]:
+                    is_headless = follows_loss and not _RECORD_START.match(record)
+                    if not is_headless and not _ESCAPED_BYTE.search(record):
+                        yield number, record
+                    number += bool(record.strip(WHITE_SPACE))
 
 
 @dataclass(frozen=True)
@@ -130,21 +147,22 @@ class Unpacker:
     """Maps batches of files to batches of ``PIECES``, holding little more than a piece at a time.
 
     Attributes:
+        storage: Opens the files that come without their content.
         piece_chars: The length from which a text is handed on in several pieces.
         accept_plain: Take a file that is not gzip as it is, instead of calling that a fault.
         salvage: Give what can be read of the faulty files, and nothing of the sound ones.
     """
 
+    storage: Storage
     piece_chars: int
     accept_plain: bool = False
     salvage: bool = False
-    _file_systems: dict = field(default_factory=dict, init=False)
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, length = [], 0
         for batch in batches:
             for file in batch.to_pylist():
-                for row in self._rows(self._locate(**file)):
+                for row in self._rows(**file):
                     rows.append(row)
                     length += len(row[0]) + len(row[-1] or "")
                     if length > self.piece_chars:
@@ -157,24 +175,20 @@ class Unpacker:
         self, source_file: str, size_bytes: int, content: bytes | None = None, uri: str = ""
     ) -> LogFile:
         """A file from its ``content`` or else from its ``uri``, where a large one is left lying."""
-        if content is None:
-            scheme, host, path, *_ = urlsplit(uri)
-            root = f"{'s3' if scheme == 's3a' else scheme}://{host}/"
-            if root not in self._file_systems:
-                self._file_systems[root] = fs.FileSystem.from_uri(root)
-            file_system, prefix = self._file_systems[root]
-            stream = partial(
-                file_system.open_input_stream, prefix.rstrip("/") + unquote(path), None
-            )
+        if uri:
             if size_bytes > self.piece_chars:
-                return LogFile(source_file, size_bytes, stream)
-            with stream() as raw:
+                return LogFile(source_file, size_bytes, partial(self.storage.open, uri))
+            with self.storage.open(uri) as raw:
                 content = raw.read()
         return LogFile(source_file, size_bytes, partial(io.BytesIO, content))
 
-    def _rows(self, file: LogFile) -> Iterator[tuple]:
+    def _rows(self, source_file: str, size_bytes: int, is_log: bool, **where) -> Iterator[tuple]:
+        if not is_log:
+            yield source_file, size_bytes, None, None, None, 0, None
+            return
+        file = self._locate(source_file, size_bytes, **where)
         is_gzip = file.is_gzip()
-        if is_gzip or self.accept_plain or file.size_bytes == 0:
+        if is_gzip or self.accept_plain or size_bytes == 0:
             fault, detail, whole_text = _examine(file, self.piece_chars)
         else:
             fault, detail, whole_text = "not_gzip", "no gzip header", None
@@ -187,9 +201,8 @@ class Unpacker:
         elif fault is None:
             pieces = _pieces(_decoded(file.blocks()), self.piece_chars, cut_off=False)
         else:
-            readable = _decoded(_until_damage(file.blocks()), errors="replace")
-            pieces = _pieces(readable, self.piece_chars, fault in ("truncated", "corrupt"))
+            pieces = _salvaged(file, self.piece_chars)
 
         packing = "gzip" if is_gzip else "plain"
         for records_before, text in pieces:
-            yield file.source_file, file.size_bytes, packing, fault, detail, records_before, text
+            yield source_file, size_bytes, packing, fault, detail, records_before, text

@@ -5,14 +5,13 @@ as in ``[$LATEST]``, it lists all files of the batch again, so a batch costs the
 Here new files are announced in a table of arrivals, and the stream reads the files named there.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlog import filesystem
 from ledgerlog.plans.log_store import LogStore
 from ledgerlog.sources import log_files
 from ledgerlog.streaming.base import StreamJob
-from ledgerlog.workspace import checkpoint
 
 _ARRIVALS = "source_file string, name string, size_bytes bigint, uri string"
 
@@ -41,19 +40,17 @@ class LogIngest(StreamJob):
             self._announce_new_files(logs_dir)
 
         self._announce_new_files(logs_dir)
-        queries = [self._for_each_batch(self._arrivals(self.spark.readStream), "ingest", add)]
+        filesystem.make_folder(self.spark, self._arrivals_dir)
+        reader = self.spark.readStream.schema(_ARRIVALS)
+        arrivals = reader.parquet(filesystem.literal_path(self._arrivals_dir))
+        queries = [self._for_each_batch(arrivals, "ingest", add)]
         if self.interval is not None:
             ticks = self.spark.readStream.load(format="rate")
             queries.append(self._for_each_batch(ticks, "watch", look_again))
         return queries
 
-    def _arrivals(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.schema(_ARRIVALS).parquet(filesystem.literal_path(self._arrivals_dir))
-
     def _announce_new_files(self, logs_dir: str) -> None:
-        """Append the files not yet announced. After a stop, the next call announces the rest."""
-        listing = log_files.folder_listing(self.spark, logs_dir)
-        filesystem.make_folder(self.spark, self._arrivals_dir)
-        new_files = checkpoint(listing.join(self._arrivals(self.spark.read), "source_file", "anti"))
+        """Announce the files that the store lacks. It passes over any that are announced twice."""
+        new_files = self.store.new_files(log_files.folder_files(self.spark, logs_dir))
         if not new_files.isEmpty():
             new_files.write.parquet(self._arrivals_dir, mode="append")

@@ -1,6 +1,8 @@
-"""Log reading the slow and obvious way, a line at a time, to hold the Spark jobs against."""
+"""Log reading the slow and obvious way, a line at a time, to hold the Spark jobs against.
+
+It shares no pattern and no gzip reader with the library.
+"""
 
-import gzip
 import re
 import zlib
 from collections import namedtuple
@@ -8,15 +10,19 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 
-from ledgerlog.functions.log_format import (
-    OTHER_LINE_BREAKS,
-    STANDARD_HEADER,
-    TIMESTAMP,
-    WHITE_SPACE,
-)
-from ledgerlog.operators.records import RECORD_COLUMNS
+TIMESTAMP = r"\d{4}-\d\d-\d\dT[\d:.]+Z"
+
+# What may follow a record's time, in this order: each field's lead-in and its value.
+OPTIONAL_FIELDS = {
+    "category": r"\s+(\S+)",
+    "req_id": r"\s+RequestId:\s*([\w-]+)",
+    "ver": r"\s+Version:\s*(\S+)",
+    "secondary_time": rf"\t({TIMESTAMP})",
+    "secondary_req_id": r"\t([\w-]+)",
+    "level": r"\t(\w+)",
+}
 
-Record = namedtuple("Record", RECORD_COLUMNS)
+Record = namedtuple("Record", ["time", *OPTIONAL_FIELDS, "message", "source_file", "record_no"])
 
 
 def split(text: str) -> list[str]:
@@ -25,9 +31,7 @@ def split(text: str) -> list[str]:
         if re.match(TIMESTAMP, line):
             chunks.append("")
         chunks[-1] += line
-    to_line_feed = str.maketrans(dict.fromkeys(OTHER_LINE_BREAKS, "\n"))
-    filled = (chunk for chunk in chunks if chunk.strip(WHITE_SPACE))
-    return [chunk.translate(to_line_feed).removesuffix("\n") for chunk in filled]
+    return ["\n".join(chunk.splitlines()) for chunk in chunks if re.search(r"[\S\x1c-\x1f]", chunk)]
 
 
 def _time(text: str | None) -> datetime | None:
@@ -41,10 +45,14 @@ def _time(text: str | None) -> datetime | None:
 
 def _record(path: str, number: int, text: str) -> Record:
     head, line_end, body = text.partition("\n")
-    if not (header := re.match(STANDARD_HEADER, head)):
+    if not (found := re.match(TIMESTAMP, head)):
         return Record(*[None] * 7, text, path, number)
-    message = head.removeprefix(header[0]).strip(WHITE_SPACE) + line_end + body
-    raw = Record(*header.groups(), message, path, number)
+    fields, rest = [found[0]], head[found.end() :]
+    for pattern in OPTIONAL_FIELDS.values():
+        found = re.match(pattern, rest)
+        fields.append(found and found[1])
+        rest = rest[found.end() :] if found else rest
+    raw = Record(*fields, rest.strip() + line_end + body, path, number)
     return raw._replace(time=_time(raw.time), secondary_time=_time(raw.secondary_time))
 
 
@@ -52,14 +60,25 @@ def parse(path: str, text: str) -> list[Record]:
     return [_record(path, number, chunk) for number, chunk in enumerate(split(text), start=1)]
 
 
+def _gunzip(content: bytes) -> bytes:
+    members = []
+    while content:
+        inflater = zlib.decompressobj(31)
+        members.append(inflater.decompress(content))
+        if not inflater.eof:
+            raise EOFError
+        content = inflater.unused_data.lstrip(b"\0")
+    return b"".join(members)
+
+
 def read_file(path: str, content: bytes, every_file: bool = False) -> tuple[str, list[Record]]:
     """A file's status and its records."""
     if not (every_file or path.endswith(".gz")):
         return "ignored", []
     try:
         is_plain = every_file and not content.startswith(b"\x1f\x8b")
-        records = parse(path, (content if is_plain else gzip.decompress(content)).decode())
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+        records = parse(path, (content if is_plain else _gunzip(content)).decode())
+    except (EOFError, zlib.error):
         return "bad_gzip", []
     except UnicodeDecodeError:
         return "bad_text", []

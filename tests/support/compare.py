@@ -9,8 +9,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from ledgerlog.schemas import INPUT_TABLES
-
 
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -54,9 +52,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """DuckDB's answer over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 

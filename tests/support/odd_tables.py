@@ -69,6 +69,7 @@ METRICS = [
     '{"meta":{"metrics":[{"name":"a"},{"name":1},"a",null]},"service":7,"a":4,"1":4}',
     '{"meta":{"metrics":[{"name":"a"},{"name":"b"},{"name":"c"}]},"a":"1","b":null,"c":true}',
     '{"meta":{"metrics":{"name":"a"}},"a":1}',
+    '{"meta":{"metrics":[{"name":"a"}]},"x":{"k":1,"k":2},"a":1}',
     '{"meta":{"metrics":[{"name":"a"}]},"a":1} trailing',
     '{"meta":{"metrics":[{"name":"a"}]},"a":1',
     "{}",
@@ -198,6 +199,8 @@ class OddTables:
             f"export-3/a+b %20{{c}}#?{SALAD}/*.gz": packed[2],
             "top.gz": packed[3],
             "export-4/T10:00/10:05.gz": packed[4],
+            "_export/_hidden.gz": packed[5] + bytes(3) + packed[6] + bytes(2),
+            ".export/.hidden.gz": packed[5],
             "bad/truncated.gz": packed[0][:-400],
             "bad/checksum.gz": packed[1][:-8] + bytes(4) + packed[1][-4:],
             "bad/plain.gz": texts[1].encode(),

@@ -30,13 +30,46 @@ def test_a_folder_with_awkward_names_reads_like_brute_force(spark, odd_dir, tmp_
     for file in brute_force.archives(odd_dir):
         put_file(folder, file["source_file"], file["content"])
     records = ingest_folder(spark, f"{folder}/", str(tmp_path / "out [1]"), options)
+    expected = brute_force.archived_records(odd_dir, options.accept_plain)
+    assert_same_rows(rows_of(records, *RECORD_COLUMNS), expected)
+
+
+HIDDEN_NAMES = ["_x.gz", ".x.gz", "_dir/a.gz", ".dir/deeper/b.gz", "a=1/_SUCCESS.gz", "b/c:d.gz"]
+
+
+@pytest.mark.parametrize("seconds_per_level", [0, 60])
+def test_every_name_is_listed_except_checksum_files(spark, tmp_path, seconds_per_level):
+    for name in [*HIDDEN_NAMES, ".alone.crc", "._x.gz.crc"]:
+        put_file(tmp_path, name, PACKED)
+    (tmp_path / "empty").mkdir()
+    files = log_files.folder_files(spark, str(tmp_path), seconds_per_level)
     assert_same_rows(
-        rows_of(records, *RECORD_COLUMNS), brute_force.archived_records(
-            odd_dir, options.accept_plain
-        )
+        rows_of(files, "source_file", "size_bytes"),
+        ((name, len(PACKED)) for name in [*HIDDEN_NAMES, ".alone.crc"]),
     )
 
 
+def test_the_files_with_records_are_those_whose_status_is_read(spark, odd_dir, tmp_path):
+    for file in brute_force.archives(odd_dir):
+        put_file(tmp_path / "logs", file["source_file"], file["content"])
+    records = ingest_folder(spark, str(tmp_path / "logs"), str(tmp_path / "out"))
+    statuses = logs.log_file_status(spark, odd_dir)
+    were_read = rows_of(statuses.where("status = 'read'"), "source_file")
+    assert set(rows_of(records, "source_file")) == set(were_read)
+    assert {path[0] for (path,) in were_read} >= {"_", "."}
+
+
+@pytest.mark.parametrize("options", [log_files.GZIP_ONLY, IN_PIECES])
+def test_files_of_any_size_are_read_through_a_mount_table(spark, tmp_path, options):
+    put_file(tmp_path, "_logs/a.gz", TEXT)
+    mount_table = f"size{options.piece_chars}"
+    link = f"fs.viewfs.mounttable.{mount_table}.link./in"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    files = log_files.folder_files(spark, f"viewfs://{mount_table}/in/_logs")
+    records = log_files.records_of(log_files.scan(files, options))
+    assert_same_rows(rows_of(records), brute_force.parse("a.gz", TEXT))
+
+
 def test_an_outsized_file_is_parsed_by_many_tasks(spark, tmp_path):
     put_file(tmp_path, "huge.gz", TEXT * 20)
     with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -126,6 +159,30 @@ class TestSalvage:
             self.intact[:1] + self.intact[2:], {("bad_text", True)}
         )
 
+    def test_members_behind_a_wrong_checksum_are_read_on(self, spark, options):
+        first, second = gzip.compress(TEXT[:200].encode()), gzip.compress(TEXT[200:].encode())
+        damaged = first[:-8] + bytes(4) + first[-4:] + second + bytes(9)
+        assert salvaged(spark, damaged, options) == (self.intact, {("bad_checksum", False)})
+
+    def test_members_behind_a_broken_one_are_read_and_cut_records_dropped(self, spark, options):
+        seam = TEXT.index("r200") + 30
+        first, second = gzip.compress(TEXT[:seam].encode()), gzip.compress(TEXT[seam:].encode())
+        records, _ = salvaged(spark, first[: len(first) // 2] + second, options)
+        contents, intact = ([row[:-1] for row in rows] for rows in (records, self.intact))
+        n_leading = len(records) - 199
+        assert 60 < n_leading < 110
+        assert contents == intact[:n_leading] + intact[201:]
+
+    def test_a_member_behind_a_destroyed_header_is_read(self, spark, options):
+        damaged = PACKED + b"rubbish" + PACKED[7:] + PACKED
+        records, _ = salvaged(spark, damaged, options)
+        assert [row[:-1] for row in records] == [row[:-1] for row in self.intact] * 2
+
+    def test_a_real_replacement_character_is_no_damage(self, spark, options):
+        text = TEXT.replace("'u0'", "'u\N{REPLACEMENT CHARACTER}'")
+        records, _ = salvaged(spark, gzip.compress(text.encode() + b"\xff"), options)
+        assert records == brute_force.parse("f.gz", text)[:-1]
+
     def test_plain_text_under_a_gzip_name_is_read(self, spark, options):
         assert salvaged(spark, TEXT.encode(), options) == (self.intact, {("not_gzip", False)})
 
