@@ -55,13 +55,18 @@ def failure_totals() -> list[Column]:
     ]
 
 
+def dated_currency() -> Column:
+    """A transaction's currency, if it has one, in a struct that sorts the earliest first."""
+    dated = F.struct(F.isnull("timestamp").alias("is_undated"), "timestamp", "id", "currency")
+    return F.when(F.isnotnull("currency"), dated)
+
+
 def activity_shares(transactions: DataFrame) -> DataFrame:
     """What each transaction, failed or not, adds to its user's ``activity_totals``."""
-    dated = F.struct(F.isnull("timestamp").alias("is_undated"), "timestamp", "id", "currency")
     return transactions.where(F.isnotnull("user_id")).select(
         "user_id",
         F.lit(1).alias("total_transactions"),
-        F.when(F.isnotnull("currency"), dated).alias("first_currency"),
+        dated_currency().alias("first_currency"),
     )
 
 

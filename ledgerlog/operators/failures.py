@@ -51,21 +51,22 @@ def failed_transactions(ledger: DataFrame, sync_errors: DataFrame) -> DataFrame:
 def unmatched_sync_errors(transactions: DataFrame, sync_errors: DataFrame) -> DataFrame:
     """The distinct sync errors that no transaction explains, each with the reason why."""
 
-    def without_transaction(keys: list[str], flag: str) -> DataFrame:
-        reported, seen = (rows.select(*keys).distinct() for rows in (sync_errors, transactions))
-        return reported.join(seen, keys, "anti").withColumn(flag, F.lit(True))
+    def asked_twice(rows: DataFrame) -> DataFrame:
+        # No sync error has an empty user, so that can stand for anyone in the request.
+        return rows.withColumn("who", F.explode(F.array("user_id", F.lit(""))))
 
     distinct_errors = sync_errors.groupBy(*SYNC_ERROR_COLUMNS).agg(F.count("*").alias("copies"))
-    marked = lookup(distinct_errors, without_transaction([*SYNC_KEY], "is_unmatched"), SYNC_KEY)
-    unmatched = marked.where("is_unmatched OR request_id IS NULL")
-    unknown_requests = without_transaction(["request_id"], "is_unknown")
+    seen = asked_twice(transactions).select("request_id", "who", F.lit(1).alias("seen")).distinct()
     reason = (
         F.when(F.isnull("request_id"), "no_request_id")
-        .when(F.col("is_unknown"), "unknown_request")
-        .otherwise("user_not_in_request")
+        .when(F.count("seen") == 0, "unknown_request")
+        .when(F.count("seen") == 1, "user_not_in_request")
     )
-    return lookup(unmatched, unknown_requests, ["request_id"]).select(
-        *distinct_errors.columns, reason.alias("reason")
+    return (
+        lookup(asked_twice(distinct_errors), seen, ["request_id", "who"])
+        .groupBy(*distinct_errors.columns)
+        .agg(reason.alias("reason"))
+        .where(F.isnotnull("reason"))
     )
 
 

@@ -1,6 +1,6 @@
 """The ledger: one row per transaction, and the checks that run over a user's history in it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.functions import money, strict_json
@@ -19,17 +19,22 @@ def _usable(transactions: DataFrame) -> DataFrame:
     return transactions.where(is_filled("id") & is_filled("user_id") & F.isnotnull("timestamp"))
 
 
+def _delivery() -> Column:
+    """A row as a sort key: by time, with ties settled by the remaining columns."""
+    leading = ("timestamp", "request_id")
+    remaining = [name for name in TRANSACTION_COLUMNS if name not in ("id", *leading)]
+    return nulls_last(*leading, *remaining)
+
+
 def first_deliveries(transactions: DataFrame) -> DataFrame:
     """The ledger: the earliest row of every transaction that has an id, a user and a time.
 
     Ties are settled by the remaining columns, so the order of the input plays no part.
     """
-    leading = ("timestamp", "request_id")
-    remaining = [name for name in TRANSACTION_COLUMNS if name not in ("id", *leading)]
     return (
         _usable(transactions)
         .groupBy("id")
-        .agg(F.min(nulls_last(*leading, *remaining)).alias("first"))
+        .agg(F.min(_delivery()).alias("first"))
         .select("id", "first.*")
         .select(*TRANSACTION_COLUMNS)
     )
@@ -37,22 +42,34 @@ def first_deliveries(transactions: DataFrame) -> DataFrame:
 
 def ledger_with_counts(transactions: DataFrame) -> DataFrame:
     """The ledger, with how many rows and how many distinct requests carried each transaction."""
-    counts = (
+    return (
         _usable(transactions)
+        .groupBy("id", "request_id")
+        .agg(F.min(_delivery()).alias("first"), F.count("*").alias("copies"))
         .groupBy("id")
-        .agg(F.count("*").alias("copies"), F.count_distinct("request_id").alias("requests"))
+        .agg(
+            F.min("first").alias("first"),
+            F.sum("copies").alias("copies"),
+            F.count("request_id").alias("requests"),
+        )
+        .select("id", "first.*", "copies", "requests")
+        .select(*TRANSACTION_COLUMNS, "copies", "requests")
     )
-    return first_deliveries(transactions).join(counts, "id")
 
 
 def conflicting_redeliveries(transactions: DataFrame) -> DataFrame:
     """Transactions whose deliveries disagree, which the ledger hides by keeping only the first.
 
-    ``conflicts`` names the columns that hold more than one value. A payment balance that moved
-    between deliveries suggests that the transaction was applied twice.
+    ``conflicts`` names the columns that hold more than one value, or a value and a null. A payment
+    balance that moved between deliveries suggests that the transaction was applied twice.
     """
-    compared = ("user_id", "type", "currency", "amount", "payment_balance", "new_balance")
-    conflicts = (F.when(F.min(name) != F.max(name), name) for name in compared)
+    balances = ("payment_balance", "old_balance", "new_balance")
+    compared = ("user_id", "type", "currency", "amount", *balances)
+
+    def conflict(name: str) -> Column:
+        is_partly_null = F.count(name).between(1, F.count("*") - 1)
+        return F.when(is_partly_null | (F.min(name) != F.max(name)), name)
+
     return (
         _usable(transactions)
         .groupBy("id")
@@ -60,7 +77,7 @@ def conflicting_redeliveries(transactions: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
             F.min("timestamp").alias("first_time"),
             F.max("timestamp").alias("last_time"),
-            F.concat_ws(",", *conflicts).alias("conflicts"),
+            F.concat_ws(",", *map(conflict, compared)).alias("conflicts"),
             (F.max("payment_balance") - F.min("payment_balance")).alias("payment_balance_spread"),
         )
         .where("conflicts != ''")
@@ -98,31 +115,6 @@ def chain_breaks(ledger: DataFrame) -> DataFrame:
     )
 
 
-def gap_changes(ledger: DataFrame) -> DataFrame:
-    """The transactions at which the gap between a user's two balances moved, and by how much.
-
-    Once the balances disagree, every later transaction fails its sync too. These rows tell the
-    transactions that caused or repaired a gap from those that only inherited it. A user's history
-    is taken to start without a gap.
-    """
-    gap, before = F.col("gap"), F.col("gap_before")
-    rows = ledger.select("id", "user_id", "timestamp", "currency", money.balance_gap().alias("gap"))
-    gaps = with_running(
-        rows.where(gap.isNotNull()), ["user_id"], HISTORY_ORDER, previous={"gap_before": gap}
-    )
-    kind = (
-        F.when(before == 0, "opened")
-        .when(gap == 0, "closed")
-        .when(F.abs(gap) < F.abs(before), "narrowed")
-        .otherwise("widened")
-    )
-    return (
-        gaps.withColumn("gap_before", F.zeroifnull(before))
-        .where(gap != before)
-        .withColumns({"change": gap - before, "kind": kind})
-    )
-
-
 def open_gaps(ledger: DataFrame) -> DataFrame:
     """Users whose two balances still disagree, with the run of rows since they last agreed."""
     gaps = checkpoint(

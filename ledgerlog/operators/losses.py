@@ -3,16 +3,28 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlog.functions import money, utc
+from ledgerlog.functions import messages, money, utc
 from ledgerlog.functions.money import CREDIT, DEBIT
 from ledgerlog.operators import extraction
-from ledgerlog.operators.balance_sync import SYNC_KEY, balance_sync_report
+from ledgerlog.operators.balance_sync import SYNC_KEY, dated_currency
 from ledgerlog.operators.failures import flag_failures
 from ledgerlog.operators.ledger import first_deliveries
 from ledgerlog.operators.lookup import lookup
+from ledgerlog.workspace import checkpoint
+
+
+def _error_counts(errors: DataFrame) -> DataFrame:
+    """Per request and user, the sync ``errors`` by the default rules and the ``signed_errors``."""
+    users = (F.regexp_extract("message", messages.sync_error_pattern(s), 1) for s in (False, True))
+    return (
+        errors.select("request_id", F.posexplode(F.array(*users)).alias("signed", "user_id"))
+        .where("user_id != ''")
+        .groupBy(*SYNC_KEY)
+        .agg(F.sum(1 - F.col("signed")).alias("errors"), F.sum("signed").alias("signed_errors"))
+    )
 
 
 def loss_bridge(transactions: DataFrame, errors: DataFrame) -> DataFrame:
@@ -21,17 +33,33 @@ def loss_bridge(transactions: DataFrame, errors: DataFrame) -> DataFrame:
     ``reported_loss`` is what the standard report shows. ``signed_loss`` adds the overdrawn users it
     misses. ``distinct_loss`` counts each failed transaction once, in its own currency.
     """
+    reported = checkpoint(_error_counts(errors))
+    failures = (
+        transactions.groupBy(*SYNC_KEY)
+        .agg(
+            F.min(dated_currency()).alias("first_currency"),
+            *(money.total(money.amount_of(kind)).alias(kind) for kind in (DEBIT, CREDIT)),
+        )
+        .join(reported, [*SYNC_KEY], "left")
+    )
 
-    def as_reported(sync_errors: DataFrame, measure: str) -> DataFrame:
-        report = balance_sync_report(transactions, sync_errors)
-        losses = {"total_debit_loss": DEBIT, "total_credit_loss": CREDIT}
-        return report.withColumnsRenamed(losses).unpivot(
-            "currency", [DEBIT, CREDIT], "type", measure
+    def losses_of(kind: str) -> Column:
+        return F.struct(
+            F.lit(kind).alias("type"),
+            money.total(money.times(F.col(kind), F.col("errors"))).alias("reported_loss"),
+            money.total(money.times(F.col(kind), F.col("signed_errors"))).alias("signed_loss"),
         )
 
-    signed_errors = extraction.sync_errors(errors, signed=True)
+    as_reported = (
+        failures.groupBy("user_id")
+        .agg(
+            money.booked_currency(F.min("first_currency")["currency"]).alias("currency"),
+            F.array(losses_of(DEBIT), losses_of(CREDIT)).alias("losses"),
+        )
+        .select("currency", F.inline("losses"))
+    )
     counted_once = (
-        flag_failures(first_deliveries(transactions), signed_errors)
+        flag_failures(first_deliveries(transactions), reported.where("signed_errors > 0"))
         .where(F.col("failed") & F.col("type").isin(DEBIT, CREDIT))
         .select(
             money.booked_currency().alias("currency"),
@@ -41,9 +69,7 @@ def loss_bridge(transactions: DataFrame, errors: DataFrame) -> DataFrame:
     )
     measures = ("reported_loss", "signed_loss", "distinct_loss")
     return (
-        as_reported(extraction.sync_errors(errors), "reported_loss")
-        .unionByName(as_reported(signed_errors, "signed_loss"), allowMissingColumns=True)
-        .unionByName(counted_once, allowMissingColumns=True)
+        as_reported.unionByName(counted_once, allowMissingColumns=True)
         .groupBy("currency", "type")
         .agg(*(money.total(measure).alias(measure) for measure in measures))
         .where(F.greatest(*map(F.abs, measures)) > 0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlog.functions import messages
 from ledgerlog.functions.ordering import nulls_last
 from ledgerlog.functions.text import first_line
+from ledgerlog.operators.lookup import broadcast_if_small, lookup
 from ledgerlog.operators.records import RECORD_KEY
 from ledgerlog.operators.running import with_position, with_running
 
@@ -133,11 +134,12 @@ def error_context(records: DataFrame, reach: int = 3) -> DataFrame:
         )
     )
     shown = ("time", "level", "message")
-    contents = records.select(*RECORD_KEY, *shown).dropDuplicates(RECORD_KEY)
+    near = broadcast_if_small(wanted.join(places, ["source_file", "place"]))
+    # Copies are removed last, when only the messages near an error are left.
     return (
-        wanted.join(places, ["source_file", "place"])
-        .join(contents, list(RECORD_KEY))
+        lookup(records.select(*RECORD_KEY, *shown), near, RECORD_KEY, "inner")
         .select("source_file", "error_record_no", "distance", "record_no", *shown)
+        .distinct()
     )
 
 

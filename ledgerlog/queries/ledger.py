@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlog.operators import failures, ledger, lineage, sessions
+from ledgerlog.operators import failures, ledger, lineage, sessions, wallets
 from ledgerlog.queries.inputs import Inputs
 
 
@@ -54,8 +54,23 @@ def balance_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_gap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that opened, widened, narrowed or closed a gap between the two balances."""
-    return ledger.gap_changes(Inputs(spark, data_dir).ledger)
+    """The transactions that opened, widened, narrowed, reversed or closed a wallet's gap."""
+    return wallets.gap_changes(Inputs(spark, data_dir).ledger)
+
+
+def balance_gap_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spell of disagreeing balances, with the transactions that opened and repaired it."""
+    return wallets.gap_spells(Inputs(spark, data_dir).ledger)
+
+
+def gap_repair_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long balance gaps stay open, per month and currency, and how many still are."""
+    return wallets.repair_times(balance_gap_spells(spark, data_dir))
+
+
+def reconcile_wallet_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's balance recomputed from its payments, and the overdrafts that this uncovers."""
+    return wallets.replay_balances(Inputs(spark, data_dir).ledger)
 
 
 def sync_error_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

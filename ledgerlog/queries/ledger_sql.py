@@ -1,6 +1,14 @@
 """DuckDB SQL for the queries in ``ledger``."""
 
-from ledgerlog.queries.inputs_sql import HISTORY, LEDGER, SIGNED_SYNC_ERRORS, difference, total
+from ledgerlog.queries.inputs_sql import (
+    HISTORY,
+    IS_OVERDRAWN,
+    LEDGER,
+    SIGNED_SYNC_ERRORS,
+    difference,
+    month,
+    total,
+)
 
 FAILED_TRANSACTIONS = f"""
 SELECT id, user_id, request_id, timestamp, type, action, currency, amount,
@@ -114,19 +122,67 @@ WITH RECURSIVE history AS MATERIALIZED (
 SELECT * FROM lineage
 """
 
+WALLET_ROWS = f"SELECT * REPLACE (coalesce(currency, '0') AS currency) FROM ({LEDGER})"
+
+GAPS = f"""
+SELECT id, user_id, timestamp, currency, {difference("payment_balance", "new_balance")} AS gap
+FROM ({WALLET_ROWS}) WHERE gap IS NOT NULL
+"""
+
+IN_WALLET = "(PARTITION BY user_id, currency ORDER BY timestamp, id)"
+
 GAP_CHANGES = f"""
-SELECT *, lag(gap, 1, 0) OVER (PARTITION BY user_id ORDER BY timestamp, id) AS gap_before,
-    gap - gap_before AS change,
+SELECT *, lag(gap, 1, 0) OVER {IN_WALLET} AS gap_before, gap - gap_before AS change,
     CASE WHEN gap_before = 0 THEN 'opened' WHEN gap = 0 THEN 'closed'
+        WHEN sign(gap) <> sign(gap_before) THEN 'reversed'
         WHEN abs(gap) < abs(gap_before) THEN 'narrowed' ELSE 'widened' END AS kind
-FROM (
-    SELECT id, user_id, timestamp, currency,
-        {difference("payment_balance", "new_balance")} AS gap
-    FROM ({LEDGER}) WHERE gap IS NOT NULL
-)
+FROM ({GAPS})
 QUALIFY gap <> gap_before
 """
 
+GAP_SPELLS = f"""
+WITH runs AS (
+    SELECT *, count(*) FILTER (gap = 0) OVER {IN_WALLET} - (gap = 0)::INT AS run FROM ({GAPS})
+)
+SELECT user_id, currency, first(id ORDER BY timestamp, id) AS opened_by,
+    min(timestamp) AS opened_at, first(gap ORDER BY timestamp, id) AS opening_gap,
+    max(id) FILTER (gap = 0) AS repaired_by, max(timestamp) FILTER (gap = 0) AS repaired_at,
+    (epoch_us(repaired_at) - epoch_us(opened_at)) // 1000 AS repair_ms
+FROM runs GROUP BY user_id, currency, run HAVING opening_gap <> 0
+"""
+
+GAP_REPAIR_TIMES = f"""
+SELECT {month("opened_at")} AS month, currency, count(*) AS opened, count(repair_ms) AS repaired,
+    opened - repaired AS still_open,
+    list(repair_ms ORDER BY repair_ms)[(repaired * 50 + 99) // 100] AS p50_ms,
+    list(repair_ms ORDER BY repair_ms)[(repaired * 90 + 99) // 100] AS p90_ms,
+    avg(repair_ms) AS mean_ms, max(repair_ms) AS max_ms
+FROM ({GAP_SPELLS}) GROUP BY 1, 2
+"""
+
+REPLAYED_BALANCES = f"""
+WITH moves AS (
+    SELECT *, coalesce(
+        {difference("amount", "coalesce(vat, 0)")}
+            * CASE type WHEN 'CREDIT' THEN 1 WHEN 'DEBIT' THEN -1 END,
+        {difference("new_balance", "old_balance")}, 0
+    ) AS movement
+    FROM ({WALLET_ROWS}) QUALIFY count(old_balance) OVER {IN_WALLET} > 0
+), replayed AS (
+    SELECT *, first(old_balance) OVER {IN_WALLET} AS opening_balance,
+        opening_balance + sum(movement) OVER {IN_WALLET} AS balance,
+        balance < 0 AND NOT {IS_OVERDRAWN} AS is_hidden
+    FROM moves
+)
+SELECT user_id, currency, opening_balance, count(*) AS transactions,
+    last(balance ORDER BY timestamp, id) AS replayed_balance,
+    last(new_balance - balance ORDER BY timestamp, id) AS subscription_diff,
+    last(payment_balance - balance ORDER BY timestamp, id) AS payment_diff,
+    count(*) FILTER (is_hidden) AS hidden_overdrafts,
+    min(timestamp) FILTER (is_hidden) AS first_hidden_time
+FROM replayed GROUP BY ALL
+"""
+
 SYNC_ERROR_COVERAGE = f"""
 SELECT month, count(*) FILTER (payment_balance <> new_balance) AS mismatches,
     count(*) FILTER (payment_balance <> new_balance AND NOT has_failed) AS unreported,
@@ -138,12 +194,13 @@ FROM ({HISTORY}) GROUP BY month
 CONFLICTING_REDELIVERIES = f"""
 SELECT id, count(*) AS copies, min(timestamp) AS first_time, max(timestamp) AS last_time,
     concat_ws(',',
-        CASE WHEN count(DISTINCT user_id) > 1 THEN 'user_id' END,
-        CASE WHEN count(DISTINCT type) > 1 THEN 'type' END,
-        CASE WHEN count(DISTINCT currency) > 1 THEN 'currency' END,
-        CASE WHEN count(DISTINCT amount) > 1 THEN 'amount' END,
-        CASE WHEN count(DISTINCT payment_balance) > 1 THEN 'payment_balance' END,
-        CASE WHEN count(DISTINCT new_balance) > 1 THEN 'new_balance' END
+        CASE WHEN count(DISTINCT [user_id]) > 1 THEN 'user_id' END,
+        CASE WHEN count(DISTINCT [type]) > 1 THEN 'type' END,
+        CASE WHEN count(DISTINCT [currency]) > 1 THEN 'currency' END,
+        CASE WHEN count(DISTINCT [amount]) > 1 THEN 'amount' END,
+        CASE WHEN count(DISTINCT [payment_balance]) > 1 THEN 'payment_balance' END,
+        CASE WHEN count(DISTINCT [old_balance]) > 1 THEN 'old_balance' END,
+        CASE WHEN count(DISTINCT [new_balance]) > 1 THEN 'new_balance' END
     ) AS conflicts,
     {difference("max(payment_balance)", "min(payment_balance)")} AS payment_balance_spread
 FROM payment_transactions WHERE id <> '' AND user_id <> '' AND timestamp IS NOT NULL

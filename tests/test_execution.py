@@ -2,14 +2,17 @@
 
 import re
 from itertools import pairwise
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlog import workspace
-from ledgerlog.queries import errors, logs, losses
+from ledgerlog.queries import errors, ledger, logs, losses, service
 from ledgerlog.queries.inputs import Inputs
 from tests.support.compare import physical_plan
+from tests.support.work import measured
 
 
 @pytest.mark.parametrize(
@@ -43,6 +46,38 @@ def test_top_users_are_cut_before_the_shuffle(spark, data_dir):
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "most_scans"),
+    [
+        (logs.log_file_status, {"content": 1}),
+        (logs.salvage_damaged_logs, {"content": 1}),
+        (logs.dedupe_overlapping_exports, {"content": 1}),
+        (ledger.transaction_ledger, {"user_id": 1}),
+        (ledger.unmatched_sync_errors, {"user_id": 1, "message": 1}),
+        (losses.loss_report_bridge, {"user_id": 2, "message": 1}),
+    ],
+)
+def test_costly_columns_are_scanned_no_more_than_needed(spark, data_dir, query, most_scans):
+    with measured(spark) as work:
+        query(spark, data_dir).toArrow()
+    assert {column: work.scans_of(column) for column in most_scans} == most_scans
+
+
+def test_error_context_shuffles_only_the_messages_near_an_error(spark, data_dir):
+    below_join = physical_plan(service.error_context(spark, data_dir)).partition("HashJoin")[2]
+    assert "message" in below_join
+    assert not re.search("Aggregate|Sort|Exchange hash", below_join)
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes, rows = workspace.Passes("countdown"), spark.range(3, 4)
+    for left in (2, 1, 0):
+        rows, unfinished = passes.store(rows.selectExpr("id - 1 AS id"), F.col("id") > 0)
+        assert unfinished == bool(left)
+    folder = Path(workspace.shared_dir(spark).removeprefix("file:"))
+    assert len(list(folder.glob("countdown-*"))) == 1
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.scratch_dir(spark, "test")
 
