@@ -9,18 +9,17 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_TAG = "'"
 
-def parse_object(text: Column, *keys: str) -> Column:
-    """The top-level members of a JSON object, as variants; null for any other text.
 
-    The result is a struct of the given ``keys`` or, if there are none, a map of all members.
+def _parse_whole(text: Column, item: str) -> Column:
+    """A text that is exactly one JSON object, as the type ``item``; null for any other text.
 
     Spark stops reading at the end of the first value and overlooks whatever follows. So the text
     is put in a list with its own hash behind it: that seal is the list's second item only if the
     text is exactly one value.
     """
-    fields = ", ".join(f"`{key}` variant" for key in (*keys, "_seal"))
-    item = f"struct<{fields}>" if keys else "map<string, variant>"
     seal = F.xxhash64(text).cast("string")
     envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     parsed = F.from_json(envelope, f"items array<{item}>, malformed string", _STANDARD_JSON)
@@ -32,6 +31,47 @@ def parse_object(text: Column, *keys: str) -> Column:
     return F.get(F.filter(F.array(parsed), is_sealed), 0)["items"][0]
 
 
+def parse_object(text: Column, *keys: str) -> Column:
+    """The given top-level members of a JSON object, as a struct of variants, or else null."""
+    fields = ", ".join(f"`{key}` variant" for key in (*keys, "_seal"))
+    return _parse_whole(text, f"struct<{fields}>")
+
+
+def parse_members(text: Column) -> Column:
+    """All top-level members of a JSON object, for the functions below; null for any other text.
+
+    A variant cannot hold an object that repeats a key, which JSON allows. So values are kept as
+    text, and every string first gets a tag that tells it from a number or a nested value.
+    """
+    tagged = F.regexp_replace(text, _STRING, f'"{_STRING_TAG}$1"')
+    return _parse_whole(tagged, "map<string, string>")
+
+
+def member(members: Column, key: Column | str) -> Column:
+    """One of ``parse_members``; of a repeated key, the first."""
+    return members[F.concat(F.lit(_STRING_TAG), F.lit(key))]
+
+
+def member_as_object(value: Column) -> Column:
+    """The members of a ``member`` that is an object, else null."""
+    return F.when(value.startswith("{"), F.from_json(value, "map<string, string>"))
+
+
+def member_as_list(value: Column) -> Column:
+    """The items of a ``member`` that is a list, else null."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
+
+
+def member_as_string(value: Column) -> Column:
+    """A ``member`` that is a string, else null."""
+    return F.when(value.startswith(_STRING_TAG), F.substr(value, F.lit(2)))
+
+
+def member_as_number(value: Column) -> Column:
+    """A ``member`` that is a number, else null. One beyond all doubles comes as "Infinity"."""
+    return F.btrim(value, F.lit('"')).try_cast("double")
+
+
 def is_given(value: Column) -> Column:
     """Whether a member is present and is not JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
@@ -52,6 +92,6 @@ def as_boolean(value: Column) -> Column:
     return _if_type(value, "boolean", "BOOLEAN")
 
 
-def as_number(value: Column, target: str = "double") -> Column:
-    """The value if it is a JSON number that fits the ``target`` type, else null."""
-    return _if_type(value, target, "BIGINT", "DECIMAL", "DOUBLE")
+def as_number(value: Column) -> Column:
+    """The value if it is a JSON number, else null."""
+    return _if_type(value, "double", "BIGINT", "DECIMAL", "DOUBLE")

@@ -7,6 +7,8 @@ Three rules tell variables from fixed wording:
 * A word is a variable if several different ones turn up in its slot: the same place in a line of
   the same length, between the same neighbours.
 * The rest of a record is free text if its opening words go on in many ways and to many lengths.
+
+Documents that break off all share one template, since where they break says nothing about them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,10 @@ from ledgerlog.workspace import checkpoint
 
 WILDCARD = "<*>"
 FREE_TEXT = "<...>"
+CUT_OFF = "{<cut off>"
+
+# The logs' time span leaves out this share of the records at each end, as their times may be stray.
+_STRAY_SHARE = 0.01
 
 # A word is quoted text, or letters and digits that dots, hyphens and the like may join.
 _WORD = r"'[^'\n]*'|<\*>|\w(?:[\w.+/@-]*\w)?"
@@ -41,8 +47,13 @@ def _volumes() -> list[Column]:
 
 
 def _shapes(records: DataFrame) -> DataFrame:
-    text = F.rtrim(F.concat_ws(" ", "category", "message"), F.lit(" \n"))
-    shape = _without_repeated_lines(F.regexp_replace(text, _WORD_WITH_DIGIT, WILDCARD))
+    # On a line with a level the category is a header tag; on others it is the text's first word.
+    first_word = F.when(F.isnull("level"), F.col("category"))
+    text = F.rtrim(F.concat_ws(" ", first_word, "message"), F.lit(" \n"))
+    opened, closed = (F.regexp_count(text, F.lit(brace)) for brace in ("[{]", "[}]"))
+    shape = F.when(first_word.startswith("{") & (opened > closed), CUT_OFF).otherwise(
+        _without_repeated_lines(F.regexp_replace(text, _WORD_WITH_DIGIT, WILDCARD))
+    )
     return (
         records.select(
             *RECORD_KEY,
@@ -116,7 +127,8 @@ def learn_templates(
     Args:
         min_variants: The number of different words that makes a slot a variable.
         rare_share: A template is rare if it has less than this share of all records.
-        new_days: A template is new if it first appears within this many days of the logs' end.
+        new_days: A template is new if it first appears after the logs' start and within this many
+            days of their end.
     """
     shapes = checkpoint(_shapes(records))
     templates = checkpoint(
@@ -125,11 +137,13 @@ def learn_templates(
         .agg(*_volumes())
     )
     share = F.col("records") / F.col("whole.records")
-    age_in_days = F.date_diff(utc.day("whole.last_time"), utc.day("first_time"))
+    days = F.percentile(F.unix_date(utc.day("time")), [_STRAY_SHARE, 1 - _STRAY_SHARE])
+    span, first_day = records.agg(days).scalar(), F.unix_date(utc.day("first_time"))
+    is_new = first_day > F.greatest(span[0], span[1] - new_days)
     return templates.withColumn("whole", templates.agg(F.struct(*_volumes())).scalar()).select(
         F.md5("template").alias("template_id"),
         *templates.columns,
         share.alias("share"),
         (share < rare_share).alias("is_rare"),
-        F.coalesce(age_in_days < new_days, F.lit(False)).alias("is_new"),
+        F.coalesce(is_new, F.lit(False)).alias("is_new"),
     )

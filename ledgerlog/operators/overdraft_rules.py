@@ -5,7 +5,7 @@ A rule looks like ``{"field": "payment_balance", "below": -100, "currency": "AED
 ignored. A faulty rule hits nothing and does not disturb the others.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.functions import strict_json
@@ -14,20 +14,28 @@ from ledgerlog.operators.lookup import broadcast_if_small, lookup
 
 BALANCE_FIELDS = ("payment_balance", "old_balance", "new_balance")
 
-_LIMIT = "decimal(38,20)"
 _BEYOND_ANY_BALANCE = 1e16
+_BELOW_ANY_BALANCE = 0.0005
+
+
+def _limit(value: Column) -> Column:
+    """A JSON number, rounded up to three places. Exactly the same balances are below both."""
+    number = strict_json.as_number(value)
+    # All that matters of further places is whether they are zero, so one digit can stand for them.
+    shortened = F.regexp_replace(value.try_cast("string"), r"(?<=\.\d{3})0*[1-9]\d*$", "5")
+    size = F.least(F.greatest(F.abs(number), F.lit(_BELOW_ANY_BALANCE)), F.lit(_BEYOND_ANY_BALANCE))
+    clamped = (F.signum(number) * size).cast("string")
+    limit = F.when(size == F.abs(number), shortened).otherwise(clamped)
+    return F.ceil(limit.cast("decimal(38,20)"), 3)
 
 
 def _parse(rules: DataFrame) -> DataFrame:
     """Each rule's settings as typed columns, and its ``faults``, empty for a valid rule."""
     members = F.col("members")
     given = {key: members[key] for key in ("field", "below", "currency", "type", "enabled")}
-    out_of_range = F.signum(strict_json.as_number(given["below"])) * _BEYOND_ANY_BALANCE
     read = {
         "field": strict_json.as_string(given["field"]),
-        "below": F.coalesce(
-            strict_json.as_number(given["below"], _LIMIT), out_of_range.cast(_LIMIT)
-        ),
+        "below": _limit(given["below"]),
         "currency": strict_json.as_string(given["currency"]),
         "type": strict_json.as_string(given["type"]),
         "enabled": strict_json.as_boolean(given["enabled"]),

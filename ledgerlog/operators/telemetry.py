@@ -73,15 +73,17 @@ def runtime_profile(records: DataFrame, percentiles: Sequence[int] = (50, 95, 99
 
 def _metric_readings(document: Column) -> Column:
     """The metrics that a document declares under ``meta.metrics`` and gives a number for."""
-    declared = F.try_variant_get(document["meta"], "$.metrics", "array<variant>")
-    names = F.transform(
-        declared, lambda entry: strict_json.as_string(F.try_variant_get(entry, "$.name", "variant"))
-    )
+
+    def inner(value: Column, key: str) -> Column:
+        return strict_json.member(strict_json.member_as_object(value), key)
+
+    declared = strict_json.member_as_list(inner(strict_json.member(document, "meta"), "metrics"))
+    names = F.transform(declared, lambda entry: strict_json.member_as_string(inner(entry, "name")))
     readings = F.transform(
         F.array_distinct(names),
         lambda name: F.struct(
             name.alias("metric"),
-            strict_json.as_number(document[name]).alias("value"),
+            strict_json.member_as_number(strict_json.member(document, name)).alias("value"),
         ),
     )
     return F.filter(readings, lambda reading: reading["value"].isNotNull())
@@ -94,12 +96,12 @@ def metric_documents(records: DataFrame) -> DataFrame:
     document = F.col("document")
     return (
         records.where(F.isnotnull("time") & F.col("category").startswith("{"))
-        .withColumn("document", computed_once(strict_json.parse_object(text)))
+        .withColumn("document", computed_once(strict_json.parse_members(text)))
         .select(
             *RECORD_KEY,
             utc.day("time").alias("day"),
             document.isNotNull().alias("is_valid"),
-            strict_json.as_string(document["service"]).alias("service"),
+            strict_json.member_as_string(strict_json.member(document, "service")).alias("service"),
             _metric_readings(document).alias("readings"),
         )
         .distinct()

@@ -5,11 +5,11 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlog.models import anomalies, forecast, overdraft_risk, sync_failure, templates
-from ledgerlog.models.classifier import quality
 from ledgerlog.operators import sketches
 from ledgerlog.queries import estimates, estimates_sql, inputs_sql
 from ledgerlog.queries.catalog import all_queries
@@ -28,23 +28,28 @@ def filled_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def written(folder) -> list[dict]:
+    return pq.read_table(folder).to_pylist()
+
+
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     positives = labels.sum()
     return (scores.rank()[labels].mean() - (positives + 1) / 2) / (len(labels) - positives)
 
 
 @pytest.mark.parametrize(
-    "name", [
-        name for name, query in all_queries().items() if query.__module__ == estimates.__name__
-    ]
+    "name",
+    [name for name, query in all_queries().items() if query.__module__ == estimates.__name__],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert rows_of(all_queries()[name](spark, empty_dir)) == []
 
 
-def test_distinct_counts_are_close(spark, filled_dir):
+def test_distinct_counts_are_close(spark, filled_dir, tmp_path):
     exact = {period: rest for period, *rest in sql_rows(estimates_sql.AFFECTED_USERS, filled_dir)}
-    estimated = rows_of(estimates.approx_affected_users(spark, filled_dir))
+    users = estimates.approx_affected_users(spark, filled_dir, output_dir=str(tmp_path))
+    estimated = rows_of(users)
+    assert len(written(tmp_path / "daily_summaries")) == users.where("grain = 'day'").count()
     assert len(estimated) == len(exact)
     for grain, period, errors, *distinct in estimated:
         assert grain == {10: "day", 7: "month", 3: "all"}[len(period)]
@@ -87,13 +92,14 @@ def test_frequent_users_among_far_more_users_than_counters(spark):
     assert_frequent_users(found, Counter(errors.toArrow()["user_id"].to_pylist()))
 
 
-def test_sync_failures_are_predicted_well_and_repeatably(spark, large_dir):
-    scored = estimates.predict_sync_failure(spark, large_dir)
+def test_sync_failures_are_predicted_well_and_repeatably(spark, large_dir, tmp_path):
+    scored = estimates.predict_sync_failure(spark, large_dir, output_dir=str(tmp_path))
     assert_matches_sql(scored.drop("score"), estimates_sql.HELD_OUT_TRANSACTIONS, large_dir)
     rows = scored.toArrow().to_pandas()
     reached = area_under_roc(rows.failed, rows.score)
     assert rows.score.between(0, 1).all() and reached >= 0.68
-    assert rows_of(quality(scored, "failed"), "area_under_roc") == [(pytest.approx(reached),)]
+    assert written(tmp_path / "quality")[0]["area_under_roc"] == pytest.approx(reached)
+    assert (tmp_path / "model" / "metadata").is_dir()
     again = estimates.predict_sync_failure(spark, large_dir)
     assert sorted(rows_of(again)) == sorted(rows_of(scored))
 
@@ -116,13 +122,15 @@ def test_failure_features_see_nothing_of_their_own_request_or_the_future(spark,
     assert_same_rows(features(from_cutoff, until_cutoff), features(F.lit(False), until_cutoff))
 
 
-def test_overdraft_risk_cases_and_labels(spark, filled_dir, large_dir):
-    scored = estimates.predict_overdraft_risk(spark, filled_dir)
+def test_overdraft_risk_cases_and_labels(spark, filled_dir, large_dir, tmp_path):
+    scored = estimates.predict_overdraft_risk(spark, filled_dir, output_dir=str(tmp_path))
     assert_matches_sql(scored.drop("risk"), estimates_sql.HELD_OUT_RISK_CASES, filled_dir)
     rows = scored.toArrow().to_pandas()
     assert rows.risk.between(0, 1).all()
     if filled_dir == large_dir:
-        assert area_under_roc(rows.overdrawn_next_month, rows.risk) >= 0.70
+        reached = area_under_roc(rows.overdrawn_next_month, rows.risk)
+        assert written(tmp_path / "quality")[0]["area_under_roc"] == pytest.approx(reached)
+        assert reached >= 0.70 and (tmp_path / "model" / "metadata").is_dir()
 
 
 def test_risk_features_see_nothing_after_their_month(spark, data_dir):
@@ -135,8 +143,8 @@ def test_risk_features_see_nothing_after_their_month(spark, data_dir):
     assert_same_rows(features(history.where(F.col("timestamp") < at("03-03"))), features(history))
 
 
-def test_segments_are_tight_and_stable(spark, data_dir):
-    users = estimates.segment_subscribers(spark, data_dir)
+def test_segments_are_tight_and_stable(spark, data_dir, tmp_path):
+    users = estimates.segment_subscribers(spark, data_dir, output_dir=str(tmp_path))
     assert_matches_sql(users.drop("segment"), estimates_sql.SUBSCRIBER_BEHAVIOUR, data_dir)
     rows = users.toArrow().to_pandas()
     points = rows.filter(like="_share").assign(size=np.log(rows.transactions))
@@ -146,20 +154,26 @@ def test_segments_are_tight_and_stable(spark, data_dir):
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == rows.segment).mean() >= 0.95
     assert distances[rows.index, rows.segment].sum() <= 0.6 * points.size
+    profiles = pd.DataFrame(written(tmp_path / "profiles")).set_index("segment").sort_index()
+    sizes = rows.groupby("segment").transactions.agg(["size", "mean"])
+    assert profiles[["users", "mean_transactions"]].to_numpy() == pytest.approx(sizes.to_numpy())
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_forecast_beats_the_week_before(spark, data_root, scale):
+def test_forecast_beats_the_week_before(spark, data_root, scale, tmp_path):
     folder = str(data_root / scale)
     counts = Counter(dict(sql_rows(estimates_sql.DAILY_ERRORS, folder)))
-    rows = sorted(rows_of(estimates.forecast_daily_errors(spark, folder)))
+    rows = sorted(rows_of(estimates.forecast_daily_errors(spark, folder, output_dir=str(tmp_path))))
     days = [day.date() for day in pd.date_range("2024-06-01", max(counts))]
     assert [row[:2] for row in rows] == [(day, counts[day]) for day in days]
     assert all(
         expected >= 0 and count - expected == residual for _, count, expected, residual in rows
     )
     baseline = sum(abs(counts[day] - counts[day - timedelta(days=7)]) for day in days)
-    assert sum(abs(row[3]) for row in rows) <= baseline
+    assert (missed := sum(abs(row[3]) for row in rows)) <= baseline
+    (reported,) = written(tmp_path / "quality")
+    mean_errors = missed / len(days), baseline / len(days)
+    assert [*reported.values()] == pytest.approx([len(days), *mean_errors])
 
 
 def test_a_forecast_does_not_see_its_own_day(spark, data_dir):
