@@ -6,12 +6,15 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlog.filesystem import is_folder
 from ledgerlog.functions.log_format import STANDARD_HEADER
 from ledgerlog.plans.audit import run_audit
+from ledgerlog.plans.ingest import ingest_folder
 from ledgerlog.plans.ledger_reports import run_ledger_reports
 from ledgerlog.plans.log_store import LogStore
+from ledgerlog.plans.overdraft_reports import read_payments, run_overdraft_reports
 from ledgerlog.plans.parsed_logs import ParsedLogs
 from ledgerlog.queries.catalog import all_queries
 from ledgerlog.queries.inputs import Inputs
@@ -45,9 +48,8 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Parse a logs folder into record, transaction and error tables that are split by date."""
-    scanned = log_files.scan(log_files.folder_files(spark, arguments.logs_dir), _reading(arguments))
-    ParsedLogs(spark, arguments.output_dir).replace(log_files.records_of(scanned))
-    write_report(log_files.unreadable_files(scanned), arguments.output_dir, "unreadable_files")
+    records = ingest_folder(spark, arguments.logs_dir, arguments.output_dir, _reading(arguments))
+    ParsedLogs(spark, arguments.output_dir).replace(records.drop("packing"))
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -62,10 +64,31 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     wait_for(job.start(arguments.logs_dir, _reading(arguments)))
 
 
+def _overdrafts(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Read a logs folder and write the overdraft reports and each affected user's case file."""
+    run_overdraft_reports(
+        spark, arguments.logs_dir, arguments.output_dir, _reading(arguments), arguments.format
+    )
+
+
+def _payments(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    """The transactions and errors of whichever input was named."""
+    if arguments.logs_dir:
+        folders = arguments.logs_dir, arguments.output_dir
+        return read_payments(spark, *folders, _reading(arguments), arguments.format)
+    if arguments.data_dir:
+        inputs = Inputs(spark, arguments.data_dir)
+        return inputs.transactions, inputs.errors
+    if not is_folder(spark, f"{arguments.store_dir}/transactions"):
+        raise FileNotFoundError(f"There are no stored transactions in {arguments.store_dir}")
+    was_ingested = is_folder(spark, f"{arguments.store_dir}/files")
+    store = (LogStore if was_ingested else ParsedLogs)(spark, arguments.store_dir)
+    return store.read("transactions"), store.read("errors")
+
+
 def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Build the payment history once and write the overdraft, failure and subscriber reports."""
-    inputs = Inputs(spark, arguments.data_dir)
-    run_ledger_reports(inputs.transactions, inputs.errors, arguments.output_dir, arguments.format)
+    """Build the payment history once and write all reports on it, and the case files."""
+    run_ledger_reports(*_payments(spark, arguments), arguments.output_dir, arguments.format)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -79,13 +102,19 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    logs = argparse.ArgumentParser(add_help=False)
-    logs.add_argument("--logs-dir", required=True, help="folder tree that holds the log files")
-    logs.add_argument("--name-filter", default="*.gz", help="glob for log file names (*.gz)")
-    logs.add_argument("--accept-plain", action="store_true", help="also read uncompressed files")
-    logs.add_argument("--header-pattern", default=STANDARD_HEADER, help="regex with seven groups")
+    inputs = {
+        "--logs-dir": "folder tree that holds the log files",
+        "--store-dir": "output folder of store, ingest or watch",
+        "--data-dir": "folder that holds the input tables",
+    }
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--name-filter", default="*.gz", help="glob for log file names (*.gz)")
+    reading.add_argument("--accept-plain", action="store_true", help="also read uncompressed files")
+    reading.add_argument("--header-pattern", default=STANDARD_HEADER, help="regex with 7 groups")
+    logs = argparse.ArgumentParser(add_help=False, parents=[reading])
+    logs.add_argument("--logs-dir", required=True, help=inputs["--logs-dir"])
     tables = argparse.ArgumentParser(add_help=False)
-    tables.add_argument("--data-dir", required=True, help="folder that holds the input tables")
+    tables.add_argument("--data-dir", required=True, help=inputs["--data-dir"])
     reports = argparse.ArgumentParser(add_help=False)
     reports.add_argument("--format", choices=FILE_FORMATS, default="csv", help="report files (csv)")
 
@@ -105,11 +134,15 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument(
         "--same-user", action="store_true", help="blame only the user an error names"
     )
+    command("overdrafts", _overdrafts, logs, reports)
     command("store", _store, logs)
     command("ingest", _ingest, logs)
     watch = command("watch", _watch, logs)
     watch.add_argument("--interval", default="1 minute", help="time between looks (1 minute)")
-    command("analyse", _analyse, tables, reports)
+    analyse = command("analyse", _analyse, reading, reports)
+    one_input = analyse.add_mutually_exclusive_group(required=True)
+    for option, meaning in inputs.items():
+        one_input.add_argument(option, help=meaning)
     query = command("query", _query, tables, reports)
     query.add_argument(
         "names", nargs="+", choices=all_queries(), metavar="NAME", help="%(choices)s"

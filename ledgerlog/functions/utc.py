@@ -51,6 +51,12 @@ def wall_time(time: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)
 
 
+def from_wall_time(time: Column | str) -> Column:
+    """The timestamp that a UTC ``wall_time`` stands for."""
+    units = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
+    return F.make_timestamp(*(F.extract(F.lit(unit), time) for unit in units), F.lit("UTC"))
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """Elapsed microseconds."""
     return F.unix_micros(later) - F.unix_micros(earlier)

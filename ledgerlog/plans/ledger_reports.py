@@ -4,11 +4,13 @@ Reducing the transactions to a ledger and marking its failures is the costly par
 reports. Here it is done once and stored, and every report reads only the columns it needs.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ledgerlog.operators import (
+    case_files,
     extraction,
     failures,
     incidents,
@@ -16,16 +18,27 @@ from ledgerlog.operators import (
     losses,
     overdrafts,
     subscribers,
+    wallets,
 )
 from ledgerlog.session import run_together
+from ledgerlog.sinks.case_files import CaseFiles
 from ledgerlog.sinks.reports import write_report
 from ledgerlog.workspace import scratch_table
 
+CASE_FILES = "export_user_case_files"
+
 
 def run_ledger_reports(
-    transactions: DataFrame, errors: DataFrame, output_dir: str, file_format: str = "parquet"
+    transactions: DataFrame,
+    errors: DataFrame,
+    output_dir: str,
+    file_format: str = "parquet",
+    only: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """Write the overdraft, failure and subscriber reports, and return them by name."""
+    """Write the overdraft, failure and subscriber reports, and return them by name.
+
+    The case files are among them, and are Parquet in any case. ``only`` chooses some by name.
+    """
     sync_errors = scratch_table(extraction.sync_errors(errors, signed=True), "sync-errors")
     history = scratch_table(
         failures.flag_failures(ledger.first_deliveries(transactions), sync_errors), "history"
@@ -36,7 +49,9 @@ def run_ledger_reports(
         "user_failure_timeline": partial(failures.failure_timeline, failed),
         "sync_error_coverage": partial(failures.sync_error_coverage, history),
         "balance_chain_breaks": partial(ledger.chain_breaks, history),
-        "balance_gap_changes": partial(ledger.gap_changes, history),
+        "balance_gap_changes": partial(wallets.gap_changes, history),
+        "gap_repair_times": lambda: wallets.repair_times(wallets.gap_spells(history)),
+        "reconcile_wallet_balances": partial(wallets.replay_balances, history),
         "open_balance_gaps": partial(ledger.open_gaps, history),
         "double_charged_orders": partial(ledger.double_charges, history),
         "overdraft_events": partial(overdrafts.events, history),
@@ -54,7 +69,12 @@ def run_ledger_reports(
     }
 
     def publish(name: str) -> DataFrame:
+        if name == CASE_FILES:
+            files = CaseFiles(history.sparkSession, output_dir)
+            files.write(case_files.case_lines(history, sync_errors))
+            return files.read()
         return write_report(reports[name](), output_dir, name, file_format=file_format)
 
-    written = run_together(history.sparkSession, *(partial(publish, name) for name in reports))
-    return dict(zip(reports, written))
+    names = only or [*reports, CASE_FILES]
+    written = run_together(history.sparkSession, *(partial(publish, name) for name in names))
+    return dict(zip(names, written))

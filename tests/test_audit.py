@@ -7,6 +7,7 @@ import pytest
 
 from ledgerlog import cli
 from ledgerlog.plans.audit import run_audit
+from ledgerlog.sinks.case_files import CaseFiles
 from tests.support.compare import rows_of
 from tests.support.rows import at, log_record, logged_sync_error, logged_transaction, put_file
 
@@ -94,10 +95,18 @@ def test_logs_without_records_give_no_reports_but_list_the_skipped_files(spark,
     put_file(tmp_path, "logs/blank.gz", "\n")
     put_file(tmp_path, "logs/plain.gz", b"not packed")
     assert audit(spark, tmp_path / "logs") == {}
-    (written,) = (tmp_path / "new" / "output").iterdir()
-    assert rows_of(spark.read.parquet(str(written)), "source_file", "fault") == [
-        ("plain.gz", "not_gzip")
-    ]
+    output = tmp_path / "new" / "output"
+    assert {folder.name for folder in output.iterdir()} == {"unreadable_files", "run_summary"}
+    skipped = spark.read.parquet(str(output / "unreadable_files"))
+    assert rows_of(skipped, "source_file", "fault") == [("plain.gz", "not_gzip")]
+
+
+def test_the_summary_says_when_reports_are_left_from_an_earlier_run(spark, logs, tmp_path):
+    (tmp_path / "no-logs").mkdir()
+    for folder, state in [("no-logs", "absent"), ("logs", "written"), ("no-logs", "stale")]:
+        audit(spark, tmp_path / folder)
+        summary = spark.read.parquet(str(tmp_path / "new" / "output" / "run_summary"))
+        assert rows_of(summary, "state") == [(state,)] * 4
 
 
 def test_records_without_findings_give_four_empty_reports(spark, tmp_path):
@@ -128,6 +137,31 @@ def test_command_line_stores_tables(spark, logs, tmp_path, command):
     assert counts == [14, 6, 8]
 
 
+@pytest.mark.parametrize("way", ["overdrafts", "analyse", "store", "ingest"])
+def test_command_line_goes_from_logs_to_overdrafts_and_case_files(spark, logs, tmp_path, way):
+    payment = {"userId": "u9", "currency": "AED", "type": "DEBIT", "amount": 7}
+    put_file(
+        logs,
+        "_late/.overdrawn.gz",
+        logged_transaction("05-01", "r9", id="t9", newBalance=1, paymentBalance=-2.5, **payment)
+        + logged_sync_error("05-01 00:00:01", "r9", "u9", 1, -2.5),
+    )
+    put_file(logs, "broken.gz", b"made up to be unreadable")
+    command, output = [way, "--logs-dir", logs], tmp_path / "output"
+    if way in ("store", "ingest"):
+        assert run(*command, "--output-dir", tmp_path / "tables") == 0
+        command = ["analyse", "--store-dir", tmp_path / "tables"]
+    assert run(*command, "--output-dir", output) == 0
+
+    assert csv_rows(output / "overdraft_events") == [
+        ["t9", "u9", "2024-05-01 00:00:00.000000", "DEBIT", "AED", "7.000", "payment", "2.500"]
+    ]
+    case_file = rows_of(CaseFiles(spark, str(output)).read("u9"), "kind")
+    assert case_file == [("failed_transaction",), ("overdraft",), ("sync_mismatch",)]
+    if "--logs-dir" in command:
+        assert [row[0] for row in csv_rows(output / "unreadable_files")] == ["broken.gz"]
+
+
 def test_command_line_runs_named_queries_and_keeps_their_files(spark, odd_dir, tmp_path):
     names = ("errors_over_time", "log_file_status")
     assert run("query", *names, "--data-dir", odd_dir, "--output-dir", tmp_path) == 0
@@ -136,7 +170,8 @@ def test_command_line_runs_named_queries_and_keeps_their_files(spark, odd_dir, t
     assert sorted(rows_of(unreadable, "status")) == [("bad_gzip",)] * 4 + [("bad_text",)]
 
 
-def test_command_line_reports_a_missing_folder(spark, tmp_path, caplog):
+@pytest.mark.parametrize("command", ["audit", "overdrafts"])
+def test_command_line_reports_a_missing_folder(spark, tmp_path, caplog, command):
     missing = str(tmp_path / "missing")
-    assert run("audit", "--logs-dir", missing, "--output-dir", tmp_path) == 1
+    assert run(command, "--logs-dir", missing, "--output-dir", tmp_path) == 1
     assert f"The logs folder does not exist: {missing}" in caplog.text

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from ledgerlog.plans.ledger_reports import run_ledger_reports
+from ledgerlog.plans.ledger_reports import CASE_FILES, run_ledger_reports
 from ledgerlog.queries import (
     errors,
     errors_sql,
@@ -56,6 +56,9 @@ STATEMENTS = {
     ledger.redelivery_groups: ledger_sql.REDELIVERY_GROUPS,
     ledger.balance_lineage: ledger_sql.BALANCE_LINEAGE,
     ledger.balance_gap_changes: ledger_sql.GAP_CHANGES,
+    ledger.balance_gap_spells: ledger_sql.GAP_SPELLS,
+    ledger.gap_repair_times: ledger_sql.GAP_REPAIR_TIMES,
+    ledger.reconcile_wallet_balances: ledger_sql.REPLAYED_BALANCES,
     ledger.sync_error_coverage: ledger_sql.SYNC_ERROR_COVERAGE,
     ledger.conflicting_redeliveries: ledger_sql.CONFLICTING_REDELIVERIES,
     ledger.failure_sessions: ledger_sql.FAILURE_SESSIONS,
@@ -132,4 +135,19 @@ def test_reports_written_together_equal_the_single_queries(spark, odd_dir, tmp_p
     written = run_ledger_reports(inputs.transactions, inputs.errors, str(tmp_path), "csv")
     for name, report in written.items():
         expected = sql_rows(statements[name], odd_dir)
-        assert_same_rows(rows_of(report), (tuple(map(as_written, row)) for row in expected))
+        if name != CASE_FILES:
+            expected = [tuple(map(as_written, row)) for row in expected]
+        assert_same_rows(rows_of(report), expected)
+
+
+def test_metric_totals_count_the_documents_that_they_leave_out(spark, odd_dir, tmp_path):
+    service.daily_metric_totals(spark, odd_dir, output_dir=str(tmp_path))
+    coverage = spark.read.parquet(str(tmp_path / "coverage"))
+    assert assert_matches_sql(coverage, service_sql.METRIC_COVERAGE, odd_dir) > 0
+
+
+def test_rule_hits_list_the_invalid_rules(spark, odd_dir, tmp_path):
+    overdrafts.overdraft_rule_hits(spark, odd_dir, output_dir=str(tmp_path))
+    listed = rows_of(spark.read.parquet(str(tmp_path / "invalid_rules")), "faults")
+    faults = ["bad_enabled", "bad_below", "bad_currency", "bad_field", *["not_a_json_object"] * 4]
+    assert_same_rows(listed, zip(faults))
