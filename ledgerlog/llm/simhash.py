@@ -24,8 +24,10 @@ from ledgerlog.llm.tasks import Batches, map_partitions, map_texts, stored
 from ledgerlog.llm.texts import BETWEEN_SPACES, Texts
 from ledgerlog.operators.graphs import connected_components
 from ledgerlog.operators.lookup import broadcast_if_small, lookup
+from ledgerlog.session import shuffle_partitions
 
 TILE_FINGERPRINTS = 512
+LINKS_PER_TASK = 1 << 20
 
 _BITS = 64
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
@@ -121,7 +123,8 @@ def near_links(
 
     A pair is near if its values of ``fingerprint`` differ in at most ``max_distance`` bits.
     """
-    signed = nodes.select(
+    # Every row is about to become 64, so the rows are spread wider than their bytes ask for.
+    signed = nodes.repartition(shuffle_partitions(nodes.sparkSession), "fingerprint").select(
         "node",
         "fingerprint",
         F.explode(_signatures(F.col("fingerprint"), max_distance)).alias("signature"),
@@ -145,6 +148,23 @@ def near_links(
     return map_partitions(pairs, partial(_verified_links, max_distance), "high long, low long")
 
 
+def _contracted(batches: Batches) -> Iterator[np.ndarray]:
+    links = [np.stack([batch["high"].to_numpy(), batch["low"].to_numpy()]) for batch in batches]
+    if links:
+        yield _spanning_forest(np.hstack(links))
+
+
+def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Each linked ``node`` and the least one that it reaches, ``component``.
+
+    Tasks first contract their own share of the links, which leaves the cluster few passes to do.
+    """
+    links = stored(links.distinct(), "near-links")
+    shares = links.repartition(links.count() // links_per_task + 1)
+    forests = stored(map_partitions(shares, _contracted, "high long, low long"), "near-forests")
+    return connected_components(forests)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """Give each document its ``fingerprint`` and the least ``doc_id`` it reaches, ``component_id``.
 
@@ -155,8 +175,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) ->
     """
     printed = stored(fingerprints(docs, shingle), "fingerprints")
     nodes = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct")
-    links = stored(near_links(nodes, max_distance).distinct(), "near-links")
-    classes = nodes.join(connected_components(links), "node", "left").select(
+    classes = nodes.join(components(near_links(nodes, max_distance)), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
     return lookup(printed, classes, ["fingerprint"]).select(*printed.columns, "component_id")

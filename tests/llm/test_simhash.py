@@ -39,9 +39,16 @@ def test_a_dense_group_gives_few_links(spark):
     assert len(links) < 10 * 1024
 
 
+def test_a_chain_that_spans_many_tasks_is_one_component(spark):
+    links = spark.range(1, 60).where("id != 40").selectExpr("id AS high", "id - 1 AS low")
+    found = dict(rows_of(simhash.components(links, links_per_task=10)))
+    assert found == {node: 0 if node < 40 else 40 for node in range(60)}
+
+
 def test_one_row_of_each_group_stays(spark):
     long, other = prose(1, 3000), prose(2, 40)
-    rows = [(None, long), (5, long), (7, f"{long} more"), (8, other), (8, other), (9, None), (10, " ")]
+    rows = [(None, long), (5, long), (7, f"{long} more"), (8, other), (8, other)]
+    rows += [(9, None), (10, " ")]
     docs = docs_of(spark, rows).selectExpr("*", "'x' AS component_id")
     kept = simhash.drop_near_duplicates(docs)
     assert_same_rows(rows_of(kept), [(5, long, "x"), (8, other, "x"), (9, None, "x")])
