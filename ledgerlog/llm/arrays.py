@@ -1,6 +1,7 @@
 """Ragged arrays inside a task: flat values, and offsets that say where each row begins and ends."""
 
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,23 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def portions(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut a list into portions whose sizes, but for each one's last, add up to under ``limit``."""
+    edges = run_offsets(offsets_of(sizes)[:-1] // limit).tolist()
+    return [slice(start, end) for start, end in pairwise(edges)]
+
+
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Copy ranges of ``values`` end to end, and give their offsets there."""
+    offsets = offsets_of(lengths)
+    copied = np.empty(offsets[-1], values.dtype)
+    tiles = np.searchsorted(offsets[:-1], np.arange(0, offsets[-1] + TILE, TILE))
+    for low, high in pairwise(np.unique(tiles).tolist()):
+        places = ranges(starts[low:high], lengths[low:high])
+        values.take(places, out=copied[offsets[low] : offsets[high]], mode="clip")
+    return copied, offsets
+
+
 def list_array(offsets: np.ndarray, values) -> pa.Array:
     """An Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)

@@ -107,7 +107,8 @@ class TokenMonoid:
         """Encode the halves and join them."""
         if len(data) <= _LEAF_BYTES:
             return self.merge(data)
-        middle = len(data) // 2
+        # Tokens for a repeated sign have round lengths, so a round seam leaves a long run in step.
+        middle = len(data) // 128 * 64 or len(data) // 2
         return self.join(self._half(data[:middle]), self._half(data[middle:]))
 
     def encode(self, match: bytes) -> Tokens:

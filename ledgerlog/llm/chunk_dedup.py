@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.llm import spans
-from ledgerlog.llm.arrays import least_grams
+from ledgerlog.llm.arrays import least_grams, run_offsets
 from ledgerlog.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, whole_row
 from ledgerlog.llm.hashing import scrambled, xxh64
 from ledgerlog.llm.tasks import map_texts, stored
@@ -62,6 +62,19 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _folded(rows: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Offsets that join each run of chunks which their own text had before, but for the run's last.
+
+    Periodic text is cut at every period. Folded, it costs a few rows however long it is.
+    """
+    order = np.lexsort((digests, rows))
+    is_repeat = np.ones(len(rows), bool)
+    is_repeat[order[run_offsets(rows[order], digests[order])[:-1]]] = False
+    is_edge = np.ones(len(rows) + 1, bool)
+    is_edge[1:-2] = ~(is_repeat[:-2] & is_repeat[1:-1] & is_repeat[2:])
+    return np.flatnonzero(is_edge)
+
+
 def _cut(chunking: Chunking, batch: pa.RecordBatch) -> list:
     def reluctance(data: np.ndarray, _gram: int) -> np.ndarray:
         # Places that pass the mask all tie for least, so each of them becomes a cut.
@@ -80,11 +93,17 @@ def _cut(chunking: Chunking, batch: pa.RecordBatch) -> list:
     ends = np.clip(starts + chunking.min_bytes, ends, last)
     starts = np.clip(ends - chunking.min_bytes, first, starts)
     digests = xxh64(data, starts, ends).view(np.int64)
-    return [*batch.select(KEY).take(rows).columns, starts - first, ends - first, digests]
+    edges = _folded(rows, digests)
+    heads, tails = edges[:-1], edges[1:] - 1
+    keys = batch.select(KEY).take(rows[heads]).columns
+    return [*keys, (starts - first)[heads], (ends - first)[tails], digests[heads]]
 
 
 def chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """One row per chunk: the document's ``KEY``, byte ``start`` and ``end``, and ``digest``."""
+    """One row per chunk: the document's ``KEY``, byte ``start`` and ``end``, and ``digest``.
+
+    Consecutive chunks that repeat their own document may share a row, with the first one's digest.
+    """
     schema = f"{KEY_SCHEMA}, start int, end int, digest long"
     return map_texts(keyed_texts(docs), partial(_cut, chunking), schema)
 

@@ -10,15 +10,19 @@ KEY = ["doc_id", "variant"]
 KEY_SCHEMA = "doc_id long, variant int"
 
 
-def _identity() -> list[Column]:
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    doc_id = F.col("doc_id").cast("long")
-    return [doc_id.alias("doc_id"), F.hash(text).alias("variant"), text.alias("text")]
+def text_bytes() -> Column:
+    """The column ``text`` as bytes that are never null."""
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
 def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """Each document's ``KEY``, its ``text`` as bytes that are never null, and ``more`` columns."""
-    return docs.where(F.isnotnull("doc_id")).select(*_identity(), *more)
+    """Each document's ``KEY``, its ``text_bytes`` as ``text``, and ``more`` columns."""
+    return docs.where(F.isnotnull("doc_id")).select(
+        F.col("doc_id").cast("long"),
+        F.hash(text_bytes()).alias("variant"),
+        text_bytes().alias("text"),
+        *more,
+    )
 
 
 def whole_row() -> Column:

@@ -9,7 +9,7 @@ The benchmark may have any size. Only a Bloom filter of its fingerprints, of fix
 broadcast; it keeps nearly all of the corpus out of the join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,57 +19,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.llm import spans
-from ledgerlog.llm.arrays import Minima, least_grams, list_array, offsets_of, ranges
-from ledgerlog.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, without_documents
+from ledgerlog.llm.arrays import TILE, Minima, least_grams
+from ledgerlog.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, text_bytes, without_documents
 from ledgerlog.llm.hashing import gram_hashes, scrambled
-from ledgerlog.llm.tasks import Batches, map_partitions, map_texts, stored
-from ledgerlog.llm.texts import LETTERS_AND_DIGITS, Texts, Words
+from ledgerlog.llm.tasks import Batches, by_text_size, map_partitions, stored
+from ledgerlog.llm.texts import LETTERS_AND_DIGITS, Texts
 
 FILTER_BYTES = 1 << 23
 
-_MARKS = """marks array<struct<
-    window_words: int, fingerprint: long, position: int,
-    before: array<binary>, onward: array<binary>
->>"""
+_PAGE_WORDS = 1024
 
-
-def _winnow(words: Words, hashes: np.ndarray, window: int, gram: int) -> Minima:
-    return least_grams(hashes, words.offsets, gram_hashes, min(gram, window), window)
+# A fingerprint, with all the words that the windows which chose it can reach.
+_MARK = """
+    window_words int, fingerprint long, position int, before array<binary>, onward array<binary>
+"""
 
 
-def _marks(words: Words, gram: int, chosen: dict[int, tuple[Minima, np.ndarray]]) -> pa.Array:
-    """List each text's chosen fingerprints, with all the words that their windows can reach."""
-    window = np.concatenate([np.full(keep.sum(), size) for size, (_, keep) in chosen.items()])
-    row, position, fingerprint = (
-        np.concatenate([getattr(found, name)[keep] for found, keep in chosen.values()])
-        for name in ("row", "position", "hash")
+class _Winnower:
+    """The words of a batch of texts, ready to be fingerprinted for windows of any length."""
+
+    def __init__(self, batch: pa.RecordBatch, gram: int):
+        self._words = Texts.of(batch["text"]).lower().words(LETTERS_AND_DIGITS)
+        self._hashes, self._gram = self._words.hashes(), gram
+        self.n_words = np.diff(self._words.offsets)
+
+    def marks(self, window: int, is_wanted: Callable[[Minima], np.ndarray]) -> Iterator[tuple]:
+        """The rows of the wanted fingerprints and their ``_MARK`` columns, a tile at a time."""
+        words, gram = self._words, min(self._gram, window)
+        found = least_grams(self._hashes, words.offsets, gram_hashes, gram, window)
+        wanted = np.flatnonzero(is_wanted(found))
+        for low in range(0, len(wanted), TILE):
+            rows, _, _, position, hashes = (field[wanted[low : low + TILE]] for field in found)
+            at = words.offsets[rows] + position
+            n_before = np.minimum(window - gram, position)
+            n_onward = np.minimum(window, self.n_words[rows] - position)
+            reach = words.lists(at - n_before, n_before), words.lists(at, n_onward)
+            yield rows, [np.full(len(rows), window), hashes.view(np.int64), position, *reach]
+
+
+def _item_marks(window: int, gram: int, batches: Batches) -> Iterator[list]:
+    for batch in by_text_size(batches):
+        items = _Winnower(batch, gram)
+        sizes = np.clip(items.n_words, 1, window)
+        for size in np.unique(sizes).tolist():
+            for rows, marks in items.marks(size, lambda found: sizes[found.row] == size):
+                yield [batch["item_id"].take(rows), *marks]
+
+
+def _benchmark_marks(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """The distinct marks with their ``item_ids``. Items of one template then make one hit."""
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
+    return stored(
+        map_partitions(items, partial(_item_marks, window, gram), f"item_id string, {_MARK}")
+        .groupBy("window_words", "fingerprint", "before", "onward")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")),
+        "benchmark-fingerprints",
     )
-    at = words.offsets[row] + position
-    before = np.minimum(np.maximum(window - gram, 0), position)
-    onward = np.minimum(window, words.offsets[row + 1] - at)
-    fields = {
-        "window_words": window,
-        "fingerprint": fingerprint.view(np.int64),
-        "position": position,
-        "before": list_array(offsets_of(before), words.take(ranges(at - before, before))),
-        "onward": list_array(offsets_of(onward), words.take(ranges(at, onward))),
-    }
-    marks = pa.record_batch(fields).to_struct_array().take(np.argsort(row, kind="stable"))
-    return list_array(offsets_of(np.bincount(row, minlength=len(words.offsets) - 1)), marks)
-
-
-def _words(batch: pa.RecordBatch) -> Words:
-    return Texts.of(batch["text"]).lower().words(LETTERS_AND_DIGITS)
-
-
-def _item_marks(window: int, gram: int, batch: pa.RecordBatch) -> list:
-    words = _words(batch)
-    hashes, sizes = words.hashes(), np.clip(np.diff(words.offsets), 1, window)
-    chosen = {}
-    for size in np.unique(sizes).tolist():
-        found = _winnow(words, hashes, size, gram)
-        chosen[size] = found, sizes[found.row] == size
-    return [batch["item_id"], _marks(words, gram, chosen)]
 
 
 def _filter_bits(fingerprints: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,14 +100,21 @@ def _bloom_filter(marks: DataFrame, slots: int) -> np.ndarray:
     return bloom
 
 
-def _document_marks(sizes: list[int], gram: int, bloom: Broadcast, batch: pa.RecordBatch) -> list:
-    words = _words(batch)
-    hashes, chosen = words.hashes(), {}
-    for size in sizes:
-        found = _winnow(words, hashes, size, gram)
+def _document_marks(
+    sizes: list[int], gram: int, bloom: Broadcast, batches: Batches
+) -> Iterator[list]:
+    """A row with each document's ``n_words``, and one for each mark that passes the filter."""
+
+    def passes(found: Minima) -> np.ndarray:
         slot, bits = _filter_bits(found.hash, len(bloom.value))
-        chosen[size] = found, (bloom.value[slot] & bits) == bits
-    return [*batch.select(KEY).columns, np.diff(words.offsets), _marks(words, gram, chosen)]
+        return (bloom.value[slot] & bits) == bits
+
+    for batch in by_text_size(batches):
+        docs, keys = _Winnower(batch, gram), batch.select(KEY)
+        yield [*keys.columns, docs.n_words, *(pa.nulls(len(batch)) for _ in _MARK.split(","))]
+        for size in sizes:
+            for rows, marks in docs.marks(size, passes):
+                yield [*keys.take(rows).columns, pa.nulls(len(rows)), *marks]
 
 
 def _agreeing_words(ours: Column, theirs: Column) -> Column:
@@ -119,7 +131,16 @@ def _shared_spans(document_marks: DataFrame, item_marks: DataFrame) -> DataFrame
     forth = _agreeing_words(F.col("doc.onward"), F.col("item.onward"))
     position = F.col("doc.position")
     return hits.where(back + forth >= F.col("window_words")).select(
-        *KEY, "item_id", (position - back).alias("start"), (position + forth).alias("end")
+        *KEY, "item_ids", F.array(spans.span(position - back, position + forth)).alias("spans")
+    )
+
+
+def _united(hits: DataFrame, *within: Column) -> DataFrame:
+    """The union of the ``spans`` and of the ``item_ids`` of each document, or of parts of it."""
+    all_spans = F.flatten(F.collect_set("spans"))
+    return hits.groupBy(*KEY, *within).agg(
+        spans.merged(all_spans.start, all_spans.end).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
 
 
@@ -151,30 +172,20 @@ def find_contamination(
         ``KEY``, ``n_words``, the ``spans`` of words that are hit, their total ``n_hit``, the sorted
         ``item_ids`` that occur, and ``contaminated``.
     """
-    items = benchmark.select(
-        F.col("item_id").cast("string"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"),
-    )
-    items = map_texts(items, partial(_item_marks, window, gram), f"item_id string, {_MARKS}")
-    item_marks = stored(items.select("item_id", F.inline("marks")), "benchmark-fingerprints")
+    item_marks = _benchmark_marks(benchmark, window, gram)
     sizes = item_marks.agg(F.collect_set("window_words")).first()[0] or [window]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_marks, filter_bytes // 8))
 
-    schema = f"{KEY_SCHEMA}, n_words long, {_MARKS}"
-    marked = map_texts(keyed_texts(docs), partial(_document_marks, sizes, gram, bloom), schema)
+    mark = partial(_document_marks, sizes, gram, bloom)
+    marked = map_partitions(keyed_texts(docs), mark, f"{KEY_SCHEMA}, n_words long, {_MARK}")
     marked = stored(marked, "document-fingerprints")
-    hit = (
-        _shared_spans(marked.select(*KEY, F.inline("marks")), item_marks)
-        .groupBy(*KEY)
-        .agg(
-            F.collect_set(F.struct("start", "end")).alias("hits"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-        .withColumn("spans", spans.merged(F.col("hits.start"), F.col("hits.end")))
-    )
+    shared = _shared_spans(marked, item_marks)
+    # Uniting each page first keeps a long document's hits from being gathered all at once.
+    hit = _united(_united(shared, F.floor(F.col("spans")[0].start / _PAGE_WORDS)))
     n_hit = F.col("n_hit")
     return (
-        marked.join(hit, KEY, "left")
+        marked.where(F.isnotnull("n_words"))
+        .join(hit, KEY, "left")
         .select(
             *KEY,
             "n_words",

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerlog.llm.arrays import TILE, offsets_of, ranges, unlist
+from ledgerlog.llm.arrays import gather, unlist
 from ledgerlog.llm.texts import WHITE_SPACE, Texts, binary_array
 
 CACHED_FRAGMENTS = 1 << 20
@@ -76,12 +76,7 @@ class FragmentCache:
         cuts = fragment_offsets(texts)
         coded = binary_array(texts.data, cuts).dictionary_encode()
         entry_offsets, entry_ids = unlist(self._look_up(coded.dictionary))
-        codes, entry_ids = coded.indices.to_numpy(), entry_ids.to_numpy()
-        lengths = np.diff(entry_offsets).astype(np.int32)[codes]
-        offsets = offsets_of(lengths)
-        ids = np.empty(offsets[-1], np.int32)
-        for low in range(0, len(codes), TILE):
-            tile = slice(low, low + TILE)
-            places = ranges(entry_offsets.take(codes[tile]), lengths[tile])
-            ids[offsets[low] :][: len(places)] = entry_ids.take(places)
+        codes = coded.indices.to_numpy()
+        starts, lengths = entry_offsets.astype(np.int32), np.diff(entry_offsets).astype(np.int32)
+        ids, offsets = gather(entry_ids.to_numpy(), starts[codes], lengths[codes])
         return offsets[np.searchsorted(cuts, texts.offsets)], ids

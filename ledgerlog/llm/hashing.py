@@ -51,9 +51,9 @@ def xxh64(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     hashes = scrambled(hashes)
 
     view = memoryview(data)
-    slices = zip(starts[is_long].tolist(), ends[is_long].tolist())
-    digests = [xxhash.xxh64_intdigest(view[start:end], SEED) for start, end in slices]
-    hashes[is_long] = np.array(digests, np.uint64)
+    slices = zip(memoryview(starts[is_long]), memoryview(ends[is_long]))
+    digests = (xxhash.xxh64_intdigest(view[start:end], SEED) for start, end in slices)
+    hashes[is_long] = np.fromiter(digests, np.uint64)
     return hashes
 
 

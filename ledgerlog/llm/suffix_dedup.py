@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.llm import spans
-from ledgerlog.llm.arrays import least_grams, offsets_of, owners, ranges, run_offsets, unlist
+from ledgerlog.llm.arrays import (
+    least_grams,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    run_offsets,
+    unlist,
+)
 from ledgerlog.llm.corpus import KEY, KEY_SCHEMA, keyed_texts
 from ledgerlog.llm.hashing import eight_bytes_at, gram_hashes, xxh64
 from ledgerlog.llm.tasks import Batches, by_text_size, map_partitions, map_texts, stored
@@ -33,6 +41,7 @@ _ANCHOR_BYTES = 32
 _DIGIT_BYTES = 4
 _MERGED_RUN_WINDOWS = 256
 _COMBINED_BYTES = 1 << 21
+_COMBINED_SUFFIXES = 1 << 19
 
 
 def sort_suffixes(
@@ -92,44 +101,48 @@ def _unsettled_runs(texts: DataFrame, width: int, max_bucket_runs: int) -> DataF
     )
 
 
-def _earliest(batch: pa.RecordBatch, rows: np.ndarray, places: np.ndarray, sort) -> np.ndarray:
-    """Which suffixes, each at a place in a row's document, come first in their sorted group."""
-    order, groups = sort
+def _ages(batch: pa.RecordBatch, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Numbers that order places in the documents of a batch's rows as the corpus does."""
     keys = [batch[name].to_numpy() for name in KEY]
     by_key = np.lexsort(keys[::-1])
     document = np.empty(len(batch), np.int64)
     document[by_key] = owners(run_offsets(*(key[by_key] for key in keys)))
-    age = ((document[rows] << 32) | places)[order]
-    least = np.repeat(np.minimum.reduceat(age, groups[:-1]), np.diff(groups))
-    return np.sort(order[age == least])
+    return (document[rows] << 32) | places
 
 
-def _run_bytes(width: int, batch: pa.RecordBatch) -> list:
+def _earliest(ages: np.ndarray, order: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The suffixes of least age in each group of ``sort_suffixes``, in their first order."""
+    ages = ages[order]
+    least = np.repeat(np.minimum.reduceat(ages, groups[:-1]), np.diff(groups))
+    return np.sort(order[ages == least])
+
+
+def _run_bytes(width: int, batches: Batches) -> Iterator[list]:
     """Give the unsettled runs their bytes and their buckets.
 
     Suffixes of a crowded bucket are sorted here first. Only the earliest of each group goes on, as
     a run of one, to a bucket that its whole window names.
     """
-    data, offsets = Texts.of(batch["text"])
-    run_edges, runs = unlist(batch["runs"])
-    rows = owners(run_edges)
-    start, end, anchor, crowded = (part.to_numpy(zero_copy_only=False) for part in runs.flatten())
-
-    counts = (end - start)[crowded]
-    lone_rows, places = np.repeat(rows[crowded], counts), ranges(start[crowded], counts)
-    at = offsets[lone_rows] + places
-    kept = _earliest(batch, lone_rows, places, sort_suffixes(data, at, [0, len(at)], width))
-    lone_buckets = xxh64(data, at[kept], at[kept] + width).view(np.int64)
-
-    rows = np.concatenate([rows[~crowded], lone_rows[kept]])
-    start = np.concatenate([start[~crowded], places[kept]])
-    end = np.concatenate([end[~crowded], places[kept] + 1])
-    return [
-        *batch.select(KEY).take(rows).columns,
-        start,
-        np.concatenate([anchor[~crowded], lone_buckets]),
-        slices(data, offsets[rows] + start, offsets[rows] + end + width - 1),
-    ]
+    for batch in by_text_size(batches, _COMBINED_BYTES):
+        data, offsets = Texts.of(batch["text"])
+        run_edges, runs = unlist(batch["runs"])
+        run_rows = owners(run_edges)
+        start, end, anchor, crowded = (np.asarray(field) for field in runs.flatten())
+
+        rows, places = run_rows[~crowded], start[~crowded]
+        text = slices(data, offsets[rows] + places, offsets[rows] + end[~crowded] + width - 1)
+        yield [*batch.select(KEY).take(rows).columns, places, anchor[~crowded], text]
+
+        run_rows, start, counts = run_rows[crowded], start[crowded], (end - start)[crowded]
+        for some in portions(counts, _COMBINED_SUFFIXES):
+            rows = np.repeat(run_rows[some], counts[some])
+            places = ranges(start[some], counts[some])
+            at = offsets[rows] + places
+            ordered = sort_suffixes(data, at, offsets_of([len(at)]), width)
+            kept = _earliest(_ages(batch, rows, places), *ordered)
+            windows = data, at[kept], at[kept] + width
+            keys = batch.select(KEY).take(rows[kept]).columns
+            yield [*keys, places[kept], xxh64(*windows).view(np.int64), slices(*windows)]
 
 
 def _whole_buckets(batches: Batches) -> Batches:
@@ -151,8 +164,8 @@ def _first_windows(width: int, batches: Batches) -> Iterator[list]:
         run_edges = offsets_of(counts)
         rows, places = owners(run_edges), ranges(batch["start"].to_numpy(), counts)
         buckets = run_edges[run_offsets(batch["bucket"].to_numpy())]
-        sort = sort_suffixes(data, ranges(offsets[:-1], counts), buckets, width)
-        kept = _earliest(batch, rows, places, sort)
+        ordered = sort_suffixes(data, ranges(offsets[:-1], counts), buckets, width)
+        kept = _earliest(_ages(batch, rows, places), *ordered)
         edges = run_offsets(rows[kept], kept - np.arange(len(kept)))
         first, last = kept[edges[:-1]], kept[edges[1:] - 1]
         yield [*batch.select(KEY).take(rows[first]).columns, places[first], places[last] + 1]
@@ -182,11 +195,10 @@ def repeated_spans(
     """
     texts = keyed_texts(docs)
     unsettled = stored(_unsettled_runs(texts, width, max_bucket_runs), "suffix-runs")
-    runs = map_texts(
+    runs = map_partitions(
         texts.join(unsettled, KEY),
         partial(_run_bytes, width),
         f"{KEY_SCHEMA}, start int, bucket long, text binary",
-        _COMBINED_BYTES,
     )
     # Of runs with the same bytes only the earliest can hold a first window.
     distinct_runs = (

@@ -18,6 +18,7 @@ BATCH_BYTES = 1 << 19
 
 Batches = Iterator[pa.RecordBatch]
 
+_LEAST_ROW_BYTES = 100
 _SUMS_PER_ROW = 32
 _STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -32,10 +33,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def by_text_size(batches: Batches, size: int = BATCH_BYTES) -> Batches:
-    """Regroup rows into batches that hold at most ``size`` bytes of ``text`` and one text more."""
+    """Regroup rows into batches that hold at most ``size`` bytes of ``text`` and one text more.
+
+    A short text counts for more than its length, which also bounds the number of rows.
+    """
     held, number, seen = [], 0, 0
     for batch in batches:
-        offsets = seen + offsets_of(pc.binary_length(batch["text"]).to_numpy())
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        offsets = seen + offsets_of(np.maximum(lengths, _LEAST_ROW_BYTES))
         numbers, seen = offsets[:-1] // size, offsets[-1]
         edges = run_offsets(numbers)
         for start, end in zip(edges[:-1], edges[1:]):

@@ -6,7 +6,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from ledgerlog.llm.arrays import offsets_of, ranges
+from ledgerlog.llm.arrays import gather, list_array, offsets_of, ranges
 from ledgerlog.llm.hashing import xxh64
 
 WHITE_SPACE = b"\t\n\v\f\r "
@@ -37,7 +37,7 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """An Arrow column of slices of ``data``, which may overlap."""
-    return binary_array(data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+    return binary_array(*gather(data, starts, ends - starts))
 
 
 class Words(NamedTuple):
@@ -52,9 +52,11 @@ class Words(NamedTuple):
         """Each word's XXH64."""
         return xxh64(self.data, self.starts, self.ends)
 
-    def take(self, places: np.ndarray) -> pa.Array:
-        """The words at the given places, as an Arrow column of bytes."""
-        return slices(self.data, self.starts[places], self.ends[places])
+    def lists(self, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """An Arrow column of lists of consecutive words."""
+        places = ranges(firsts, counts)
+        words = slices(self.data, self.starts[places], self.ends[places])
+        return list_array(offsets_of(counts), words)
 
 
 class Texts(NamedTuple):

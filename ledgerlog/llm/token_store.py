@@ -18,7 +18,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -171,8 +171,9 @@ class TokenStore:
         """Each ``shard`` with its ``start`` and ``n_tokens``."""
         return self._read("manifest", _MANIFEST)
 
-    def _ask(self, manifest: DataFrame, answer: Callable[[_Shard], list], schema: str) -> DataFrame:
-        shards = self._shards().join(broadcast_if_small(manifest.drop("n_tokens")), "shard")
+    def _ask(self, answer: Callable[[_Shard], list], schema: str, only: Column | str = "true"):
+        starts = broadcast_if_small(self.manifest().drop("n_tokens"))
+        shards = self._shards().where(only).join(starts, "shard")
         return map_partitions(shards, lambda batches: map(answer, _open_shards(batches)), schema)
 
     def documents(self) -> DataFrame:
@@ -184,7 +185,7 @@ class TokenStore:
             return [shard.doc_ids, starts, lengths, binary_array(ids, 4 * shard.offsets)]
 
         schema = "doc_id long, start long, n_tokens long, ids binary"
-        return self._ask(self.manifest(), unpack, schema)
+        return self._ask(unpack, schema)
 
     def tokens(self, start: int, end: int) -> DataFrame:
         """The ``position``, ``doc_id``, ``offset`` and ``token`` from ``start`` up to ``end``."""
@@ -195,8 +196,10 @@ class TokenStore:
             return [*shard.locate(places), shard.matrix.access(places)]
 
         overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
+        # As a plain range, the wanted shards let Parquet skip all other files by their footers.
+        wanted = self.manifest().where(overlaps).agg(F.min("shard"), F.max("shard")).first()
         schema = "position long, doc_id long, offset long, token int"
-        return self._ask(self.manifest().where(overlaps), access, schema)
+        return self._ask(access, schema, F.col("shard").between(*wanted))
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """How many ``occurrences`` each ``token`` has. No shard is decoded."""
@@ -205,7 +208,7 @@ class TokenStore:
         def count(shard: _Shard) -> list:
             return [tokens, [shard.matrix.count(token) for token in tokens]]
 
-        per_shard = self._ask(self.manifest(), count, "token int, occurrences long")
+        per_shard = self._ask(count, "token int, occurrences long")
         return per_shard.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
     def occurrences(self, token: int) -> DataFrame:
@@ -214,4 +217,4 @@ class TokenStore:
         def find(shard: _Shard) -> list:
             return shard.locate(shard.matrix.occurrences(token))
 
-        return self._ask(self.manifest(), find, "position long, doc_id long, offset long")
+        return self._ask(find, "position long, doc_id long, offset long")

@@ -34,6 +34,13 @@ def test_an_insertion_changes_only_the_chunks_around_it(spark):
     assert {end - start for _, start, end, _ in found} <= set(range(32, 16 + 96))
 
 
+def test_periodic_text_costs_a_few_rows_and_keeps_only_its_beginning(spark):
+    docs = docs_of(spark, {1: "a" * 500_000, 2: f"begin {'word ' * 100_000}end"})
+    assert chunk_dedup.chunks(docs).count() < 12
+    kept = dict(rows_of(chunk_dedup.remove_passages(docs), "doc_id", "text"))
+    assert kept == {1: "a" * 16, 2: "begin word end"}
+
+
 def test_a_passage_of_fifty_words_stays_only_where_it_first_occurs(spark):
     passages = [prose(1000 + n, 51) for n in range(20)]
     parts = {n: (f"{prose(n, 5 + n)} <{n}", passages[n % 20], f"{n}> end") for n in range(80)}

@@ -22,7 +22,7 @@ def test_slices_of_every_length_hash_as_the_library_does():
 @given(st.lists(st.text(" \n\taBé\x1c", max_size=12), max_size=6))
 def test_words_never_span_texts(texts):
     words = Texts.of(pa.array(["skipped", *texts])[1:]).lower().words(BETWEEN_SPACES)
-    found = arrays.list_array(words.offsets, words.take(np.arange(len(words.starts))))
+    found = words.lists(words.offsets[:-1], np.diff(words.offsets))
     assert found.to_pylist() == [text.encode().lower().split() for text in texts]
 
 
@@ -45,11 +45,19 @@ def test_every_window_chooses_its_least_gram_across_tiles(monkeypatch, gram, win
 
 
 def test_batches_are_split_and_joined_by_their_text():
-    sizes = [[4, 4], [], [1, 30, 0], [2, 2, 2]]
+    sizes = [[400, 400], [], [100, 3000, 0], [0] * 12]
     batches = (pa.record_batch({"text": pa.array([b"x" * n for n in s], "binary")}) for s in sizes)
-    regrouped = tasks.by_text_size(batches, 10)
+    regrouped = tasks.by_text_size(batches, 1000)
     assert [list(map(len, batch["text"].to_pylist())) for batch in regrouped] == [
-        [4, 4, 1, 30],
-        [0, 2],
-        [2, 2],
+        [400, 400, 100, 3000],
+        [0],
+        [0] * 10,
+        [0] * 2,
     ]
+
+
+def test_ranges_of_any_length_are_gathered_across_tiles(monkeypatch):
+    monkeypatch.setattr(arrays, "TILE", 4)
+    starts, lengths = np.array([9, 3, 0, 5, 2, 7]), np.array([0, 2, 11, 0, 3, 0])
+    copied, offsets = arrays.gather(np.arange(11), starts, lengths)
+    assert (copied.tolist(), offsets[-1]) == ([3, 4, *range(11), 2, 3, 4], 16)
