@@ -120,7 +120,7 @@ def _templates_of(shapes: DataFrame, min_variants: int) -> DataFrame:
 
 
 def learn_templates(
-    records: DataFrame, min_variants: int = 3, rare_share: float = 0.001, new_days: int = 14
+    records: DataFrame, min_variants: int = 3, rare_share: float = 0.0001, new_days: int = 14
 ) -> DataFrame:
     """One row per template of the records' whole text, with its volume and its time span.
 
