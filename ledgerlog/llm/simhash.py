@@ -159,7 +159,8 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
 
     Tasks first contract their own share of the links, which leaves the cluster few passes to do.
     """
-    links = stored(links.distinct(), "near-links")
+    # A retried task may span the same nodes by other links, and a shuffle could mix both attempts.
+    links = stored(links, "near-links")
     shares = links.repartition(links.count() // links_per_task + 1)
     forests = stored(map_partitions(shares, _contracted, "high long, low long"), "near-forests")
     return connected_components(forests)

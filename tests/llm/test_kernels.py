@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlog.llm import arrays, hashing, tasks
+from ledgerlog.llm.fragments import FragmentCache
 from ledgerlog.llm.texts import BETWEEN_SPACES, Texts
 
 
@@ -61,3 +62,18 @@ def test_ranges_of_any_length_are_gathered_across_tiles(monkeypatch):
     starts, lengths = np.array([9, 3, 0, 5, 2, 7]), np.array([0, 2, 11, 0, 3, 0])
     copied, offsets = arrays.gather(np.arange(11), starts, lengths)
     assert (copied.tolist(), offsets[-1]) == ([3, 4, *range(11), 2, 3, 4], 16)
+
+
+@pytest.mark.parametrize(("capacity", "asked_again"), [(0, ["b", " a"]), (2, ["b"]), (9, [])])
+def test_a_full_cache_only_asks_more_often(capacity, asked_again):
+    asked = []
+
+    def spell(fragments: list[str]) -> pa.Array:
+        asked.append(fragments)
+        return pa.array([list(text.encode()) for text in fragments], pa.list_(pa.int32()))
+
+    cache = FragmentCache(spell, capacity)
+    for texts in (["a a, a", "", "b"], ["b a a"]):
+        found = arrays.list_array(*cache.encode(Texts.of(pa.array(texts))))
+        assert found.to_pylist() == [list(text.encode()) for text in texts]
+    assert asked == [["a", " a", ",", "b"], asked_again]
