@@ -53,22 +53,24 @@ def _service_health(history: DataFrame) -> DataFrame:
 
 def failure_cases(history: DataFrame) -> DataFrame:
     """Every transaction's ``id``, ``timestamp``, label ``failed`` and ``FEATURES``."""
+    # A transaction without a request id is a request of its own, so nulls are no hot key.
+    request = F.struct("request_id", F.when(F.isnull("request_id"), F.col("id")).alias("id"))
     history = checkpoint(
         history.select(
             "id",
             "user_id",
-            "request_id",
+            request.alias("request"),
             "timestamp",
             "failed",
             *_ATTRIBUTES,
             (money.balance_gap() != 0).alias("left_gap"),
         )
     )
-    began = history.groupBy("request_id").agg(F.min("timestamp").alias("began"))
-    questions = lookup(history, began, ["request_id"]).select(
+    began = history.groupBy("request").agg(F.min("timestamp").alias("began"))
+    questions = lookup(history, began, ["request"], "inner").select(
         "user_id",
         "id",
-        F.coalesce("began", "timestamp").alias("moment"),
+        F.col("began").alias("moment"),
         F.lit(False).alias("is_outcome"),
         F.struct("timestamp", "failed", *_ATTRIBUTES).alias("case"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlog.functions import log_format, messages
 from ledgerlog.functions.money import parse_signed_money
+from ledgerlog.functions.text import computed_once
 from ledgerlog.schemas import MONEY
 
 PAYLOAD_COLUMNS = tuple(column for _, column, _ in log_format.PAYLOAD_FIELDS)
@@ -63,15 +64,14 @@ def sync_errors(
     error_rows: DataFrame, *, signed: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The errors that report a user's two balances, plus the columns in ``keep``."""
-    pattern = messages.sync_error_pattern(signed)
     balances = ("subscription_balance", "payment_balance")
-    captured = {
-        name: F.regexp_extract("message", pattern, group)
-        for group, name in enumerate(("user_id", *balances), start=1)
-    }
+    # One match yields all three values: it is rewritten to end in them, and none holds a quote.
+    rewritten = F.regexp_replace("message", messages.sync_error_pattern(signed) + ".*", "'$1'$2'$3")
+    values = F.split(F.substring_index(rewritten, "'", -3), "'")
     return (
         error_rows.where(messages.is_sync_error(signed))
-        .withColumns(captured)
+        .withColumn("_values", computed_once(values))
+        .withColumns({name: F.get("_values", n) for n, name in enumerate(("user_id", *balances))})
         .withColumns({name: _money(name, signed) for name in balances})
         .select(*SYNC_ERROR_COLUMNS, *keep)
     )
