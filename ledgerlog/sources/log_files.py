@@ -18,7 +18,7 @@ from ledgerlog.operators.records import RECORD_COLUMNS, parse_headers, split_rec
 from ledgerlog.session import shuffle_partitions
 from ledgerlog.sources.storage import ENTRIES, Storage
 from ledgerlog.sources.unpacking import PIECES, Unpacker
-from ledgerlog.workspace import Passes, checkpoint
+from ledgerlog.workspace import checkpoint
 
 _MIB = 1024 * 1024
 
@@ -60,11 +60,12 @@ def folder_files(spark: SparkSession, logs_dir: str, seconds_per_level: float =
     root, is_folder = filesystem.real_uri(spark, logs_dir), F.isnull("size_bytes")
     walk = partial(Storage(filesystem.hadoop_settings(spark)).walk, seconds_per_level)
     folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("uri"))
-    levels, unfinished = [], True
-    while unfinished:
-        found = folders.mapInArrow(walk, from_arrow_schema(ENTRIES))
-        found, unfinished = Passes("listing").store(found, is_folder)
+    levels = []
+    while True:
+        found = checkpoint(folders.mapInArrow(walk, from_arrow_schema(ENTRIES)))
         levels.append(found.where(~is_folder))
+        if found.where(is_folder).isEmpty():
+            break
         folders = found.where(is_folder).repartition(shuffle_partitions(spark), "uri")
     return reduce(DataFrame.union, levels).select(
         F.substr("uri", F.lit(len(root) + 2)).alias("source_file"),
