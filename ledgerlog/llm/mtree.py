@@ -14,7 +14,8 @@ import numpy as np
 from ledgerlog.llm.arrays import offsets_of
 
 NO_CHILD = -1
-NO_SCORE = np.iinfo(np.int64).min + 1
+MAX_SCORE = 2**63 - 2
+NO_SCORE = -MAX_SCORE - 1
 
 _ROUNDING = 1e-6
 
@@ -100,9 +101,8 @@ class _Search:
     def __init__(self, tree: MTree, query_ids: np.ndarray, queries: np.ndarray, k: int):
         self.tree, self.query_ids = tree, query_ids
         self.lengths = _squared_lengths(queries) + _squared_lengths(tree.vectors).max()
-        # Floats are much faster, and multiply integers exactly while the sums stay below 2 ** 53.
-        exact = float if self.lengths.max() < 2**53 else np.int64
-        self.queries, self.vectors = queries.astype(exact), tree.vectors.astype(exact)
+        self.queries = queries
+        self.float_queries, self.float_vectors = queries.astype(float), tree.vectors.astype(float)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.scores = np.full((len(queries), k), NO_SCORE)
         self.reach = np.full(len(queries), np.inf)
@@ -137,11 +137,18 @@ class _Search:
             least = distances.min() - self.tree.radii[entry]
             heapq.heappush(self.queue, (least, next(self.serial), entry, asking, distances))
 
+    def _exact(self, entries: np.ndarray, asking: np.ndarray, rounded: np.ndarray) -> np.ndarray:
+        """The integer products. Floats give them exactly, and far faster, below 2 ** 53."""
+        if self.lengths[asking].max() < 2**53:
+            return rounded.astype(np.int64)
+        products = self.queries[asking] @ self.tree.vectors[entries].T
+        return np.select([rounded >= 2**63, rounded <= -(2**63)], [MAX_SCORE, -MAX_SCORE], products)
+
     def _read(self, entries: np.ndarray, asking: np.ndarray) -> None:
-        scores = (self.queries[asking] @ self.vectors[entries].T).astype(np.int64)
+        scores = self.float_queries[asking] @ self.float_vectors[entries].T
         self.products += scores.size
         if self.tree.children[entries[0]] == NO_CHILD:
-            self._rank(self.tree.ids[entries], asking, scores)
+            self._rank(self.tree.ids[entries], asking, self._exact(entries, asking, scores))
             return
         for entry, distances in zip(entries, self._distances(asking, scores).T):
             may_hold = distances - self.tree.radii[entry] <= self.reach[asking]

@@ -29,12 +29,12 @@ _ENTRY = """shard int, entry long, page long, vec_id long, vector array<long>,
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """Each ``vec_id`` with its ``embedding`` as the integer ``vector`` of ``floor(scale * x)``.
 
-    Left out are rows with a null id or vector, with a null or non-finite component, or with a
-    vector so long that its products might not fit 64 bits. Other columns are ignored.
+    Left out are rows with a null id or vector, and those with a component that is null, is not
+    finite or does not fit 64 bits. Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return embeddings.where(F.isnotnull("vec_id") & (squared_length < 2.0**62)).select(
+    fits = F.forall(scaled, lambda x: F.abs(x) < 2.0**63)
+    return embeddings.where(F.isnotnull("vec_id") & fits).select(
         F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
     )
 
@@ -114,7 +114,8 @@ class VectorIndex:
         """For rows of ``quantize``, the ``k`` indexed vectors with the greatest inner product.
 
         A query never finds its own id, and gets fewer rows if there are fewer others. Ties go to
-        the smaller id. The shorter of two vectors is padded with zeros.
+        the smaller id. The shorter of two vectors is padded with zeros, and a product beyond
+        64 bits is cut to ``MAX_SCORE``.
 
         Returns:
             ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerlog.llm import queries, queries_sql
-from ledgerlog.llm.mtree import NO_CHILD, MTree
+from ledgerlog.llm.mtree import MAX_SCORE, NO_CHILD, MTree
 from ledgerlog.llm.vector_search import VectorIndex, quantize
 from tests.llm import brute_force
 from tests.support.compare import assert_same_rows, rows_of
@@ -16,6 +16,7 @@ VECTORS = {
     "equal": np.full((300, 2), 7),
     "zero": np.zeros((40, 2), int),
     "of_many_lengths": DRAW(-9, 10, (500, 4)) * DRAW(1, 1000, (500, 1)),
+    "one_huge": np.vstack([DRAW(-99, 99, (301, 3)), [[10**12, 0, 0]]]),
     "beyond_floats": 2**29 + DRAW(-2, 3, (300, 4)),
 }
 
@@ -38,6 +39,12 @@ def test_the_tree_finds_what_a_scan_finds(kind, page_size):
         assert list(zip(found_ids, scores)) == best(vectors, query, 5)
 
 
+def test_a_product_beyond_64_bits_keeps_its_sign():
+    vectors = np.array([[2**40], [-(2**40)], [2**41], [3]])
+    found = MTree.of(np.arange(4), vectors, 2).search(np.arange(1), vectors[:1], 3)
+    assert found.scores.tolist() == [[MAX_SCORE, 3 * 2**40, -MAX_SCORE]]
+
+
 def test_the_bounds_spare_most_products_among_clusters():
     vectors = (DRAW(0, 2, (50, 32)) * 2000 - 1000).repeat(100, axis=0) + DRAW(-9, 10, (5000, 32))
     ids = np.arange(5000)
