@@ -35,7 +35,7 @@ _BATCH_BYTES = 1 << 22
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 512
 _MEMO_BYTES = 32
-_MEMO_ENTRIES = 1 << 18
+_MEMO_ENTRIES = 1 << 17
 
 Tokens = tuple[int, ...]
 
@@ -134,10 +134,10 @@ class _Codec:
 
     def _encode_fragments(self, fragments: Sequence[str]) -> pa.Array:
         encode = self._monoid.encode
-        ids = [
+        ids = (
             [token for match in self._matches(fragment) for token in encode(match.encode())]
             for fragment in fragments
-        ]
+        )
         return pa.array(ids, pa.list_(pa.int32()))
 
     def decode(self, offsets: np.ndarray, ids: np.ndarray) -> list[bytes]:

@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerlog.llm.arrays import gather, unlist
+from ledgerlog.llm.arrays import gather, offsets_of, unlist
 from ledgerlog.llm.texts import WHITE_SPACE, Texts, binary_array
 
 CACHED_FRAGMENTS = 1 << 20
 
+_ENTRIES = pa.schema({"fragment": pa.binary(), "ids": pa.list_(pa.int32())})
+_PAGE_ENTRIES = 1 << 14
 _CACHED_BYTES = 64
 _LETTERS = string.ascii_letters.encode()
 _STOPS = b".,;:!?#$%&*"
@@ -49,27 +51,36 @@ class FragmentCache:
         self, encode_new: Callable[[list[str]], pa.Array], capacity: int = CACHED_FRAGMENTS
     ):
         self._encode_new, self._capacity = encode_new, capacity
-        self._fragments = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._pages = [pa.record_batch([[], []], schema=_ENTRIES)]
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        room = self._capacity - sum(map(len, self._pages))
+        is_short = pc.binary_length(entries["fragment"]).to_numpy() <= _CACHED_BYTES
+        kept = entries.take(np.flatnonzero(is_short)[:room])
+        if len(self._pages[-1]) < _PAGE_ENTRIES:
+            kept = pa.concat_batches([self._pages.pop(), kept])
+        self._pages.append(kept)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        wanted_as = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
+        cached = pa.chunked_array(page["fragment"] for page in self._pages)
+        wanted_as = pc.index_in(cached, distinct).fill_null(-1).to_numpy()
+        starts = offsets_of([len(page) for page in self._pages])
+        found = [
+            page["ids"].take(np.flatnonzero(wanted_as[start : start + len(page)] >= 0))
+            for start, page in zip(starts, self._pages)
+        ]
+        known = wanted_as[wanted_as >= 0]
         entries = np.full(len(distinct), -1)
-        entries[wanted_as[known]] = known
+        entries[known] = np.arange(len(known))
         unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._ids) + np.arange(len(unknown))
-
-        new = distinct.take(unknown)
-        strings = [raw.decode(errors="replace") for raw in new.to_numpy(zero_copy_only=False)]
-        new_ids = self._encode_new(strings)
-        found = pa.concat_arrays([self._ids, new_ids]).take(entries)
-
-        is_short = pc.binary_length(new).to_numpy() <= _CACHED_BYTES
-        kept = np.flatnonzero(is_short)[: self._capacity - len(self._ids)]
-        self._fragments = pa.concat_arrays([self._fragments, new.take(kept)])
-        self._ids = pa.concat_arrays([self._ids, new_ids.take(kept)])
-        return found
+        entries[unknown] = len(known) + np.arange(len(unknown))
+
+        for low in range(0, len(unknown), _PAGE_ENTRIES):
+            new = distinct.take(unknown[low : low + _PAGE_ENTRIES])
+            strings = [raw.decode(errors="replace") for raw in new.to_numpy(zero_copy_only=False)]
+            found.append(self._encode_new(strings))
+            self._remember(pa.record_batch([new, found[-1]], schema=_ENTRIES))
+        return pa.concat_arrays(found).take(entries)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of each text's token ids, and the ids."""

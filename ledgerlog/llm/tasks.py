@@ -20,6 +20,8 @@ Batches = Iterator[pa.RecordBatch]
 
 _LEAST_ROW_BYTES = 100
 _SUMS_PER_ROW = 32
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_SIZE = "2m"
 _STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -55,12 +57,19 @@ def by_text_size(batches: Batches, size: int = BATCH_BYTES) -> Batches:
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:
-    """Like ``mapInArrow``, for a function that yields lists of columns of any fitting type."""
+    """Like ``mapInArrow``, for a function that yields lists of columns of any fitting type.
+
+    Spark's default transfers take hundreds of megabytes outside the heap, on both sides. Unless
+    the session has a size for them, it is given a smaller one.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_TRANSFER_SETTING, settings.get(_TRANSFER_SETTING, _TRANSFER_SIZE))
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 

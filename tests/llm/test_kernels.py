@@ -69,11 +69,17 @@ def test_a_full_cache_only_asks_more_often(capacity, asked_again):
     asked = []
 
     def spell(fragments: list[str]) -> pa.Array:
-        asked.append(fragments)
+        asked.extend(fragments)
         return pa.array([list(text.encode()) for text in fragments], pa.list_(pa.int32()))
 
     cache = FragmentCache(spell, capacity)
     for texts in (["a a, a", "", "b"], ["b a a"]):
         found = arrays.list_array(*cache.encode(Texts.of(pa.array(texts))))
         assert found.to_pylist() == [list(text.encode()) for text in texts]
-    assert asked == [["a", " a", ",", "b"], asked_again]
+    assert asked == ["a", " a", ",", "b", *asked_again]
+
+
+def test_long_texts_reach_a_task_in_small_transfers(spark):
+    texts = spark.range(100, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    sizes = tasks.map_partitions(texts, lambda batches: [[[b.nbytes for b in batches]]], "n long")
+    assert sizes.agg({"n": "max"}).first()[0] < 3_000_000
