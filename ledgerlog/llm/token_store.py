@@ -8,11 +8,9 @@ A store is a folder with two Parquet tables:
 * ``manifest`` gives each ``shard`` its ``start`` in the sequence of all tokens.
 """
 
-import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -20,12 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerlog.filesystem import literal_path
-from ledgerlog.llm.arrays import list_array, offsets_of, unlist
+from ledgerlog.llm.arrays import list_array, offsets_of
+from ledgerlog.llm.cached_tokenizer import CachedTokenizer
 from ledgerlog.llm.corpus import KEY, keyed_texts
-from ledgerlog.llm.fragments import FragmentCache
 from ledgerlog.llm.tasks import Batches, PerWorker, map_partitions, map_texts
 from ledgerlog.llm.texts import Texts, binary_array
 from ledgerlog.llm.wavelet import BitPlane, WaveletMatrix
@@ -36,57 +33,6 @@ SHARD_TEXT_BYTES = 1 << 23
 
 _SHARD = "doc_ids array<long>, lengths array<int>, n_tokens long, planes array<binary>"
 _MANIFEST = "shard long, start long, n_tokens long"
-_ID_LISTS = pa.list_(pa.int32())
-_WORDS_PER_CALL = 128
-
-# Made-up text on which a tokenizer shows whether it may be given words one by one.
-_PROBE = "Plain words,  it's 12.5%! Tabs\tand\n\nlines: a.b,c (x)  中文 end.\n\nI#"
-
-
-class _Encoder:
-    """A ``tokenizers`` model. One that marks word ends and drops white space is cached by word."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self.max_id = max(vocabulary.values())
-        self.encode = self._encode_whole
-        if suffix := json.loads(definition)["model"].get("end_of_word_suffix"):
-            self._ends_word = np.zeros(self.max_id + 1, bool)
-            self._ends_word[[id_ for text, id_ in vocabulary.items() if text.endswith(suffix)]] = 1
-            by_word, probe = FragmentCache(self._encode_words).encode, Texts.of(pa.array([_PROBE]))
-            if np.array_equal(by_word(probe)[1], self._encode_whole(probe)[1]):
-                self.encode = by_word
-
-    def _ids(self, texts: Sequence[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def _encode_each(self, texts: Sequence[str]) -> pa.Array:
-        ids = chain.from_iterable(map(self._ids, batched(texts, _WORDS_PER_CALL)))
-        return pa.array(ids, _ID_LISTS)
-
-    def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        strings = [raw.decode(errors="replace") for raw in binary_array(*texts).to_pylist()]
-        offsets, ids = unlist(self._encode_each(strings))
-        return offsets, ids.to_numpy()
-
-    def _encode_together(self, words: Sequence[str]) -> pa.Array:
-        """Encode words in one call. Each has a word end, so if there are no more, they part it."""
-        ids = np.array(self._ids([" ".join(words)])[0], np.int32)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        return list_array(np.append(0, ends), ids)
-
-    def _encode_words(self, fragments: Sequence[str]) -> pa.Array:
-        words = np.array([fragment.lstrip(" \n") for fragment in fragments], object)
-        is_plain = np.fromiter(map(str.isalpha, words), bool, len(words))
-        plain = map(self._encode_together, batched(words[is_plain], _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._encode_each(words[~is_plain]), *plain])
-        return ids.take(np.argsort(np.argsort(is_plain, kind="stable"), kind="stable"))
 
 
 def _pack_shard(encoder: PerWorker, end_id: int, batch: pa.RecordBatch) -> list:
@@ -146,7 +92,8 @@ class TokenStore:
         out, and other columns are ignored.
         """
         store = cls(docs.sparkSession, folder)
-        encoder = PerWorker(store.spark, _Encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        encoder = PerWorker(store.spark, CachedTokenizer, definition)
         ordered = keyed_texts(docs).orderBy(*KEY)
         (
             map_texts(ordered, partial(_pack_shard, encoder, end_id), _SHARD, shard_text_bytes)
@@ -171,7 +118,9 @@ class TokenStore:
         """Each ``shard`` with its ``start`` and ``n_tokens``."""
         return self._read("manifest", _MANIFEST)
 
-    def _ask(self, answer: Callable[[_Shard], list], schema: str, only: Column | str = "true"):
+    def _ask(
+        self, answer: Callable[[_Shard], list], schema: str, only: Column | str = "true"
+    ) -> DataFrame:
         starts = broadcast_if_small(self.manifest().drop("n_tokens"))
         shards = self._shards().where(only).join(starts, "shard")
         return map_partitions(shards, lambda batches: map(answer, _open_shards(batches)), schema)

@@ -1,13 +1,18 @@
 """Wavelet matrices, and the store of token ids that is made of them."""
 
+import random
 from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from ledgerlog.llm import queries
+from ledgerlog.llm.arrays import list_array
+from ledgerlog.llm.cached_tokenizer import CachedTokenizer
+from ledgerlog.llm.texts import Texts
 from ledgerlog.llm.token_store import TokenStore
 from ledgerlog.llm.wavelet import BitPlane, WaveletMatrix
 from tests.llm.corpora import ODD_TEXTS, docs_of, prose, read_texts
@@ -31,6 +36,18 @@ def test_the_matrix_answers_as_the_plain_sequence_does(size, n_bits):
         assert matrix.count(token, size // 3, size // 2) == sum(ids[size // 3 : size // 2] == token)
 
 
+@pytest.mark.parametrize("special", ["", "<|endoftext|>", "<|EndOfText|>"])
+def test_caching_by_word_changes_no_id(special):
+    draw = random.Random(0)
+    signs = [*"asJTI  \n\t\r\v.,!'1éÉİΣ中😀\x1c\x85\xa0\u2028\u030c\u0307\u1dca", "'LL", special]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(40))) for _ in range(3000)]
+    tokenizer = CachedTokenizer(Path(queries.tokenizer_file(queries.WORD_TOKENIZER)).read_text())
+    assert tokenizer.works_by_word
+    for some in (texts[:2000], texts[1000:]):
+        found = list_array(*tokenizer.encode(Texts.of(pa.array(some)))).to_pylist()
+        assert [[*ids, 1] for ids in found] == library_ids(queries.WORD_TOKENIZER, some)
+
+
 def test_the_query_matches_the_tokenizer(spark, any_corpus):
     texts = dict(sorted(read_texts(any_corpus).items()))
     expected, start = [], 0
