@@ -212,11 +212,12 @@ def remove_passages(
 ) -> DataFrame:
     """Cut the passages of at least ``min_bytes`` that repeat earlier text, between words.
 
-    Earlier means in a document with a smaller ``doc_id``, or further left in the same one. A
-    passage is found if it holds a whole chunk, as any of 240 bytes does by default. A removal
-    takes several matching chunks or bytes, so one collision of digests cannot cause it. A repeated
-    row is not a repeat of itself. Null texts are empty, rows without an id are left out, and other
-    columns are ignored.
+    Earlier means in a document with a smaller ``doc_id``, or further left in the same one. By
+    default any passage of 240 bytes holds a whole chunk. It is cut to its ends unless an outer
+    chunk first occurred in other surroundings, which can leave up to ``chunking.margin`` bytes
+    there. A removal takes several matching chunks or bytes, so one collision of digests cannot
+    cause it. A repeated row is not a repeat of itself. Null texts are empty, rows without an id
+    are left out, and other columns are ignored.
 
     Returns:
         ``doc_id``, ``n_bytes``, the removed byte ``spans``, and the remaining ``text``.

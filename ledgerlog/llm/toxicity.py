@@ -22,11 +22,14 @@ from ledgerlog.llm.arrays import list_array, offsets_of, owners, run_offsets, un
 from ledgerlog.llm.corpus import keyed_texts, labelled_texts
 from ledgerlog.llm.factorization import SparseRows, gradient, probabilities
 from ledgerlog.llm.hashing import xxh64
-from ledgerlog.llm.tasks import PerWorker, map_texts, stored, sum_partitions
+from ledgerlog.llm.tasks import Batches, PerWorker, map_texts, stored, sum_partitions
 from ledgerlog.llm.texts import LETTERS_AND_DIGITS, Texts
 from ledgerlog.workspace import cached
 
 _STEM_BYTES = 4
+
+# A term is evidence only beyond so many standard deviations, and is then scaled up by this much
+# for each unit of it.
 _CHANCE_DEVIATIONS = 3
 _SCALE_PER_EVIDENCE = 10
 
@@ -130,7 +133,11 @@ def _choose_terms(examples: DataFrame, sizes: np.ndarray, limit: int) -> tuple[n
 
 
 def _descend(
-    features: PerWorker, start: Broadcast, class_weights: np.ndarray, settings: Settings, batches
+    features: PerWorker,
+    start: Broadcast,
+    class_weights: np.ndarray,
+    settings: Settings,
+    batches: Batches,
 ) -> np.ndarray:
     """One shard's change to the parameters, times its number of examples."""
     mixing, first = start.value
