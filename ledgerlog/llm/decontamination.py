@@ -183,9 +183,10 @@ def find_contamination(
     # Uniting each page first keeps a long document's hits from being gathered all at once.
     hit = _united(_united(shared, F.floor(F.col("spans")[0].start / _PAGE_WORDS)))
     n_hit = F.col("n_hit")
+    # The word counts compress so well that Spark would otherwise take them for a small table.
     return (
         marked.where(F.isnotnull("n_words"))
-        .join(hit, KEY, "left")
+        .join(hit.hint("merge"), KEY, "left")
         .select(
             *KEY,
             "n_words",
