@@ -116,6 +116,7 @@ class _Search:
             radius, page = self.tree.radii[entry], self.tree.children[entry]
             bounds = distances - radius
             is_wanted = bounds <= self.reach[asking]
+            # Queries for which the page is much farther off wait for their own turn at it.
             is_due = bounds <= least + 2 * radius + abs(least)
             self._push(entry, asking, distances, is_wanted & ~is_due)
             asking, distances = asking[is_wanted & is_due], distances[is_wanted & is_due]

@@ -33,8 +33,8 @@ ODD_TEXTS = [
     "Two WORDS",
     "\x00nul\x00 \x1c\x1d sep\x7f",
     "It's they'LL we've 'd '' don't.'s,'t",
-    "a  b    c\u0085\n d　  e  ",
-    "ÉCOLE İstanbul ΣΟΦΟΣ é J̌ ǅ ß",
+    "a\u00a0 b\u2003 \u2003 c\u0085\n d\u3000  e\u2028 ",
+    "ÉCOLE İstanbul ΣΟΦΟΣ e\u0301 J\u030c ǅ ß",
     "中文没有空格，" * 40,
     "😀👍🏽 𝒳𝒴 ١٢٣ ½ 3.14, 1,000!!",
     "<|endoftext|> x<|startoftext|>. <|ENDOFTEXT|>",

@@ -60,7 +60,7 @@ def test_the_query_matches_the_library(spark, any_corpus):
 @pytest.mark.parametrize("name", [queries.BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_random_mixtures_of_scripts_and_spaces_match_the_library(spark, name):
     draw = random.Random(0)
-    signs = [*"ast  \n\n\t.,!'1é中😀\x1c\x85\xa0  　​", "'ll", "the", "\r\n"]
+    signs = [*"ast  \n\n\t.,!'1é中😀\x1c\x85\xa0\u1680\u2009\u3000\u200b", "'ll", "the", "\r\n"]
     texts = {n: "".join(draw.choices(signs, k=draw.randrange(60))) for n in range(2000)}
     encode = brute_force.library_bpe(name).encode_ordinary
     found = dict(rows_of(byte_bpe.encode_documents(docs_of(spark, texts), ranks_of(name))))
