@@ -31,7 +31,8 @@ from ledgerlog.llm.texts import Texts
 # The split pattern of the GPT-2 family of vocabularies. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BATCH_BYTES = 1 << 22
+_BATCH_BYTES = 1 << 20
+_CACHED_FRAGMENTS = 1 << 18
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 512
 _MEMO_BYTES = 32
@@ -130,7 +131,7 @@ class _Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self._monoid = TokenMonoid(ranks)
         self._matches = regex.compile(SPLIT_PATTERN).findall
-        self.encode = FragmentCache(self._encode_fragments).encode
+        self.encode = FragmentCache(self._encode_fragments, _CACHED_FRAGMENTS).encode
 
     def _encode_fragments(self, fragments: Sequence[str]) -> pa.Array:
         encode = self._monoid.encode
