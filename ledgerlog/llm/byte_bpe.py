@@ -13,24 +13,22 @@ with the tokens beside them. All other neighbours have passed it before, so they
 
 import base64
 import heapq
+import re
 from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from ledgerlog.llm.arrays import list_array, unlist
 from ledgerlog.llm.corpus import keyed_texts
 from ledgerlog.llm.fragments import FragmentCache
+from ledgerlog.llm.split_pattern import split_pattern
 from ledgerlog.llm.tasks import PerWorker, map_partitions, map_texts
 from ledgerlog.llm.texts import Texts
 
-# The split pattern of the GPT-2 family of vocabularies. No token spans two of its matches.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _BATCH_BYTES = 1 << 20
 _CACHED_FRAGMENTS = 1 << 18
 _LEAF_BYTES = 4
@@ -128,9 +126,9 @@ class TokenMonoid:
 class _Codec:
     """Encodes and decodes batches of texts."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
         self._monoid = TokenMonoid(ranks)
-        self._matches = regex.compile(SPLIT_PATTERN).findall
+        self._matches = re.compile(pattern).findall
         self.encode = FragmentCache(self._encode_fragments, _CACHED_FRAGMENTS).encode
 
     def _encode_fragments(self, fragments: Sequence[str]) -> pa.Array:
@@ -158,7 +156,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], decode: bool = Fa
     text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Repeated rows each get a
     result, rows without an id get none, and other columns are ignored.
     """
-    codec = PerWorker(docs.sparkSession, _Codec, ranks)
+    codec = PerWorker(docs.sparkSession, _Codec, ranks, split_pattern())
     schema = "doc_id long, ids array<int>" + (", decoded binary" if decode else "")
     return map_texts(keyed_texts(docs), partial(_encode, codec, decode), schema, _BATCH_BYTES)
 
@@ -168,7 +166,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     A null list, a null id and an id outside the table all stand for no bytes.
     """
-    codec = PerWorker(encoded.sparkSession, _Codec, ranks)
+    codec = PerWorker(encoded.sparkSession, _Codec, ranks, split_pattern())
 
     def decode(batch: pa.RecordBatch) -> list:
         offsets, ids = unlist(batch["ids"])

@@ -1,6 +1,7 @@
 """Byte-level BPE by tree reduction."""
 
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -67,6 +68,15 @@ def test_random_mixtures_of_scripts_and_spaces_match_the_library(spark, name):
     assert found == {doc_id: encode(text) for doc_id, text in texts.items()}
 
 
+def test_characters_from_all_of_unicode_split_as_in_the_library(spark):
+    # Whether the apostrophe joins the "s" or the character before it shows that character's class.
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 101)]
+    texts = {n: "".join(f"{chr(point)}'s " for point in points[n::8]) for n in range(8)}
+    encode = brute_force.library_bpe(queries.BYTE_RANKS).encode_ordinary
+    encoded = byte_bpe.encode_documents(docs_of(spark, texts), ranks_of(queries.BYTE_RANKS))
+    assert [ids == encode(texts[n]) for n, ids in rows_of(encoded)] == [True] * len(texts)
+
+
 def test_decoding_stored_ids_restores_the_texts(spark):
     ranks = ranks_of(queries.BYTE_RANKS)
     rows = [(1, "naïve 😀"), (1, "naïve 😀"), (2, None), (None, "no id")]
