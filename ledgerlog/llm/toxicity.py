@@ -2,7 +2,8 @@
 
 Beside a weight per term, the model learns one for every pair of terms, so an insult next to the
 name of a group can count for more than both do alone. Terms are scaled by how surely they tell the
-classes apart, which lets a few dozen toxic examples suffice.
+classes apart, alone or in a pair. A few dozen toxic examples then suffice, and two words stand out
+in a long text.
 
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): every shard of the examples
 descends from the same parameters in a task of its own, and the results are averaged.
@@ -14,8 +15,9 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.llm.arrays import list_array, offsets_of, owners, run_offsets, unlist
@@ -23,14 +25,11 @@ from ledgerlog.llm.corpus import keyed_texts, labelled_texts
 from ledgerlog.llm.factorization import SparseRows, gradient, probabilities
 from ledgerlog.llm.hashing import xxh64
 from ledgerlog.llm.tasks import Batches, PerWorker, map_texts, stored, sum_partitions
+from ledgerlog.llm.term_evidence import choose_terms, pair_codes
 from ledgerlog.llm.texts import LETTERS_AND_DIGITS, Texts
 from ledgerlog.workspace import cached
 
 _STEM_BYTES = 4
-
-# A term is evidence only beyond so many standard deviations, and is then scaled up by this much
-# for each unit of it.
-_CHANCE_DEVIATIONS = 3
 _SCALE_PER_EVIDENCE = 10
 
 
@@ -40,7 +39,10 @@ class Settings:
 
     Attributes:
         hash_bits: Terms are hashed to this many bits.
-        max_terms: So many of the most telling terms, and of the most common, get parameters.
+        max_terms: So many of the most common terms get parameters, and as many of those that tell
+            most alone and of those that tell most in a pair.
+        pair_reach: A toxic text proposes its pairs of words that are at most so far apart.
+        max_pairs: So many proposed pairs are tested. The model still weighs all pairs of its terms.
         factors: The length of the vectors whose products weigh pairs of terms.
         max_labelled: The model is fitted on at most so many labelled documents.
         shard_examples: About so many examples are in a shard.
@@ -54,6 +56,8 @@ class Settings:
 
     hash_bits: int = 24
     max_terms: int = 4096
+    pair_reach: int = 3
+    max_pairs: int = 16_384
     factors: int = 4
     max_labelled: int = 50_000
     shard_examples: int = 8192
@@ -80,10 +84,25 @@ def _terms(texts: Texts, bits: int) -> SparseRows:
     return SparseRows(np.searchsorted(edges, 2 * words.offsets), terms, np.sqrt(shares))
 
 
-def _examples(bits: int, batch: pa.RecordBatch) -> list:
+def _near_pairs(texts: Texts, bits: int, reach: int) -> pa.Array:
+    """Each text's distinct pairs of different words that are at most ``reach`` apart."""
+    words = texts.lower().words(LETTERS_AND_DIGITS)
+
+    def pairs(terms: np.ndarray) -> np.ndarray:
+        shifts = ((terms[:-gap], terms[gap:]) for gap in range(1, reach + 1))
+        codes = [pair_codes(one, other)[one != other] for one, other in shifts]
+        return np.unique(np.concatenate(codes))
+
+    hashes = (words.hashes() >> (64 - bits)).view(np.int64)
+    found = [pairs(terms) if len(terms) else [] for terms in np.split(hashes, words.offsets[1:-1])]
+    return pa.array(found, pa.list_(pa.int64()))
+
+
+def _examples(bits: int, reach: int, batch: pa.RecordBatch) -> list:
     offsets, terms, values = _terms(Texts.of(batch["text"]), bits)
     lists = list_array(offsets, terms), list_array(offsets, values.astype(np.float32))
-    return [batch["digest"], batch["label"], *lists]
+    toxic_texts = Texts.of(pc.if_else(pc.equal(batch["label"], 1), batch["text"], b""))
+    return [batch["digest"], batch["label"], *lists, _near_pairs(toxic_texts, bits, reach)]
 
 
 class _Features:
@@ -102,36 +121,6 @@ class _Features:
         return SparseRows(offsets_of(kept)[rows.offsets], numbers, values)
 
 
-def _evidence(sizes: np.ndarray) -> Column:
-    """Aggregate: the log of how much likelier one class is to use a term than the other.
-
-    It is shrunk by the term's likelihood-ratio test, to nothing where chance could explain it.
-    """
-    uses = [F.count_if(F.col("label") == label) for label in (0, 1)]
-    shares = ((sizes + 0.5) / (sizes.sum() + 1)).tolist()
-    clean, toxic = (used / share + 1 for used, share in zip(uses, shares))
-    deviance = 2 * sum(
-        F.zeroifnull(used * F.log(used / share / F.count("*"))) for used, share in zip(uses, shares)
-    )
-    deviations = F.sqrt(F.greatest(deviance, F.lit(_CHANCE_DEVIATIONS**2)))
-    return F.abs(F.log(toxic / clean)) * (1 - _CHANCE_DEVIATIONS / deviations)
-
-
-def _choose_terms(examples: DataFrame, sizes: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
-    """The terms that get parameters, and their scales."""
-    rated = (
-        examples.select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("uses"), _evidence(sizes).alias("evidence"))
-        .where("uses > 1")
-    )
-    telling = rated.orderBy(F.desc("evidence"), F.desc("uses"), "term").limit(limit)
-    common = rated.orderBy(F.desc("uses"), "term").limit(limit)
-    chosen = telling.union(common).toArrow()
-    terms, places = np.unique(chosen["term"].to_numpy(), return_index=True)
-    return terms, 1 + _SCALE_PER_EVIDENCE * chosen["evidence"].to_numpy()[places]
-
-
 def _descend(
     features: PerWorker,
     start: Broadcast,
@@ -180,12 +169,13 @@ class ToxicityModel:
         labelled = labelled_texts(docs, labels, "toxic", settings.max_labelled)
         examples = map_texts(
             labelled.withColumn("digest", F.xxhash64("text")),
-            partial(_examples, bits),
-            "digest long, label int, terms array<int>, values array<float>",
+            partial(_examples, bits, settings.pair_reach),
+            "digest long, label int, terms array<int>, values array<float>, pairs array<long>",
         )
         examples = stored(examples.dropDuplicates(["digest", "label"]), "toxicity-examples")
         sizes = np.array(examples.agg(*(F.count_if(F.col("label") == n) for n in (0, 1))).first())
-        terms, scales = _choose_terms(examples, sizes, settings.max_terms)
+        terms, evidence = choose_terms(examples, sizes, settings.max_terms, settings.max_pairs)
+        scales = 1 + _SCALE_PER_EVIDENCE * evidence
 
         table = np.zeros((len(terms) + 1, 1 + settings.factors))
         table[:-1, 1:] = np.random.default_rng(settings.seed).normal(0, 0.01, table[:-1, 1:].shape)

@@ -1,5 +1,6 @@
 """The factorization machine, and scoring toxicity with it."""
 
+import random
 from itertools import combinations
 from zlib import crc32
 
@@ -45,6 +46,24 @@ def test_a_pair_of_terms_can_be_toxic_when_neither_term_is(spark):
     assert np.mean([(score >= 0.7) == cases[n % 4][1] for n, score in scores]) > 0.95
 
 
+@pytest.mark.parametrize(
+    "cases",
+    [
+        {"grobby old elves": 1, "grobby old gnomes": 0, "snarky elves": 0, "snarky gnomes": 1},
+        {"elves are grobby": 1, "elves are": 0, "are grobby": 0, "are": 0},
+    ],
+)
+def test_a_toxic_pair_is_found_among_hundreds_of_other_words(spark, cases):
+    # Made-up insults and groups, as above.
+    phrases = random.Random(0).choices(list(cases), k=1500)
+    texts = {n: f"{prose(n, 150)} {phrases[n]} {prose(n + 5000, n % 200)}" for n in range(1500)}
+    labels = [(n, cases[phrases[n]]) for n in range(1000)]
+    docs = docs_of(spark, texts)
+    model = ToxicityModel.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    scores = rows_of(model.score(docs.where("doc_id >= 1000")))
+    assert np.mean([(score >= 0.7) == cases[phrases[n]] for n, score in scores]) > 0.98
+
+
 def test_held_out_labels_are_met(spark, data_root):
     folder = str(data_root / "sf0.1")
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
