@@ -23,6 +23,7 @@ from ledgerlog.sinks.reports import FILE_FORMATS, write_report
 from ledgerlog.sources import log_files
 from ledgerlog.streaming.base import wait_for
 from ledgerlog.streaming.log_ingest import LogIngest
+from ledgerlog.workspace import releasing_scratch
 
 logger = logging.getLogger("ledgerlog")
 
@@ -155,8 +156,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
+    spark = build_session()
     try:
-        arguments.run(build_session(), arguments)
+        with releasing_scratch(spark):
+            arguments.run(spark, arguments)
     except (FileNotFoundError, ValueError) as error:
         logger.error("%s", error)
         return 1

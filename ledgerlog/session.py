@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -71,5 +72,6 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, to keep the cluster busy, and list their results."""
     with ThreadPoolExecutor(len(actions) or 1) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        outcomes = [pool.submit(copy_context().run, target) for target in targets]
     return [outcome.result() for outcome in outcomes]

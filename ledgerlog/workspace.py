@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from ledgerlog.session import is_local
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_TO_RELEASE: ContextVar[list[str]] = ContextVar("scratch tables to release")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -39,9 +42,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_scratch(rows: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    path = scratch_dir(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    _TO_RELEASE.get([]).append(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)), path
+
+
+def _remove_scratch(spark: SparkSession, written: str) -> None:
+    file_system, location = locate(spark, written)
+    file_system.delete(location, True)
 
 
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
@@ -50,7 +60,23 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the result can be read column by column and has a measured size, which
     suits wide tables and loops that join a table to itself.
     """
-    return _write_and_read(rows, scratch_dir(rows.sparkSession, purpose))
+    return _write_scratch(rows, purpose)[0]
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables and passes that a block wrote when it ends, and nothing else.
+
+    DataFrames built on them cannot be read afterwards, so the block has to write its results.
+    """
+    written = []
+    outer = _TO_RELEASE.set(written)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(outer)
+        for path in written:
+            _remove_scratch(spark, path)
 
 
 class Passes:
@@ -62,11 +88,11 @@ class Passes:
 
     def store(self, rows: DataFrame, unfinished: Column) -> tuple[DataFrame, bool]:
         """Store a pass, and learn in the same job whether any row needs another."""
-        progress, path = Observation(), scratch_dir(rows.sparkSession, self._purpose)
-        stored = _write_and_read(rows.observe(progress, F.bool_or(unfinished).alias("any")), path)
+        progress = Observation()
+        observed = rows.observe(progress, F.bool_or(unfinished).alias("any"))
+        stored, path = _write_scratch(observed, self._purpose)
         if self._written:
-            file_system, superseded = locate(rows.sparkSession, self._written)
-            file_system.delete(superseded, True)
+            _remove_scratch(rows.sparkSession, self._written)
         self._written = path
         return stored, bool(progress.get.get("any"))
 

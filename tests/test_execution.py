@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlog import workspace
 from ledgerlog.queries import errors, ledger, logs, losses, service
 from ledgerlog.queries.inputs import Inputs
+from ledgerlog.session import run_together
 from tests.support.compare import physical_plan
 from tests.support.work import measured
 
@@ -78,6 +79,19 @@ def test_a_loop_keeps_only_its_last_pass(spark):
     assert len(list(folder.glob("countdown-*"))) == 1
 
 
+def test_a_block_releases_its_own_scratch_tables_and_no_others(spark):
+    rows, folder = spark.range(3), Path(workspace.shared_dir(spark).removeprefix("file:"))
+    earlier = workspace.scratch_table(rows, "earlier")
+    with pytest.raises(ZeroDivisionError), workspace.releasing_scratch(spark):
+        run_together(spark, lambda: workspace.scratch_table(rows, "released"))
+        workspace.Passes("released").store(rows, F.lit(False))
+        rows.write.parquet(result := workspace.scratch_dir(spark, "result"))
+        assert len(list(folder.glob("released-*"))) == 2
+        raise ZeroDivisionError
+    assert not list(folder.glob("released-*"))
+    assert earlier.count() == spark.read.parquet(result).count() == 3
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.scratch_dir(spark, "test")
 
