@@ -20,13 +20,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlog.filesystem import literal_path
 from ledgerlog.llm.arrays import list_array, offsets_of, ranges
 from ledgerlog.llm.corpus import keyed_texts
 from ledgerlog.llm.hashing import xxh64
 from ledgerlog.llm.hmm import HiddenMarkov
+from ledgerlog.llm.parameters import read_parameters, write_parameters
 from ledgerlog.llm.tasks import Batches, map_partitions, map_texts, stored, sum_partitions
 from ledgerlog.llm.texts import BETWEEN_SPACES, WHITE_SPACE, Texts, binary_array
 from ledgerlog.operators.lookup import lookup
@@ -252,6 +254,30 @@ class LanguageModel:
         sizes = int(counts.sum()), int(distinct.sum())
         return cls(vocabulary, *sizes, alphabet, unigram, _contiguous(table))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder. The vocabulary stays a table."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        frequent = Texts.of(self.alphabet.frequent)
+        write_parameters(
+            spark,
+            folder,
+            sizes=[self.train_tokens, self.distinct_tokens, self.alphabet.ending_classes],
+            frequent_bytes=frequent.data,
+            frequent_offsets=frequent.offsets,
+            unigram=self.unigram,
+            chain=np.column_stack(self.chain),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that ``save`` wrote."""
+        saved = read_parameters(spark, folder)
+        vocabulary = spark.read.parquet(literal_path(f"{folder}/vocabulary"))
+        *sizes, ending_classes = saved["sizes"].tolist()
+        frequent = binary_array(saved["frequent_bytes"], saved["frequent_offsets"])
+        alphabet = Alphabet(frequent, ending_classes)
+        return cls(vocabulary, *sizes, alphabet, saved["unigram"], _contiguous(saved["chain"]))
+
     def score(self, blocks: DataFrame) -> DataFrame:
         """Score all documents of ``tokenize``; see ``score_documents`` for the columns."""
         dictionaries = blocks.select("block", F.posexplode("tokens").alias("code", "token"))

@@ -9,7 +9,7 @@ Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): every sh
 descends from the same parameters in a task of its own, and the results are averaged.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
 
@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlog.llm.arrays import list_array, offsets_of, owners, run_offsets, unlist
 from ledgerlog.llm.corpus import keyed_texts, labelled_texts
 from ledgerlog.llm.factorization import SparseRows, gradient, probabilities
 from ledgerlog.llm.hashing import xxh64
+from ledgerlog.llm.parameters import read_parameters, write_parameters
 from ledgerlog.llm.tasks import Batches, PerWorker, map_texts, stored, sum_partitions
 from ledgerlog.llm.term_evidence import choose_terms, pair_codes
 from ledgerlog.llm.texts import LETTERS_AND_DIGITS, Texts
@@ -189,6 +190,16 @@ class ToxicityModel:
                 table = table + sum_partitions(shards, descend, table.shape) / max(sizes.sum(), 1)
         return cls(bits, terms, scales, table)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        write_parameters(spark, folder, **asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that ``save`` wrote."""
+        saved = read_parameters(spark, folder)
+        return cls(int(saved.pop("hash_bits")), **saved)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each document's ``doc_id`` and its ``score`` from 0 to 1, without a shuffle.
 

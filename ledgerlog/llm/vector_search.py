@@ -10,11 +10,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlog.filesystem import literal_path
 from ledgerlog.llm.arrays import list_array, owners, run_offsets, unlist
 from ledgerlog.llm.mtree import NO_SCORE, MTree
+from ledgerlog.llm.parameters import read_parameters, write_parameters
 from ledgerlog.llm.tasks import stored
 from ledgerlog.session import shuffle_partitions
 
@@ -89,7 +91,7 @@ class VectorIndex:
         A repeated id counts once, with the least of its vectors.
         """
 
-        def load(shard: pa.Table) -> pa.Table:
+        def grow(shard: pa.Table) -> pa.Table:
             tree = MTree.of(*_one_per_id(shard, _width(shard)), max(page_size, 2))
             size, width = tree.vectors.shape
             return pa.table(
@@ -108,7 +110,18 @@ class VectorIndex:
         rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         n_shards = rows * (width or 1) // shard_components + 1
         trees = vectors.withColumn("shard", _one_of(n_shards)).groupBy("shard")
-        return cls(stored(trees.applyInArrow(load, _ENTRY), "metric-trees"), n_shards)
+        return cls(stored(trees.applyInArrow(grow, _ENTRY), "metric-trees"), n_shards)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the index to a new folder."""
+        self.entries.write.parquet(f"{folder}/entries")
+        write_parameters(spark, folder, n_shards=self.n_shards)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that ``save`` wrote."""
+        n_shards = int(read_parameters(spark, folder)["n_shards"])
+        return cls(spark.read.parquet(literal_path(f"{folder}/entries")), n_shards)
 
     def top_k(self, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
         """For rows of ``quantize``, the ``k`` indexed vectors with the greatest inner product.
