@@ -1,5 +1,6 @@
 """Running NumPy code over the partitions of a table, in batches of bounded size."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerlog.filesystem import folders_holding, literal_path
 from ledgerlog.llm.arrays import offsets_of, run_offsets
 from ledgerlog.session import using_settings
-from ledgerlog.workspace import scratch_table
+from ledgerlog.workspace import releasing_scratch, scratch_table
 
 BATCH_BYTES = 1 << 19
 
@@ -34,6 +36,22 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return scratch_table(rows, purpose)
 
 
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Compute a table and write it below ``folder``, unless an earlier run has finished that.
+
+    Every attempt has a folder of its own, so what a stopped one left is never read. The scratch
+    tables that ``compute`` needed are removed.
+    """
+    finished = folders_holding(spark, folder, "_SUCCESS")
+    path = f"{folder}/{min(finished, default=f'attempt-{uuid.uuid4().hex}')}"
+    if not finished:
+        with releasing_scratch(spark):
+            rows = compute()
+            with using_settings(spark, _STORING):
+                rows.write.parquet(path)
+    return spark.read.parquet(literal_path(path))
+
+
 def by_text_size(batches: Batches, size: int = BATCH_BYTES) -> Batches:
     """Regroup rows into batches that hold at most ``size`` bytes of ``text`` and one text more.
 
