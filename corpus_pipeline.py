@@ -5,11 +5,16 @@ the last return the columns that they were given. Rows without a ``doc_id`` leav
 stage, and repeated rows at the second; ``ledgerlog.llm`` describes the other odd cases.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlog.llm import byte_bpe, chunk_dedup, decontamination, quality, simhash
 from ledgerlog.llm.queries import BYTE_RANKS, corpus_table, round_trip_digests, tokenizer_file
-from ledgerlog.llm.tasks import stored
+from ledgerlog.llm.tasks import stored_once
+from ledgerlog.session import build_session
+from ledgerlog.workspace import scratch_dir
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +52,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and write each result under its name.
+
+    A run with the ``output_dir`` of an earlier one goes on behind the stages that it finished, so
+    other input needs another folder. The default is a new one in the cluster's shared folder.
+    """
     docs = corpus_table(spark, sf_dir)
+    output_dir = output_dir or scratch_dir(spark, "corpus")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_once(spark, f"{output_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data-dir", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output-dir", required=True, help="folder to write to, or to resume in")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
