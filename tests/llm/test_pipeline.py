@@ -1,10 +1,13 @@
 """The whole pipeline, stage by stage."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from ledgerlog.llm import queries
 from ledgerlog.llm.tasks import stored
+from ledgerlog.workspace import shared_dir
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_COLUMNS, odd_tables, prose, write_tables
 from tests.support.compare import rows_of
@@ -53,3 +56,23 @@ def test_odd_and_repeated_rows_and_empty_tables_pass_through(spark, tmp_path, is
     ids = [doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, folder), "doc_id")]
     assert None not in ids and len(set(ids)) == len(ids)
     assert not ids if is_empty else len(ids) > 15
+
+
+def test_a_stopped_run_resumes_behind_its_finished_stages(spark, odd_corpus, tmp_path, monkeypatch):
+    ran = []
+
+    def first(spark, docs, sf_dir):
+        ran.append("first")
+        return stored(docs, "only-for-the-first-stage").select("doc_id")
+
+    def second(spark, docs, sf_dir):
+        ran.append("second")
+        return docs.selectExpr("int(raise_error('stopped')) AS n") if len(ran) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+    resumed = corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+    assert ran == ["first", "second", "second"]
+    assert resumed.count() == queries.corpus_table(spark, odd_corpus).count()
+    assert not list(Path(shared_dir(spark).removeprefix("file:")).glob("only-for-the-first-*"))
