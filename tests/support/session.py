@@ -9,6 +9,9 @@ from ledgerlog.session import build_session
 
 def start_session(folder: Path) -> SparkSession:
     """A local session in a zone far from UTC, so that any reliance on the session's zone shows."""
+    # A second folder of tests shares the running session, and must leave its settings alone.
+    if running := SparkSession.getActiveSession():
+        return running
     spark = build_session(
         {
             "spark.master": "local[*]",
