@@ -5,6 +5,7 @@ listing in one process. Logs can have any name and any number, so tasks list and
 PyArrow, at the place and with the settings that the session's Hadoop configuration gives.
 """
 
+import os
 import posixpath
 import sys
 import time
@@ -34,6 +35,9 @@ _S3_OPTIONS = {
 }
 _ENTRIES_PER_BATCH = 10_000
 
+# The first bytes of the file ``.NAME.crc`` that Hadoop keeps beside the file ``NAME``.
+_CHECKSUM_HEADER = b"crc\0"
+
 
 @dataclass(frozen=True)
 class Storage:
@@ -66,14 +70,27 @@ class Storage:
         client, path = self._locate(uri)
         return client.open_input_file(path)
 
+    def _holds_checksums(self, uri: str) -> bool:
+        with self.open(uri) as raw:
+            return raw.read(len(_CHECKSUM_HEADER)) == _CHECKSUM_HEADER
+
     def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
-        """A folder's ``ENTRIES``, without the checksum file that Hadoop keeps beside another."""
+        """A folder's ``ENTRIES``, without Hadoop's checksum files and without links to folders.
+
+        A link such as ``latest`` would deliver its files a second time. A link to a file is a file.
+        """
         client, path = self._locate(folder)
         found = client.get_file_info(fs.FileSelector(path, allow_not_found=True))
         named = {posixpath.basename(entry.path): entry for entry in found}
-        for name in named.keys() - {f".{name}.crc" for name in named}:
-            if named[name].type in (fs.FileType.File, fs.FileType.Directory):
-                yield f"{folder}/{name}", named[name].size if named[name].is_file else None
+        checksum_names = {f".{name}.crc" for name in named}
+        has_links = isinstance(client, fs.LocalFileSystem)
+        for name, entry in named.items():
+            uri = f"{folder}/{name}"
+            if entry.type == fs.FileType.Directory:
+                if not (has_links and os.path.islink(entry.path)):
+                    yield uri, None
+            elif entry.is_file and not (name in checksum_names and self._holds_checksums(uri)):
+                yield uri, entry.size
 
     def walk(self, seconds: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """List the given folders and, for ``seconds``, those below. The rest is left to others."""

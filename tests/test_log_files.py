@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlog import filesystem
 from ledgerlog.operators.exports import drop_repeated_exports
 from ledgerlog.operators.records import RECORD_COLUMNS
 from ledgerlog.plans.ingest import ingest_folder
@@ -39,16 +40,36 @@ HIDDEN_NAMES = ["_x.gz", ".x.gz", "_dir/a.gz", ".dir/deeper/b.gz", "a=1/_SUCCESS
 
 @pytest.mark.parametrize("seconds_per_level", [0, 60])
 def test_every_name_is_listed_except_checksum_files(spark, tmp_path, seconds_per_level):
-    for name in [*HIDDEN_NAMES, ".alone.crc", "._x.gz.crc"]:
+    logs_named_so = [".alone.crc", "..x.gz.crc"]
+    for name in [*HIDDEN_NAMES, *logs_named_so]:
         put_file(tmp_path, name, PACKED)
+    put_file(tmp_path, "._x.gz.crc", b"crc\0" + bytes(8))
     (tmp_path / "empty").mkdir()
     files = log_files.folder_files(spark, str(tmp_path), seconds_per_level)
     assert_same_rows(
         rows_of(files, "source_file", "size_bytes"),
-        ((name, len(PACKED)) for name in [*HIDDEN_NAMES, ".alone.crc"]),
+        ((name, len(PACKED)) for name in [*HIDDEN_NAMES, *logs_named_so]),
     )
 
 
+def test_the_checksum_file_that_hadoop_writes_is_not_listed(spark, tmp_path):
+    filesystem.write_note(spark, str(tmp_path / "a"), "text")
+    assert (tmp_path / ".a.crc").exists()
+    assert rows_of(log_files.folder_files(spark, str(tmp_path)), "source_file") == [("a",)]
+
+
+def test_links_to_folders_are_not_entered(spark, tmp_path):
+    logs_dir = tmp_path / "logs"
+    put_file(logs_dir, "export/a.gz", PACKED)
+    put_file(tmp_path, "outside.gz", PACKED)
+    links = {"latest": "export", "export/up": "..", "b.gz": "../outside.gz", "broken": "nowhere"}
+    for link, target in links.items():
+        (logs_dir / link).symlink_to(target)
+    (tmp_path / "linked-logs").symlink_to(logs_dir)
+    files = log_files.folder_files(spark, str(tmp_path / "linked-logs"))
+    assert sorted(rows_of(files, "source_file")) == [("b.gz",), ("export/a.gz",)]
+
+
 def test_the_files_with_records_are_those_whose_status_is_read(spark, odd_dir, tmp_path):
     for file in brute_force.archives(odd_dir):
         put_file(tmp_path / "logs", file["source_file"], file["content"])
