@@ -1,9 +1,11 @@
 """Cutting a column's values into consecutive ranges."""
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def ranges(value: Column, boundaries: Sequence) -> list[Column]:
@@ -13,3 +15,27 @@ def ranges(value: Column, boundaries: Sequence) -> list[Column]:
     """
     between = [(value >= start) & (value < end) for start, end in pairwise(boundaries)]
     return [value < boundaries[0], *between, value >= boundaries[-1]]
+
+
+def _within(name: str, spans: Sequence[tuple[int, int]]) -> str:
+    """A condition nested like a search tree, so that a row meets few of its comparisons."""
+    hull, middle = f"`{name}` >= {spans[0][0]} AND `{name}` <= {spans[-1][1]}", len(spans) // 2
+    if not middle:
+        return hull
+    return f"{hull} AND ({_within(name, spans[:middle])} OR {_within(name, spans[middle:])})"
+
+
+def covering(name: str, prefixes: Iterable[int], low_bits: int = 0, max_ranges: int = 64) -> Column:
+    """A condition that holds wherever an integer column, less its ``low_bits``, is in ``prefixes``.
+
+    It lets the scan of a sorted Parquet table skip pages. To stay within ``max_ranges`` it bridges
+    the narrowest gaps, so it may hold for other values too.
+    """
+    if not (values := sorted(set(prefixes))):
+        return F.lit(False)
+    gaps = (gap for gap in pairwise(values) if gap[1] - gap[0] > 1)
+    widest = sorted(heapq.nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts = [values[0], *(after for _, after in widest)]
+    lasts = [*(before for before, _ in widest), values[-1]]
+    spans = [(low << low_bits, ((high + 1) << low_bits) - 1) for low, high in zip(firsts, lasts)]
+    return F.expr(_within(name, spans))

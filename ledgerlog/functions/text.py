@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ def first_line(text: Column) -> Column:
     return F.substring_index(text, "\n", 1)
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and all other letters as they are."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    by_character = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(by_character)
+
+
 def is_filled(name: str) -> Column:
     """Whether a text column is neither null nor empty. Never null itself."""
     return F.col(name).isNotNull() & (F.col(name) != "")

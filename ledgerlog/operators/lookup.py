@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ledgerlog.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
+ROWS_PER_TASK = 1_000_000
 
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,3 +38,25 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     """
     table = checkpoint(table)
     return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """An inner join in which no task gets much more than ``rows_per_task`` rows of one key.
+
+    The rows of a crowded key are dealt into as many shares as that takes, and the table's rows of
+    that key are copied to each. Unlike ``lookup``, this reads ``rows`` twice, but it counts rows
+    rather than bytes and does not depend on adaptive execution.
+    """
+    needed = F.ceil(F.count("*") / rows_per_task).alias(_SALT)
+    crowded = broadcast_if_small(rows.groupBy(*keys).agg(needed).where(F.col(_SALT) > 1))
+    shares = F.coalesce(_SALT, F.lit(1))
+    dealt, copied = (
+        side.join(crowded, list(keys), "left").withColumn(_SALT, salt)
+        for side, salt in [
+            (rows, F.pmod(F.xxhash64(*rows.columns), shares)),
+            (table, F.explode(F.sequence(F.lit(0), shares - 1))),
+        ]
+    )
+    return dealt.join(copied, [*keys, _SALT]).drop(_SALT)

@@ -15,6 +15,8 @@ from ledgerlog.session import using_settings
 class Work:
     plans: list[str] = field(default_factory=list)
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
+    rows_read: int = 0
 
     def scans_of(self, column: str) -> int:
         """How many file scans read a column."""
@@ -43,3 +45,5 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             with suppress(Py4JJavaError):
                 attempt = context.statusStore().lastStageAttempt(stage)
                 work.rows_shuffled += attempt.shuffleWriteRecords()
+                work.bytes_shuffled += attempt.shuffleWriteBytes()
+                work.rows_read += attempt.inputRecords()
