@@ -62,6 +62,9 @@ class StreamJob:
     through what has arrived and ends, which suits a scheduler.
     """
 
+    # Unless some output waits for the watermark, a batch without data has nothing to add.
+    waits_for_watermark = False
+
     def __init__(self, spark: SparkSession, store_dir: str, interval: str | None = None):
         self.spark = spark
         self.store_dir = store_dir
@@ -85,8 +88,7 @@ class StreamJob:
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         settings = {
             SHUFFLE_PARTITIONS_SETTING: str(shuffle_partitions(self.spark)),
-            # No output here waits for the watermark, so a batch without data has nothing to add.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits_for_watermark).lower(),
         }
         with using_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.store_dir}/checkpoints/{name}")
