@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlog.functions import money, utc
 from ledgerlog.functions.ordering import nulls_last
+from ledgerlog.operators.intervals import Intervals, overlap_join
 from ledgerlog.operators.ledger import HISTORY_ORDER
 from ledgerlog.operators.lookup import lookup
 from ledgerlog.operators.running import with_running
@@ -31,6 +32,11 @@ def events(ledger: DataFrame) -> DataFrame:
     )
 
 
+def requests(ledger: DataFrame) -> DataFrame:
+    """The ``request_id`` of each of the ``events``."""
+    return ledger.where(money.is_overdrawn()).select("request_id")
+
+
 def onsets(history: DataFrame, repeated_from: int = 2) -> DataFrame:
     """Each overdrawn user's first overdraft, and their sync failures before and after it."""
     troubled = checkpoint(
@@ -98,6 +104,35 @@ def episodes(ledger: DataFrame) -> DataFrame:
     )
 
 
+def during_gaps(spells: DataFrame, user_episodes: DataFrame) -> DataFrame:
+    """When a user was in one of the ``gap_spells`` and in one of the ``episodes`` at once.
+
+    A gap that began first may have hidden the overdraft; an overdraft that did may have caused the
+    gap. The end and the length are null while both are open. Currencies play no part.
+    """
+    gaps = spells.select("user_id", "opened_by", "currency", "opened_at", "repaired_at")
+    overdrawn = user_episodes.select("user_id", "episode_no", "start_time", "recovered_time")
+    began_first = (
+        F.when(F.col("opened_at") < F.col("start_time"), "gap")
+        .when(F.col("opened_at") > F.col("start_time"), "overdraft")
+        .otherwise("together")
+    )
+    return overlap_join(
+        Intervals(gaps, "opened_at", "repaired_at"),
+        Intervals(overdrawn, "start_time", "recovered_time"),
+        ["user_id"],
+    ).select(
+        "user_id",
+        F.col("opened_by").alias("gap_id"),
+        "currency",
+        "episode_no",
+        "overlap_start",
+        "overlap_end",
+        utc.millis_between("overlap_start", "overlap_end").alias("overlap_ms"),
+        began_first.alias("began_first"),
+    )
+
+
 def preceding_sync_errors(ledger: DataFrame, sync_errors: DataFrame) -> DataFrame:
     """Each overdraft with the user's latest sync error strictly before it, if there is one.
 

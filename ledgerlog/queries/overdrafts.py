@@ -1,11 +1,14 @@
 """Who was overdrawn, when, how deeply and why."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlog.operators import overdraft_rules, overdrafts
+from ledgerlog.operators import overdraft_rules, overdrafts, wallets
 from ledgerlog.queries.inputs import Inputs
+from ledgerlog.session import run_together
 from ledgerlog.sinks.reports import write_report
-from ledgerlog.workspace import scratch_dir
+from ledgerlog.workspace import checkpoint, scratch_dir
 
 
 def overdraft_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +26,16 @@ def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return overdrafts.episodes(Inputs(spark, data_dir).ledger)
 
 
+def gap_overdraft_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a user was both out of sync and overdrawn, for how long, and which began first."""
+    used = ("id", "user_id", "currency", "timestamp", "payment_balance", "new_balance")
+    balances = checkpoint(Inputs(spark, data_dir).ledger.select(*used))
+    spells, episodes = run_together(
+        spark, partial(wallets.gap_spells, balances), partial(overdrafts.episodes, balances)
+    )
+    return overdrafts.during_gaps(spells, episodes)
+
+
 def overdraft_preceding_sync_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each overdraft with the user's most recent earlier sync error."""
     inputs = Inputs(spark, data_dir)

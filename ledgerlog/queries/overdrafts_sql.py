@@ -8,6 +8,7 @@ from ledgerlog.queries.inputs_sql import (
     day,
     difference,
 )
+from ledgerlog.queries.ledger_sql import GAP_SPELLS
 
 OVERDRAFT_EVENTS = f"""
 SELECT id, user_id, timestamp, type, currency, amount,
@@ -104,3 +105,14 @@ WHERE balance < below AND (only_currency IS NULL OR only_currency = currency)
 
 
 RULE_HITS = hits_of(LEDGER)
+
+GAP_OVERDRAFT_OVERLAPS = f"""
+SELECT user_id, opened_by AS gap_id, currency, episode_no,
+    greatest(opened_at, start_time) AS overlap_start,
+    least(repaired_at, recovered_time) AS overlap_end,
+    (epoch_us(overlap_end) - epoch_us(overlap_start)) // 1000 AS overlap_ms,
+    CASE WHEN opened_at < start_time THEN 'gap' WHEN opened_at > start_time THEN 'overdraft'
+        ELSE 'together' END AS began_first
+FROM ({GAP_SPELLS}) JOIN ({OVERDRAFT_EPISODES}) USING (user_id)
+WHERE overlap_end IS NULL OR overlap_start < overlap_end
+"""
