@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlog.queries import (
     errors,
     estimates,
+    evidence,
     ledger,
     logs,
     losses,
@@ -17,7 +18,18 @@ from ledgerlog.queries import (
     subscribers,
 )
 
-_MODULES = (logs, ledger, losses, overdrafts, subscribers, errors, service, stores, estimates)
+_MODULES = (
+    logs,
+    ledger,
+    losses,
+    overdrafts,
+    subscribers,
+    errors,
+    service,
+    stores,
+    evidence,
+    estimates,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

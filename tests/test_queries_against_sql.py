@@ -10,6 +10,8 @@ from ledgerlog.plans.ledger_reports import CASE_FILES, run_ledger_reports
 from ledgerlog.queries import (
     errors,
     errors_sql,
+    evidence,
+    evidence_sql,
     inputs_sql,
     ledger,
     ledger_sql,
@@ -72,6 +74,7 @@ STATEMENTS = {
     overdrafts.overdraft_events: overdrafts_sql.OVERDRAFT_EVENTS,
     overdrafts.overdraft_onset: overdrafts_sql.OVERDRAFT_ONSETS,
     overdrafts.overdraft_episodes: overdrafts_sql.OVERDRAFT_EPISODES,
+    overdrafts.gap_overdraft_overlaps: overdrafts_sql.GAP_OVERDRAFT_OVERLAPS,
     overdrafts.overdraft_preceding_sync_error: overdrafts_sql.PRECEDING_SYNC_ERRORS,
     overdrafts.daily_overdraft_exposure: overdrafts_sql.DAILY_EXPOSURE,
     overdrafts.overdraft_rule_hits: overdrafts_sql.RULE_HITS,
@@ -102,6 +105,9 @@ STATEMENTS = {
     stores.validate_transactions: stores_sql.QUARANTINED_TRANSACTIONS,
     stores.store_parsed_logs: stores_sql.DAILY_VOLUMES,
     stores.refresh_balance_sync_report: stores_sql.RUNNING_REPORT,
+    evidence.fetch_request_evidence: evidence_sql.REQUEST_EVIDENCE,
+    evidence.search_log_messages: evidence_sql.MESSAGE_MATCHES,
+    evidence.compare_ledger_loads: evidence_sql.LOAD_DIFFERENCES,
 }
 
 
