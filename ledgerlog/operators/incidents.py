@@ -79,6 +79,16 @@ def failure_incidents(history: DataFrame, lift: Fraction = INCIDENT_LIFT) -> Dat
     )
 
 
+def incident_users(history: DataFrame, lift: Fraction = INCIDENT_LIFT) -> DataFrame:
+    """Each incident's ``start_day`` with every ``user_id`` that it hit, once for each day."""
+    hit = F.when(F.col("failed"), F.col("user_id")).alias("user_id")
+    counts = checkpoint(history.groupBy(utc.day("timestamp").alias("day"), hit).agg(*_counts()))
+    start_day = F.min("day").over(Window.partitionBy("incident"))
+    days = _incident_days(counts, lift).withColumn("start_day", start_day)
+    # The broadcast holds at most one row per calendar day.
+    return counts.dropna().join(F.broadcast(days), "day").select("start_day", "user_id")
+
+
 def systemic_or_user_failures(history: DataFrame, lift: Fraction = INCIDENT_LIFT) -> DataFrame:
     """For each user with failures, whether they fell within incidents, outside them, or both."""
     counts = checkpoint(

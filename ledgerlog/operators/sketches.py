@@ -1,6 +1,6 @@
 """Estimates from mergeable summaries of bounded size, for when exact answers cost too much."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlog.functions import money, utc
@@ -12,6 +12,10 @@ HLL_REGISTER_BITS = 14
 # A KLL sketch of this size misplaces a quantile by less than 0.1% of the rows, 99 times in 100.
 KLL_SIZE = 4_096
 
+# A theta sketch with 2 ** 14 entries takes at most 256 kB. It is exact up to that many values, and
+# beyond them has a standard error of 0.8%.
+THETA_ENTRY_BITS = 14
+
 # A frequent-items sketch with this many counters is off by at most 0.006% of all rows.
 TRACKED_USERS = 40_000
 
@@ -49,6 +53,40 @@ def affected_users(summaries: DataFrame) -> DataFrame:
     )
 
 
+def incident_summaries(incident_users: DataFrame, bits: int = THETA_ENTRY_BITS) -> DataFrame:
+    """Per ``start_day``, a theta sketch of the ``users``: the least of their hashes.
+
+    Unlike HyperLogLog's registers, two such samples can be intersected.
+    """
+    sketch = F.theta_sketch_agg(F.xxhash64("user_id"), bits)
+    return incident_users.groupBy("start_day").agg(sketch.alias("users"))
+
+
+def shared_users(summaries: DataFrame, bits: int = THETA_ENTRY_BITS) -> DataFrame:
+    """For every two ``incident_summaries``, the users that either hit and those that both did.
+
+    With ``k = 2 ** bits``, the standard error of ``combined_users`` is ``combined / sqrt(k)`` and
+    that of ``shared_users`` at most ``sqrt(shared * combined / k)``. Incidents never touch, so the
+    calendar bounds their number, and with it the window and the pairs.
+    """
+    later = Window.orderBy("start_day").rowsBetween(1, Window.unboundedFollowing)
+    pairs = summaries.select(
+        F.col("start_day").alias("earlier_start"),
+        F.collect_list("start_day").over(later).alias("later_start"),
+    ).withColumn("later_start", F.explode("later_start"))
+    for side in ("earlier", "later"):
+        sketches = summaries.select("start_day", "users").toDF(f"{side}_start", side)
+        pairs = pairs.join(sketches, f"{side}_start")
+    combined = F.theta_sketch_estimate(F.theta_union("earlier", "later", bits))
+    shared = F.theta_sketch_estimate(F.theta_intersection("earlier", "later"))
+    return pairs.select(
+        "earlier_start",
+        "later_start",
+        combined.alias("combined_users"),
+        F.least(shared, combined).alias("shared_users"),
+    )
+
+
 def gap_quantiles(ledger: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Typical and extreme distances between the two balances, per currency and month.
 

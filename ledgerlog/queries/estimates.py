@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlog.models import anomalies, forecast, overdraft_risk, segments, sync_failure, templates
-from ledgerlog.operators import sketches
+from ledgerlog.operators import incidents, sketches
 from ledgerlog.queries.inputs import Inputs
 from ledgerlog.sinks.reports import write_report
 from ledgerlog.workspace import scratch_dir
@@ -25,6 +25,16 @@ def approx_affected_users(spark: SparkSession, data_dir: str, *, output_dir: str
     return sketches.affected_users(stored)
 
 
+def approx_shared_incident_users(
+    spark: SparkSession, data_dir: str, *, output_dir: str = ""
+) -> DataFrame:
+    """How many users every two incidents both hit, from one stored sketch per incident."""
+    output_dir = output_dir or scratch_dir(spark, "sketches")
+    hit = incidents.incident_users(Inputs(spark, data_dir).history)
+    stored = write_report(sketches.incident_summaries(hit), output_dir, "incident_summaries")
+    return sketches.shared_users(stored)
+
+
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme gaps between the two balances, per currency and month."""
     return sketches.gap_quantiles(Inputs(spark, data_dir).ledger)

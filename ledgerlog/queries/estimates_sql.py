@@ -1,5 +1,6 @@
 """DuckDB SQL for what is exact in ``estimates``: the true values, cases and labels."""
 
+from ledgerlog.queries.errors_sql import FAILURE_INCIDENTS
 from ledgerlog.queries.inputs_sql import HISTORY, SIGNED_SYNC_ERRORS, day, difference, month
 
 AFFECTED_USERS = f"""
@@ -9,6 +10,18 @@ FROM (SELECT *, {day("time")} AS day, {month("time")} AS month FROM ({SIGNED_SYN
 WHERE time IS NOT NULL GROUP BY ROLLUP (month, day)
 """
 
+SHARED_INCIDENT_USERS = f"""
+WITH hit AS (
+    SELECT start_day, list(DISTINCT user_id) AS users
+    FROM ({FAILURE_INCIDENTS}) JOIN ({HISTORY}) ON day BETWEEN start_day AND end_day
+    WHERE has_failed GROUP BY start_day
+)
+SELECT e.start_day AS earlier_start, l.start_day AS later_start,
+    list_unique(e.users || l.users) AS combined_users,
+    len(list_intersect(e.users, l.users)) AS shared_users
+FROM hit e JOIN hit l ON e.start_day < l.start_day
+"""
+
 SORTED_GAPS = f"""
 SELECT coalesce(currency, '0') AS currency, month,
     list_sort(list(abs({difference("payment_balance", "new_balance")}))) AS gaps
