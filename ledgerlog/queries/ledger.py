@@ -1,8 +1,10 @@
 """The clean payment history, and what is wrong in it."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlog.operators import failures, ledger, lineage, sessions, wallets
+from ledgerlog.operators import failures, ledger, lineage, matching, sessions, wallets
 from ledgerlog.queries.inputs import Inputs
 
 
@@ -43,6 +45,14 @@ def double_charged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.double_charges(Inputs(spark, data_dir).ledger)
 
 
+def match_refunds_to_debits(
+    spark: SparkSession, data_dir: str, *, period: timedelta = matching.REFUND_PERIOD
+) -> DataFrame:
+    """Each refund with the one debit that it pays back, and whether that debit had failed."""
+    inputs = Inputs(spark, data_dir)
+    return matching.refunded_debits(inputs.ledger, inputs.signed_sync_errors, period)
+
+
 def redelivery_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests linked by redelivered transactions, to show how far retries spread."""
     return lineage.redelivery_groups(Inputs(spark, data_dir).transactions)
