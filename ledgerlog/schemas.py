@@ -33,6 +33,7 @@ OVERDRAFT_RULES = "rule_id bigint, rule_name string, rule_json string"
 
 INPUT_TABLES = {
     "log_archives": LOG_ARCHIVES,
+    "appended_archives": LOG_ARCHIVES,
     "log_files": LOG_FILES,
     "log_lines": LOG_LINES,
     "log_records": LOG_RECORDS,

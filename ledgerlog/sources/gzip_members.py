@@ -1,4 +1,4 @@
-"""What can still be inflated of a damaged gzip file, member by member."""
+"""Finding the members of a gzip file, and what can still be inflated of a damaged one."""
 
 import re
 import sys
@@ -66,6 +66,16 @@ def _try_member(raw: BinaryIO, start: int, size: int) -> Member | None:
     return Member(start, raw.tell(), True)
 
 
+def likely_member(raw: BinaryIO, start: int, limit: int, size: int) -> int | None:
+    """The first place from ``start`` up to ``limit`` that begins to inflate like a member."""
+    for place in _header_places(raw, start, limit):
+        if place >= limit:
+            break
+        if _try_member(raw, place, min(place + _BLOCK_BYTES, size)):
+            return place
+    return None
+
+
 def _is_padding(raw: BinaryIO, start: int, end: int) -> bool:
     raw.seek(start)
     blocks = (raw.read(min(_BLOCK_BYTES, end - at)) for at in range(start, end, _BLOCK_BYTES))

@@ -16,6 +16,7 @@ from ledgerlog import filesystem
 from ledgerlog.functions.log_format import STANDARD_HEADER
 from ledgerlog.operators.records import RECORD_COLUMNS, parse_headers, split_records
 from ledgerlog.session import shuffle_partitions
+from ledgerlog.sources.parts import Splitter
 from ledgerlog.sources.storage import ENTRIES, Storage
 from ledgerlog.sources.unpacking import PIECES, Unpacker
 from ledgerlog.workspace import checkpoint
@@ -31,7 +32,7 @@ class ReadOptions:
         name_filter: A case-sensitive glob for the file's name. Other files are ignored.
         accept_plain: Read files that are not gzipped as plain text, instead of skipping them.
         header_pattern: The pattern for a record's first line; see ``parse_headers``.
-        large_file_bytes: A file above this size may have its text parsed by many tasks.
+        large_file_bytes: A larger file may be read by many tasks, in parts of this size.
         piece_chars: The length of the pieces in which long texts are passed on.
     """
 
@@ -49,8 +50,9 @@ EVERY_FILE = ReadOptions(name_filter="*", accept_plain=True)
 def folder_files(spark: SparkSession, logs_dir: str, seconds_per_level: float = 2) -> DataFrame:
     """The files of any name and at any depth below ``logs_dir``; ``scan`` fetches their content.
 
-    ``source_file`` is relative to the folder. Tasks list the tree level by level. Each goes on
-    downwards for ``seconds_per_level``, and the folders it then has left are dealt out anew.
+    ``source_file`` is relative to the folder. Links to folders are not entered, though ``logs_dir``
+    itself may be one. Tasks list the tree level by level. Each goes on downwards for
+    ``seconds_per_level``, and the folders it then has left are dealt out anew.
 
     Raises:
         FileNotFoundError: If the folder does not exist.
@@ -82,8 +84,22 @@ def archived_files(archives: DataFrame) -> DataFrame:
     return archives.select("source_file", name.alias("name"), size.alias("size_bytes"), "content")
 
 
+def _pieces_of_parts(files: DataFrame, storage: Storage, options: ReadOptions) -> DataFrame:
+    splitter = Splitter(storage, options.large_file_bytes, options.accept_plain)
+    parts = checkpoint(splitter.plan(files))
+    is_overlong = F.col("exit") - F.col("entry") > 2 * options.large_file_bytes
+    fitting, overlong = (
+        splitter.pieces(parts.where(chosen), options.piece_chars)
+        for chosen in (~is_overlong, is_overlong)
+    )
+    without_text = parts.where(F.isnull("entry")).withColumn("text", F.lit(None))
+    # One task has to inflate a gzip member, but the costlier parsing can be shared out.
+    shared_out = overlong.repartition("source_file", "records_before")
+    return fitting.union(shared_out).union(without_text.select(PIECES.names))
+
+
 def _text_pieces(files: DataFrame, options: ReadOptions, salvage: bool) -> DataFrame:
-    """Unpack the files in one pass. Text is shuffled only for a file that would hold up the job."""
+    """Unpack each file in one task, unless it would hold up the job and is read in parts."""
     spark, size = files.sparkSession, F.col("size_bytes")
     storage = Storage(filesystem.hadoop_settings(spark))
     unpacker = Unpacker(storage, options.piece_chars, options.accept_plain, salvage)
@@ -96,15 +112,21 @@ def _text_pieces(files: DataFrame, options: ReadOptions, salvage: bool) -> DataF
     if "content" in files.columns:
         return unpack(files.withColumn("content", F.when(is_log, F.col("content"))))
 
-    # One task has to inflate a gzip file, but the costlier parsing can be shared out.
-    fair_share = files.agg(F.sum(size)).scalar() / spark.sparkContext.defaultParallelism
-    is_outsized = (size > options.large_file_bytes) & (size > fair_share)
-    # A list of files is small, and says nothing of the work that its rows stand for.
-    ordinary, outsized = (
-        unpack(files.where(chosen).repartition(shuffle_partitions(spark), "source_file"))
-        for chosen in (~is_outsized, is_outsized)
+    def unpack_each(some_files: DataFrame) -> DataFrame:
+        # A list of files is small, and says nothing of the work that its rows stand for.
+        return unpack(some_files.repartition(shuffle_partitions(spark), "source_file"))
+
+    total, largest = files.where(is_log).agg(F.sum(size), F.max(size)).fillna(0).first()
+    limit = max(options.large_file_bytes, total // spark.sparkContext.defaultParallelism)
+    if largest <= limit:
+        return unpack_each(files)
+    is_outsized = is_log & (size > limit)
+    outsized = files.where(is_outsized)
+    return unpack_each(files.where(~is_outsized)).union(
+        unpack_each(outsized).repartition("source_file", "records_before")
+        if salvage
+        else _pieces_of_parts(outsized, storage, options)
     )
-    return ordinary.union(outsized.repartition("source_file", "records_before"))
 
 
 def _read(files: DataFrame, options: ReadOptions, salvage: bool) -> DataFrame:

@@ -39,7 +39,8 @@ PIECES = pa.schema(
     }
 )
 
-_GZIP_MAGIC = b"\x1f\x8b"
+GZIP_MAGIC = b"\x1f\x8b"
+
 _BLOCK_BYTES = 32 * 1024
 _BOUNDARY = re.compile(RECORD_BOUNDARY)
 _RECORD_START = re.compile(TIMESTAMP)
@@ -59,7 +60,7 @@ class LogFile:
     def is_gzip(self) -> bool:
         """Whether the content starts as gzip does, whatever the file is called."""
         with self.open() as raw:
-            return raw.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+            return raw.read(len(GZIP_MAGIC)) == GZIP_MAGIC
 
     def blocks(self) -> Iterator[bytes]:
         """The decompressed bytes. Whatever precedes any damage is given before the error."""
@@ -114,6 +115,11 @@ def _pieces(texts: Iterable[str], piece_chars: int, cut_off: bool) -> Iterator[t
     yield records_before, _without_unfinished_record(rest) if cut_off else rest
 
 
+def text_pieces(blocks: Iterable[bytes], piece_chars: int) -> Iterator[tuple[int, str]]:
+    """Decode sound bytes into pieces of whole records, each with the number of those before it."""
+    return _pieces(_decoded(blocks), piece_chars, cut_off=False)
+
+
 def _without_unfinished_record(text: str) -> str:
     """Drop the last record unless the blank line that closes a record has been reached."""
     whole_lines = text[: text.rfind("\n") + 1]
@@ -199,7 +205,7 @@ class Unpacker:
         elif whole_text is not None:
             pieces = [(0, whole_text)]
         elif fault is None:
-            pieces = _pieces(_decoded(file.blocks()), self.piece_chars, cut_off=False)
+            pieces = text_pieces(file.blocks(), self.piece_chars)
         else:
             pieces = _salvaged(file, self.piece_chars)
 

@@ -60,15 +60,19 @@ def parse(path: str, text: str) -> list[Record]:
     return [_record(path, number, chunk) for number, chunk in enumerate(split(text), start=1)]
 
 
-def _gunzip(content: bytes) -> bytes:
-    members = []
-    while content:
+def _members(content: bytes) -> dict[int, bytes]:
+    members, rest = {}, content
+    while rest:
         inflater = zlib.decompressobj(31)
-        members.append(inflater.decompress(content))
+        members[len(content) - len(rest)] = inflater.decompress(rest)
         if not inflater.eof:
             raise EOFError
-        content = inflater.unused_data.lstrip(b"\0")
-    return b"".join(members)
+        rest = inflater.unused_data.lstrip(b"\0")
+    return members
+
+
+def _gunzip(content: bytes) -> bytes:
+    return b"".join(_members(content).values())
 
 
 def read_file(path: str, content: bytes, every_file: bool = False) -> tuple[str, list[Record]]:
@@ -85,8 +89,27 @@ def read_file(path: str, content: bytes, every_file: bool = False) -> tuple[str,
     return "read" if records else "empty", records
 
 
-def archives(data_dir: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/log_archives.parquet").to_pylist()
+def locate(path: str, content: bytes) -> list[tuple]:
+    """Each record's file, number, time, offset, length, member and original bytes."""
+    if not (records := read_file(path, content, every_file=True)[1]):
+        return []
+    members = _members(content) if content.startswith(b"\x1f\x8b") else {None: content}
+    member_of_byte = [member for member, data in members.items() for _ in data]
+    chunks = [b""]
+    for line in b"".join(members.values()).splitlines(keepends=True):
+        if re.match(TIMESTAMP, line.decode()):
+            chunks.append(b"")
+        chunks[-1] += line
+    rows, start = [], len(member_of_byte)
+    for record, chunk in zip(reversed(records), reversed(chunks)):
+        start -= len(chunk)
+        place = start, len(chunk), member_of_byte[start]
+        rows.append((path, record.record_no, record.time, *place, chunk))
+    return rows
+
+
+def archives(data_dir: str, name: str = "log_archives") -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
 def archived_records(data_dir: str, every_file: bool = False) -> list[Record]:

@@ -8,6 +8,7 @@ import gzip
 import random
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -212,6 +213,26 @@ class OddTables:
         }
         return [(path, self.moment(), content) for path, content in files.items()]
 
+    def flushed(self, text: str) -> bytes:
+        """A text in gzip members that end anywhere, with empty members and padding in between."""
+        data = text.encode()
+        cuts = sorted(self.random.choices(range(len(data) + 1), k=len(data) // 150 + 2))
+        return b"".join(
+            gzip.compress(data[start:end]) + self.pick([b"", b"", bytes(3), gzip.compress(b"")])
+            for start, end in pairwise([0, *cuts, len(data)])
+        )
+
+    def appended_archives(self, texts: list[str]) -> list[tuple]:
+        files = {f"day [$LATEST]/{n}.gz": self.flushed(text) for n, text in enumerate(texts)}
+        before, after = self.flushed(texts[1]), self.flushed(texts[2])
+        files |= {
+            "plain": texts[0].encode(),
+            "bad/truncated.gz": before + gzip.compress(texts[3].encode())[:-20] + after,
+            "bad/stray.gz": before + b"stray" + after,
+            "bad/text.gz": before + gzip.compress(b"\xff") + after,
+        }
+        return [(path, self.moment(), content) for path, content in files.items()]
+
     def tables(self) -> dict[str, list[tuple]]:
         texts = [self.text(records) for records in (300, 60, 60, 40, 40, 30, 20, 5, 1, 1, 0, 0, 0)]
         files = [(f"export/log {n}.gz", text) for n, text in enumerate(texts)]
@@ -237,6 +258,7 @@ class OddTables:
             "overdraft_rules": [
                 (n, self.pick(["low", None]), rule) for n, rule in enumerate(RULES)
             ],
+            "appended_archives": self.appended_archives(texts),
         }
 
 
