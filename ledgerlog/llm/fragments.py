@@ -48,9 +48,12 @@ class FragmentCache:
     """
 
     def __init__(
-        self, encode_new: Callable[[list[str]], pa.Array], capacity: int = CACHED_FRAGMENTS
+        self,
+        encode_new: Callable[[list[str]], pa.Array],
+        capacity: int = CACHED_FRAGMENTS,
+        cut: Callable[[Texts], np.ndarray] = fragment_offsets,
     ):
-        self._encode_new, self._capacity = encode_new, capacity
+        self._encode_new, self._capacity, self._cut = encode_new, capacity, cut
         self._pages = [pa.record_batch([[], []], schema=_ENTRIES)]
 
     def _remember(self, entries: pa.RecordBatch) -> None:
@@ -84,7 +87,7 @@ class FragmentCache:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of each text's token ids, and the ids."""
-        cuts = fragment_offsets(texts)
+        cuts = self._cut(texts)
         coded = binary_array(texts.data, cuts).dictionary_encode()
         entry_offsets, entry_ids = unlist(self._look_up(coded.dictionary))
         codes = coded.indices.to_numpy()

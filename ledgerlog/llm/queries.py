@@ -9,14 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlog.llm import (
+    alignment,
     byte_bpe,
     chunk_dedup,
     decontamination,
+    hard_negatives,
     language_model,
+    line_dedup,
+    link_counts,
     quality,
     simhash,
     spans,
     suffix_dedup,
+    vectors,
 )
 from ledgerlog.llm.token_store import TokenStore
 from ledgerlog.llm.toxicity import ToxicityModel
@@ -26,6 +31,8 @@ from ledgerlog.workspace import scratch_dir
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 TOXIC_FROM = 0.7
 
 
@@ -148,3 +155,38 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the greatest inner product."""
     vectors = quantize(corpus_table(spark, data_dir, "embeddings"), scale=1024)
     return VectorIndex.build(vectors).top_k(vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def mined_triples(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth labelled vector, five positives with three hard negatives each."""
+    rows = vectors.quantize(embeddings, 256, "label")
+    index = hard_negatives.AngularIndex.build(rows)
+    return hard_negatives.mine(index, rows.where("vec_id % 50 = 0"))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each text's byte-level and SentencePiece tokens line up, and how usual that is."""
+    models = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts"}
+    aligned = alignment.align_documents(corpus_table(spark, data_dir), *models).select(
+        "doc_id",
+        *(F.size(listed).cast("long").alias(name) for name, listed in sizes.items()),
+        F.when(F.size("a_cuts") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "links",
+    )
+    return link_counts.rate_links(aligned).select(
+        "doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def common_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when lines of 40 characters that five documents hold are dropped."""
+    docs = corpus_table(spark, data_dir)
+    return line_dedup.remove_common_lines(docs, min_chars=40, min_documents=5).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("long").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )

@@ -94,3 +94,27 @@ SELECT query_id,
 FROM scored
 QUALIFY rank <= 10
 """
+
+LINES_AFTER_COMMON_ONES = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+),
+keyed AS (
+    SELECT *,
+        translate(
+            regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS key
+    FROM lines
+),
+judged AS (
+    SELECT *,
+        length(key) >= 40 AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 5
+            AND doc_id < max(doc_id) OVER (PARTITION BY key) AS goes
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

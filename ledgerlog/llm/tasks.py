@@ -3,17 +3,20 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlog.filesystem import folders_holding, literal_path
 from ledgerlog.llm.arrays import offsets_of, run_offsets
-from ledgerlog.session import using_settings
+from ledgerlog.session import shuffle_partitions, using_settings
 from ledgerlog.workspace import releasing_scratch, scratch_table
 
 BATCH_BYTES = 1 << 19
@@ -104,6 +107,52 @@ def map_texts(
     )
 
 
+def _keyed_runs(batches: Batches) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    for batch in batches:
+        keys, is_row = batch["key"].to_numpy(), batch["row"].is_valid().to_numpy(False)
+        edges = run_offsets(keys, is_row)
+        for start, end in zip(edges[:-1], edges[1:]):
+            yield keys[start], is_row[start], batch[start:end]
+
+
+def map_with_tables(
+    tables: DataFrame,
+    rows: DataFrame,
+    key: str,
+    open_table: Callable[[pa.RecordBatch], object],
+    work: Callable[[object, pa.RecordBatch], Iterable[Sequence]],
+    schema: str,
+) -> DataFrame:
+    """Bring ``rows`` to the table of their integer ``key``, and let ``work`` see them in batches.
+
+    A key's table must fit a task, and is shuffled and opened once. Unlike in a cogroup, its rows
+    may be any number, as they are never held together.
+    """
+
+    def run(batches: Batches) -> Iterator[Sequence]:
+        for _, runs in groupby(_keyed_runs(batches), itemgetter(0)):
+            held, table = [], None
+            for _, is_row, some in runs:
+                if table is None:
+                    held.append(some["table"].drop_null())
+                if is_row:
+                    if table is None:
+                        table = open_table(pa.RecordBatch.from_struct_array(pa.concat_arrays(held)))
+                    yield from work(table, pa.RecordBatch.from_struct_array(some["row"]))
+
+    table_side, row_side = (
+        side.select(F.col(key).alias("key"), F.struct(*side.drop(key).columns).alias(name))
+        for name, side in [("table", tables), ("row", rows)]
+    )
+    # The work is far more than its bytes suggest, so the partitions must not be coalesced.
+    together = (
+        table_side.unionByName(row_side, allowMissingColumns=True)
+        .repartition(shuffle_partitions(rows.sparkSession), "key")
+        .sortWithinPartitions("key", F.isnotnull("row"))
+    )
+    return map_partitions(together, run, schema)
+
+
 def _nonzero_sums(work: Callable[[Batches], np.ndarray], batches: Batches) -> Iterator[list]:
     sums = work(batches).ravel()
     sums = np.pad(sums, (0, -len(sums) % _SUMS_PER_ROW)).reshape(-1, _SUMS_PER_ROW)
