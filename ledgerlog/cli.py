@@ -3,13 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlog.evidence.catalogue import PART_BYTES, RecordCatalogue
 from ledgerlog.filesystem import is_folder
 from ledgerlog.functions.log_format import STANDARD_HEADER
+from ledgerlog.plans import investigation
 from ledgerlog.plans.audit import run_audit
 from ledgerlog.plans.ingest import ingest_folder
 from ledgerlog.plans.ledger_reports import run_ledger_reports
@@ -72,6 +74,12 @@ def _overdrafts(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
 
 
+def _open_store(spark: SparkSession, store_dir: str) -> LogStore | ParsedLogs:
+    if not is_folder(spark, f"{store_dir}/transactions"):
+        raise FileNotFoundError(f"There are no stored transactions in {store_dir}")
+    return (LogStore if is_folder(spark, f"{store_dir}/files") else ParsedLogs)(spark, store_dir)
+
+
 def _payments(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     """The transactions and errors of whichever input was named."""
     if arguments.logs_dir:
@@ -80,10 +88,7 @@ def _payments(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataF
     if arguments.data_dir:
         inputs = Inputs(spark, arguments.data_dir)
         return inputs.transactions, inputs.errors
-    if not is_folder(spark, f"{arguments.store_dir}/transactions"):
-        raise FileNotFoundError(f"There are no stored transactions in {arguments.store_dir}")
-    was_ingested = is_folder(spark, f"{arguments.store_dir}/files")
-    store = (LogStore if was_ingested else ParsedLogs)(spark, arguments.store_dir)
+    store = _open_store(spark, arguments.store_dir)
     return store.read("transactions"), store.read("errors")
 
 
@@ -92,6 +97,30 @@ def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_ledger_reports(*_payments(spark, arguments), arguments.output_dir, arguments.format)
 
 
+def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Prepare stored logs for search, fetch and compare."""
+    store = _open_store(spark, arguments.store_dir)
+    tables = map(store.read, ("records", "transactions", "errors"))
+    investigation.prepare(*tables, arguments.output_dir)
+
+
+def _investigate(ask: Callable[..., Mapping[str, DataFrame]]) -> Callable:
+    """A command that writes the reports which ``ask`` gives."""
+
+    @wraps(ask)
+    def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+        for name, report in ask(spark, arguments.index_dir, arguments.asked).items():
+            write_report(report, arguments.output_dir, name, file_format=arguments.format)
+
+    return run
+
+
+def _locate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Catalogue each record's byte range in its raw log file."""
+    folders = {"logs": arguments.logs_dir}
+    RecordCatalogue.write(spark, folders, arguments.output_dir, arguments.part_bytes)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run named queries over a folder of tables and write each result as a report."""
     for name in arguments.names:
@@ -116,6 +145,8 @@ def _parser() -> argparse.ArgumentParser:
     logs.add_argument("--logs-dir", required=True, help=inputs["--logs-dir"])
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--data-dir", required=True, help=inputs["--data-dir"])
+    indexed = argparse.ArgumentParser(add_help=False)
+    indexed.add_argument("--index-dir", required=True, help="output folder of index")
     reports = argparse.ArgumentParser(add_help=False)
     reports.add_argument("--format", choices=FILE_FORMATS, default="csv", help="report files (csv)")
 
@@ -144,6 +175,17 @@ def _parser() -> argparse.ArgumentParser:
     one_input = analyse.add_mutually_exclusive_group(required=True)
     for option, meaning in inputs.items():
         one_input.add_argument(option, help=meaning)
+    command("index", _index).add_argument("--store-dir", required=True, help=inputs["--store-dir"])
+    search, fetch, compare = (
+        command(ask.__name__, _investigate(ask), indexed, reports)
+        for ask in (investigation.search, investigation.fetch, investigation.compare)
+    )
+    search.add_argument("asked", nargs="+", metavar="PATTERN", help="Java regular expression")
+    fetch.add_argument("asked", nargs="+", metavar="REQUEST", help="request id")
+    compare.add_argument("asked", metavar="OTHER", help="output folder of index for the other load")
+    locate = command("locate", _locate)
+    locate.add_argument("--logs-dir", required=True, help=inputs["--logs-dir"])
+    locate.add_argument("--part-bytes", type=int, default=PART_BYTES, help="a part's size (32 MiB)")
     query = command("query", _query, tables, reports)
     query.add_argument(
         "names", nargs="+", choices=all_queries(), metavar="NAME", help="%(choices)s"

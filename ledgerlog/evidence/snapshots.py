@@ -9,6 +9,7 @@ A row whose day differs between the loads makes both its leaves differ, so it is
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -28,6 +29,7 @@ LEAF_ROWS = 8
 _DAY_LEVEL = 32
 _TOP_LEVEL = 36
 _LEVEL_STEP = 4
+_COMPARED = tuple(name for name in TRANSACTION_COLUMNS if name != "id")
 _DIGEST = ("rows", "sum_1", "sum_2")
 
 # With more differing nodes than this, the ranges around them would hardly spare any reading.
@@ -141,28 +143,25 @@ class Comparison(NamedTuple):
     right: DataFrame
     effort: DataFrame
 
-    def differences(self) -> DataFrame:
+    def differences(self, shown: Sequence[str] = _COMPARED) -> DataFrame:
         """One row per ``id`` on which the ledgers disagree. Null equals only null.
 
         Returns:
             ``id``, the ``difference`` (only_left, only_right or changed), the ``changed_columns``
-            of a changed row, and the structs ``left`` and ``right``, which are null for a missing
-            row.
+            of a changed row, and each column that is ``shown`` as ``left_NAME`` and ``right_NAME``.
         """
-        compared = [name for name in TRANSACTION_COLUMNS if name != "id"]
-        left, right = F.col("left"), F.col("right")
+        left, right = map(F.col, sides := ("left", "right"))
         one_sided = F.when(right.isNull(), "only_left").when(left.isNull(), "only_right")
-        changed = (F.when(~left[name].eqNullSafe(right[name]), name) for name in compared)
+        changed = (F.when(~left[name].eqNullSafe(right[name]), name) for name in _COMPARED)
         return (
-            self.left.select("id", F.struct(*compared).alias("left"))
-            .join(self.right.select("id", F.struct(*compared).alias("right")), "id", "full")
+            self.left.select("id", F.struct(*_COMPARED).alias("left"))
+            .join(self.right.select("id", F.struct(*_COMPARED).alias("right")), "id", "full")
             .where(~left.eqNullSafe(right))
             .select(
                 "id",
                 one_sided.otherwise("changed").alias("difference"),
                 F.when(one_sided.isNull(), F.concat_ws(",", *changed)).alias("changed_columns"),
-                left,
-                right,
+                *(F.col(side)[name].alias(f"{side}_{name}") for name in shown for side in sides),
             )
         )
 

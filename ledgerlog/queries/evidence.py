@@ -86,9 +86,4 @@ def compare_ledger_loads(spark: SparkSession, data_dir: str, *, output_dir: str
     )
     comparison = snapshots.compare(live, year_end)
     write_report(comparison.effort, output_dir, "effort")
-    shown = (
-        F.col(side)[name].alias(f"{side}_{name}")
-        for name in ("user_id", "timestamp", "amount")
-        for side in ("left", "right")
-    )
-    return comparison.differences().select("id", "difference", "changed_columns", *shown)
+    return comparison.differences(shown=("user_id", "timestamp", "amount"))
