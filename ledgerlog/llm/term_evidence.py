@@ -1,126 +1,146 @@
-"""Which hashed terms tell two classes of examples apart, alone or together with another term.
+"""How surely each hashed term tells two classes of examples apart, alone or with another term.
 
-Examples have a ``label`` of 0 or 1, their distinct ``terms``, and the ``pairs`` of terms that they
-propose. Gradient descent cannot find one telling pair among the thousands that a long text holds,
-so pairs are tested by counting first, as single terms are.
+Examples have a ``digest``, a ``label`` of 0 or 1, and their distinct ``terms``. Gradient descent
+cannot find one telling pair among the thousands that a long text holds, so pairs are tested by
+counting first, as single terms are. A pair counts wherever in a text its two terms stand.
+
+A pair that enough positive examples hold consists of two terms that they hold, so only such terms
+are paired. Each gets a bitmap of the examples that hold it, and a task compares two tiles of these.
+The examples are a sample of bounded size, which bounds the bitmaps.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.llm.arrays import owners, unlist
-from ledgerlog.llm.tasks import Batches, map_partitions
+from ledgerlog.llm.tasks import Batches, map_partitions, stored, sum_partitions
+from ledgerlog.session import shuffle_partitions
 
 # Evidence begins at so many standard deviations. Far more pairs than terms can stray by chance.
 _TERM_CHANCE = 3
 _PAIR_CHANCE = 6
 
-_CLASSES = ("negative", "positive")
-_PAIR_COUNTS = [f"{name}_{part}" for name in _CLASSES for part in ("one", "other", "both")]
-_TERM_BITS = 32
-_EXAMPLES_AT_ONCE = 64
-
+# In fewer examples than this, any two words of a shared sentence would pass for a telling pair.
+_LEAST_SUPPORT = 8
 
-def pair_codes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """One number for each two terms, whichever comes first."""
-    return np.minimum(one, other) << _TERM_BITS | np.maximum(one, other)
+_TILE_TERMS = 1024
+_AT_ONCE = 1024
 
 
-def _evidence(uses: Sequence[Column], among: Sequence[Column], chance: int) -> Column:
+def _evidence(uses: np.ndarray, among: np.ndarray, chance: int) -> np.ndarray:
     """The log of how much likelier one class is than the other to be in ``uses``.
 
-    Both lists count the examples of each class, and the first are some of the second. The result is
+    Both count examples, with a row per class, and the first are some of the second. The result is
     shrunk by a likelihood-ratio test, to nothing within ``chance`` standard deviations.
     """
-    shares = [(size + 0.5) / (sum(among) + 1) for size in among]
-    negative, positive = (used / share + 1 for used, share in zip(uses, shares))
-    deviance = 2 * sum(
-        F.zeroifnull(used * F.log(used / share / sum(uses))) for used, share in zip(uses, shares)
-    )
-    deviations = F.sqrt(F.greatest(deviance, F.lit(chance**2)))
-    return F.abs(F.log(positive / negative)) * (1 - chance / deviations)
+    scaled = uses * (among.sum(axis=0) + 1) / (among + 0.5)
+    surprise = np.log(np.maximum(scaled, 1) / np.maximum(uses.sum(axis=0), 1))
+    deviations = np.sqrt(np.maximum(2 * (uses * surprise).sum(axis=0), chance**2))
+    return np.abs(np.log1p(scaled[1]) - np.log1p(scaled[0])) * (1 - chance / deviations)
 
 
-def _count_pairs(codes: np.ndarray, batches: Batches) -> Iterator[list]:
-    """For each pair and class, how many examples use the one term, the other, and both."""
-    pairs = np.stack(np.divmod(codes, 1 << _TERM_BITS))
-    wanted, sides = np.unique(pairs, return_inverse=True)
-    one, other = sides.reshape(pairs.shape)
-    counts = np.zeros((len(_CLASSES), 3, len(codes)), np.int64)
+def _count_terms(n_terms: int, batches: Batches) -> np.ndarray:
+    counts = np.zeros((2, n_terms))
     for batch in batches:
-        for low in range(0, len(batch), _EXAMPLES_AT_ONCE):
-            some = batch[low : low + _EXAMPLES_AT_ONCE]
+        offsets, terms = unlist(batch["terms"])
+        places = np.repeat(batch["label"].to_numpy(), np.diff(offsets)) * n_terms + terms.to_numpy()
+        np.add.at(counts.ravel(), places, 1.0)
+    return counts
+
+
+def _bitmaps(number_of: np.ndarray, batches: Batches) -> Iterator[list]:
+    """For each tile of numbered terms, which of a batch's examples of one class hold each term."""
+    n_tiles = number_of.max() // _TILE_TERMS + 1
+    for batch in batches:
+        for label in np.unique(labels := batch["label"].to_numpy()):
+            some = batch.filter(labels == label)
             offsets, terms = unlist(some["terms"])
-            terms, labels = terms.to_numpy(), some["label"].to_numpy()
-            found = np.isin(terms, wanted)
-            rows, numbers = owners(offsets)[found], np.searchsorted(wanted, terms[found])
-            # Each example is one bit, so an AND finds those that use both terms.
-            users = np.zeros((len(_CLASSES), len(wanted)), np.uint64)
-            np.add.at(users, (labels[rows], numbers), np.uint64(1) << rows.astype(np.uint64))
-            parts = users[:, one], users[:, other], users[:, one] & users[:, other]
-            counts += np.bitwise_count(np.stack(parts, axis=1))
-    yield [*pairs, *counts.reshape(len(_PAIR_COUNTS), len(codes))]
-
-
-def _rated_in_pairs(examples: DataFrame, max_pairs: int) -> DataFrame:
-    """Each ``term`` with the ``evidence`` that its best pair has beyond both of its terms.
-
-    The pairs proposed most often are tested. They count wherever in an example their terms stand,
-    because that is all a model over a bag of terms can see.
-    """
-    proposed = (
-        examples.select(F.explode("pairs").alias("pair"))
-        .groupBy("pair")
-        .count()
-        .orderBy(F.desc("count"), "pair")
-        .limit(max_pairs)
+            numbers, rows = number_of[terms.to_numpy()], owners(offsets)
+            numbers, rows = numbers[numbers >= 0], rows[numbers >= 0]
+            bits = np.zeros((n_tiles * _TILE_TERMS, len(some) // 8 + 1), np.uint8)
+            np.add.at(bits, (numbers, rows // 8), (1 << rows % 8).astype(np.uint8))
+            tiles = [tile.tobytes() for tile in np.split(bits, n_tiles)]
+            yield [range(n_tiles), [label] * n_tiles, pa.repeat(some["digest"][0], n_tiles), tiles]
+
+
+def _holders(parts: pa.ListScalar, label: int) -> np.ndarray:
+    """A tile's bitmaps over all examples of one class, in words of 64 bits."""
+    own = (part["bits"].as_buffer() for part in parts.values if part["label"].as_py() == label)
+    pieces = [np.frombuffer(bits, np.uint8).reshape(_TILE_TERMS, -1) for bits in own]
+    padding = 8 - sum(piece.shape[1] for piece in pieces) % 8
+    return np.hstack([*pieces, np.zeros((_TILE_TERMS, padding), np.uint8)]).view(np.uint64)
+
+
+def _all_shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many bits each left bitmap shares with each right one, as matrix products."""
+    shared = np.zeros((len(left), len(right)))
+    for low in range(0, 8 * left.shape[1], _AT_ONCE):
+        ours, theirs = (
+            np.unpackbits(side.view(np.uint8)[:, low : low + _AT_ONCE], axis=1).astype(np.float32)
+            for side in (left, right)
+        )
+        shared += ours @ theirs.T
+    return shared
+
+
+def _sizes(bitmaps: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
+
+
+def _rate_pairs(least: int, batches: Batches) -> Iterator[list]:
+    """Each term's number with the evidence that its best pair has beyond both of its terms."""
+    for tiles in (row for batch in batches for row in batch.to_struct_array()):
+        left, right = ([_holders(tiles[side], n) for n in (0, 1)] for side in ("left", "right"))
+        firsts = [tiles[side].as_py() * _TILE_TERMS for side in ("left_tile", "right_tile")]
+        among = [np.stack(list(map(_sizes, side))) for side in (left, right)]
+        positive, best = _all_shared(left[1], right[1]), np.zeros((2, _TILE_TERMS))
+        supported = np.argwhere(positive >= least)
+        for low in range(0, len(supported), _AT_ONCE):
+            ours, theirs = terms = supported[low : low + _AT_ONCE].T
+            both = np.stack([_sizes(left[0][ours] & right[0][theirs]), positive[ours, theirs]])
+            beyond = (_evidence(both, among[n][:, terms[n]], _PAIR_CHANCE) for n in (0, 1))
+            np.maximum.at(best, ([[0], [1]], terms), np.minimum(*beyond))
+        side, term = np.nonzero(best)
+        yield [np.take(firsts, side) + term, best[side, term]]
+
+
+def _in_pairs(examples: DataFrame, is_paired: np.ndarray, least: int) -> pa.Table:
+    number_of = np.where(is_paired, np.cumsum(is_paired, dtype=np.int32) - 1, -1)
+    schema = "tile int, label int, digest long, bits binary"
+    tiles = stored(
+        map_partitions(examples, partial(_bitmaps, number_of), schema)
+        .groupBy("tile")
+        .agg(F.sort_array(F.collect_list(F.struct("label", "digest", "bits"))).alias("parts")),
+        "term-bitmaps",
     )
-    count = partial(_count_pairs, proposed.toArrow()["pair"].to_numpy())
-    schema = ", ".join(["one int, other int", *(f"{name} long" for name in _PAIR_COUNTS)])
-
-    def uses(part: str) -> list[Column]:
-        return [F.sum(f"{name}_{part}") for name in _CLASSES]
-
-    beyond = (_evidence(uses("both"), uses(side), _PAIR_CHANCE) for side in ("one", "other"))
-    return (
-        map_partitions(examples.select("label", "terms"), count, schema)
-        .groupBy("one", "other")
-        .agg(F.least(*beyond).alias("evidence"))
-        .where("evidence > 0")
-        .select(F.explode(F.array("one", "other")).alias("term"), "evidence")
-        .groupBy("term")
-        .agg(F.max("evidence").alias("evidence"))
+    pairs = (
+        tiles.toDF("left_tile", "left")
+        .withColumn("right_tile", F.explode(F.sequence(F.lit(0), "left_tile")))
+        .join(tiles.toDF("right_tile", "right").hint("merge"), "right_tile")
+        .repartition(shuffle_partitions(examples.sparkSession), "left_tile", "right_tile")
     )
+    rated = map_partitions(pairs, partial(_rate_pairs, least), "number int, evidence double")
+    return rated.groupBy("number").max("evidence").toArrow()
 
 
-def choose_terms(
-    examples: DataFrame, class_sizes: Sequence[int], max_terms: int, max_pairs: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that deserve parameters, in order, and the evidence of each.
+def evidence_of_terms(
+    examples: DataFrame, class_sizes: np.ndarray, n_terms: int, pair_support: float
+) -> np.ndarray:
+    """Each hashed term's evidence: its own, or that of its best pair if that is more.
 
-    They are ``max_terms`` each of the most common, the most telling alone, and the most telling in
-    a pair. Without examples there are none.
+    Every pair that the share ``pair_support`` of the positive examples holds is tested.
     """
-    uses = [F.count_if(F.col("label") == label) for label in (0, 1)]
-    evidence = _evidence(uses, [F.lit(size) for size in class_sizes], _TERM_CHANCE)
-    rated = (
-        examples.select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("uses"), evidence.alias("evidence"))
-        .where("uses > 1")
-    )
-    common = rated.orderBy(F.desc("uses"), "term").limit(max_terms)
-    telling = rated.orderBy(F.desc("evidence"), F.desc("uses"), "term").limit(max_terms)
-    paired = _rated_in_pairs(examples, max_pairs).orderBy(F.desc("evidence"), "term")
-    chosen = (
-        common.union(telling)
-        .unionByName(paired.limit(max_terms), allowMissingColumns=True)
-        .toArrow()
-        .sort_by([("evidence", "descending")])
-    )
-    terms, best = np.unique(chosen["term"].to_numpy(), return_index=True)
-    return terms, chosen["evidence"].to_numpy()[best]
+    examples = examples.select("digest", "label", "terms")
+    uses = sum_partitions(examples, partial(_count_terms, n_terms), (2, n_terms))
+    evidence = _evidence(uses, class_sizes[:, None], _TERM_CHANCE)
+    least = max(math.ceil(pair_support * class_sizes[1]), _LEAST_SUPPORT)
+    if (is_paired := uses[1] >= least).any():
+        numbers, in_pairs = map(np.asarray, _in_pairs(examples, is_paired, least))
+        np.maximum.at(evidence, np.flatnonzero(is_paired)[numbers], in_pairs)
+    return evidence

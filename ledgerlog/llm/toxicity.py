@@ -1,9 +1,9 @@
 """Score toxicity with a factorization machine over hashed terms.
 
-Beside a weight per term, the model learns one for every pair of terms, so an insult next to the
-name of a group can count for more than both do alone. Terms are scaled by how surely they tell the
-classes apart, alone or in a pair. A few dozen toxic examples then suffice, and two words stand out
-in a long text.
+Beside a weight per term, the model learns one for every pair of terms, so an insult and the
+name of a group can count for more than both do alone, however far apart they stand. Every term is
+hashed to a row of parameters. Terms are scaled by how surely they tell the classes apart, alone or
+in a pair. A few dozen toxic examples then suffice, and two words stand out in a long text.
 
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): every shard of the examples
 descends from the same parameters in a task of its own, and the results are averaged.
@@ -15,18 +15,17 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlog.llm.arrays import list_array, offsets_of, owners, run_offsets, unlist
+from ledgerlog.llm.arrays import list_array, owners, run_offsets, unlist
 from ledgerlog.llm.corpus import keyed_texts, labelled_texts
 from ledgerlog.llm.factorization import SparseRows, gradient, probabilities
 from ledgerlog.llm.hashing import xxh64
 from ledgerlog.llm.parameters import read_parameters, write_parameters
-from ledgerlog.llm.tasks import Batches, PerWorker, map_texts, stored, sum_partitions
-from ledgerlog.llm.term_evidence import choose_terms, pair_codes
+from ledgerlog.llm.tasks import Batches, map_texts, stored, sum_partitions
+from ledgerlog.llm.term_evidence import evidence_of_terms
 from ledgerlog.llm.texts import LETTERS_AND_DIGITS, Texts
 from ledgerlog.workspace import cached
 
@@ -40,25 +39,21 @@ class Settings:
 
     Attributes:
         hash_bits: Terms are hashed to this many bits.
-        max_terms: So many of the most common terms get parameters, and as many of those that tell
-            most alone and of those that tell most in a pair.
-        pair_reach: A toxic text proposes its pairs of words that are at most so far apart.
-        max_pairs: So many proposed pairs are tested. The model still weighs all pairs of its terms.
+        pair_support: A pair adds to its terms' scales only if this share of the toxic examples
+            holds it. The model still weighs all pairs.
         factors: The length of the vectors whose products weigh pairs of terms.
         max_labelled: The model is fitted on at most so many labelled documents.
         shard_examples: About so many examples are in a shard.
         mixings: How often the shards' parameters are averaged.
-        steps: The gradient steps that a shard takes in between.
+        steps: In between, a shard goes through all its examples, in so many steps at least.
         step_examples: The examples in one step.
         learning_rate: The length of a step.
         decay: The weight of the L2 penalty.
         seed: Fixes the first factors and the order of the examples.
     """
 
-    hash_bits: int = 24
-    max_terms: int = 4096
-    pair_reach: int = 3
-    max_pairs: int = 16_384
+    hash_bits: int = 19
+    pair_support: float = 0.005
     factors: int = 4
     max_labelled: int = 50_000
     shard_examples: int = 8192
@@ -85,78 +80,51 @@ def _terms(texts: Texts, bits: int) -> SparseRows:
     return SparseRows(np.searchsorted(edges, 2 * words.offsets), terms, np.sqrt(shares))
 
 
-def _near_pairs(texts: Texts, bits: int, reach: int) -> pa.Array:
-    """Each text's distinct pairs of different words that are at most ``reach`` apart."""
-    words = texts.lower().words(LETTERS_AND_DIGITS)
-
-    def pairs(terms: np.ndarray) -> np.ndarray:
-        shifts = ((terms[:-gap], terms[gap:]) for gap in range(1, reach + 1))
-        codes = [pair_codes(one, other)[one != other] for one, other in shifts]
-        return np.unique(np.concatenate(codes))
-
-    hashes = (words.hashes() >> (64 - bits)).view(np.int64)
-    found = [pairs(terms) if len(terms) else [] for terms in np.split(hashes, words.offsets[1:-1])]
-    return pa.array(found, pa.list_(pa.int64()))
-
-
-def _examples(bits: int, reach: int, batch: pa.RecordBatch) -> list:
+def _examples(bits: int, batch: pa.RecordBatch) -> list:
     offsets, terms, values = _terms(Texts.of(batch["text"]), bits)
     lists = list_array(offsets, terms), list_array(offsets, values.astype(np.float32))
-    toxic_texts = Texts.of(pc.if_else(pc.equal(batch["label"], 1), batch["text"], b""))
-    return [batch["digest"], batch["label"], *lists, _near_pairs(toxic_texts, bits, reach)]
-
-
-class _Features:
-    """Keeps the terms that have parameters, numbers them, and scales their values."""
+    return [batch["digest"], batch["label"], *lists]
 
-    def __init__(self, terms: np.ndarray, scales: np.ndarray, bits: int):
-        self._scales = scales
-        self._number = np.full(1 << bits, len(terms), np.min_scalar_type(len(terms)))
-        self._number[terms] = np.arange(len(terms))
 
-    def of(self, rows: SparseRows) -> SparseRows:
-        numbers = self._number[rows.features]
-        kept = numbers < len(self._scales)
-        numbers = numbers[kept].astype(np.int64)
-        values = rows.values[kept] * self._scales[numbers]
-        return SparseRows(offsets_of(kept)[rows.offsets], numbers, values)
+def _scaled(rows: SparseRows, scales: np.ndarray) -> SparseRows:
+    return rows._replace(values=rows.values * scales[rows.features])
 
 
 def _descend(
-    features: PerWorker,
-    start: Broadcast,
-    class_weights: np.ndarray,
-    settings: Settings,
-    batches: Batches,
+    start: Broadcast, class_weights: np.ndarray, settings: Settings, batches: Batches
 ) -> np.ndarray:
     """One shard's change to the parameters, times its number of examples."""
-    mixing, first = start.value
+    mixing, scales, first = start.value
     if not (batches := list(batches)):
         return np.zeros_like(first)
     shard = pa.concat_batches(batches).sort_by([("digest", "ascending"), ("label", "ascending")])
     (offsets, terms), labels = unlist(shard["terms"]), shard["label"].to_numpy()
     rows = SparseRows(offsets, terms.to_numpy(), shard["values"].flatten().to_numpy())
-    rows, table = features.get().of(rows), first.copy()
+    rows, table = _scaled(rows, scales), first.copy()
     order = np.random.default_rng([settings.seed, mixing]).permutation(len(shard))
-    for some in np.resize(order, (settings.steps, settings.step_examples)):
-        weights = class_weights[labels[some]] / len(some)
-        slope = gradient(table, rows.take(some), labels[some], weights)
+    steps = max(settings.steps, -(-len(shard) // settings.step_examples))
+    for some in np.resize(order, (steps, settings.step_examples)):
+        # A step reads and writes only the rows of its examples' terms, and that of the bias.
+        taken = rows.take(some)
+        used, numbers = np.unique(np.append(taken.features, len(table) - 1), return_inverse=True)
+        weights, own = class_weights[labels[some]] / len(some), table[used]
+        slope = gradient(own, taken._replace(features=numbers[:-1]), labels[some], weights)
         slope /= max(np.linalg.norm(slope), 1)
-        table -= settings.learning_rate * (slope + settings.decay * table)
+        table[used] = own - settings.learning_rate * (slope + settings.decay * own)
     return (table - first) * len(shard)
 
 
-def _score(features: PerWorker, table: np.ndarray, bits: int, batch: pa.RecordBatch) -> list:
-    rows = features.get().of(_terms(Texts.of(batch["text"]), bits))
+def _score(model: Broadcast, bits: int, batch: pa.RecordBatch) -> list:
+    scales, table = model.value
+    rows = _scaled(_terms(Texts.of(batch["text"]), bits), scales)
     return [batch["doc_id"], probabilities(table, rows)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model: its hashed ``terms``, their ``scales``, and the ``table`` of parameters."""
+    """A fitted model: the ``scales`` of all hashed terms, and the ``table`` of their parameters."""
 
     hash_bits: int
-    terms: np.ndarray
     scales: np.ndarray
     table: np.ndarray
 
@@ -170,25 +138,28 @@ class ToxicityModel:
         labelled = labelled_texts(docs, labels, "toxic", settings.max_labelled)
         examples = map_texts(
             labelled.withColumn("digest", F.xxhash64("text")),
-            partial(_examples, bits, settings.pair_reach),
-            "digest long, label int, terms array<int>, values array<float>, pairs array<long>",
+            partial(_examples, bits),
+            "digest long, label int, terms array<int>, values array<float>",
         )
         examples = stored(examples.dropDuplicates(["digest", "label"]), "toxicity-examples")
         sizes = np.array(examples.agg(*(F.count_if(F.col("label") == n) for n in (0, 1))).first())
-        terms, evidence = choose_terms(examples, sizes, settings.max_terms, settings.max_pairs)
-        scales = 1 + _SCALE_PER_EVIDENCE * evidence
+        evidence = evidence_of_terms(examples, sizes, 1 << bits, settings.pair_support)
+        scales = (1 + _SCALE_PER_EVIDENCE * evidence).astype(np.float32)
 
-        table = np.zeros((len(terms) + 1, 1 + settings.factors))
+        table = np.zeros((len(scales) + 1, 1 + settings.factors), np.float32)
         table[:-1, 1:] = np.random.default_rng(settings.seed).normal(0, 0.01, table[:-1, 1:].shape)
-        features = PerWorker(spark, _Features, terms, scales, bits)
+        untrained = table.copy()
         class_weights = sizes.mean() / np.maximum(sizes, 1)
         n_shards = int(sizes.sum()) // settings.shard_examples + 1
         with cached(examples.repartition(n_shards, "digest")) as shards:
             for mixing in range(settings.mixings):
-                start = spark.sparkContext.broadcast((mixing, table))
-                descend = partial(_descend, features, start, class_weights, settings)
-                table = table + sum_partitions(shards, descend, table.shape) / max(sizes.sum(), 1)
-        return cls(bits, terms, scales, table)
+                start = spark.sparkContext.broadcast((mixing, scales, table))
+                descend = partial(_descend, start, class_weights, settings)
+                table += sum_partitions(shards, descend, table.shape) / max(sizes.sum(), 1)
+                start.unpersist()
+        # A term that no example holds should add nothing, rather than its random factors.
+        table[(table == untrained).all(axis=1)] = 0
+        return cls(bits, scales, table)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder."""
@@ -206,6 +177,6 @@ class ToxicityModel:
         A null or blank text scores as the bias alone does. Repeated rows each get a result, rows
         without an id get none, and other columns are ignored.
         """
-        features = PerWorker(docs.sparkSession, _Features, self.terms, self.scales, self.hash_bits)
-        score = partial(_score, features, self.table, self.hash_bits)
+        model = docs.sparkSession.sparkContext.broadcast((self.scales, self.table))
+        score = partial(_score, model, self.hash_bits)
         return map_texts(keyed_texts(docs), score, "doc_id long, score double")

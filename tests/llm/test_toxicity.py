@@ -1,16 +1,27 @@
 """The factorization machine, and scoring toxicity with it."""
 
 import random
+import re
+from collections import Counter
 from itertools import combinations
 from zlib import crc32
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from ledgerlog.llm import queries
 from ledgerlog.llm.factorization import SparseRows, gradient, probabilities
 from ledgerlog.llm.toxicity import ToxicityModel
-from tests.llm.corpora import docs_of, odd_tables, prose, read_rows, read_texts, write_tables
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    docs_of,
+    odd_tables,
+    prose,
+    read_rows,
+    read_texts,
+    write_tables,
+)
 from tests.support.compare import assert_same_rows, rows_of
 
 ROWS = SparseRows(np.array([0, 3, 3, 5]), np.array([0, 2, 3, 1, 2]), np.array([1, 0.5, 2, 1, 3]))
@@ -64,6 +75,41 @@ def test_a_toxic_pair_is_found_among_hundreds_of_other_words(spark, cases):
     assert np.mean([(score >= 0.7) == cases[phrases[n]] for n, score in scores]) > 0.98
 
 
+@pytest.mark.parametrize("apart", [10, 200])
+def test_a_toxic_pair_is_found_however_far_apart_its_words_stand(spark, apart):
+    # Made-up insults and groups, as above.
+    pairs = random.Random(0).choices([(0, 0), (0, 1), (1, 0), (1, 1)], k=1500)
+    insults, groups = ["grobby", "snarky"], ["elves", "gnomes"]
+    texts = {
+        n: f"{prose(n, 150)} {insults[insult]} {prose(n + 5000, apart)} {groups[group]}"
+        for n, (insult, group) in enumerate(pairs)
+    }
+    labels = [(n, int(insult == group)) for n, (insult, group) in enumerate(pairs)]
+    docs, known = docs_of(spark, texts), spark.createDataFrame(labels[:1000], ["doc_id", "toxic"])
+    scores = rows_of(ToxicityModel.train(docs, known).score(docs.where("doc_id >= 1000")))
+    assert np.mean([(score >= 0.7) == labels[n][1] for n, score in scores]) > 0.98
+
+
+def test_a_score_follows_from_the_text_and_the_parameters(spark):
+    draw = np.random.default_rng(0)
+    model = ToxicityModel(8, draw.uniform(1, 2, 256), draw.normal(0, 0.2, (257, 4)))
+
+    def score(text: str | None) -> float:
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+        hashes = [xxh64_intdigest(word, 42) for word in words]
+        hashes += [2**64 - 1 - xxh64_intdigest(word[:4], 42) for word in words]
+        terms = [
+            (count / len(words)) ** 0.5 * model.scales[term] * model.table[term]
+            for term, count in Counter(value >> 56 for value in hashes).items()
+        ]
+        pairs = sum(one[1:] @ other[1:] for one, other in combinations(terms, 2))
+        return float(1 / (1 + np.exp(-model.table[-1, 0] - sum(t[0] for t in terms) - pairs)))
+
+    texts = dict(enumerate([*ODD_TEXTS, prose(1, 80), f"{prose(2, 500)} " * 1500]))
+    found = rows_of(model.score(docs_of(spark, texts)))
+    assert_same_rows(found, ((n, score(text)) for n, text in texts.items()))
+
+
 def test_held_out_labels_are_met(spark, data_root):
     folder = str(data_root / "sf0.1")
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
