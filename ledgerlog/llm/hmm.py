@@ -1,18 +1,60 @@
-"""A hidden Markov model's recursions, run over many sequences of symbols in step."""
+"""A hidden Markov model's recursions, run over many sequences of symbols in step.
+
+Long sequences are cut into segments, so that they too can be worked through side by side. Nothing
+is lost at a cut: each segment's transfer matrix carries the forward and backward vectors across it.
+"""
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
+from ledgerlog.llm.arrays import ranges
+
+SEGMENT_SYMBOLS = 512
+
+_SEGMENTS_AT_ONCE = 1024
+_MATRICES_AT_ONCE = 512
+
+# So many probabilities can be multiplied without underflow, if none is below 1e-35.
+_STEPS_PER_SCALING = 8
+
 
 def _in_step(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """The first symbols of all sequences, then the second ones and so on. Lengths must descend."""
+    """The first symbols of all segments, then the second ones and so on. Lengths must descend."""
     still_running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
     for step, running in enumerate(still_running.tolist()):
         yield symbols[step:].take(starts[:running])
 
 
+class _Segments(NamedTuple):
+    """Each segment's sequence, its number in that, and whether another follows it."""
+
+    sequences: np.ndarray
+    numbers: np.ndarray
+    goes_on: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, starts: np.ndarray, lengths: np.ndarray, size: int) -> Self:
+        counts = -(-lengths // size)
+        sequences, numbers = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
+        left = lengths[sequences] - size * numbers
+        firsts = starts[sequences] + size * numbers
+        return cls(sequences, numbers, left > size, firsts, np.minimum(left, size))
+
+    def longest_first(self, chosen: np.ndarray, at_once: int) -> Iterator[np.ndarray]:
+        order = chosen[np.argsort(-self.lengths[chosen], kind="stable")]
+        return (order[low : low + at_once] for low in range(0, len(order), at_once))
+
+    def followed(self) -> list[np.ndarray]:
+        """The segments that go on: all first ones, then all second ones and so on."""
+        chosen = np.flatnonzero(self.goes_on)
+        chosen = chosen[np.argsort(self.numbers[chosen], kind="stable")]
+        return np.split(chosen, np.flatnonzero(np.diff(self.numbers[chosen])) + 1)
+
+
 class HiddenMarkov(NamedTuple):
     """Probabilities or expected counts; in the two tables, a row is the current state."""
 
@@ -20,13 +62,13 @@ class HiddenMarkov(NamedTuple):
     transitions: np.ndarray
     emissions: np.ndarray
 
-    def _forward(self, steps: Iterable[np.ndarray]) -> Iterator[tuple]:
-        """The scaled forward recursion.
+    def _forward(self, predicted: np.ndarray, steps: Iterable[np.ndarray]) -> Iterator[tuple]:
+        """The scaled forward recursion, from a column of state probabilities for each segment.
 
         At each step it yields the states' probabilities before and after the symbol, and the
         scale, which is the symbol's probability given all earlier ones.
         """
-        predicted, advance = self.initial[:, None], self.transitions.T.copy()
+        advance = self.transitions.T.copy()
         for symbols in steps:
             predicted = predicted[:, : len(symbols)]
             belief = self.emissions.take(symbols, axis=1, mode="wrap")
@@ -36,31 +78,84 @@ class HiddenMarkov(NamedTuple):
             yield predicted, belief, scale
             predicted = advance @ belief
 
-    def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _transfers(self, symbols: np.ndarray, segments: _Segments) -> np.ndarray:
+        """For each segment of a cut sequence, the weight from its first state to the next one's."""
+        n_states, advance = len(self.initial), self.transitions.T.copy()
+        transfers = np.empty((len(segments.starts), n_states, n_states))
+        is_of_many = segments.goes_on | (segments.numbers > 0)
+        for some in segments.longest_first(np.flatnonzero(is_of_many), _MATRICES_AT_ONCE):
+            # The axes are the present state, the first state and the segment.
+            weights = np.repeat(np.eye(n_states)[:, :, None], len(some), axis=2)
+            steps = _in_step(symbols, segments.starts[some], segments.lengths[some])
+            for step, seen in enumerate(steps, start=1):
+                if len(seen) < len(some):
+                    transfers[some[len(seen) :]] = weights[:, :, len(seen) :].T
+                    some, weights = some[: len(seen)], weights[:, :, : len(seen)]
+                emitted = weights * self.emissions.take(seen, axis=1, mode="wrap")[:, None]
+                weights = (advance @ emitted.reshape(n_states, -1)).reshape(emitted.shape)
+                if step % _STEPS_PER_SCALING == 0:
+                    weights /= weights.sum(axis=(0, 1))
+            transfers[some] = weights.T
+        return transfers
+
+    def _across_cuts(self, symbols: np.ndarray, segments: _Segments) -> tuple[np.ndarray, ...]:
+        """Per segment, the forward vector at its start and the backward one at the next one's."""
+        transfers, followed = self._transfers(symbols, segments), segments.followed()
+        forward = np.tile(self.initial, (len(transfers), 1))
+        backward = np.ones_like(forward)
+        for some in followed:
+            reached = (forward[some, None] @ transfers[some])[:, 0]
+            forward[some + 1] = reached / reached.sum(axis=1, keepdims=True)
+        for some in reversed(followed):
+            ahead = (transfers[some + 1] @ backward[some + 1, :, None])[:, :, 0]
+            backward[some] = ahead / ahead.sum(axis=1, keepdims=True)
+        return forward, backward
+
+    def log10_likelihoods(
+        self, symbols: np.ndarray, offsets: np.ndarray, segment: int = SEGMENT_SYMBOLS
+    ) -> np.ndarray:
         """The exact log10 probability of each sequence, summed over all paths of states."""
-        lengths = np.diff(offsets)
-        order = np.argsort(-lengths, kind="stable")
-        totals = np.zeros(len(order))
-        for _, _, scale in self._forward(_in_step(symbols, offsets[order], lengths[order])):
-            totals[: len(scale)] += np.log10(scale)
-        return totals[np.argsort(order)]
+        segments = _Segments.of(offsets[:-1], np.diff(offsets), segment)
+        forward, _ = self._across_cuts(symbols, segments)
+        totals = np.zeros(len(offsets) - 1)
+        for some in segments.longest_first(np.arange(len(forward)), _SEGMENTS_AT_ONCE):
+            steps = _in_step(symbols, segments.starts[some], segments.lengths[some])
+            logs = np.zeros(len(some))
+            for _, _, scale in self._forward(forward[some].T, steps):
+                logs[: len(scale)] += np.log10(scale)
+            np.add.at(totals, segments.sequences[some], logs)
+        return totals
 
     def add_expected_counts(
-        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, counts: "HiddenMarkov"
+        self,
+        symbols: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        counts: "HiddenMarkov",
+        segment: int = SEGMENT_SYMBOLS,
     ) -> None:
-        """The E step of Baum-Welch, for sequences that are not empty."""
-        order = np.argsort(-lengths, kind="stable")
-        steps = list(_in_step(symbols, starts[order], lengths[order]))
-        predictions, posteriors, _ = zip(*self._forward(steps))
+        """The E step of Baum-Welch, over whole sequences."""
+        segments = _Segments.of(starts, lengths, segment)
+        forward, backward = self._across_cuts(symbols, segments)
         flow = np.zeros_like(self.transitions)
-        for step in range(len(steps) - 1, 0, -1):
-            surprise = posteriors[step] / predictions[step]
-            earlier = posteriors[step - 1][:, : surprise.shape[1]]
-            flow += earlier @ surprise.T
-            earlier *= self.transitions @ surprise
+        for some in segments.longest_first(np.arange(len(forward)), _SEGMENTS_AT_ONCE):
+            steps = list(_in_step(symbols, segments.starts[some], segments.lengths[some]))
+            predictions, posteriors, _ = zip(*self._forward(forward[some].T, steps))
+
+            # A segment that goes on has the full length, so it is still running at the last step.
+            cut = np.flatnonzero(segments.goes_on[some])
+            ahead = backward[some[cut]].T
+            surprise = ahead / (ahead * forward[some[cut] + 1].T).sum(axis=0)
+            flow += posteriors[-1][:, cut] @ surprise.T
+            posteriors[-1][:, cut] *= self.transitions @ surprise
+            for step in range(len(steps) - 1, 0, -1):
+                surprise = posteriors[step] / predictions[step]
+                earlier = posteriors[step - 1][:, : surprise.shape[1]]
+                flow += earlier @ surprise.T
+                earlier *= self.transitions @ surprise
 
-        counts.initial[:] += posteriors[0].sum(axis=1)
+            counts.initial[:] += posteriors[0] @ (segments.numbers[some] == 0)
+            seen = np.concatenate(steps)
+            for state, weights in enumerate(np.hstack(posteriors)):
+                counts.emissions[state] += np.bincount(seen, weights, self.emissions.shape[1])
         counts.transitions[:] += flow * self.transitions
-        seen = np.concatenate(steps)
-        for state, weights in enumerate(np.hstack(posteriors)):
-            counts.emissions[state] += np.bincount(seen, weights, self.emissions.shape[1])

@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlog.filesystem import literal_path
-from ledgerlog.llm.arrays import list_array, offsets_of, ranges
+from ledgerlog.llm.arrays import list_array, offsets_of
 from ledgerlog.llm.corpus import keyed_texts
 from ledgerlog.llm.hashing import xxh64
-from ledgerlog.llm.hmm import HiddenMarkov
+from ledgerlog.llm.hmm import SEGMENT_SYMBOLS, HiddenMarkov
 from ledgerlog.llm.parameters import read_parameters, write_parameters
 from ledgerlog.llm.tasks import Batches, map_partitions, map_texts, stored, sum_partitions
 from ledgerlog.llm.texts import BETWEEN_SPACES, WHITE_SPACE, Texts, binary_array
@@ -36,8 +36,6 @@ from ledgerlog.operators.lookup import lookup
 ADDED_COUNT = 0.1
 
 _ENDING_BYTES = 3
-_FREQUENT_TOKEN_BYTES = 64
-_SEGMENTS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -47,9 +45,10 @@ class Settings:
     Attributes:
         states: The number of hidden states.
         iterations: The passes of Baum-Welch, each over all training tokens.
-        frequent_tokens: So many tokens are symbols of their own.
+        frequent_tokens: So many tokens are symbols of their own; ties go to the lesser bytes.
+        frequent_token_bytes: A longer token is never one of those, which bounds their broadcast.
         ending_classes: The symbols that all other tokens share.
-        segment_tokens: Training restarts the chain after so many tokens. Scoring never does.
+        segment_tokens: Long texts are worked through in segments. That changes no result.
         unigram_share: The part of every state's emissions that follows the unigram model.
         block_bytes: The text in a block.
         seed: Fixes the random model from which training starts.
@@ -58,8 +57,9 @@ class Settings:
     states: int = 8
     iterations: int = 5
     frequent_tokens: int = 8192
+    frequent_token_bytes: int = 1024
     ending_classes: int = 4096
-    segment_tokens: int = 256
+    segment_tokens: int = SEGMENT_SYMBOLS
     unigram_share: float = 0.02
     block_bytes: int = 1 << 23
     seed: int = 0
@@ -146,13 +146,8 @@ def _expected_counts(shared: Broadcast, segment: int, batches: Batches) -> np.nd
     for row, codes, offsets in _open_blocks(batches):
         symbols = alphabet.symbols(row["tokens"].values)[codes]
         trains = ~row["held_out"].values.to_numpy(zero_copy_only=False)
-        n_segments = trains * -(-np.diff(offsets) // segment)
-        starts = np.repeat(offsets[:-1], n_segments) + segment * ranges(0, n_segments)
-        lengths = np.minimum(np.repeat(offsets[1:], n_segments) - starts, segment)
-        order = np.argsort(lengths, kind="stable")
-        for low in range(0, len(order), _SEGMENTS_AT_ONCE):
-            some = order[low : low + _SEGMENTS_AT_ONCE]
-            chain.add_expected_counts(symbols, starts[some], lengths[some], _side_by_side(counts))
+        starts, lengths = offsets[:-1][trains], np.diff(offsets)[trains]
+        chain.add_expected_counts(symbols, starts, lengths, _side_by_side(counts), segment)
     return counts
 
 
@@ -235,7 +230,7 @@ class LanguageModel:
             "vocabulary",
         )
         frequent = (
-            vocabulary.where(F.length("token") <= _FREQUENT_TOKEN_BYTES)
+            vocabulary.where(F.length("token") <= settings.frequent_token_bytes)
             .orderBy(F.desc("count"), "token")
             .limit(settings.frequent_tokens)
         )

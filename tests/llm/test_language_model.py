@@ -1,10 +1,12 @@
 """The hidden Markov model, and scoring documents with it."""
 
 from itertools import product
+from timeit import repeat
 from zlib import crc32
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ledgerlog.llm import queries
@@ -35,12 +37,14 @@ def paths(chain: HiddenMarkov, symbols: list[int]) -> dict[tuple, float]:
     }
 
 
-def test_the_likelihood_is_the_sum_over_all_paths(chain):
+@pytest.mark.parametrize("segment", [1, 2, 3, 5, 512])
+def test_the_likelihood_is_the_sum_over_all_paths(chain, segment):
     expected = [np.log10(sum(paths(chain, symbols).values())) for symbols in SEQUENCES]
-    assert chain.log10_likelihoods(SYMBOLS, OFFSETS) == pytest.approx(expected)
+    assert chain.log10_likelihoods(SYMBOLS, OFFSETS, segment) == pytest.approx(expected)
 
 
-def test_expected_counts_are_those_over_all_paths(chain):
+@pytest.mark.parametrize("segment", [1, 2, 3, 5, 512])
+def test_expected_counts_are_those_over_all_paths(chain, segment):
     found, expected = (HiddenMarkov(*map(np.zeros_like, chain)) for _ in range(2))
     for symbols in SEQUENCES:
         joint = paths(chain, symbols)
@@ -48,7 +52,7 @@ def test_expected_counts_are_those_over_all_paths(chain):
             expected.initial[path[0]] += weight
             np.add.at(expected.transitions, (path[:-1], path[1:]), weight)
             np.add.at(expected.emissions, (path, symbols), weight)
-    chain.add_expected_counts(SYMBOLS, OFFSETS[:-1], np.diff(OFFSETS), found)
+    chain.add_expected_counts(SYMBOLS, OFFSETS[:-1], np.diff(OFFSETS), found, segment)
     assert np.column_stack(found) == pytest.approx(np.column_stack(expected))
 
 
@@ -58,6 +62,15 @@ def test_a_long_sequence_does_not_underflow(chain):
     assert found == pytest.approx(20_000 * np.log10(0.25))
 
 
+def test_one_long_sequence_costs_about_what_many_short_ones_do(chain):
+    symbols = np.random.default_rng(0).integers(0, 4, 300_000)
+    as_one, as_many = (
+        min(repeat(lambda: chain.log10_likelihoods(symbols, offsets), number=1, repeat=3))
+        for offsets in (np.array([0, 300_000]), np.arange(0, 300_001, 300))
+    )
+    assert as_one < 20 * as_many
+
+
 def test_counts_and_base_scores_match_brute_force(spark, any_corpus):
     texts = read_texts(any_corpus)
     held_out = {doc_id for doc_id in texts if crc32(str(doc_id).encode()) % 10 == 0}
@@ -84,6 +97,18 @@ def test_a_score_is_the_forward_probability_of_the_whole_text(spark):
     assert score == pytest.approx(np.log10(sum(paths(model.chain, symbols).values())))
 
 
+def test_a_rare_token_is_its_ending_times_its_share_of_that(spark):
+    settings = Settings(states=3, iterations=1, frequent_tokens=2)
+    docs = docs_of(spark, {1: "a a a walking talking talking", 2: "", 3: "talking"})
+    blocks = tokenize(docs, F.expr("doc_id = 3"), settings)
+    model = LanguageModel.train(blocks, settings)
+    # The end mark and "talking" both occur twice, and the tie goes to the empty token.
+    assert model.alphabet.frequent.to_pylist() == [b"a", b""]
+    ending = 2 + xxhash.xxh64_intdigest(b"ing", 42) % settings.ending_classes
+    expected = sum(paths(model.chain, [ending, 1]).values()) * 2.1 / (2.1 + 1.1)
+    assert model.score(blocks).where("held_out").first().score == pytest.approx(np.log10(expected))
+
+
 def test_scores_do_not_depend_on_blocks_or_partitions(spark):
     rows = [(n % 20, prose(n % 20, 80)) for n in range(22)] + [(None, "no id")]
     whole, cut_up = (
