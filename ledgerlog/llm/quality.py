@@ -5,10 +5,16 @@ labelled good, and one of the *raw* corpus. A document's importance weight is th
 probabilities in the two. Adding Gumbel noise to the log weights and taking the top k samples
 without replacement in proportion to the weights (Xie et al., "Data Selection for Language Models
 via Importance Resampling", 2023).
+
+The paper weighs examples of one length. So that length does not decide the draw here either, every
+document, short or long, weighs what an example of that length with its mix of n-grams would.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +26,17 @@ from ledgerlog.llm.arrays import owners
 from ledgerlog.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, labelled_texts, without_documents
 from ledgerlog.llm.hashing import gram_hashes
 from ledgerlog.llm.tasks import Batches, by_text_size, map_texts, stored, sum_partitions
-from ledgerlog.llm.texts import WORDS_AND_PUNCTUATION, Texts
+from ledgerlog.llm.texts import PUNCTUATION, WHITE_SPACE, WORDS_AND_PUNCTUATION, Texts, byte_kinds
 from ledgerlog.operators.running import with_position
 
 _DITTO = np.uint64(0)
+_END = np.uint64(1)
+
+# One bit each for punctuation, digits, capitals and all other letters.
+_KIND_BITS = bytes(
+    1 << kind >> 1
+    for kind in byte_kinds(WHITE_SPACE, PUNCTUATION, digits.encode(), ascii_uppercase.encode())
+)
 
 
 @dataclass(frozen=True)
@@ -31,16 +44,16 @@ class Settings:
     """The two models, and how much is sampled.
 
     Attributes:
-        bucket_bits: Unigrams and bigrams are hashed to this many bits.
+        bucket_bits: N-grams of tokens are hashed to this many bits, and so are those of shapes.
         max_labelled: The target is counted on at most so many good documents. The raw model is
             counted on all documents.
         prior_per_bucket: The target's counts start from so many n-grams of raw text per bucket,
             so that an n-gram is not held against a document just because the target is small.
-        example_ngrams: A longer document weighs as an average stretch of so many of its n-grams
-            would, so that its length does not decide the draw.
-        sample_size: The k of the top k. By default it is the number of documents that reach
-            ``min_log_weight``, so that a clean corpus loses nothing.
-        min_log_weight: See ``sample_size``.
+        example_ngrams: The length of the example that every document is weighed as.
+        sample_size: The k of the top k.
+        sample_share: Otherwise, k is this share of the documents, rounded up.
+        min_log_weight: If neither is given, k is the number of documents that reach this weight.
+            That suits a filter, which should take nothing from a clean corpus.
         seed: Fixes the noise.
     """
 
@@ -49,29 +62,43 @@ class Settings:
     prior_per_bucket: float = 1.0
     example_ngrams: int = 64
     sample_size: int | None = None
+    sample_share: float | None = None
     min_log_weight: float = -16.0
     seed: int = 0
 
 
-def _features(batch: pa.RecordBatch, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the bucket of every unigram and bigram of words and of runs of punctuation."""
-    words = Texts.of(batch["text"]).words(WORDS_AND_PUNCTUATION)
+def _features(batch: pa.RecordBatch, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and the buckets of all unigrams and bigrams of tokens, and of their shapes.
+
+    Tokens are words and runs of punctuation. A shape is a token's kinds of characters and its rough
+    length. Shapes are few and have buckets of their own, so an odd one stands out even in a text of
+    one token. Bigrams take in a text's two ends, so an empty text has some too.
+    """
+    texts = Texts.of(batch["text"])
+    words = texts.words(WORDS_AND_PUNCTUATION)
     tokens, rows = words.hashes(), owners(words.offsets)
-    follows = rows[1:] == rows[:-1]
     # One mark stands for any token that repeats the one before, so stutter shows in any word.
-    tokens[1:][follows & (tokens[1:] == tokens[:-1])] = _DITTO
-    hashes = np.concatenate([tokens, gram_hashes(tokens, 2)[follows]])
-    return np.concatenate([rows, rows[1:][follows]]), (hashes >> (64 - bits)).view(np.int64)
+    tokens[1:][(rows[1:] == rows[:-1]) & (tokens[1:] == tokens[:-1])] = _DITTO
+    kinds = np.bitwise_or.reduceat(texts.translated(_KIND_BITS), words.starts)
+    _, length_bits = np.frexp(words.ends - words.starts)
+    shapes = (length_bits << 4 | kinds).astype(np.uint64)
+
+    bigram_rows = owners(words.offsets + np.arange(len(words.offsets)))
+    for family, values in enumerate((tokens, shapes)):
+        ended = np.insert(values, words.offsets, _END)
+        for of, hashes in [(rows, gram_hashes(values, 1)), (bigram_rows, gram_hashes(ended, 2))]:
+            yield of, family << bits | (hashes >> (64 - bits)).view(np.int64)
 
 
 def _count_features(texts: DataFrame, bits: int) -> np.ndarray:
     def count(batches: Batches) -> np.ndarray:
-        counts = np.zeros(1 << bits)
+        counts = np.zeros(2 << bits)
         for batch in by_text_size(batches):
-            counts += np.bincount(_features(batch, bits)[1], minlength=len(counts))
+            for _, buckets in _features(batch, bits):
+                counts += np.bincount(buckets, minlength=len(counts))
         return counts
 
-    return sum_partitions(texts.select("text"), count, (1 << bits,))
+    return sum_partitions(texts.select("text"), count, (2 << bits,))
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> np.ndarray:
@@ -85,21 +112,19 @@ def log_ratios(docs: DataFrame, labels: DataFrame, settings: Settings = Settings
 
 
 def _weigh(ratios: Broadcast, bits: int, batch: pa.RecordBatch) -> list:
-    rows, buckets = _features(batch, bits)
-    return [
-        *batch.select(KEY).columns,
-        np.bincount(rows, minlength=len(batch)),
-        np.bincount(rows, ratios.value[buckets], len(batch)),
-    ]
+    n_ngrams, log_ratio = np.zeros(len(batch), np.int64), np.zeros(len(batch))
+    for rows, buckets in _features(batch, bits):
+        n_ngrams += np.bincount(rows, minlength=len(batch))
+        log_ratio += np.bincount(rows, ratios.value[buckets], len(batch))
+    return [*batch.select(KEY).columns, n_ngrams, log_ratio]
 
 
 def importance_weights(docs: DataFrame, ratios: np.ndarray, example_ngrams: int) -> DataFrame:
     """Each document's ``KEY``, ``n_ngrams`` and ``log_weight`` under ``log_ratios``."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
-    weigh = partial(_weigh, shared, len(ratios).bit_length() - 1)
+    weigh = partial(_weigh, shared, len(ratios).bit_length() - 2)
     totals = map_texts(keyed_texts(docs), weigh, f"{KEY_SCHEMA}, n_ngrams long, log_weight double")
-    examples = F.greatest(F.col("n_ngrams") / example_ngrams, F.lit(1))
-    return totals.withColumn("log_weight", F.col("log_weight") / examples)
+    return totals.withColumn("log_weight", F.col("log_weight") / F.col("n_ngrams") * example_ngrams)
 
 
 def _gumbel_noise(seed: int) -> Column:
@@ -115,21 +140,33 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return ranked.select(*weights.columns, "rank", (F.col("rank") <= k).alias("selected"))
 
 
+def good_share(labels: DataFrame) -> float | None:
+    """The share of the ``quality`` labels that are good, if there are any."""
+    return labels.agg(F.avg((F.col("quality") > 0).cast("int"))).first()[0]
+
+
+def _sample_size(weights: DataFrame, settings: Settings) -> int:
+    if settings.sample_size is not None:
+        return settings.sample_size
+    if settings.sample_share is not None:
+        return math.ceil(settings.sample_share * weights.count())
+    return weights.where(F.col("log_weight") >= settings.min_log_weight).count()
+
+
 def resample(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Weigh all documents, and draw a sample that resembles those whose ``quality`` label is 1.
 
-    A null or blank text has the log weight 0, as have all texts if no document is labelled good;
-    then all are selected. Repeated rows are drawn as one and each get its result. Null labels are
-    passed over, rows without an id are left out, and other columns are ignored.
+    A null or blank text is weighed as an empty one, and so is rejected unless good documents are
+    empty too. If no document is labelled good, all log weights are 0. A tie in the draw goes to the
+    smaller id. Repeated rows are drawn as one and each get its result. Null labels are passed over,
+    rows without an id are left out, and other columns are ignored.
 
     Returns:
         ``KEY``, ``n_ngrams``, ``log_weight``, the ``rank`` in the draw, and ``selected``.
     """
     weights = importance_weights(docs, log_ratios(docs, labels, settings), settings.example_ngrams)
     weights = stored(weights.groupBy(*weights.columns).count(), "importance-weights")
-    k = settings.sample_size
-    if k is None:
-        k = weights.where(F.col("log_weight") >= settings.min_log_weight).count()
+    k = _sample_size(weights, settings)
     copies = F.explode(F.sequence(F.lit(1), "count"))
     return gumbel_top_k(weights, k, settings.seed).withColumn("count", copies).drop("count")
 

@@ -25,7 +25,7 @@ from ledgerlog.llm import (
 )
 from ledgerlog.llm.token_store import TokenStore
 from ledgerlog.llm.toxicity import ToxicityModel
-from ledgerlog.llm.vector_search import VectorIndex, quantize
+from ledgerlog.llm.vector_search import VectorIndex
 from ledgerlog.sources.tables import read_table
 from ledgerlog.workspace import scratch_dir
 
@@ -109,8 +109,10 @@ def token_shards(
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's importance weight, and whether the resampling keeps it."""
-    drawn = quality.resample(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "labels"))
+    """Each document's importance weight, and whether a draw of the labels' good share keeps it."""
+    docs, labels = corpus_table(spark, data_dir), corpus_table(spark, data_dir, "labels")
+    settings = quality.Settings(sample_share=quality.good_share(labels))
+    drawn = quality.resample(docs, labels, settings)
     return drawn.drop("variant").withColumnRenamed("selected", "keep")
 
 
@@ -153,8 +155,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the greatest inner product."""
-    vectors = quantize(corpus_table(spark, data_dir, "embeddings"), scale=1024)
-    return VectorIndex.build(vectors).top_k(vectors.where("vec_id % 100 = 0"), k=10)
+    rows = vectors.quantize(corpus_table(spark, data_dir, "embeddings"), scale=1024)
+    return VectorIndex.build(rows).top_k(rows.where("vec_id % 100 = 0"), k=10)
 
 
 def mined_triples(embeddings: DataFrame) -> DataFrame:

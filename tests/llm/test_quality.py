@@ -1,10 +1,20 @@
 """Selecting documents by importance resampling."""
 
+import math
+import random
+import re
+import struct
+from collections import Counter
+from itertools import pairwise
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ledgerlog.llm import quality, queries
-from tests.llm.corpora import docs_of, prose, read_texts
+from ledgerlog.llm.hashing import gram_hashes
+from tests.llm.corpora import ODD_TEXTS, docs_of, prose, read_texts
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -16,6 +26,56 @@ def test_held_out_labels_are_met(spark, data_dir):
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 
 
+@pytest.mark.parametrize("by_share", [False, True])
+def test_empty_short_and_unspaced_junk_is_rejected(spark, data_dir, by_share):
+    docs, labels = (queries.corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    # Made-up junk.
+    junk = [None, "", " \n", "$$$ ### !!!", "x" * 5_000_000, "#" * 5000]
+    junk.append(random.Random(0).randbytes(10_000).hex())
+    docs = docs.select("doc_id", "text").union(docs_of(spark, dict(enumerate(junk, -len(junk)))))
+    settings = quality.Settings(sample_share=quality.good_share(labels) if by_share else None)
+    drawn = quality.resample(docs, labels, settings)
+    assert rows_of(drawn.where("doc_id < 0"), "selected") == [(False,)] * len(junk)
+
+
+def buckets_of(text: str | None, bits: int) -> list[int]:
+    words = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\s]+", (text or "").encode())
+    tokens = [xxh64_intdigest(word, 42) * (word != last) for last, word in pairwise([b"", *words])]
+    kinds = rb"[a-z\x80-\xff]", rb"[^0-9A-Za-z\x80-\xff]", rb"[0-9]", rb"[A-Z]"
+    shapes = [
+        len(word).bit_length() << 4 | sum(1 << n for n in range(4) if re.search(kinds[n], word))
+        for word in words
+    ]
+    return [
+        family << bits | int(gram_hashes(np.array(gram, np.uint64), len(gram))[0]) >> (64 - bits)
+        for family, values in enumerate((tokens, shapes))
+        for gram in [*zip(values), *pairwise([1, *values, 1])]
+    ]
+
+
+def test_weights_and_ranks_equal_those_of_plain_loops(spark):
+    texts = dict(enumerate([*(prose(n, 3 * n) for n in range(1, 21)), *ODD_TEXTS]))
+    grams = {n: buckets_of(text, 8) for n, text in texts.items()}
+    raw = Counter(bucket for own in [range(512), *grams.values()] for bucket in own)
+    good = Counter(bucket for n in range(12) for bucket in grams[n])
+
+    def log_ratio(bucket: int) -> float:
+        in_raw = raw[bucket] / raw.total()
+        return math.log((good[bucket] + 512 * in_raw) / (good.total() + 512) / in_raw)
+
+    def noise(doc_id: int) -> float:
+        drawn = xxh64_intdigest(struct.pack("<q", doc_id), xxh64_intdigest(bytes(4), 42))
+        return -math.log(-math.log(((drawn >> 12) + 0.5) / 2**52))
+
+    weights = {n: 64 * sum(map(log_ratio, own)) / len(own) for n, own in grams.items()}
+    ranked = enumerate(sorted(texts, key=lambda n: -weights[n] - noise(n)), 1)
+    labels = spark.createDataFrame([(n, int(n < 12)) for n in texts], "doc_id long, quality int")
+    settings = quality.Settings(bucket_bits=8, sample_share=0.5)
+    drawn = quality.resample(docs_of(spark, texts), labels, settings).drop("variant")
+    expected = [(n, len(grams[n]), weights[n], rank, rank <= 18) for rank, n in ranked]
+    assert_same_rows(rows_of(drawn), expected)
+
+
 def test_every_document_gets_a_rank_and_the_first_ones_are_kept(spark, any_corpus):
     rows = sorted(rows_of(queries.quality_selection(spark, any_corpus), "rank", "keep", "doc_id"))
     assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
