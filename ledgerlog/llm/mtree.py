@@ -12,10 +12,9 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from ledgerlog.llm.arrays import offsets_of
+from ledgerlog.llm.vectors import NO_SCORE, integer_products
 
 NO_CHILD = -1
-MAX_SCORE = 2**63 - 2
-NO_SCORE = -MAX_SCORE - 1
 
 _ROUNDING = 1e-6
 
@@ -67,7 +66,9 @@ class MTree(NamedTuple):
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, page_size: int) -> Self:
-        """Bulk-load at least one integer vector, from the root down."""
+        """Bulk-load integer vectors, from the root down."""
+        if not len(ids):
+            return cls(np.zeros(2, int), ids, vectors, *np.empty((3, 0)))
         lengths = _squared_lengths(vectors)
         points = np.column_stack([vectors, np.sqrt(lengths.max() - lengths)])
 
@@ -90,9 +91,17 @@ class MTree(NamedTuple):
         sizes = [len(members) for members, *_ in entries]
         return cls(offsets_of(sizes), ids[rows], vectors[rows], *fields)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Found:
-        """Each query's ``k`` greatest products, ties to the smaller id, its own id excepted."""
-        return _Search(self, query_ids, queries, k).run()
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> Found:
+        """Each query's ``k`` greatest products, ties to the smaller id, its own id excepted.
+
+        With ``floors``, products below a query's floor are not looked for.
+        """
+        search = _Search(self, query_ids, queries, k)
+        if floors is not None:
+            search.narrow(np.arange(len(queries)), floors)
+        return search.run()
 
 
 class _Search:
@@ -100,17 +109,16 @@ class _Search:
 
     def __init__(self, tree: MTree, query_ids: np.ndarray, queries: np.ndarray, k: int):
         self.tree, self.query_ids = tree, query_ids
-        self.lengths = _squared_lengths(queries) + _squared_lengths(tree.vectors).max()
-        self.queries = queries
-        self.float_queries, self.float_vectors = queries.astype(float), tree.vectors.astype(float)
+        self.lengths = _squared_lengths(queries) + _squared_lengths(tree.vectors).max(initial=0)
+        self.queries, self.vectors = np.asarray(queries, float), np.asarray(tree.vectors, float)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.scores = np.full((len(queries), k), NO_SCORE)
         self.reach = np.full(len(queries), np.inf)
         self.queue, self.serial, self.products = [], count(), 0
 
     def run(self) -> Found:
-        everyone = np.arange(len(self.queries))
-        self._read(np.arange(*self.tree.pages[:2]), everyone)
+        if len(self.vectors):
+            self._read(np.arange(*self.tree.pages[:2]), np.arange(len(self.queries)))
         while self.queue:
             least, _, entry, asking, distances = heapq.heappop(self.queue)
             radius, page = self.tree.radii[entry], self.tree.children[entry]
@@ -138,20 +146,13 @@ class _Search:
             least = distances.min() - self.tree.radii[entry]
             heapq.heappush(self.queue, (least, next(self.serial), entry, asking, distances))
 
-    def _exact(self, entries: np.ndarray, asking: np.ndarray, rounded: np.ndarray) -> np.ndarray:
-        """The integer products. Floats give them exactly, and far faster, below 2 ** 53."""
-        if self.lengths[asking].max() < 2**53:
-            return rounded.astype(np.int64)
-        products = self.queries[asking] @ self.tree.vectors[entries].T
-        return np.select([rounded >= 2**63, rounded <= -(2**63)], [MAX_SCORE, -MAX_SCORE], products)
-
     def _read(self, entries: np.ndarray, asking: np.ndarray) -> None:
-        scores = self.float_queries[asking] @ self.float_vectors[entries].T
-        self.products += scores.size
+        queries, vectors = self.queries[asking], self.vectors[entries]
+        self.products += len(asking) * len(entries)
         if self.tree.children[entries[0]] == NO_CHILD:
-            self._rank(self.tree.ids[entries], asking, self._exact(entries, asking, scores))
+            self._rank(self.tree.ids[entries], asking, integer_products(queries, vectors))
             return
-        for entry, distances in zip(entries, self._distances(asking, scores).T):
+        for entry, distances in zip(entries, self._distances(asking, queries @ vectors.T).T):
             may_hold = distances - self.tree.radii[entry] <= self.reach[asking]
             self._push(entry, asking, distances, may_hold)
 
@@ -164,6 +165,10 @@ class _Search:
         best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
         self.ids[asking] = np.take_along_axis(ids, best, axis=1)
         self.scores[asking] = np.take_along_axis(scores, best, axis=1)
-        full = asking[self.scores[asking, -1] > NO_SCORE]
-        margin = _ROUNDING * np.sqrt(self.lengths[full])
-        self.reach[full] = self._distances(full, self.scores[full, -1:])[:, 0] + margin
+        self.narrow(asking, self.scores[asking, -1])
+
+    def narrow(self, asking: np.ndarray, floors: np.ndarray) -> None:
+        asking, floors = asking[floors > NO_SCORE], floors[floors > NO_SCORE]
+        margin = _ROUNDING * np.sqrt(self.lengths[asking])
+        reach = self._distances(asking, floors[:, None])[:, 0] + margin
+        self.reach[asking] = np.minimum(self.reach[asking], reach)

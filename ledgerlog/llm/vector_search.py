@@ -1,166 +1,184 @@
-"""Exact top-k search by integer inner product, over a forest of M-trees.
+"""Exact top-k search by integer inner product, over an M-tree whose subtrees are shards.
 
-Vectors are dealt to shards by a hash of their id, so equal vectors spread evenly, and each shard is
-one tree. Queries are dealt to blocks likewise. A task searches one tree for one block, and only
-each query's best k per tree are merged. Nothing is broadcast or collected.
+The root page has one routing object and one covering radius for each of the cells of ``vectors``.
+It is broadcast, with a small tree of the sample that gives each query its first k scores. A query
+travels only to the shards whose cells can match those, so the index is shuffled once however many
+queries there are, and only each query's best k per shard are merged.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlog.filesystem import literal_path
-from ledgerlog.llm.arrays import list_array, owners, run_offsets, unlist
-from ledgerlog.llm.mtree import NO_SCORE, MTree
+from ledgerlog.llm import vectors
+from ledgerlog.llm.arrays import owners, run_offsets
+from ledgerlog.llm.mtree import MTree
 from ledgerlog.llm.parameters import read_parameters, write_parameters
-from ledgerlog.llm.tasks import stored
-from ledgerlog.session import shuffle_partitions
+from ledgerlog.llm.tasks import Batches, PerWorker, map_partitions, map_with_tables, stored
+from ledgerlog.llm.vectors import NO_SCORE, SHARD_COMPONENTS, Layout, few_at_a_time, matrix
 
-SHARD_COMPONENTS = 1 << 20
-BLOCK_QUERIES = 4096
 PAGE_SIZE = 128
 
-_ENTRY = """shard int, entry long, page long, vec_id long, vector array<long>,
+_ROUNDING = 1e-9
+_ROW = "vec_id long, vector array<double>"
+_PAGE_FIELDS = ("parent_distance", "radius", "child")
+_ENTRY = f"""shard int, entry long, page long, {_ROW},
     parent_distance double, radius double, child long"""
 
 
-def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """Each ``vec_id`` with its ``embedding`` as the integer ``vector`` of ``floor(scale * x)``.
+class Root(NamedTuple):
+    """The root page, where its cells lie among the shards, and the sample."""
 
-    Left out are rows with a null id or vector, and those with a component that is null, is not
-    finite or does not fit 64 bits. Other columns are ignored.
-    """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    fits = F.forall(scaled, lambda x: F.abs(x) < 2.0**63)
-    return embeddings.where(F.isnotnull("vec_id") & fits).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
-    )
+    centres: np.ndarray
+    radii: np.ndarray
+    cell_offsets: np.ndarray
+    shard_rows: int
+    sample_ids: np.ndarray
+    sample: np.ndarray
+
+    @property
+    def layout(self) -> Layout:
+        """Which shards each cell fills."""
+        return Layout(self.cell_offsets, int(self.shard_rows))
 
 
-def _lists(table: pa.Table) -> tuple[np.ndarray, pa.Array]:
-    return unlist(table["vector"].combine_chunks())
+def _place(shared: Broadcast, batches: Batches) -> Iterator[list]:
+    centres = shared.value
+    for rows in few_at_a_time(batches):
+        points = matrix(rows["vector"], centres.shape[1])
+        cells = (np.square(centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        yield [*rows.columns, cells, np.linalg.norm(points - centres[cells], axis=1)]
 
 
-def _width(table: pa.Table) -> int:
-    return int(np.diff(_lists(table)[0]).max())
+class _Router:
+    """Reads the root page for queries."""
 
+    def __init__(self, root: Root):
+        self._root = root
+        self._sample = MTree.of(root.sample_ids, root.sample, PAGE_SIZE)
 
-def _matrix(table: pa.Table, width: int) -> np.ndarray:
-    """The vectors as rows, padded with zeros."""
-    offsets, values = _lists(table)
-    matrix = np.zeros((len(table), width), np.int64)
-    matrix[np.arange(width) < np.diff(offsets)[:, None]] = values.to_numpy()
-    return matrix
+    def route(self, queries: pa.RecordBatch, k: int) -> list:
+        centres, radii, *_ = self._root
+        points = matrix(queries["vector"], centres.shape[1])
+        floors = self._sample.search(queries["vec_id"].to_numpy(), points, k).scores[:, -1]
+        reach = radii + _ROUNDING * (radii + np.linalg.norm(centres, axis=1))
+        highest = points @ centres.T + np.outer(np.linalg.norm(points, axis=1), reach)
+        may_match = highest.clip(min=NO_SCORE) >= floors[:, None]
+        return [*queries.columns, floors, self._root.layout.shards_of(may_match)]
 
 
-def _one_per_id(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, each with the least of its vectors."""
-    rows = np.unique(np.column_stack([table["vec_id"].to_numpy(), _matrix(table, width)]), axis=0)
-    rows = rows[run_offsets(rows[:, 0])[:-1]]
-    return rows[:, 0], rows[:, 1:]
+def _route(router: PerWorker, k: int, batches: Batches) -> Iterator[list]:
+    return (router.get().route(queries, k) for queries in few_at_a_time(batches))
 
 
-def _one_of(groups: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
+def _open_tree(width: int, entries: pa.RecordBatch) -> MTree:
+    entries = entries.sort_by("entry")
+    return MTree(
+        run_offsets(entries["page"].to_numpy()),
+        entries["vec_id"].to_numpy(),
+        matrix(entries["vector"], width),
+        *(entries[name].to_numpy() for name in _PAGE_FIELDS),
+    )
 
 
-def _each_of(groups: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+def _visit(k: int, tree: MTree, queries: pa.RecordBatch) -> Iterator[list]:
+    query_ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
+    points = matrix(queries["vector"], tree.vectors.shape[1])
+    ids, scores, _ = tree.search(query_ids, points, k, floors)
+    found = (scores > NO_SCORE) & (scores >= floors[:, None])
+    yield [query_ids[found.nonzero()[0]], ids[found], scores[found]]
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``entries`` of all pages of ``n_shards`` trees."""
+    """The stored ``entries`` of all pages of all shards, and the ``root`` above them."""
 
     entries: DataFrame
-    n_shards: int
+    root: Root
 
     @classmethod
     def build(
-        cls,
-        vectors: DataFrame,
-        shard_components: int = SHARD_COMPONENTS,
-        page_size: int = PAGE_SIZE,
+        cls, rows: DataFrame, shard_components: int = SHARD_COMPONENTS, page_size: int = PAGE_SIZE
     ) -> Self:
-        """Index every row of ``quantize``, in trees of about ``shard_components`` numbers.
+        """Index every row of ``quantize``, in shards of about ``shard_components`` numbers.
 
         A repeated id counts once, with the least of its vectors.
         """
+        distinct, width, sample = vectors.Survey.of(rows.select("vec_id", "vector"))
+        points = matrix(sample["vector"], width)
+        centres = vectors.spread_out(points)
+        place = partial(_place, rows.sparkSession.sparkContext.broadcast(centres))
+        placed = stored(map_partitions(distinct, place, f"{_ROW}, cell int, reach double"), "cells")
+        sizes, radii = vectors.per_cell(placed, len(centres), F.count("*"), F.max("reach"))
+        layout = Layout.of(sizes, width, shard_components)
 
         def grow(shard: pa.Table) -> pa.Table:
-            tree = MTree.of(*_one_per_id(shard, _width(shard)), max(page_size, 2))
-            size, width = tree.vectors.shape
+            members = matrix(shard["vector"].combine_chunks(), width)
+            tree = MTree.of(shard["vec_id"].to_numpy(), members, max(page_size, 2))
             return pa.table(
                 {
-                    "shard": pa.repeat(shard["shard"][0], size),
-                    "entry": np.arange(size),
+                    "shard": pa.repeat(shard["shard"][0], len(tree.ids)),
+                    "entry": np.arange(len(tree.ids)),
                     "page": owners(tree.pages),
                     "vec_id": tree.ids,
-                    "vector": list_array(width * np.arange(size + 1), tree.vectors.ravel()),
-                    "parent_distance": tree.parent_distances,
-                    "radius": tree.radii,
-                    "child": tree.children,
+                    "vector": vectors.lists_of(tree.vectors),
+                    **dict(zip(_PAGE_FIELDS, (tree.parent_distances, tree.radii, tree.children))),
                 }
             )
 
-        rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-        n_shards = rows * (width or 1) // shard_components + 1
-        trees = vectors.withColumn("shard", _one_of(n_shards)).groupBy("shard")
-        return cls(stored(trees.applyInArrow(grow, _ENTRY), "metric-trees"), n_shards)
+        trees = placed.select("vec_id", "vector", layout.shard().alias("shard")).groupBy("shard")
+        root = Root(centres, radii, *layout, sample["vec_id"].to_numpy(), points)
+        return cls(stored(trees.applyInArrow(grow, _ENTRY), "metric-trees"), root)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the index to a new folder."""
         self.entries.write.parquet(f"{folder}/entries")
-        write_parameters(spark, folder, n_shards=self.n_shards)
+        write_parameters(spark, folder, **self.root._asdict())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The index that ``save`` wrote."""
-        n_shards = int(read_parameters(spark, folder)["n_shards"])
-        return cls(spark.read.parquet(literal_path(f"{folder}/entries")), n_shards)
+        entries = spark.read.parquet(literal_path(f"{folder}/entries"))
+        return cls(entries, Root(**read_parameters(spark, folder)))
+
+    def route(self, queries: DataFrame, k: int) -> DataFrame:
+        """A copy of each query for every ``shard`` that may reach its ``floor`` of scores."""
+        routed = map_partitions(
+            vectors.one_per_id(queries.select("vec_id", "vector")),
+            partial(_route, PerWorker(queries.sparkSession, _Router, self.root), k),
+            f"{_ROW}, floor long, shard array<int>",
+        )
+        return routed.withColumn("shard", F.explode("shard"))
 
-    def top_k(self, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+    def top_k(self, queries: DataFrame, k: int) -> DataFrame:
         """For rows of ``quantize``, the ``k`` indexed vectors with the greatest inner product.
 
         A query never finds its own id, and gets fewer rows if there are fewer others. Ties go to
-        the smaller id. The shorter of two vectors is padded with zeros, and a product beyond
-        64 bits is cut to ``MAX_SCORE``.
+        the smaller id, and a repeated query counts once. The shorter of two vectors is padded with
+        zeros. The job fails if a score that it has to return does not fit 64 bits.
 
         Returns:
             ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
         """
-
-        def search(entries: pa.Table, block: pa.Table) -> pa.Table:
-            names = ["query_id", "vec_id", "score"]
-            if not len(entries) or not len(block):
-                return pa.table([np.empty(0, np.int64)] * 3, names)
-            entries, width = entries.sort_by("entry"), max(_width(entries), _width(block))
-            tree = MTree(
-                run_offsets(entries["page"].to_numpy()),
-                entries["vec_id"].to_numpy(),
-                _matrix(entries, width),
-                *(entries[name].to_numpy() for name in ("parent_distance", "radius", "child")),
-            )
-            query_ids, vectors = _one_per_id(block, width)
-            ids, scores, _ = tree.search(query_ids, vectors, k)
-            found = scores > NO_SCORE
-            return pa.table([query_ids[found.nonzero()[0]], ids[found], scores[found]], names)
-
-        n_blocks = queries.count() // block_queries + 1
-        # A search costs far more than its bytes suggest, so its partitions must not be coalesced.
-        tasks = min(4 * self.n_shards * n_blocks, shuffle_partitions(queries.sparkSession))
-        trees, blocks = (
-            side.repartition(tasks, "shard", "block").groupBy("shard", "block")
-            for side in (
-                self.entries.withColumn("block", _each_of(n_blocks)),
-                queries.withColumns({"shard": _each_of(self.n_shards), "block": _one_of(n_blocks)}),
-            )
+        found = map_with_tables(
+            self.entries,
+            self.route(queries, k),
+            "shard",
+            partial(_open_tree, self.root.centres.shape[1]),
+            partial(_visit, k),
+            "query_id long, vec_id long, score long",
         )
-        found = trees.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score long")
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(best_first)
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+        return (
+            found.withColumn("rank", F.row_number().over(best_first))
+            .where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", vectors.uncut("score"))
+        )

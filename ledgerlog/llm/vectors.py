@@ -100,13 +100,22 @@ def uncut(score: str) -> Column:
     return F.when(F.abs(score) < MAX_SCORE, F.col(score)).otherwise(failure).alias(score)
 
 
+def _toured(centres: np.ndarray) -> np.ndarray:
+    """Go from each centre to the nearest one that is left, so that near cells share shards."""
+    farness, order = np.square(centres).sum(axis=1) - 2 * centres @ centres.T, [0]
+    while len(order) < len(centres):
+        farness[:, order[-1]] = np.inf
+        order.append(farness[order[-1]].argmin())
+    return centres[order]
+
+
 def spread_out(points: np.ndarray) -> np.ndarray:
     """Choose centres among sampled points, each the farthest from all that were chosen before."""
     lengths, nearest, chosen = np.square(points).sum(axis=1), np.full(len(points), np.inf), []
     while len(chosen) < min(len(points) / _SAMPLED_PER_CELL, MAX_CELLS) and nearest.max() > 0:
         chosen.append(centre := nearest.argmax())
         nearest = np.minimum(nearest, lengths + lengths[centre] - 2 * (points @ points[centre]))
-    return points[chosen] if chosen else np.zeros((1, points.shape[1]))
+    return _toured(points[chosen]) if chosen else np.zeros((1, points.shape[1]))
 
 
 def collected(rows: DataFrame) -> pa.RecordBatch:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerlog.llm.language_model import LanguageModel, Settings, tokenize
 from ledgerlog.llm.queries import corpus_table
 from ledgerlog.llm.toxicity import ToxicityModel
-from ledgerlog.llm.vector_search import VectorIndex, quantize
+from ledgerlog.llm.vector_search import VectorIndex
+from ledgerlog.llm.vectors import quantize
 from ledgerlog.workspace import releasing_scratch
 from tests.llm.corpora import ODD_TEXTS, docs_of, prose
 from tests.support.compare import assert_same_rows, rows_of

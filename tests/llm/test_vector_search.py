@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from ledgerlog.llm import queries, queries_sql
-from ledgerlog.llm.mtree import MAX_SCORE, NO_CHILD, MTree
-from ledgerlog.llm.vector_search import VectorIndex, quantize
+from ledgerlog.llm.mtree import NO_CHILD, MTree
+from ledgerlog.llm.vector_search import VectorIndex
+from ledgerlog.llm.vectors import MAX_SCORE, quantize
 from tests.llm import brute_force
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.work import measured
 
 DRAW = np.random.default_rng(0).integers
 VECTORS = {
@@ -57,21 +59,49 @@ def test_the_query_matches_its_sql(spark, any_corpus):
     assert_same_rows(rows_of(queries.nearest_vectors(spark, any_corpus)), expected)
 
 
-def test_many_trees_and_blocks_give_the_same_answer(spark):
-    plain = VECTORS["tied"]
-    vectors = spark.createDataFrame(enumerate(plain.tolist()), "vec_id long, vector array<long>")
-    index = VectorIndex.build(vectors, shard_components=400, page_size=8)
-    found = index.top_k(vectors.where("vec_id % 50 = 0"), 4, block_queries=3)
-    assert index.n_shards > 4
-    assert sorted(rows_of(found)) == [
+def rows_from(spark, plain: np.ndarray):
+    given = spark.createDataFrame(enumerate(plain.tolist()), "vec_id long, embedding array<long>")
+    return quantize(given, scale=1)
+
+
+def expected_rows(plain: np.ndarray, k: int) -> list[tuple]:
+    return [
         (query, rank, *pair)
-        for query in range(0, 700, 50)
-        for rank, pair in enumerate(best(plain, query, 4), 1)
+        for query in range(0, len(plain), 50)
+        for rank, pair in enumerate(best(plain, query, k), 1)
     ]
 
 
+@pytest.mark.parametrize("kind", ["tied", "of_many_lengths"])
+def test_many_shards_give_the_same_answer(spark, kind):
+    vectors = rows_from(spark, VECTORS[kind])
+    index = VectorIndex.build(vectors, shard_components=300, page_size=8)
+    found = index.top_k(vectors.where("vec_id % 50 = 0"), 4)
+    assert index.root.layout.n_shards > 4
+    assert sorted(rows_of(found)) == expected_rows(VECTORS[kind], 4)
+
+
+def test_queries_skip_most_shards_among_clusters_and_the_index_moves_once(spark):
+    plain = (DRAW(0, 2, (30, 32)) * 2000 - 1000).repeat(200, axis=0) + DRAW(-9, 10, (6000, 32))
+    vectors = rows_from(spark, plain)
+    index, asking = VectorIndex.build(vectors, 100 * 32), vectors.where("vec_id % 50 = 0")
+    assert index.route(asking, 4).count() < 0.1 * 120 * index.root.layout.n_shards
+    with measured(spark) as work:
+        assert sorted(rows_of(index.top_k(asking, 4))) == expected_rows(plain, 4)
+    assert work.rows_shuffled < 1.5 * 6000
+
+
 def test_odd_vectors_are_padded_merged_or_left_out(spark):
-    rows = [(0, [1.0, 2.0]), (1, [-0.5]), (1, [-0.5]), (2, []), (3, [1e30, 0.0]), (None, [1.0])]
+    rows = [(0, [1.0, 2.0]), (1, [-0.5]), (1, [-0.5]), (2, []), (3, [np.inf, 0.0]), (None, [1.0])]
     vectors = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), scale=1)
     found = VectorIndex.build(vectors).top_k(vectors.where("vec_id < 2"), 10)
     assert sorted(rows_of(found)) == [(0, 1, 2, 0), (0, 2, 1, -1), (1, 1, 2, 0), (1, 2, 0, -1)]
+
+
+def test_a_huge_vector_takes_part_unless_its_score_cannot_be_returned(spark):
+    rows = [(0, [0.0, 1.0]), (1, [1e30, 2.0]), (2, [1.0, 0.0])]
+    vectors = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    index = VectorIndex.build(vectors)
+    assert rows_of(index.top_k(vectors.where("vec_id = 0"), 1)) == [(0, 1, 1, 2 * 1024**2)]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        rows_of(index.top_k(vectors.where("vec_id = 2"), 1))
