@@ -6,7 +6,8 @@ such fingerprints always share a signature. An equality join on signatures finds
 and counting their differing bits verifies them.
 
 Copies cost nothing extra, because only distinct fingerprints are indexed. A crowded signature is
-cut into tiles, and tasks pass on a spanning forest of the links they verify, not all the pairs.
+cut again by the bits outside its segment, and what is then still crowded into tiles. Tasks pass on
+a spanning forest of the links they verify, not all the pairs.
 """
 
 from collections.abc import Iterator
@@ -72,16 +73,63 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return map_texts(keyed_texts(docs), partial(_fingerprint, shingle), schema)
 
 
-def _signatures(fingerprint: Column, max_distance: int) -> Column:
+def _mask(bits: np.ndarray) -> str:
+    return f"({(1 << bits.astype(np.uint64)).sum().view(np.int64)}L)"
+
+
+def _segments(max_distance: int) -> list[np.ndarray]:
+    return np.array_split(np.arange(_BITS), max_distance // 2 + 1)
+
+
+def _signatures(max_distance: int) -> Column:
     """For every bit, a hash of the bit's number and of the rest of its segment."""
-    segments = np.array_split(np.arange(_BITS, dtype=np.uint64), max_distance // 2 + 1)
-    masks = np.concatenate([(1 << bits).sum() - (1 << bits) for bits in segments]).view(np.int64)
-    return F.array(
-        *(
-            F.xxhash64(F.lit(wildcard), fingerprint.bitwiseAND(mask))
-            for wildcard, mask in enumerate(masks.tolist())
-        )
+    hashes = (
+        f"xxhash64({bit}, fingerprint & {_mask(segment[segment != bit])})"
+        for segment in _segments(max_distance)
+        for bit in segment
     )
+    return F.expr(f"array({', '.join(hashes)})")
+
+
+def _finer_signatures(max_distance: int) -> Column:
+    """A signature with each of ``max_distance + 1`` parts of the bits outside its segment.
+
+    Two near fingerprints are equal in at least one of the parts.
+    """
+
+    def case(segment: np.ndarray) -> str:
+        parts = np.array_split(np.delete(np.arange(_BITS), segment), max_distance + 1)
+        masks = map(_mask, parts)
+        hashes = (f"xxhash64(signature, {mask}, fingerprint & {mask})" for mask in masks)
+        return f"WHEN wildcard <= {segment[-1]} THEN array({', '.join(hashes)})"
+
+    return F.expr(f"CASE {' '.join(map(case, _segments(max_distance)))} END")
+
+
+def _buckets(nodes: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """Each ``node`` and ``fingerprint`` under every shared ``signature``, with its ``count``."""
+    # Every row is about to become 64, so the rows are spread wider than their bytes ask for.
+    signed = nodes.repartition(shuffle_partitions(nodes.sparkSession), "fingerprint").select(
+        "node",
+        "fingerprint",
+        F.posexplode(_signatures(max_distance)).alias("wildcard", "signature"),
+    )
+    # Fingerprints with an equal segment meet under each of its wildcards, and the first is enough.
+    is_first = F.col("wildcard").isin([int(segment[0]) for segment in _segments(max_distance)])
+    bits_seen = F.when(is_first, 0b11).otherwise(F.getbit("fingerprint", "wildcard") + 1)
+    shared = (
+        signed.groupBy("signature")
+        .agg(F.count("*").alias("count"), F.bit_or(bits_seen).alias("bits_seen"))
+        .where((F.col("count") > 1) & (F.col("bits_seen") == 0b11))
+    )
+    members = stored(lookup(signed, shared, ["signature"], "inner"), "shared-signatures")
+    is_crowded = F.col("count") > tile_size
+    finer = members.where(is_crowded).select(
+        "node", "fingerprint", F.explode(_finer_signatures(max_distance)).alias("signature")
+    )
+    still_shared = finer.groupBy("signature").count().where("count > 1")
+    cut_again = lookup(finer, still_shared, ["signature"], "inner")
+    return cut_again.union(members.where(~is_crowded).select(cut_again.columns))
 
 
 def _spanning_forest(links: np.ndarray) -> np.ndarray:
@@ -123,28 +171,20 @@ def near_links(
 
     A pair is near if its values of ``fingerprint`` differ in at most ``max_distance`` bits.
     """
-    # Every row is about to become 64, so the rows are spread wider than their bytes ask for.
-    signed = nodes.repartition(shuffle_partitions(nodes.sparkSession), "fingerprint").select(
-        "node",
-        "fingerprint",
-        F.explode(_signatures(F.col("fingerprint"), max_distance)).alias("signature"),
-    )
-    shared = signed.groupBy("signature").count().where("count > 1")
-    tile = F.pmod(F.xxhash64("node", "fingerprint"), F.ceil(F.col("count") / tile_size))
+    n_tiles = F.ceil(F.col("count") / tile_size)
+    tile = F.pmod(F.xxhash64("node", "fingerprint"), n_tiles)
     tiles = stored(
-        lookup(signed, shared, ["signature"], "inner")
-        .groupBy("signature", tile.alias("tile"))
-        .agg(F.collect_list(F.struct("node", "fingerprint")).alias("members")),
+        _buckets(nodes, max_distance, tile_size)
+        .groupBy("signature", tile.alias("tile"), (n_tiles - 1).alias("last_tile"))
+        .agg(F.sort_array(F.collect_list(F.struct("node", "fingerprint"))).alias("members")),
         "signature-tiles",
     )
-    # Fingerprints with an equal segment meet under each of its wildcards; once is enough.
-    pairs = (
-        tiles.toDF("signature", "left_tile", "left")
-        .join(tiles.toDF("signature", "right_tile", "right"), "signature")
-        .where("left_tile <= right_tile")
-        .select(F.sort_array("left").alias("left"), F.sort_array("right").alias("right"))
-        .distinct()
-    )
+    # Both tiles are in the join's key, so the pairs of one signature are formed by many tasks.
+    later, earlier = F.sequence("tile", "last_tile"), F.sequence(F.lit(0), "tile")
+    key = ["signature", "left_tile", "right_tile"]
+    left = tiles.select("signature", "tile", F.explode(later), "members").toDF(*key, "left")
+    right = tiles.select("signature", F.explode(earlier), "tile", "members").toDF(*key, "right")
+    pairs = left.join(right.hint("merge"), key).select("left", "right").distinct()
     return map_partitions(pairs, partial(_verified_links, max_distance), "high long, low long")
 
 
@@ -170,9 +210,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) ->
     """Give each document its ``fingerprint`` and the least ``doc_id`` it reaches, ``component_id``.
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits. Null and blank
-    texts have the fingerprint zero, which links like any other. Repeated rows each get a result,
-    and rows that share an id are in one component. Rows without an id are left out, and other
-    columns are ignored.
+    texts have the fingerprint zero, which links like any other. Repeated rows each get the same
+    result. Rows that share only an id each follow their own text, and so may end in different
+    components. Rows without an id are left out, and other columns are ignored.
     """
     printed = stored(fingerprints(docs, shingle), "fingerprints")
     nodes = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct")

@@ -8,6 +8,7 @@ from ledgerlog.llm import queries, simhash
 from tests.llm import brute_force
 from tests.llm.corpora import docs_of, prose, read_texts
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.work import measured
 
 
 def test_the_query_matches_all_pairs(spark, any_corpus):
@@ -39,6 +40,19 @@ def test_a_dense_group_gives_few_links(spark):
     assert len(links) < 10 * 1024
 
 
+def test_fingerprints_with_an_equal_half_cost_in_proportion_to_their_number(spark):
+    def shuffled(size: int) -> int:
+        # Every two neighbours differ in two bits of the half that is not all zeros.
+        half = "shiftleft(xxhash64(id div 2) ^ (id % 2 * 513), 32)"
+        nodes = spark.range(size).selectExpr("id AS node", f"{half} AS fingerprint")
+        with measured(spark) as work:
+            groups = brute_force.components(range(size), rows_of(simhash.near_links(nodes)))
+        assert all(groups[node] == groups[node ^ 1] for node in range(size))
+        return work.bytes_shuffled
+
+    assert shuffled(30_000) < 3.3 * shuffled(10_000)
+
+
 def test_a_chain_that_spans_many_tasks_is_one_component(spark):
     links = spark.range(1, 60).where("id != 40").selectExpr("id AS high", "id - 1 AS low")
     found = dict(rows_of(simhash.components(links, links_per_task=10)))
