@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerlog.filesystem import folders_holding, literal_path
+from ledgerlog.filesystem import folders_holding, literal_path, locate, read_note, write_note
 from ledgerlog.llm.arrays import offsets_of, run_offsets
 from ledgerlog.session import shuffle_partitions, using_settings
 from ledgerlog.workspace import releasing_scratch, scratch_table
@@ -39,6 +39,27 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return scratch_table(rows, purpose)
 
 
+def claim_folder(
+    spark: SparkSession, folder: str, inputs: Iterable[str], steps: Iterable[str]
+) -> None:
+    """Note in ``folder`` the steps that write to it, and the size and age of what they read.
+
+    Raises:
+        ValueError: If an earlier run noted anything else there.
+    """
+
+    def described(path: str) -> str:
+        file_system, location = locate(spark, path)
+        size = file_system.getContentSummary(location).getLength()
+        return f"{location} {size} {file_system.getFileStatus(location).getModificationTime()}"
+
+    claim, path = "\n".join([*map(described, inputs), *steps]), f"{folder}/_inputs"
+    if (earlier := read_note(spark, path)) is None:
+        write_note(spark, path, claim)
+    elif earlier != claim:
+        raise ValueError(f"{folder} holds the results of other inputs or steps; use a new folder")
+
+
 def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Compute a table and write it below ``folder``, unless an earlier run has finished that.
 

@@ -10,7 +10,7 @@ from ledgerlog.llm.tasks import stored
 from ledgerlog.workspace import shared_dir
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_COLUMNS, odd_tables, prose, write_tables
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 
 PASSAGE, ITEM = prose(500, 60), prose(501, 25)
 
@@ -58,6 +58,25 @@ def test_odd_and_repeated_rows_and_empty_tables_pass_through(spark, tmp_path, is
     assert not ids if is_empty else len(ids) > 15
 
 
+@pytest.mark.parametrize(
+    ("number", "staying"),
+    [(0, [60, 60, 62]), (1, [60, 61, 62]), (2, [60, 60, 61, 62]), (3, [60, 60, 61])],
+    ids=[name for name, _ in corpus_pipeline.STAGES[:-1]],
+)
+def test_each_filter_alone_takes_nulls_repeats_and_clashing_names(spark, tmp_path, number, staying):
+    texts = {n: TEXTS[n] for n in range(61)} | {61: None, 62: TEXTS[400], None: TEXTS[0]}
+    rows = {n: (n, text, None, None, text and len(text)) for n, text in texts.items()}
+    tables = {
+        "documents": [*rows.values(), rows[60]],
+        "labels": [*((n, 1, None) for n in range(61)), (None, 1, 1), (61, None, None)],
+        "benchmark": [(1, ITEM), (1, ITEM), (None, None)],
+    }
+    folder = write_tables(tmp_path, tables, CLASHING_COLUMNS)
+    _, stage = corpus_pipeline.STAGES[number]
+    kept = rows_of(stage(spark, queries.corpus_table(spark, folder), folder))
+    assert_same_rows(kept, ((*rows[n], *CLASHING_COLUMNS) for n in [*range(60), *staying]))
+
+
 def test_a_stopped_run_resumes_behind_its_finished_stages(spark, odd_corpus, tmp_path, monkeypatch):
     ran = []
 
@@ -76,3 +95,5 @@ def test_a_stopped_run_resumes_behind_its_finished_stages(spark, odd_corpus, tmp
     assert ran == ["first", "second", "second"]
     assert resumed.count() == queries.corpus_table(spark, odd_corpus).count()
     assert not list(Path(shared_dir(spark).removeprefix("file:")).glob("only-for-the-first-*"))
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run(spark, write_tables(tmp_path, {}), str(tmp_path))
