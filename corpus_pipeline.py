@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given. Rows without a ``doc_id`` leave at the first
-stage, and repeated rows at the second; ``ledgerlog.llm`` describes the other odd cases.
+the last return the columns that they were given, whatever their names. Every stage works on whole
+texts, leaves out rows without a ``doc_id``, and makes an empty table of an empty one.
 """
 
 import argparse
@@ -12,33 +12,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlog.llm import byte_bpe, chunk_dedup, decontamination, quality, simhash
 from ledgerlog.llm.queries import BYTE_RANKS, corpus_table, round_trip_digests, tokenizer_file
-from ledgerlog.llm.tasks import stored_once
+from ledgerlog.llm.tasks import claim_folder, stored_once
 from ledgerlog.session import build_session
 from ledgerlog.workspace import scratch_dir
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws towards those labelled good."""
+    """Keep the documents that importance resampling draws towards those labelled good.
+
+    Null and blank texts go, unless good documents are like that. Repeated rows stay or go together,
+    and a tie in the draw goes to the smaller id. Without good labels every document stays.
+    """
     return quality.drop_rejected(docs, corpus_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Null and blank texts are copies of each other. Of repeated rows, one stays at most.
+    """
     return simhash.drop_near_duplicates(docs, shingle=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of each long passage. A document left with nothing goes."""
+    """Keep only the first occurrence of each long passage. A document left with nothing goes.
+
+    The first is that in the smallest id. A text that was null or empty before stays as it was, and
+    repeated rows are cut alike without counting against each other.
+    """
     return chunk_dedup.without_passages(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, null items match nothing, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, with their digest and that of their decoding."""
+    """Each document's token ``ids``, with their digest and that of their decoding.
+
+    A null or empty text has no ids, and repeated rows each get a result.
+    """
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS))
     return round_trip_digests(byte_bpe.encode_documents(docs, ranks, decode=True), "ids")
 
@@ -55,10 +72,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and write each result under its name.
 
-    A run with the ``output_dir`` of an earlier one goes on behind the stages that it finished, so
-    other input needs another folder. The default is a new one in the cluster's shared folder.
+    A run with the ``output_dir`` of an earlier one goes on behind the stages that it finished. The
+    default is a new folder in the cluster's shared one.
+
+    Raises:
+        ValueError: If the earlier run had other tables or other stages.
     """
     docs = corpus_table(spark, sf_dir)
+    if output_dir:
+        tables = (f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark"))
+        claim_folder(spark, output_dir, tables, dict(STAGES))
     output_dir = output_dir or scratch_dir(spark, "corpus")
     for name, stage in STAGES:
         docs = stored_once(spark, f"{output_dir}/{name}", partial(stage, spark, docs, sf_dir))
