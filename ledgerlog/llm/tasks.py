@@ -39,6 +39,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return scratch_table(rows, purpose)
 
 
+def fetched(rows: DataFrame) -> pa.Table:
+    """Collect a result of bounded size, and free the disk that its shuffles took."""
+    with using_settings(rows.sparkSession, _STORING):
+        return rows.toArrow()
+
+
 def claim_folder(
     spark: SparkSession, folder: str, inputs: Iterable[str], steps: Iterable[str]
 ) -> None:
@@ -190,13 +196,8 @@ def sum_partitions(
     """
     names = [f"sum_{place}" for place in range(_SUMS_PER_ROW)]
     schema = ", ".join(["line int", *(f"{name} double" for name in names)])
-    lines, *columns = (
-        map_partitions(rows, partial(_nonzero_sums, work), schema)
-        .groupBy("line")
-        .sum(*names)
-        .toArrow()
-        .columns
-    )
+    partial_sums = map_partitions(rows, partial(_nonzero_sums, work), schema)
+    lines, *columns = fetched(partial_sums.groupBy("line").sum(*names)).columns
     size = int(np.prod(shape))
     sums = np.zeros((size // _SUMS_PER_ROW + 1, _SUMS_PER_ROW))
     sums[lines.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])

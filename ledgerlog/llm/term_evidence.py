@@ -12,6 +12,7 @@ The examples are a sample of bounded size, which bounds the bitmaps.
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.llm.arrays import owners, unlist
-from ledgerlog.llm.tasks import Batches, map_partitions, stored, sum_partitions
-from ledgerlog.session import shuffle_partitions
+from ledgerlog.llm.tasks import (
+    Batches,
+    fetched,
+    map_partitions,
+    map_with_tables,
+    stored,
+    sum_partitions,
+)
 
 # Evidence begins at so many standard deviations. Far more pairs than terms can stray by chance.
 _TERM_CHANCE = 3
@@ -93,21 +100,35 @@ def _sizes(bitmaps: np.ndarray) -> np.ndarray:
     return np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
 
 
-def _rate_pairs(least: int, batches: Batches) -> Iterator[list]:
+class _Tile(NamedTuple):
+    """The number of a tile's first term, its bitmaps by class, and their sizes."""
+
+    first: int
+    negative: np.ndarray
+    positive: np.ndarray
+    uses: np.ndarray
+
+    @classmethod
+    def of(cls, row: pa.RecordBatch) -> Self:
+        bitmaps = [_holders(row["parts"][0], label) for label in (0, 1)]
+        uses = np.stack(list(map(_sizes, bitmaps)))
+        return cls(row["tile"][0].as_py() * _TILE_TERMS, *bitmaps, uses)
+
+
+def _rate_pairs(least: int, left: _Tile, others: pa.RecordBatch) -> Iterator[list]:
     """Each term's number with the evidence that its best pair has beyond both of its terms."""
-    for tiles in (row for batch in batches for row in batch.to_struct_array()):
-        left, right = ([_holders(tiles[side], n) for n in (0, 1)] for side in ("left", "right"))
-        firsts = [tiles[side].as_py() * _TILE_TERMS for side in ("left_tile", "right_tile")]
-        among = [np.stack(list(map(_sizes, side))) for side in (left, right)]
-        positive, best = _all_shared(left[1], right[1]), np.zeros((2, _TILE_TERMS))
+    for right in (_Tile.of(others[row : row + 1]) for row in range(len(others))):
+        positive, best = _all_shared(left.positive, right.positive), np.zeros((2, _TILE_TERMS))
         supported = np.argwhere(positive >= least)
         for low in range(0, len(supported), _AT_ONCE):
             ours, theirs = terms = supported[low : low + _AT_ONCE].T
-            both = np.stack([_sizes(left[0][ours] & right[0][theirs]), positive[ours, theirs]])
-            beyond = (_evidence(both, among[n][:, terms[n]], _PAIR_CHANCE) for n in (0, 1))
-            np.maximum.at(best, ([[0], [1]], terms), np.minimum(*beyond))
+            negative = _sizes(left.negative[ours] & right.negative[theirs])
+            both = np.stack([negative, positive[ours, theirs]])
+            alone = left.uses[:, ours], right.uses[:, theirs]
+            beyond = np.minimum(*(_evidence(both, among, _PAIR_CHANCE) for among in alone))
+            np.maximum.at(best, ([[0], [1]], terms), beyond)
         side, term = np.nonzero(best)
-        yield [np.take(firsts, side) + term, best[side, term]]
+        yield [np.take([left.first, right.first], side) + term, best[side, term]]
 
 
 def _in_pairs(examples: DataFrame, is_paired: np.ndarray, least: int) -> pa.Table:
@@ -119,14 +140,15 @@ def _in_pairs(examples: DataFrame, is_paired: np.ndarray, least: int) -> pa.Tabl
         .agg(F.sort_array(F.collect_list(F.struct("label", "digest", "bits"))).alias("parts")),
         "term-bitmaps",
     )
-    pairs = (
-        tiles.toDF("left_tile", "left")
-        .withColumn("right_tile", F.explode(F.sequence(F.lit(0), "left_tile")))
-        .join(tiles.toDF("right_tile", "right").hint("merge"), "right_tile")
-        .repartition(shuffle_partitions(examples.sparkSession), "left_tile", "right_tile")
+    rated = map_with_tables(
+        tiles.withColumn("host", F.col("tile")),
+        tiles.withColumn("host", F.explode(F.sequence(F.lit(0), "tile"))),
+        "host",
+        _Tile.of,
+        partial(_rate_pairs, least),
+        "number int, evidence double",
     )
-    rated = map_partitions(pairs, partial(_rate_pairs, least), "number int, evidence double")
-    return rated.groupBy("number").max("evidence").toArrow()
+    return fetched(rated.groupBy("number").max("evidence"))
 
 
 def evidence_of_terms(
