@@ -13,6 +13,7 @@ from ledgerlog.operators import (
     losses,
     overdraft_rules,
     overdrafts,
+    sessions,
     telemetry,
     wallets,
 )
@@ -187,3 +188,28 @@ def test_a_new_message_is_flagged_beside_a_stray_future_time(spark):
         rows_of(learn_templates(records(spark, *lines)), "template", "records", "is_new"),
         [("Item <*> done", 202, False), (CUT_OFF, 2, False), ("Ledger is read-only", 1, True)],
     )
+
+
+def test_coverage_tells_unreported_mismatches_from_false_alarms(spark):
+    rows = history(spark, "payment_balance new_balance", (1, 2), (1, 3), (4, 4), (None, 1), (0, 9))
+    flagged = rows.withColumn("failed", F.col("id").isin("t1", "t3", "t4"))
+    assert_same_rows(rows_of(failures.sync_error_coverage(flagged)), [("2024-01", 3, 2, 1, 1 / 3)])
+
+
+def test_a_session_ends_with_a_pause_of_more_than_two_days(spark):
+    balances = {"01-01": 1, "01-03": -1, "01-05 00:00:00.000001": 1, None: -1}
+    rows = ({"time": time, "message": sync_message("u1", low)} for time, low in balances.items())
+    sync_errors = extraction.sync_errors(table(spark, "error_records", *rows), signed=True)
+    late = at("01-05 00:00:00.000001")
+    assert sorted(rows_of(sessions.merge_sessions(sessions.as_sessions(sync_errors)))) == [
+        ("u1", at("01-01"), at("01-03"), 2, True),
+        ("u1", late, late, 1, False),
+    ]
+
+
+def test_a_metric_document_that_is_cut_off_counts_as_invalid(spark):
+    whole = '{"meta":{"metrics":[{"name":"a"}]},"a":1}'
+    text = "".join(f"2024-01-01T00:00:00.000Z {line}\n\n" for line in (whole, whole[:-1], "END"))
+    records = parse_records(table(spark, "log_files", {"source_file": "f", "text": text}))
+    coverage = telemetry.metric_coverage(telemetry.metric_documents(records))
+    assert rows_of(coverage) == [(at("01-01").date(), 2, 1)]
