@@ -6,10 +6,8 @@ occurs earlier is a repeat. A passage seldom begins or ends at a cut, so each st
 chunks is then widened for as long as its text agrees with the earlier occurrence.
 """
 
-import re
 from dataclasses import dataclass
 from functools import partial
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +18,7 @@ from ledgerlog.llm import spans
 from ledgerlog.llm.arrays import least_grams, run_offsets
 from ledgerlog.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, whole_row
 from ledgerlog.llm.hashing import scrambled, xxh64
+from ledgerlog.llm.passages import widened_passages
 from ledgerlog.llm.tasks import map_texts, stored
 from ledgerlog.llm.texts import Texts
 from ledgerlog.operators.lookup import lookup
@@ -28,10 +27,6 @@ from ledgerlog.operators.lookup import lookup
 _GEAR_BITS = 16
 _GEAR = scrambled(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
-# The part of a word that a span's edge cuts off or, in text without spaces, that of a character.
-_REST_OF_WORD = re.compile(rb"(?<!\S)|\S{0,32}\s|[\x80-\xbf]*")
-_START_OF_WORD = re.compile(rb"(?<=\s)\S{0,32}\Z")
-
 
 @dataclass(frozen=True)
 class Chunking:
@@ -162,40 +157,10 @@ def _with_surroundings(edges: DataFrame, texts: DataFrame, margin: int) -> DataF
     )
 
 
-def _whole_words(text: bytes, start: int, end: int) -> tuple[int, int]:
-    """Narrow a span so that removing it neither cuts a word nor joins two."""
-    start = _REST_OF_WORD.match(text, start).end()
-    if end < len(text) and not text[end : end + 1].isspace():
-        if cut_word := _START_OF_WORD.search(text, max(start, end - 32), end):
-            return start, cut_word.start()
-        while end > start and text[end] & 0xC0 == 0x80:
-            end -= 1
-    return start, end
-
-
-def _passages(text: bytes, edges: list[dict], min_bytes: int) -> list[tuple[int, int]]:
-    """Widen a text's stretches of repeated chunks, and keep those that are long enough."""
-    widened = []
-    for opening, closing in zip(edges[::2], edges[1::2]):
-        (start, before), (end, after) = opening.values(), closing.values()
-        start -= len(commonprefix([text[max(start - len(before), 0) : start][::-1], before[::-1]]))
-        end += len(commonprefix([text[end : end + len(after)], after]))
-        while widened and start <= widened[-1][1]:
-            earlier_start, earlier_end = widened.pop()
-            start, end = min(start, earlier_start), max(end, earlier_end)
-        widened.append((start, end))
-    found = [_whole_words(text, start, end) for start, end in widened if end - start >= min_bytes]
-    return [(start, end) for start, end in found if start < end]
-
-
 def _cut_passages(docs: DataFrame, min_bytes: int, chunking: Chunking, *more: Column) -> DataFrame:
     @F.arrow_udf(spans.SPANS_TYPE)
     def passages(texts: pa.Array, edges: pa.Array) -> pa.Array:
-        found = [
-            _passages(text.as_py(), ends.as_py(), min_bytes) if ends.is_valid else []
-            for text, ends in zip(texts, edges)
-        ]
-        return pa.array(found, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
+        return widened_passages(texts, edges, min_bytes)
 
     edges = stored(_stretch_edges(chunks(docs, chunking)), "repeated-chunks")
     edges = stored(_with_surroundings(edges, keyed_texts(docs), chunking.margin), "chunk-edges")

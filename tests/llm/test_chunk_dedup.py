@@ -1,8 +1,10 @@
 """Removing repeated passages by content-defined chunking."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
+import xxhash
 
 from ledgerlog.llm import chunk_dedup, queries
 from tests.llm import brute_force
@@ -15,6 +17,33 @@ def covered(spans: list[dict], at_least: int = 0) -> set[int]:
     return {place for stretch in stretches if len(stretch) >= at_least for place in stretch}
 
 
+def plain_chunks(text: bytes, chunking: chunk_dedup.Chunking) -> list[tuple[int, int, int]]:
+    """Roll the hash byte by byte, and cut each window at its first pass of the mask or its least."""
+    gear = [-int(chunk_dedup.gear_hashes(np.full(16, byte))[0]) for byte in range(256)]
+    rolled, reluctance = 0, [None]
+    for byte in text:
+        rolled = (2 * rolled + gear[byte]) % 2**16
+        reluctance.append(rolled if rolled >> (16 - chunking.mask_bits) else 0)
+    cuts = {0, len(text)}
+    for first in range(16, len(text) - chunking.max_bytes + 2):
+        cuts.add(min(range(first, first + chunking.max_bytes), key=reluctance.__getitem__))
+    found = []
+    for start, end in pairwise(sorted(cuts)):
+        end = min(max(end, start + chunking.min_bytes), len(text))
+        start = max(min(start, end - chunking.min_bytes), 0)
+        found.append((start, end, xxhash.xxh64_intdigest(text[start:end], seed=42)))
+    return found
+
+
+def test_chunks_equal_those_of_a_plain_chunker(spark):
+    texts = {n: prose(n, words) for n, words in enumerate([0, 1, 4, 17, 20, 60, 400, 7000])}
+    for chunking in (chunk_dedup.Chunking(), chunk_dedup.Chunking(4, 40, 24)):
+        found = chunk_dedup.chunks(docs_of(spark, texts, partitions=1), chunking)
+        rows = rows_of(found, "doc_id", "start", "end", "digest")
+        expected = [(n, *one) for n in texts for one in plain_chunks(texts[n].encode(), chunking)]
+        assert_same_rows([(*place, digest % 2**64) for *place, digest in rows], expected)
+
+
 def test_the_sweeps_give_the_rolling_gear_hash():
     data = np.random.default_rng(0).integers(0, 256, 100, dtype=np.uint8)
     # Sixteen equal bytes hash to their gear value times 2 ** 16 - 1, which is its negative.
