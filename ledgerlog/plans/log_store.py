@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlog import schemas
 from ledgerlog.operators import extraction
+from ledgerlog.plans.settled_folders import SettledFolders
 from ledgerlog.session import run_together
 from ledgerlog.sinks.batches import AppendTable, UpsertTable
 from ledgerlog.sources import log_files
@@ -35,6 +36,7 @@ class LogStore:
         self._extracts = extracts
         listed = f"{schemas.FILE_STATUS}, run_no int"
         self._files = UpsertTable(spark, f"{store_dir}/files", listed, ["source_file"])
+        self._folders = SettledFolders(spark, f"{store_dir}/folders")
         columns = {"records": schemas.LOG_RECORDS}
         columns |= {name: f"{_EXTRACTS[name][0]}, source_file string" for name in extracts}
         self._tables = {
@@ -50,7 +52,21 @@ class LogStore:
         Raises:
             FileNotFoundError: If the logs folder does not exist.
         """
-        return self.add(log_files.folder_files(self._spark, logs_dir), reading)
+        changes = self._folders.changes(log_files.folder_files(self._spark, logs_dir))
+        run_no = self.add(changes.files, reading)
+        self._folders.settle(changes)
+        return run_no
+
+    def find_new_files(self, logs_dir: str) -> DataFrame:
+        """The folder's ``new_files``, for a later ``add``, which may run beside this.
+
+        Raises:
+            FileNotFoundError: If the logs folder does not exist.
+        """
+        changes = self._folders.changes(log_files.folder_files(self._spark, logs_dir))
+        files = self.new_files(changes.files)
+        self._folders.settle(changes, pending=files)
+        return files
 
     def add(self, listing: DataFrame, reading: log_files.ReadOptions = log_files.GZIP_ONLY) -> int:
         """Read and store those of the ``folder_files`` that have not been handled before."""

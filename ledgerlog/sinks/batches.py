@@ -5,8 +5,8 @@ halfway therefore changes nothing that readers see, and can simply be run again.
 writer at a time.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from itertools import chain
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlog import filesystem
-from ledgerlog.operators.lookup import MAX_BROADCAST_ROWS
+from ledgerlog.sources import keyed_scan
 from ledgerlog.sources.tables import empty_table
 
 
@@ -26,10 +26,14 @@ class AppendTable:
     path: str
     schema: str
     recent: int = 1
+    parquet_options: Mapping[str, str] = field(default_factory=dict)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch is completed."""
-        return filesystem.exists(self.spark, f"{self.path}/batch={batch_id}/_SUCCESS")
+        return filesystem.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
 
     def batch_ids(self) -> list[int]:
         """All completed batches, ascending. This lists the whole table."""
@@ -55,7 +59,11 @@ class AppendTable:
         note = " ".join(map(str, {*self.recent_ids(), batch_id}))
         filesystem.write_note(self.spark, f"{self.path}/_recent", note)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+        writer.options(**self.parquet_options).parquet(self._folder(batch_id), mode="overwrite")
+
+    def size_of(self, batch_ids: Sequence[int]) -> int:
+        """The bytes that the given batches take."""
+        return sum(filesystem.size_of(self.spark, self._folder(number)) for number in batch_ids)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all completed ones."""
@@ -67,7 +75,7 @@ class AppendTable:
         schema = f"{self.schema}, batch bigint"
         if not batch_ids:
             return empty_table(self.spark, schema)
-        folders = [filesystem.literal_path(f"{self.path}/batch={number}") for number in batch_ids]
+        folders = [filesystem.literal_path(self._folder(number)) for number in batch_ids]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
@@ -94,7 +102,7 @@ class UpsertTable:
 
     def _level(self, number: int) -> AppendTable:
         path = f"{self._path}/level-{number}"
-        return AppendTable(self._spark, path, self._schema, self._compact_after)
+        return AppendTable(self._spark, path, self._schema, self._compact_after, keyed_scan.PAGING)
 
     def _parts(self, level: int = 0) -> list[list[int]]:
         """From a level upwards, the batches that have not been merged into a higher one."""
@@ -136,19 +144,8 @@ class UpsertTable:
         latest = rows.withColumn("last_batch", last_batch).where("batch = last_batch")
         return latest.drop("batch", "last_batch")
 
-    def _among(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Drop other keys as they are scanned, and skip the files outside the wanted range."""
-        leading = F.col(self._keys[0])
-        size, least, greatest = (
-            column[0].as_py()
-            for column in wanted.agg(F.count("*"), F.min(leading), F.max(leading)).toArrow().columns
-        )
-        keys = wanted.select(*self._keys)
-        keys = F.broadcast(keys) if size <= MAX_BROADCAST_ROWS else keys.distinct()
-        return rows.where(leading.between(least, greatest)).join(keys, self._keys, "semi")
-
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of the keys in ``only``, which is read twice."""
+        """The current row of every key, or of the keys in ``only``, which is read up to thrice."""
         parts = self._parts()
         stored = [self._level(level).read_numbered(ids) for level, ids in enumerate(parts)]
         if not stored:
@@ -156,7 +153,8 @@ class UpsertTable:
         rows = reduce(DataFrame.union, stored)
         columns, (oldest, *newer) = rows.drop("batch").columns, sorted(chain(*parts))
         if only is not None:
-            return self._latest(self._among(rows, only)).select(*columns)
+            size = sum(self._level(level).size_of(ids) for level, ids in enumerate(parts))
+            return self._latest(keyed_scan.among(rows, size, only, self._keys)).select(*columns)
         if not newer:
             return rows.select(*columns)
         # The oldest part is the largest, and need not be shuffled while the changes are few.

@@ -51,6 +51,6 @@ class LogIngest(StreamJob):
 
     def _announce_new_files(self, logs_dir: str) -> None:
         """Announce the files that the store lacks. It passes over any that are announced twice."""
-        new_files = self.store.new_files(log_files.folder_files(self.spark, logs_dir))
+        new_files = self.store.find_new_files(logs_dir)
         if not new_files.isEmpty():
             new_files.write.parquet(self._arrivals_dir, mode="append")
