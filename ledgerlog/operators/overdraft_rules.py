@@ -5,12 +5,16 @@ A rule looks like ``{"field": "payment_balance", "below": -100, "currency": "AED
 ignored. A faulty rule hits nothing and does not disturb the others.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlog.functions import strict_json
 from ledgerlog.functions.text import computed_once
-from ledgerlog.operators.lookup import broadcast_if_small, lookup
+from ledgerlog.operators.lookup import MAX_BROADCAST_ROWS
+from ledgerlog.session import shuffle_partitions
+from ledgerlog.workspace import checkpoint
 
 BALANCE_FIELDS = ("payment_balance", "old_balance", "new_balance")
 
@@ -60,9 +64,20 @@ def invalid_rules(rules: DataFrame) -> DataFrame:
     return _parse(rules).where("faults != ''").select("rule_id", "rule_name", "rule_json", "faults")
 
 
-def active_rules(rules: DataFrame) -> DataFrame:
-    """The valid rules that are switched on, ready for ``rule_hits``."""
-    return broadcast_if_small(
+class ActiveRules(NamedTuple):
+    """The rules to apply, with one copy of each in every one of the ``lanes``."""
+
+    copies: DataFrame
+    lanes: int
+
+
+def active_rules(rules: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> ActiveRules:
+    """The valid rules that are switched on, ready for ``rule_hits``.
+
+    They are broadcast if there are few enough. Otherwise a join on the three fields would keep only
+    three tasks busy, so the transactions are dealt into lanes that each have the rules.
+    """
+    active = checkpoint(
         _parse(rules)
         .where("faults = '' AND enabled IS NOT FALSE")
         .select(
@@ -74,15 +89,21 @@ def active_rules(rules: DataFrame) -> DataFrame:
             F.col("type").alias("only_type"),
         )
     )
+    if active.count() <= max_broadcast:
+        return ActiveRules(F.broadcast(active.withColumn("lane", F.lit(0))), 1)
+    lanes = shuffle_partitions(rules.sparkSession)
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    return ActiveRules(active.withColumn("lane", every_lane).hint("merge"), lanes)
 
 
-def rule_hits(transactions: DataFrame, active: DataFrame) -> DataFrame:
+def rule_hits(transactions: DataFrame, active: ActiveRules) -> DataFrame:
     """One row per active rule and transaction that it hits. The transactions may be a stream."""
-    balances = transactions.unpivot(
-        ["id", "user_id", "timestamp", "currency", "type"], list(BALANCE_FIELDS), "field", "balance"
-    )
+    lane = F.pmod(F.hash("id", "timestamp"), F.lit(active.lanes))
+    kept = ["id", "user_id", "timestamp", "currency", "type", "lane"]
     return (
-        lookup(balances, active, ["field"], "inner")
+        transactions.withColumn("lane", lane)
+        .unpivot(kept, list(BALANCE_FIELDS), "field", "balance")
+        .join(active.copies, ["field", "lane"])
         .where("balance < below")
         .where("only_currency IS NULL OR only_currency = currency")
         .where("only_type IS NULL OR only_type = type")

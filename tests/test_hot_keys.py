@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from ledgerlog.operators.graphs import connected_components, trace_to_roots
 from ledgerlog.operators.lookup import lookup
+from ledgerlog.operators.overdraft_rules import active_rules, rule_hits
 from ledgerlog.operators.running import with_position, with_running
+from ledgerlog.queries import overdrafts_sql
+from ledgerlog.queries.inputs import Inputs
 from ledgerlog.session import using_settings
-from tests.support.compare import assert_same_rows, physical_plan, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +78,17 @@ def test_lookup_lets_spark_split_the_hot_key(spark, skewed):
         assert "skew=true" in physical_plan(joined)
 
 
+def test_rules_that_are_too_many_to_broadcast_keep_all_tasks_busy(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
+    # A stateful stream runs without adaptive execution, so the spreading must not rely on that.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with using_settings(spark, settings):
+        hits = rule_hits(inputs.ledger, active_rules(inputs.table("overdraft_rules"), 1))
+        assert "Broadcast" not in physical_plan(hits)
+        assert assert_matches_sql(hits, overdrafts_sql.RULE_HITS, data_dir) > 100
+        assert largest_share(hits) < 0.2
+
+
 def test_components_of_long_chains_hubs_and_cycles(spark):
     source = random.Random(3)
     names = [f"n{n:04}" for n in source.sample(range(3_000), 3_000)]
