@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from ledgerlog.filesystem import is_folder
 from ledgerlog.functions.log_format import STANDARD_HEADER
 from ledgerlog.plans import investigation
 from ledgerlog.plans.audit import run_audit
+from ledgerlog.plans.exhibits import exhibits
 from ledgerlog.plans.ingest import ingest_folder
 from ledgerlog.plans.ledger_reports import run_ledger_reports
 from ledgerlog.plans.log_store import LogStore
@@ -121,6 +123,22 @@ def _locate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     RecordCatalogue.write(spark, folders, arguments.output_dir, arguments.part_bytes)
 
 
+def _pull(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the raw text of the records that lie in a time frame, or match a search, or both."""
+    if bool(arguments.matching) != bool(arguments.index_dir):
+        raise ValueError("--matching and --index-dir must be given together")
+    catalogue, chosen = RecordCatalogue.open(spark, arguments.catalogue_dir), None
+    if arguments.matching:
+        chosen = investigation.search(spark, arguments.index_dir, arguments.matching)["matches"]
+    pulled = exhibits(catalogue, chosen, arguments.since, arguments.until)
+    write_report(pulled, arguments.output_dir, "exhibits", file_format=arguments.format)
+
+
+def _time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run named queries over a folder of tables and write each result as a report."""
     for name in arguments.names:
@@ -186,6 +204,12 @@ def _parser() -> argparse.ArgumentParser:
     locate = command("locate", _locate)
     locate.add_argument("--logs-dir", required=True, help=inputs["--logs-dir"])
     locate.add_argument("--part-bytes", type=int, default=PART_BYTES, help="a part's size (32 MiB)")
+    pull = command("pull", _pull, reports)
+    pull.add_argument("--catalogue-dir", required=True, help="output folder of locate")
+    pull.add_argument("--since", type=_time, help="earliest time, in UTC unless it has a zone")
+    pull.add_argument("--until", type=_time, help="time before which the records lie")
+    pull.add_argument("--matching", nargs="+", metavar="PATTERN", help="Java regular expression")
+    pull.add_argument("--index-dir", help="output folder of index, for --matching")
     query = command("query", _query, tables, reports)
     query.add_argument(
         "names", nargs="+", choices=all_queries(), metavar="NAME", help="%(choices)s"

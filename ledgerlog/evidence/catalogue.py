@@ -5,10 +5,10 @@ changed. A record reaches to the start of the next one, so a file's ranges have
 """
 
 import sys
+import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 from typing import Self
 
 import pyarrow as pa
@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlog import filesystem
+from ledgerlog.evidence.originals import PLACE, RECORD, read_originals
 from ledgerlog.functions import utc
 from ledgerlog.session import run_together
 from ledgerlog.sinks.editions import Edition
 from ledgerlog.sources.log_files import EVERY_FILE, folder_files
-from ledgerlog.sources.part_reader import PartReader, Start, data_blocks
-from ledgerlog.sources.parts import Splitter, map_rows
+from ledgerlog.sources.part_reader import PartReader, Start
+from ledgerlog.sources.parts import Splitter
 from ledgerlog.sources.storage import Storage
 from ledgerlog.workspace import checkpoint
 
@@ -31,37 +32,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PART_BYTES = EVERY_FILE.large_file_bytes
 
-_RECORD = {"source_file": pa.string(), "record_no": pa.int64()}
-_RANGE = dict.fromkeys(["start_offset", "byte_length", "member_offset", "member_skip"], pa.int64())
-_LOCATIONS = pa.schema(_RECORD | _RANGE | {"time": pa.string()})
-_ORIGINALS = pa.schema({"origin": pa.string()} | _RECORD | {"original": pa.binary()})
+_LOCATIONS = pa.schema(RECORD | PLACE | {"time": pa.string()})
 
 
-def _starts_and_end(reader: PartReader) -> Iterator[Start]:
-    end = 0
-    for _, end, starts in reader.spans():
-        yield from starts
-    yield Start(end, None, None, None)
+def _measured(reader: PartReader) -> Iterator[tuple[Start, int, int]]:
+    """Each record's start, length and CRC-32. No record is ever held whole."""
+    record, checksum, end = None, 0, 0
+    for data, end, starts in reader.spans():
+        offset, done = end - len(data), 0
+        for start in starts:
+            # Text before the first time includes its blank lead, which earlier spans have brought.
+            if (cut := start.offset - offset) >= 0:
+                if record:
+                    yield record, start.offset - record.offset, zlib.crc32(data[done:cut], checksum)
+                checksum, done = 0, cut
+            record = start
+        checksum = zlib.crc32(data[done:], checksum)
+    if record:
+        yield record, end - record.offset, checksum
 
 
 def _locate(part: dict, reader: PartReader) -> Iterator[tuple]:
-    numbered = enumerate(pairwise(_starts_and_end(reader)), part["records_before"] + 1)
-    for record_no, ((offset, *whereabouts), following) in numbered:
-        start, length = part["data_before"] + offset, following.offset - offset
-        yield part["source_file"], record_no, start, length, *whereabouts
-
-
-def _original(storage: Storage, uri: str, record: dict) -> bytes:
-    is_gzip = record["member_offset"] is not None
-    entry = record["member_offset" if is_gzip else "start_offset"]
-    to_skip, found = record["member_skip"] or 0, bytearray()
-    with storage.open(uri) as raw:
-        for _, block in data_blocks(raw, entry, raw.size(), is_gzip):
-            found += block[to_skip:]
-            to_skip = max(to_skip - len(block), 0)
-            if len(found) >= record["byte_length"]:
-                return bytes(found[: record["byte_length"]])
-    raise EOFError(f"{uri} is shorter than when it was catalogued")
+    numbered = enumerate(_measured(reader), part["records_before"] + 1)
+    for record_no, (start, length, checksum) in numbered:
+        place = part["data_before"] + start.offset, length, start.member, start.member_skip
+        yield part["source_file"], record_no, *place, checksum, start.timestamp
 
 
 @dataclass(frozen=True)
@@ -95,7 +90,7 @@ class RecordCatalogue:
             parts = checkpoint(splitter.plan(folder_files(spark, logs_dir)))
             time = utc.parse_time(F.col("time")).alias("time")
             tables = (
-                splitter.read(parts, _locate, _LOCATIONS).select(*_RECORD, time, *_RANGE),
+                splitter.read(parts, _locate, _LOCATIONS).select(*RECORD, time, *PLACE),
                 parts.where(F.isnotnull("fault")).select("source_file", "fault", "detail"),
             )
             return [table.select(F.lit(origin).alias("origin"), "*") for table in tables]
@@ -105,7 +100,7 @@ class RecordCatalogue:
         for name, tables in zip(("records", "unreadable_files"), zip(*found)):
             edition.write(name, reduce(DataFrame.union, tables))
         roots = {origin: filesystem.real_uri(spark, path) for origin, path in logs_dirs.items()}
-        return cls(edition.publish(roots=roots))
+        return cls(edition.publish(roots=roots, part_bytes=part_bytes))
 
     @classmethod
     def open(cls, spark: SparkSession, catalogue_dir: str) -> Self:
@@ -121,7 +116,8 @@ class RecordCatalogue:
         """Each record's ``origin``, ``source_file``, ``record_no``, ``time`` and byte range.
 
         The range is ``start_offset`` and ``byte_length``. In a gzip file it begins ``member_skip``
-        bytes into the member at ``member_offset``; for a plain file these two are null.
+        bytes into the member at ``member_offset``; for a plain file these two are null. ``crc32``
+        is the checksum of its bytes.
         """
         return self.edition.read("records")
 
@@ -131,13 +127,6 @@ class RecordCatalogue:
         return self.edition.read("unreadable_files")
 
     def originals(self, records: DataFrame) -> DataFrame:
-        """The ``original`` bytes of some ``records``. Only their own members are inflated."""
-        storage = Storage(filesystem.hadoop_settings(self.edition.spark))
-        roots = self.edition.facts["roots"]
-
-        def pull(rows: Iterator[dict]) -> Iterator[tuple]:
-            for row in rows:
-                original = _original(storage, f"{roots[row['origin']]}/{row['source_file']}", row)
-                yield row["origin"], row["source_file"], row["record_no"], original
-
-        return map_rows(records.select("origin", *_RECORD, *_RANGE), pull, _ORIGINALS)
+        """Some of the ``records`` with their ``original`` bytes; see ``read_originals``."""
+        facts = self.edition.facts
+        return read_originals(records, facts["roots"], facts["part_bytes"])

@@ -7,6 +7,7 @@ import gzip
 import struct
 from collections import Counter
 from dataclasses import replace
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,22 +78,23 @@ def test_ranges_worked_out_by_hand(spark, tmp_path):
     head, tail = gzip.compress(b"\n" + FIRST[:-1]), gzip.compress(b"\n2024-13-01T00:00:00Z")
     files = {"a.gz": head + bytes(2) + tail, "b": b"x\r" + FIRST}
     assert sorted(rows_of(catalogue_of(spark, tmp_path, files, 16).records)) == [
-        ("logs", "a.gz", 1, at("01-01"), 1, 28, 0, 1),
-        ("logs", "a.gz", 2, None, 29, 20, len(head) + 2, 1),
-        ("logs", "b", 1, None, 0, 2, None, None),
-        ("logs", "b", 2, at("01-01"), 2, 28, None, None),
+        ("logs", "a.gz", 1, at("01-01"), 1, 28, 0, 1, crc32(FIRST)),
+        ("logs", "a.gz", 2, None, 29, 20, len(head) + 2, 1, crc32(b"2024-13-01T00:00:00Z")),
+        ("logs", "b", 1, None, 0, 2, None, None, crc32(b"x\r")),
+        ("logs", "b", 2, at("01-01"), 2, 28, None, None, crc32(FIRST)),
     ]
 
 
 @pytest.mark.parametrize("part_bytes", [1, 7, 23, 64, 1 << 20])
 def test_the_size_of_the_parts_changes_nothing(spark, tmp_path, part_bytes):
     catalogue = catalogue_of(spark, tmp_path, SOUND | DAMAGED, part_bytes)
-    pulled = catalogue.records.join(
-        catalogue.originals(catalogue.records), ["origin", "source_file", "record_no"]
-    )
+    pulled = catalogue.originals(catalogue.records)
     expected = [row for file in SOUND.items() for row in brute_force.locate(*file)]
     assert len(expected) == 21
-    assert_same_rows(rows_of(pulled.drop("origin", "member_skip")), expected)
+    assert_same_rows(
+        rows_of(pulled.drop("origin", "member_skip")),
+        ((*place, crc32(original), None, original) for *place, original in expected),
+    )
     assert_same_rows(
         rows_of(catalogue.unreadable_files, "source_file", "fault"), zip(DAMAGED, DAMAGED)
     )
@@ -102,8 +104,8 @@ def test_appended_archives_are_located_like_brute_force(spark, any_dir, tmp_path
     archives = brute_force.archives(any_dir, "appended_archives")
     files = {"nothing": b""} | {file["source_file"]: file["content"] for file in archives}
     located = catalogue_of(spark, tmp_path, files, 1500).records.drop("origin", "member_skip")
-    expected = (row[:-1] for file in files.items() for row in brute_force.locate(*file))
-    assert_same_rows(rows_of(located), expected)
+    expected = (row for file in files.items() for row in brute_force.locate(*file))
+    assert_same_rows(rows_of(located), ((*place, crc32(original)) for *place, original in expected))
 
 
 @pytest.mark.parametrize("content", [LONG, in_members(LONG, 777)], ids=["plain", "members"])

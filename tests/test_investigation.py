@@ -1,7 +1,6 @@
 """From raw logs to answers, through the command line."""
 
 from ledgerlog.cli import main
-from ledgerlog.evidence.catalogue import RecordCatalogue
 from tests.support.compare import rows_of
 from tests.support.rows import logged_sync_error, logged_transaction, put_file
 
@@ -32,7 +31,14 @@ def test_logs_are_indexed_searched_fetched_compared_and_pulled(spark, tmp_path):
     assert rows_of(report("differences"), "id", "difference") == [("t2", "only_right")]
 
     assert run("search", "(?i)balances DIFFER", index="late", output="out") == 0
+    assert rows_of(report("matches"), "source_file", "record_no") == [("early.gz", "2")]
+
     assert run("locate", logs="logs", output="catalogue") == 0
-    catalogue = RecordCatalogue.open(spark, str(tmp_path / "catalogue"))
-    found = catalogue.records.join(report("matches"), ["source_file", "record_no"], "semi")
-    assert rows_of(catalogue.originals(found)) == [("logs", "early.gz", 2, ERROR.encode())]
+    matching = "--matching=(?i)balances DIFFER"
+    pulling = {"catalogue": "catalogue", "output": "out"}
+    assert run("pull", matching, **pulling) == 1
+    assert run("pull", matching, index="late", **pulling) == 0
+    shown = "origin", "source_file", "record_no", "original"
+    assert rows_of(report("exhibits"), *shown) == [("logs", "early.gz", "2", ERROR)]
+    assert run("pull", "--since=2024-01-02", "--until=2024-01-02T04:01+04:00", **pulling) == 0
+    assert rows_of(report("exhibits"), *shown) == [("logs", "late.gz", "1", LOADS["late"])]
