@@ -6,7 +6,8 @@ sides have gives the same fingerprint on both, so joining the fingerprints misse
 then extended word by word in both directions, and counts if it reaches the window's length.
 
 The benchmark may have any size. Only a Bloom filter of its fingerprints, of fixed size, is
-broadcast; it keeps nearly all of the corpus out of the join.
+broadcast; it keeps nearly all of the corpus out of the join. Any number of items may share a
+template, so a fingerprint names its items by a digest, and only the final report lists them.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,6 +25,7 @@ from ledgerlog.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, text_bytes, witho
 from ledgerlog.llm.hashing import gram_hashes, scrambled
 from ledgerlog.llm.tasks import Batches, by_text_size, map_partitions, stored
 from ledgerlog.llm.texts import LETTERS_AND_DIGITS, Texts
+from ledgerlog.operators.lookup import lookup
 
 FILTER_BYTES = 1 << 23
 
@@ -33,6 +35,7 @@ _PAGE_WORDS = 1024
 _MARK = """
     window_words int, fingerprint long, position int, before array<binary>, onward array<binary>
 """
+_MARK_KEY = ["window_words", "fingerprint", "before", "onward"]
 
 
 class _Winnower:
@@ -66,15 +69,21 @@ def _item_marks(window: int, gram: int, batches: Batches) -> Iterator[list]:
                 yield [batch["item_id"].take(rows), *marks]
 
 
-def _benchmark_marks(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """The distinct marks with their ``item_ids``. Items of one template then make one hit."""
+def _benchmark_marks(benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct marks, each with a digest of its ``item_set``, and each set's ``item_id`` rows.
+
+    Items of one template then make one hit.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
-    return stored(
+    held = (
         map_partitions(items, partial(_item_marks, window, gram), f"item_id string, {_MARK}")
-        .groupBy("window_words", "fingerprint", "before", "onward")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")),
-        "benchmark-fingerprints",
+        .select(*_MARK_KEY, "item_id")
+        .distinct()
     )
+    # The digest has 128 bits, and is combined before the shuffle whatever the set's size.
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "item_id")) for seed in range(2)))
+    marks = stored(held.groupBy(*_MARK_KEY).agg(digest.alias("item_set")), "benchmark-fingerprints")
+    return marks, lookup(held, marks, _MARK_KEY, "inner").select("item_set", "item_id").distinct()
 
 
 def _filter_bits(fingerprints: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,16 +140,23 @@ def _shared_spans(document_marks: DataFrame, item_marks: DataFrame) -> DataFrame
     forth = _agreeing_words(F.col("doc.onward"), F.col("item.onward"))
     position = F.col("doc.position")
     return hits.where(back + forth >= F.col("window_words")).select(
-        *KEY, "item_ids", F.array(spans.span(position - back, position + forth)).alias("spans")
+        *KEY, "item_set", F.array(spans.span(position - back, position + forth)).alias("spans")
     )
 
 
 def _united(hits: DataFrame, *within: Column) -> DataFrame:
-    """The union of the ``spans`` and of the ``item_ids`` of each document, or of parts of it."""
+    """The union of the ``spans`` of each document, or of parts of it."""
     all_spans = F.flatten(F.collect_set("spans"))
-    return hits.groupBy(*KEY, *within).agg(
-        spans.merged(all_spans.start, all_spans.end).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    united = spans.merged(all_spans.start, all_spans.end)
+    return hits.groupBy(*KEY, *within).agg(united.alias("spans"))
+
+
+def _listed_items(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """The sorted ``item_ids`` of each document. A set is looked up once however often it is hit."""
+    return (
+        lookup(hits.select(*KEY, "item_set").distinct(), members, ["item_set"], "inner")
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
 
 
@@ -170,9 +186,9 @@ def find_contamination(
 
     Returns:
         ``KEY``, ``n_words``, the ``spans`` of words that are hit, their total ``n_hit``, the sorted
-        ``item_ids`` that occur, and ``contaminated``.
+        ``item_ids`` that occur, and ``contaminated``. The ids are gathered only if they are read.
     """
-    item_marks = _benchmark_marks(benchmark, window, gram)
+    item_marks, members = _benchmark_marks(benchmark, window, gram)
     sizes = item_marks.agg(F.collect_set("window_words")).first()[0] or [window]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_marks, filter_bytes // 8))
 
@@ -182,6 +198,7 @@ def find_contamination(
     shared = _shared_spans(marked, item_marks)
     # Uniting each page first keeps a long document's hits from being gathered all at once.
     hit = _united(_united(shared, F.floor(F.col("spans")[0].start / _PAGE_WORDS)))
+    hit = hit.join(_listed_items(shared, members).hint("merge"), KEY, "left")
     n_hit = F.col("n_hit")
     # The word counts compress so well that Spark would otherwise take them for a small table.
     return (

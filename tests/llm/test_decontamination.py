@@ -5,10 +5,11 @@ import random
 import pytest
 
 from ledgerlog.llm import queries, queries_sql
-from ledgerlog.llm.decontamination import find_contamination
+from ledgerlog.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm import brute_force
 from tests.llm.corpora import docs_of, prose
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.work import measured
 
 
 def items_of(spark, rows):
@@ -52,3 +53,14 @@ def test_a_twentieth_of_the_words_contaminates(spark):
         (3, 0, [], False),
         *[(4, 13, [], True)] * 2,
     ]
+
+
+def test_items_of_one_template_are_gathered_only_for_the_report(spark):
+    template = prose(1, 20)
+    items = items_of(spark, [(number, f"{template} q{number}") for number in range(2000)])
+    docs = docs_of(spark, {1: f"{template} and " * 50, 2: prose(2, 40)})
+    found = rows_of(find_contamination(docs, items), "doc_id", "n_hit", "item_ids")
+    assert sorted(found) == [(1, 1000, sorted(map(str, range(2000)))), (2, 0, [])]
+    with measured(spark) as work:
+        assert rows_of(drop_contaminated(docs, items), "doc_id") == [(2,)]
+    assert "collect_set(item_id" not in "".join(work.plans)
