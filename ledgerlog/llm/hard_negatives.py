@@ -16,12 +16,15 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlog.filesystem import literal_path
 from ledgerlog.llm import vectors
 from ledgerlog.llm.angular import Cones, Shard, WindowSearch, directions, nearest_angles
+from ledgerlog.llm.parameters import read_parameters, write_parameters
 from ledgerlog.llm.tasks import Batches, map_partitions, map_with_tables, stored
+from ledgerlog.llm.texts import Texts, binary_array
 from ledgerlog.llm.vectors import MAX_SCORE, SHARD_COMPONENTS, Layout, few_at_a_time, lists_of
 
 _ROW = "vec_id long, vector array<double>, label string"
@@ -101,6 +104,24 @@ class AngularIndex:
         directory = Cones(references, *extents), sample, layout
         return cls(placed.withColumn("shard", layout.shard()), broadcast(directory))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the index to a new folder, to mine with other anchors or windows later."""
+        cones, sample, layout = self.directory.value
+        labels = Texts.of(sample.labels.dictionary_decode().cast(pa.binary()))
+        arrays = cones._asdict() | sample._replace(labels=labels.data)._asdict() | layout._asdict()
+        self.entries.write.parquet(f"{folder}/entries")
+        write_parameters(spark, folder, label_offsets=labels.offsets, **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that ``save`` wrote."""
+        saved = read_parameters(spark, folder)
+        labels = binary_array(saved["labels"], saved["label_offsets"]).cast(pa.string())
+        saved |= {"labels": labels.dictionary_encode(), "shard_rows": int(saved["shard_rows"])}
+        directory = tuple(part(*map(saved.get, part._fields)) for part in (Cones, Shard, Layout))
+        entries = spark.read.parquet(literal_path(f"{folder}/entries"))
+        return cls(entries, spark.sparkContext.broadcast(directory))
+
     def route(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
         """A copy of each anchor for every ``shard`` that it has to visit."""
         search = partial(WindowSearch, k=k, same_label=same_label)

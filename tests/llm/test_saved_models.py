@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlog.llm.hard_negatives import AngularIndex, mine
 from ledgerlog.llm.language_model import LanguageModel, Settings, tokenize
 from ledgerlog.llm.queries import corpus_table
 from ledgerlog.llm.toxicity import ToxicityModel
@@ -57,3 +58,13 @@ def test_a_saved_index_finds_the_same_vectors(spark, corpus, tmp_path):
         lambda: VectorIndex.build(vectors, shard_components=512),
         lambda index: index.top_k(vectors, k=3),
     )
+
+
+def test_a_saved_angular_index_mines_the_same_negatives(spark, corpus, tmp_path):
+    vectors = quantize(corpus_table(spark, corpus, "embeddings"), 256, "label")
+    assert_survives_saving(
+        spark,
+        tmp_path,
+        lambda: AngularIndex.build(vectors, shard_components=512),
+        lambda index: mine(index, vectors),
+    )
