@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlog.functions.text import ascii_lower, computed_once
-from ledgerlog.llm.corpus import KEY, keyed_texts
+from ledgerlog.llm.corpus import KEY, keyed_texts, whole_row
+from ledgerlog.llm.spans import once
 from ledgerlog.llm.tasks import stored
 from ledgerlog.llm.texts import WHITE_SPACE
 from ledgerlog.session import shuffle_partitions
@@ -22,6 +23,11 @@ def _lines() -> Column:
     return F.split(F.col("text").cast("string"), "\n")
 
 
+def _taken(lines: Column, positions: Column) -> Column:
+    # A later filter would otherwise have the splitting copied in here, to be done for every line.
+    return once(lines, lambda split: F.transform(positions, lambda position: split[position]))
+
+
 def line_digests(docs: DataFrame, min_chars: int) -> DataFrame:
     """The ``KEY``, the ``position`` from 0 and the digest of each line that is long enough."""
     line = F.col("line")
@@ -35,8 +41,8 @@ def line_digests(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def dropped_lines(digests: DataFrame, min_documents: int) -> DataFrame:
-    """The ``KEY`` and ``position`` of those ``line_digests`` that are to go.
+def _common_occurrences(digests: DataFrame, min_documents: int) -> DataFrame:
+    """The ``line_digests`` of common lines, each with its count of ``documents`` and ``keeper``.
 
     A line may be in a third of all documents, so its rows are salted by document. The salts' counts
     of distinct documents add up, and the window over a digest sees one row per salt.
@@ -51,10 +57,38 @@ def dropped_lines(digests: DataFrame, min_documents: int) -> DataFrame:
         )
         .where(F.col("documents") >= min_documents)
     )
-    occurrences = salted.join(common, [*_DIGEST, "salt"])
+    return salted.join(common, [*_DIGEST, "salt"])
+
+
+def dropped_lines(digests: DataFrame, min_documents: int) -> DataFrame:
+    """The ``KEY`` and ``position`` of those ``line_digests`` that are to go."""
+    occurrences = _common_occurrences(digests, min_documents)
     return occurrences.where("doc_id != keeper").select(*KEY, "position")
 
 
+def _reassembled(docs: DataFrame, min_chars: int, min_documents: int, *more: Column) -> DataFrame:
+    digests = stored(line_digests(docs, min_chars), "line-digests")
+    dropped = (
+        dropped_lines(digests, min_documents)
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set("position")).alias("dropped"))
+    )
+    texts, lines = keyed_texts(docs, *more), F.col("lines")
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+    reassembled = F.array_join(_taken(lines, staying), "\n")
+    return (
+        texts.join(dropped, KEY, "left")
+        .withColumn("lines", _lines())
+        .select(
+            "doc_id",
+            F.size(lines).cast("long").alias("n_lines"),
+            F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"),
+            F.coalesce(reassembled, F.col("text").cast("string")).alias("text"),
+            *texts.drop(*KEY, "text").columns,
+        )
+    )
+
+
 def remove_common_lines(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
     """Drop each line that ``min_documents`` hold from all of them but the one with the largest id.
 
@@ -68,23 +102,50 @@ def remove_common_lines(docs: DataFrame, min_chars: int = 40, min_documents: int
         ``doc_id``, its ``n_lines`` before, the ``dropped`` positions from 0, and the remaining
         ``text``.
     """
+    return _reassembled(docs, min_chars, min_documents)
+
+
+def without_common_lines(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, after ``remove_common_lines``.
+
+    A row that loses nothing is unchanged, even if its text is null or empty. One that loses all
+    but white space is dropped. In the others ``n_chars``, if there is one, is counted anew.
+    """
+    # The text travels beside the row, so inside it only its being null needs to be remembered.
+    emptied = whole_row().withField("text", F.when(F.isnotnull("text"), F.lit("")))
+    is_cut, text = F.size("dropped") > 0, F.col("text")
+    row = F.col("row").withField("text", F.when(F.isnotnull("row.text"), text))
+    if "n_chars" in docs.columns:
+        counted = F.length(text).cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(is_cut, counted).otherwise(F.col("row.n_chars")))
+    return (
+        _reassembled(docs, min_chars, min_documents, emptied.alias("row"))
+        .where(~is_cut | text.rlike(r"\S"))
+        .select(row.alias("row"))
+        .select("row.*")
+    )
+
+
+def common_lines(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
+    """The lines that ``remove_common_lines`` takes for common, to review before removing them.
+
+    Returns:
+        Each ``line`` as it first stands in its ``keeper``, and how many ``documents`` hold it.
+    """
     digests = stored(line_digests(docs, min_chars), "line-digests")
-    dropped = (
-        dropped_lines(digests, min_documents)
+    kept = (
+        _common_occurrences(digests, min_documents)
+        .where("doc_id = keeper")
+        .groupBy(*_DIGEST)
+        .agg(F.min(F.struct(*KEY, "position", "documents")).alias("first"))
+        .select("first.*")
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set("position")).alias("dropped"))
+        .agg(F.collect_list(F.struct("position", "documents")).alias("kept"))
     )
-    lines = F.col("lines")
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
-    reassembled = F.array_join(F.transform(staying, lambda position: lines[position]), "\n")
+    found = F.arrays_zip(_taken(_lines(), F.col("kept.position")), "kept.documents")
     return (
         keyed_texts(docs)
-        .join(dropped, KEY, "left")
-        .withColumn("lines", _lines())
-        .select(
-            "doc_id",
-            F.size(lines).cast("long").alias("n_lines"),
-            F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"),
-            F.coalesce(reassembled, F.col("text").cast("string")).alias("text"),
-        )
+        .join(kept, KEY)
+        .select(F.inline(found).alias("line", "documents"), F.col("doc_id").alias("keeper"))
+        .distinct()
     )

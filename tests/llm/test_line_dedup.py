@@ -93,3 +93,26 @@ def test_a_line_of_all_documents_is_spread_over_tasks(spark):
         dropped = line_dedup.dropped_lines(line_dedup.line_digests(docs, 40), 5)
         sizes = [size for _, size in rows_of(dropped.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 19_999 and max(sizes) < 20_000 / 5
+
+
+def test_whole_rows_are_cleaned_and_the_common_lines_are_listed(spark):
+    loud = f" {NOTICE.upper()}"
+    texts = [(1, f"é\n{NOTICE}\nend"), (2, f"{NOTICE}\n "), (3, f"x\n{loud}\n{NOTICE}")]
+    texts += [*texts, (4, None), (5, ""), (None, NOTICE)]
+    others = {name: F.lit(name) for name in [*CLASHING_COLUMNS, "row", "kept"]}
+    docs = docs_of(spark, texts).withColumns({"n_chars": F.lit(-1)} | others)
+    cleaned = line_dedup.without_common_lines(docs, min_documents=3)
+    expected = [(1, "é\nend", 5), (*texts[2], -1)] * 2 + [(4, None, -1), (5, "", -1)]
+    assert cleaned.dtypes == docs.dtypes
+    assert_same_rows(rows_of(cleaned), ((*row, *others) for row in expected))
+    assert rows_of(line_dedup.common_lines(docs, min_documents=3)) == [(loud, 3, 3)]
+    for operator in (line_dedup.without_common_lines, line_dedup.common_lines):
+        assert rows_of(operator(docs.limit(0))) == []
+
+
+def test_a_long_text_is_split_once_however_many_lines_it_keeps(spark):
+    many = "\n".join(f"{NOTICE} {n}" for n in range(50_000))
+    docs = docs_of(spark, [(1, f"{many}\n{many.replace('rights', 'lefts')}"), (2, many)])
+    assert line_dedup.common_lines(docs, min_documents=2).count() == 50_000
+    cleaned = rows_of(line_dedup.without_common_lines(docs, min_documents=2))
+    assert sorted(cleaned) == [(1, many.replace("rights", "lefts")), (2, many)]
