@@ -21,12 +21,13 @@ def corpus(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def assert_survives_saving(spark, folder, build, use):
+def assert_survives_saving(spark, folder, build, use) -> list[tuple]:
     with releasing_scratch(spark):
         built = build()
         built.save(spark, str(folder))
         expected = rows_of(use(built))
     assert_same_rows(rows_of(use(type(built).load(spark, str(folder)))), expected)
+    return expected
 
 
 def test_a_saved_toxicity_model_gives_the_same_scores(spark, corpus, tmp_path):
@@ -61,10 +62,12 @@ def test_a_saved_index_finds_the_same_vectors(spark, corpus, tmp_path):
 
 
 def test_a_saved_angular_index_mines_the_same_negatives(spark, corpus, tmp_path):
-    vectors = quantize(corpus_table(spark, corpus, "embeddings"), 256, "label")
-    assert_survives_saving(
+    labelled = corpus_table(spark, corpus, "embeddings").withColumn("label", F.col("vec_id") % 3)
+    vectors = quantize(labelled, 256, "label")
+    triples = assert_survives_saving(
         spark,
         tmp_path,
-        lambda: AngularIndex.build(vectors, shard_components=512),
+        lambda: AngularIndex.build(vectors, shard_components=64),
         lambda index: mine(index, vectors),
     )
+    assert triples or vectors.isEmpty()
