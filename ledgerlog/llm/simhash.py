@@ -7,7 +7,8 @@ and counting their differing bits verifies them.
 
 Copies cost nothing extra, because only distinct fingerprints are indexed. A crowded signature is
 cut again by the bits outside its segment, and what is then still crowded into tiles. Tasks pass on
-a spanning forest of the links they verify, not all the pairs.
+a spanning forest of the links they verify, not all the pairs. Fingerprints, signatures and links
+grow with the corpus, so they are joined by shuffles and never broadcast.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from ledgerlog.llm.tasks import Batches, map_partitions, map_texts, stored
 from ledgerlog.llm.texts import BETWEEN_SPACES, Texts
 from ledgerlog.operators.graphs import connected_components
 from ledgerlog.operators.lookup import broadcast_if_small, lookup
-from ledgerlog.session import shuffle_partitions
+from ledgerlog.session import shuffle_partitions, using_settings
 
 TILE_FINGERPRINTS = 512
 LINKS_PER_TASK = 1 << 20
@@ -122,13 +123,15 @@ def _buckets(nodes: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
         .agg(F.count("*").alias("count"), F.bit_or(bits_seen).alias("bits_seen"))
         .where((F.col("count") > 1) & (F.col("bits_seen") == 0b11))
     )
-    members = stored(lookup(signed, shared, ["signature"], "inner"), "shared-signatures")
+    # Spark takes exploded rows to be as few as their source, and would broadcast all signatures.
+    members = lookup(signed, shared.hint("merge"), ["signature"], "inner")
+    members = stored(members, "shared-signatures")
     is_crowded = F.col("count") > tile_size
     finer = members.where(is_crowded).select(
         "node", "fingerprint", F.explode(_finer_signatures(max_distance)).alias("signature")
     )
     still_shared = finer.groupBy("signature").count().where("count > 1")
-    cut_again = lookup(finer, still_shared, ["signature"], "inner")
+    cut_again = lookup(finer, still_shared.hint("merge"), ["signature"], "inner")
     return cut_again.union(members.where(~is_crowded).select(cut_again.columns))
 
 
@@ -203,7 +206,9 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     links = stored(links, "near-links")
     shares = links.repartition(links.count() // links_per_task + 1)
     forests = stored(map_partitions(shares, _contracted, "high long, low long"), "near-forests")
-    return connected_components(forests)
+    # Stored links compress so well that Spark would take millions of them for a small table.
+    with using_settings(links.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return connected_components(forests)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
@@ -216,10 +221,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) ->
     """
     printed = stored(fingerprints(docs, shingle), "fingerprints")
     nodes = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct")
-    classes = nodes.join(components(near_links(nodes, max_distance)), "node", "left").select(
+    linked = components(near_links(nodes, max_distance))
+    classes = nodes.join(linked.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    return lookup(printed, classes, ["fingerprint"]).select(*printed.columns, "component_id")
+    grouped = lookup(printed, classes.hint("merge"), ["fingerprint"])
+    return grouped.select(*printed.columns, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:

@@ -53,6 +53,15 @@ def test_fingerprints_with_an_equal_half_cost_in_proportion_to_their_number(spar
     assert shuffled(30_000) < 3.3 * shuffled(10_000)
 
 
+def test_no_fingerprints_signatures_or_links_are_broadcast(spark):
+    long = prose(1, 3000)
+    docs = docs_of(spark, {1: long, 2: f"{long} more", 3: long, 4: prose(2, 40)})
+    with measured(spark) as work:
+        groups = dict(rows_of(simhash.near_duplicates(docs), "doc_id", "component_id"))
+    assert groups == {1: 1, 2: 1, 3: 1, 4: 4}
+    assert work.broadcast_joins() == set()
+
+
 def test_a_chain_that_spans_many_tasks_is_one_component(spark):
     links = spark.range(1, 60).where("id != 40").selectExpr("id AS high", "id - 1 AS low")
     found = dict(rows_of(simhash.components(links, links_per_task=10)))

@@ -22,6 +22,10 @@ class Work:
         """How many file scans read a column."""
         return sum(len(re.findall(rf"ReadSchema: .*[<,]{column}:", plan)) for plan in self.plans)
 
+    def broadcast_joins(self) -> set[str]:
+        """The kinds of join, such as ``Inner``, for which a table was to be broadcast."""
+        return set(re.findall(r"Broadcast\w+Join (\w+) Build", "\n".join(self.plans)))
+
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
